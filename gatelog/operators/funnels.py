@@ -265,3 +265,9 @@ LOGIN_FUNNEL_DETAIL_SQL = _sql_funnel_long("login_flow", DETAIL_MEASURES, "logty
 AUTH_FUNNEL_SQL = _sql_funnel_long(
     "auth_flow", AUTH_MEASURES, "type",
     "logtime IS NOT NULL AND usermac IS NOT NULL AND trim(usermac) <> ''")
+
+# The daily funnel of days before 20251101 with day 20251031 recomputed over all its rows.
+_BEFORE = "dat < '20251101'"
+_SLICE_DAY = "dat = '20251031'"
+REPLACE_DAY_SLICE_SQL = (f"SELECT * FROM ({_sql_daily_funnel(_BEFORE)}) WHERE dat <> '20251031' "
+                         f"UNION ALL {_sql_daily_funnel(_SLICE_DAY)}")
