@@ -106,8 +106,9 @@ def split_at_day(loads: DataFrame, day: str) -> tuple[DataFrame, DataFrame]:
 _DAY = "(DATE '1970-01-01' + CAST(floor((createtime + 28800000) / 86400000) AS INTEGER))"
 
 AD_FUNNEL_BY_SITE_SQL = f"""
-WITH vs AS (SELECT guuid, arg_min(hosid, (createtime, hosid)) AS hosid FROM ad_loads
-            WHERE createtime IS NOT NULL AND guuid IS NOT NULL GROUP BY guuid),
+WITH vs AS (SELECT guuid, hosid FROM (
+              SELECT guuid, hosid, row_number() OVER (PARTITION BY guuid ORDER BY createtime, hosid NULLS FIRST) AS rn
+              FROM ad_loads WHERE createtime IS NOT NULL AND guuid IS NOT NULL) WHERE rn = 1),
 l AS (SELECT hosid, {_DAY} AS day, adid, count(*) AS load_pv, count(DISTINCT guuid) AS load_uv
       FROM ad_loads WHERE createtime IS NOT NULL GROUP BY 1, 2, 3),
 p AS (SELECT vs.hosid, {_DAY} AS day, adid, count(e.guuid) AS pv, count(DISTINCT e.guuid) AS uv

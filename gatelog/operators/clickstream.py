@@ -273,17 +273,21 @@ def timed_views(views: DataFrame) -> DataFrame:
             .withColumn("day", local_day("ct")))
 
 
-def visit_flags(views: DataFrame, visitor: str = "guuid", page: str = "pid", ts: str = "ct") -> DataFrame:
+def visit_flags(views: DataFrame, visitor: str = "guuid", page: str = "pid", ts: str = "ct",
+                tiebreak: str = "msg_id") -> DataFrame:
     """Add single_access, first_access and last_access (0/1) per view of a (visitor, day) visit.
 
-    Views are ordered by (time, page id); there is no inactivity timeout.
+    Views are ordered by (time, page id), then by ``tiebreak`` (the message
+    id) so that repeated views are ordered too; there is no inactivity
+    timeout.
     """
+    order = [ts, page] + ([tiebreak] if tiebreak in views.columns else [])
     stats = (views.groupBy(visitor, "day").agg(
         F.count(F.lit(1)).alias("__n"),
-        F.min(F.struct(ts, page)).alias("__first"), F.max(F.struct(ts, page)).alias("__last"))
+        F.min(F.struct(*order)).alias("__first"), F.max(F.struct(*order)).alias("__last"))
         .select(F.col(visitor).alias("__sv"), F.col("day").alias("__sd"), "__n", "__first", "__last"))
     j = views.join(stats, (F.col(visitor) == F.col("__sv")) & (F.col("day") == F.col("__sd"))).drop("__sv", "__sd")
-    me = F.struct(F.col(ts), F.col(page))
+    me = F.struct(*[F.col(c) for c in order])
     return (j.withColumn("single_access", (F.col("__n") == 1).cast("int"))
             .withColumn("first_access", (me == F.col("__first")).cast("int"))
             .withColumn("last_access", (me == F.col("__last")).cast("int"))
@@ -298,8 +302,9 @@ def dwell_seconds(views: DataFrame, visitor: str = "guuid", page: str = "pid", p
     reduced to one row per (visitor, day, previous page) before the join, so
     the join never multiplies rows.
     """
+    order = [ts, page] + (["msg_id"] if "msg_id" in views.columns else [])
     pointers = (views.groupBy(visitor, "day", prev_page)
-                .agg(F.min(F.struct(ts, page, prev_time)).getField(prev_time).alias("__pt"))
+                .agg(F.min(F.struct(*order, prev_time)).getField(prev_time).alias("__pt"))
                 .select(F.col(visitor).alias("__pv"), F.col("day").alias("__pd"),
                         F.col(prev_page).alias("__pp"), "__pt"))
     sizes = (views.groupBy(visitor, "day").agg(F.count(F.lit(1)).alias("__n"))
@@ -381,7 +386,7 @@ def outbound_links(flow: DataFrame, event_name: str = "outflow") -> DataFrame:
 _PV = """(SELECT msg_id, arrival_ts, string_split(msg_value, chr(9)) AS f FROM portal_messages
   WHERE contains(msg_key, 'site-sitePVv3') AND len(string_split(msg_value, chr(9))) = 17)"""
 _PV1 = f"""(SELECT msg_id, arg_min(f, (arrival_ts, f)) AS f FROM {_PV} GROUP BY msg_id)"""
-_TV = f"""(SELECT f[1] AS pid, f[2] AS guuid, f[13] AS prev, f[14] AS ptime, CAST(f[17] AS BIGINT) AS ct,
+_TV = f"""(SELECT msg_id, f[1] AS pid, f[2] AS guuid, f[13] AS prev, f[14] AS ptime, CAST(f[17] AS BIGINT) AS ct,
   DATE '1970-01-01' + CAST(floor((CAST(f[17] AS BIGINT) + 28800000) / 86400000) AS INTEGER) AS day
   FROM {_PV1} WHERE regexp_full_match(f[17], '[0-9]+'))"""
 
@@ -394,13 +399,14 @@ WHERE (contains(msg_key, 'site-sitePVv3') AND n = 17) OR (contains(msg_key, 'wif
 ANNOTATE_VISITS_SQL = f"""
 SELECT pid, guuid, day,
   CASE WHEN count(*) OVER w = 1 THEN 1 ELSE 0 END AS single_access,
-  CASE WHEN row_number() OVER (PARTITION BY guuid, day ORDER BY ct, pid) = 1 THEN 1 ELSE 0 END AS first_access,
-  CASE WHEN row_number() OVER (PARTITION BY guuid, day ORDER BY ct DESC, pid DESC) = 1 THEN 1 ELSE 0 END AS last_access
+  CASE WHEN row_number() OVER (PARTITION BY guuid, day ORDER BY ct, pid, msg_id) = 1 THEN 1 ELSE 0 END AS first_access,
+  CASE WHEN row_number() OVER (PARTITION BY guuid, day ORDER BY ct DESC, pid DESC, msg_id DESC) = 1 THEN 1 ELSE 0 END
+    AS last_access
 FROM {_TV} WINDOW w AS (PARTITION BY guuid, day)"""
 
 DWELL_TIME_SQL = f"""
 WITH v AS {_TV},
-p AS (SELECT guuid, day, prev, arg_min(ptime, (ct, pid)) AS pt FROM v GROUP BY 1, 2, 3),
+p AS (SELECT guuid, day, prev, arg_min(ptime, (ct, pid, msg_id)) AS pt FROM v GROUP BY 1, 2, 3),
 n AS (SELECT guuid, day, count(*) AS n FROM v GROUP BY 1, 2)
 SELECT v.pid, v.guuid, v.day, CAST(CASE WHEN n.n = 1 THEN 0
   ELSE coalesce(CASE WHEN regexp_full_match(trim(p.pt), '[0-9]+') THEN TRY_CAST(trim(p.pt) AS BIGINT) END, 0) END AS BIGINT) AS spent
