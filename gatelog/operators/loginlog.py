@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gatelog.functions.columns import (device_id, digits_to_long, local_day, local_second_of_day,
                                        number_or_zero, week_index)
+from gatelog.operators.sequences import previous_values, running_totals
 from gatelog.sources.tables import project_fields, with_fields
 
 LOGIN_LOG_FIELDS = ["portal", "id", "gw_id", "user_id", "user_name", "login_time", "logout_time", "mac",
@@ -116,16 +117,17 @@ def daily_sign_in(lines: DataFrame) -> DataFrame:
 def repeat_logins(lines: DataFrame, gateways: DataFrame, minutes: Sequence[int] = REPEAT_MINUTES) -> DataFrame:
     """Per (day, site, device): how many adjacent logins came within each threshold.
 
-    The window is partitioned by (day, site, device), so a partition holds
-    one device-day of logins.  Gaps are whole seconds rounded down; repeated
-    lines give gap 0.
+    The previous login comes from a range-partitioned ordered scan, so one
+    busy device-day is spread over many tasks instead of one window
+    partition.  Gaps are whole seconds rounded down; repeated lines give gap 0.
     """
     rows = timed_logins(lines, exact_digits=13).select(
         device_id("mac").alias("device"), F.trim("gw_id").alias("gw"),
         F.col("login_ms")).where(F.col("device") != "")
-    rows = with_site(rows, "gw", gateways, True, F.lit("")).withColumn("day", local_day("login_ms"))
-    w = Window.partitionBy("day", "hosid", "device").orderBy("login_ms")
-    gaps = rows.withColumn("__gap", F.floor((F.col("login_ms") - F.lag("login_ms").over(w)) / 1000))
+    rows = (with_site(rows, "gw", gateways, True, F.lit("")).withColumn("day", local_day("login_ms"))
+            .select("day", "hosid", "device", "login_ms"))
+    prev = previous_values(rows, ["day", "hosid", "device"], ["login_ms"], ["login_ms"])
+    gaps = prev.withColumn("__gap", F.floor((F.col("login_ms") - F.col("prev_login_ms")) / 1000))
     aggs = [F.count_if(F.col("__gap") <= m * 60).alias(f"t{m}") for m in minutes]
     return gaps.groupBy("day", "hosid", "device").agg(*aggs)
 
@@ -173,15 +175,14 @@ def describe_by_key(df: DataFrame, key: str, value: str, percentile: int = 25) -
 
     median = element n div 2 of the sorted values; p = element
     floor(n * percentile / 100).  Order statistics come from cumulative counts
-    over (key, value) pairs, so the sort is over distinct values, never a
-    per-key list held in memory.
+    over (key, value) pairs, computed by a range-partitioned running total, so
+    neither a per-key list nor one key's whole sort lands in a single task.
     """
     stats = df.groupBy(key).agg(
         F.count(value).alias("n"), F.sum(value).alias("sum"), F.min(value).alias("min"),
         F.max(value).alias("max"), F.avg(value).alias("mean"), F.stddev_samp(value).alias("stddev"))
     counts = df.groupBy(key, value).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cum = counts.withColumn("__hi", F.sum("__c").over(w)).withColumn("__lo", F.col("__hi") - F.col("__c"))
+    cum = running_totals(counts, [key], [value], "__c", name="__hi").withColumn("__lo", F.col("__hi") - F.col("__c"))
     idx = cum.join(stats.select(key, "n"), key)
     med_i = F.floor(F.col("n") / 2)
     p_i = F.floor(F.col("n") * percentile / 100)

@@ -264,3 +264,20 @@ def test_local_time_arithmetic(spark):
                               hour_key(F.lit(ms)).alias("k")).collect()[0]
     assert (r.d, r.h, r.k) == (dt.date(2025, 12, 31), 23, "2025123123")
     assert DAY_MS == 24 * HOUR_MS
+
+
+def test_ordered_scans_match_windows_with_a_hot_group(spark):
+    from pyspark.sql import Window
+
+    from gatelog.operators.sequences import previous_values, running_totals
+    rows = [("hot", i * 7 % 1000, i % 5) for i in range(1000)] + [(f"k{j}", j, 1) for j in range(40)] \
+        + [(None, 3, 2), (None, 1, 4)]
+    df = spark.createDataFrame(rows, "g string, t long, w long")
+    for parts in (1, 3, 7, 16):
+        got = previous_values(df, ["g"], ["t"], ["t"], partitions=parts)
+        w = Window.partitionBy("g").orderBy("t")
+        want = df.withColumn("prev_t", F.lag("t").over(w))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+        got = running_totals(df, ["g"], ["t"], "w", partitions=parts)
+        want = df.withColumn("running", F.sum("w").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
