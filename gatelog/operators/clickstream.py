@@ -133,41 +133,50 @@ def url_rules(host: str = PORTAL_HOST) -> list[tuple[str, str, dict]]:
     ]
 
 
-def classify_url(url: Column | str, host: str = PORTAL_HOST) -> Column:
-    """Struct of the ten page attributes of a URL (all '' when nothing applies)."""
-    u = F.col(url) if isinstance(url, str) else url
-    u = F.coalesce(u, F.lit(""))
+def url_attributes(views: DataFrame, url_col: str = "url", host: str = PORTAL_HOST) -> DataFrame:
+    """Add the ten URL attributes as columns.
+
+    First a rule-index column (the first matching rule, by one ``rlike`` chain),
+    then one small ``CASE`` per attribute over the rules that set it, so each
+    row runs at most one extraction regex per attribute and the generated code
+    stays small.
+    """
+    rules = url_rules(host)
+    u = F.coalesce(F.col(url_col), F.lit(""))
+    idx = None
+    for i, (pattern, _, _) in enumerate(rules):
+        idx = F.when(u.rlike(pattern), F.lit(i)) if idx is None else idx.when(u.rlike(pattern), F.lit(i))
     version = F.regexp_extract(u, re.escape(host) + "/(v[23])/", 1)
     version = F.when(version != "", version).otherwise(F.regexp_extract(u, "/(v[23])/", 1))
     version = F.when(version != "", version).otherwise(F.lit("v1"))
     token = r"/(\d)-(B|\w{10,64})"
     fallback = {"supp_id": F.regexp_extract(u, token, 1), "gw_id": F.regexp_extract(u, token, 2),
                 "portal_version": version}
-
-    def attrs(pattern: str | None, tag: str, outputs: dict) -> Column:
-        fields = []
-        for name in URL_ATTRIBUTES:
-            if name == "tag_key":
-                value = F.lit(tag)
-            elif name in outputs:
-                o = outputs[name]
-                value = F.regexp_extract(u, pattern, o) if isinstance(o, int) else F.lit(o)
-            else:
-                value = fallback.get(name, F.lit(""))
-            fields.append(value.alias(name))
-        return F.struct(*fields)
-
-    expr = None
-    for pattern, tag, outputs in url_rules(host):
-        cond = u.rlike(pattern)
-        expr = F.when(cond, attrs(pattern, tag, outputs)) if expr is None else expr.when(cond, attrs(pattern, tag, outputs))
-    return expr.otherwise(attrs(None, "", {}))
+    staged = views.withColumn("__rule", idx)
+    r = F.col("__rule")
+    cols = []
+    for name in URL_ATTRIBUTES:
+        if name == "tag_key":
+            expr = None
+            for i, (_, tag, _) in enumerate(rules):
+                expr = F.when(r == i, F.lit(tag)) if expr is None else expr.when(r == i, F.lit(tag))
+            expr = expr.otherwise(F.lit(""))
+        else:
+            expr = None
+            for i, (pattern, _, outputs) in enumerate(rules):
+                if name in outputs:
+                    o = outputs[name]
+                    value = F.regexp_extract(u, pattern, o) if isinstance(o, int) else F.lit(o)
+                    expr = F.when(r == i, value) if expr is None else expr.when(r == i, value)
+            default = fallback.get(name, F.lit(""))
+            expr = default if expr is None else expr.otherwise(default)
+        cols.append(expr.alias(name))
+    return staged.select(*views.columns, *cols)
 
 
 def classify_urls(views: DataFrame, url_col: str = "url", host: str = PORTAL_HOST) -> DataFrame:
     """Add the ten URL attributes as columns."""
-    out = views.withColumn("__u", classify_url(url_col, host))
-    return out.select(*views.columns, *[F.col("__u").getField(a).alias(a) for a in URL_ATTRIBUTES])
+    return url_attributes(views, url_col, host)
 
 
 # --------------------------------------------------------------------------
@@ -249,8 +258,7 @@ def enrich_pageviews(views: DataFrame, host: str = PORTAL_HOST) -> DataFrame:
         secs[c] = s
         ok = ok & valid
     extra = [c for c in ("msg_id", "arrival_ts") if c in views.columns]
-    u = classify_url("url", host)
-    out = views.where(ok).select(
+    base = views.where(ok).select(
         *extra,
         F.col("pid").alias("site_id"), F.col("guuid").alias("site_uuid"),
         secs["guuidCTime"].alias("site_uuid_ctime"), F.col("pageTitle").alias("ptitle"), "url",
@@ -258,9 +266,9 @@ def enrich_pageviews(views: DataFrame, host: str = PORTAL_HOST) -> DataFrame:
         F.concat_ws("x", "sw", "sh").alias("resolution"), "ip", secs["createTime"].alias("ctime"),
         "language", F.col("cookieEnabled").alias("cookie_enabled"), "ua", "uuid",
         secs["uuidCTime"].alias("uuid_ctime"), browser_family("ua").alias("browser"), os_family("ua").alias("os"),
-        u.alias("__u"), digits_to_long("createTime").alias("__ct_ms"))
-    return out.select(*extra, *ENRICHED_COLUMNS[:18], *[F.col("__u").getField(a).alias(a) for a in URL_ATTRIBUTES],
-                      "__ct_ms")
+        digits_to_long("createTime").alias("__ct_ms"))
+    out = url_attributes(base, "url", host)
+    return out.select(*extra, *ENRICHED_COLUMNS, "__ct_ms")
 
 
 # --------------------------------------------------------------------------
@@ -274,19 +282,20 @@ def timed_views(views: DataFrame) -> DataFrame:
 
 
 def visit_flags(views: DataFrame, visitor: str = "guuid", page: str = "pid", ts: str = "ct",
-                tiebreak: str = "msg_id") -> DataFrame:
+                tiebreak: str = "msg_id", day: str = "day") -> DataFrame:
     """Add single_access, first_access and last_access (0/1) per view of a (visitor, day) visit.
 
     Views are ordered by (time, page id), then by ``tiebreak`` (the message
     id) so that repeated views are ordered too; there is no inactivity
-    timeout.
+    timeout.  Views without a day get NULL flags.
     """
     order = [ts, page] + ([tiebreak] if tiebreak in views.columns else [])
-    stats = (views.groupBy(visitor, "day").agg(
+    stats = (views.where(F.col(day).isNotNull()).groupBy(visitor, day).agg(
         F.count(F.lit(1)).alias("__n"),
         F.min(F.struct(*order)).alias("__first"), F.max(F.struct(*order)).alias("__last"))
-        .select(F.col(visitor).alias("__sv"), F.col("day").alias("__sd"), "__n", "__first", "__last"))
-    j = views.join(stats, (F.col(visitor) == F.col("__sv")) & (F.col("day") == F.col("__sd"))).drop("__sv", "__sd")
+        .select(F.col(visitor).alias("__sv"), F.col(day).alias("__sd"), "__n", "__first", "__last"))
+    j = views.join(stats, (F.col(visitor) == F.col("__sv")) & (F.col(day) == F.col("__sd")), "left") \
+        .drop("__sv", "__sd")
     me = F.struct(*[F.col(c) for c in order])
     return (j.withColumn("single_access", (F.col("__n") == 1).cast("int"))
             .withColumn("first_access", (me == F.col("__first")).cast("int"))
@@ -295,60 +304,59 @@ def visit_flags(views: DataFrame, visitor: str = "guuid", page: str = "pid", ts:
 
 
 def dwell_seconds(views: DataFrame, visitor: str = "guuid", page: str = "pid", prev_page: str = "prevPID",
-                  prev_time: str = "prevTime", ts: str = "ct") -> DataFrame:
+                  prev_time: str = "prevTime", ts: str = "ct", day: str = "day") -> DataFrame:
     """Add ``spent``: the prevTime of the visit's earliest view naming this view as previous page.
 
-    0 when no view points to it or the visit has one view.  The pointers are
-    reduced to one row per (visitor, day, previous page) before the join, so
-    the join never multiplies rows.
+    0 when no view points to it or the visit has one view; NULL for views
+    without a day.  The pointers are reduced to one row per (visitor, day,
+    previous page) before the join, so the join never multiplies rows.
     """
+    timed = views.where(F.col(day).isNotNull())
     order = [ts, page] + (["msg_id"] if "msg_id" in views.columns else [])
-    pointers = (views.groupBy(visitor, "day", prev_page)
+    pointers = (timed.groupBy(visitor, day, prev_page)
                 .agg(F.min(F.struct(*order, prev_time)).getField(prev_time).alias("__pt"))
-                .select(F.col(visitor).alias("__pv"), F.col("day").alias("__pd"),
+                .select(F.col(visitor).alias("__pv"), F.col(day).alias("__pd"),
                         F.col(prev_page).alias("__pp"), "__pt"))
-    sizes = (views.groupBy(visitor, "day").agg(F.count(F.lit(1)).alias("__n"))
-             .select(F.col(visitor).alias("__sv"), F.col("day").alias("__sd"), "__n"))
-    j = views.join(pointers, (F.col(visitor) == F.col("__pv")) & (F.col("day") == F.col("__pd"))
+    sizes = (timed.groupBy(visitor, day).agg(F.count(F.lit(1)).alias("__n"))
+             .select(F.col(visitor).alias("__sv"), F.col(day).alias("__sd"), "__n"))
+    j = views.join(pointers, (F.col(visitor) == F.col("__pv")) & (F.col(day) == F.col("__pd"))
                    & (F.col(page) == F.col("__pp")), "left")
-    j = j.join(sizes, (F.col(visitor) == F.col("__sv")) & (F.col("day") == F.col("__sd")))
+    j = j.join(sizes, (F.col(visitor) == F.col("__sv")) & (F.col(day) == F.col("__sd")), "left")
     j = j.drop("__pv", "__pd", "__pp", "__sv", "__sd")
-    spent = F.when(F.col("__n") == 1, F.lit(0)).otherwise(F.coalesce(digits_to_long("__pt"), F.lit(0)))
+    spent = (F.when(F.col("__n").isNull(), F.lit(None)).when(F.col("__n") == 1, F.lit(0))
+             .otherwise(F.coalesce(digits_to_long("__pt"), F.lit(0))))
     return j.withColumn("spent", spent.cast("bigint")).drop("__pt", "__n")
 
 
-def annotate_visits(messages: DataFrame) -> DataFrame:
+def annotate_visits(messages: DataFrame, views: DataFrame | None = None) -> DataFrame:
     """(pid, guuid, day, single_access, first_access, last_access) per deduplicated timed view."""
-    v = timed_views(pageviews(messages))
+    v = timed_views(pageviews(messages) if views is None else views)
     return visit_flags(v).select("pid", "guuid", "day", "single_access", "first_access", "last_access")
 
 
-def dwell_time(messages: DataFrame) -> DataFrame:
+def dwell_time(messages: DataFrame, views: DataFrame | None = None) -> DataFrame:
     """(pid, guuid, day, spent) per deduplicated timed view."""
-    v = timed_views(pageviews(messages))
+    v = timed_views(pageviews(messages) if views is None else views)
     return dwell_seconds(v).select("pid", "guuid", "day", "spent")
 
 
 def pageview_table(views: DataFrame, host: str = PORTAL_HOST) -> DataFrame:
     """The 32-column warehouse page view: enrichment plus dwell and visit flags, with a yyyyMMdd ``day``.
 
-    Views without a numeric createTime get dwell 0 and no visit flags.
+    Flags and dwell are computed on the enriched rows themselves (one
+    aggregate per visit, one per pointer, two joins); views without a
+    numeric createTime get dwell 0 and zero flags.
     """
-    enriched = enrich_pageviews(views, host)
-    timed = timed_views(views)
-    flags = dwell_seconds(visit_flags(timed)).select(
-        F.col("pid").alias("__pid"), F.col("msg_id").alias("__mid") if "msg_id" in views.columns else F.lit(None).alias("__mid"),
-        "spent", "single_access", "first_access", "last_access")
-    key = ["msg_id"] if "msg_id" in views.columns else ["site_id"]
-    right_key = "__mid" if key == ["msg_id"] else "__pid"
-    j = enriched.join(flags, enriched[key[0]] == flags[right_key], "left")
-    return j.select(
+    enriched = enrich_pageviews(views, host).withColumn("__vday", local_day("__ct_ms"))
+    keys = dict(visitor="site_uuid", page="site_id", ts="__ct_ms", day="__vday")
+    flagged = dwell_seconds(visit_flags(enriched, **keys), prev_page="prevpid", prev_time="attime", **keys)
+    return flagged.select(
         *[c for c in ("msg_id", "arrival_ts") if c in views.columns], *ENRICHED_COLUMNS,
         F.coalesce("spent", F.lit(0)).cast("bigint").alias("spenttime"),
         F.coalesce("single_access", F.lit(0)).alias("assingleaccess"),
         F.coalesce("first_access", F.lit(0)).alias("asfirstaccess"),
         F.coalesce("last_access", F.lit(0)).alias("aslastaccess"),
-        F.when(F.col("__ct_ms").isNotNull(), F.date_format(local_day("__ct_ms"), "yyyyMMdd")).alias("day"))
+        F.date_format("__vday", "yyyyMMdd").alias("day"))
 
 
 # --------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatelog.functions.columns import (device_id, digits_to_long, local_day, local_second_of_day,
+from gatelog.functions.columns import (HOUR_MS, device_id, digits_to_long, local_day, local_second_of_day,
                                        number_or_zero, week_index)
 from gatelog.operators.sequences import previous_values, running_totals
 from gatelog.sources.tables import project_fields, with_fields
@@ -117,8 +117,8 @@ def daily_sign_in(lines: DataFrame) -> DataFrame:
 def repeat_logins(lines: DataFrame, gateways: DataFrame, minutes: Sequence[int] = REPEAT_MINUTES) -> DataFrame:
     """Per (day, site, device): how many adjacent logins came within each threshold.
 
-    The previous login comes from a range-partitioned ordered scan, so one
-    busy device-day is spread over many tasks instead of one window
+    The previous login comes from a bucketed ordered scan (hour buckets), so
+    one busy device-day is spread over many tasks instead of one window
     partition.  Gaps are whole seconds rounded down; repeated lines give gap 0.
     """
     rows = timed_logins(lines, exact_digits=13).select(
@@ -126,7 +126,7 @@ def repeat_logins(lines: DataFrame, gateways: DataFrame, minutes: Sequence[int]
         F.col("login_ms")).where(F.col("device") != "")
     rows = (with_site(rows, "gw", gateways, True, F.lit("")).withColumn("day", local_day("login_ms"))
             .select("day", "hosid", "device", "login_ms"))
-    prev = previous_values(rows, ["day", "hosid", "device"], ["login_ms"], ["login_ms"])
+    prev = previous_values(rows, ["day", "hosid", "device"], ["login_ms"], ["login_ms"], bucket_width=HOUR_MS)
     gaps = prev.withColumn("__gap", F.floor((F.col("login_ms") - F.col("prev_login_ms")) / 1000))
     aggs = [F.count_if(F.col("__gap") <= m * 60).alias(f"t{m}") for m in minutes]
     return gaps.groupBy("day", "hosid", "device").agg(*aggs)

@@ -104,7 +104,7 @@ def best_kmeans(points: DataFrame, k: int, seeds: Sequence[int], max_iter: int =
     threads so that they share the cluster instead of queueing.
     """
     from concurrent.futures import ThreadPoolExecutor
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=min(10, max(1, len(list(seeds))))) as pool:
         models = list(pool.map(lambda s: kmeans(points, k, s, max_iter, weight_col="weight"), list(seeds)))
     return min(models, key=lambda m: m.summary.trainingCost)
 

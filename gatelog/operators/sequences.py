@@ -10,7 +10,8 @@ one row per partition -- its size is bounded by the partition count, not by
 the data, so it is broadcast safely.
 
 * ``previous_values`` -- the previous row's values within a group (a skew-safe
-  ``lag``).
+  ``lag``), splitting groups into fixed buckets of a time column instead of
+  range partitions, so it needs no materialisation.
 * ``running_totals`` -- the cumulative sum of a weight within a group, in order
   (a skew-safe running ``sum``).
 """
@@ -53,30 +54,36 @@ def range_parts(df: DataFrame, sort_cols: Sequence[str], partitions: int | None
 
 
 def previous_values(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
-                    value_cols: Sequence[str], partitions: int | None = None, prefix: str = "prev_") -> DataFrame:
+                    value_cols: Sequence[str], bucket_width: int, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<c>`` for each value column: the value of the previous row of the same group, NULL for the first.
 
-    Rows that tie on (group, order) are ordered arbitrarily among themselves.
+    The first order column must be numeric (a time).  Each group is cut into
+    buckets of ``bucket_width`` on it, so a busy group spreads over many
+    window partitions; the previous row of a bucket's first row is the last
+    row of the group's nearest earlier non-empty bucket, taken from a
+    per-bucket aggregate (one row per bucket, combined map-side).  Rows that
+    tie on (group, order) are ordered arbitrarily among themselves.
     """
     group_cols, order_cols, value_cols = list(group_cols), list(order_cols), list(value_cols)
-    keys = group_cols + order_cols
-    parted = range_parts(df, keys, partitions)
-    w = Window.partitionBy(PART).orderBy(*[F.col(c).asc_nulls_first() for c in keys])
-    carried = _unique(group_cols + value_cols)
-    row = F.struct(*[F.col(c) for c in carried])
-    local = parted.withColumn("__prev", F.lag(row).over(w)).withColumn("__first", F.row_number().over(w) == 1)
-    # The last row of every non-empty partition, then the last row of the nearest earlier one.
-    last = parted.groupBy(PART).agg(F.max(F.struct(*[F.col(c) for c in _unique(keys + value_cols)])).alias("__last"))
-    boundary = last.select(PART, F.lag("__last").over(Window.orderBy(PART)).alias("__before")) \
-        .where(F.col("__before").isNotNull())
-    joined = local.join(F.broadcast(boundary), PART, "left")
+    bucket = F.floor(F.col(order_cols[0]) / F.lit(bucket_width)).alias("__bucket")
+    rows = df.withColumn("__bucket", bucket)
+    sub = group_cols + ["__bucket"]
+    w = Window.partitionBy(*sub).orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    carried = _unique(value_cols)
+    local = (rows.withColumn("__prev", F.lag(F.struct(*[F.col(c) for c in carried])).over(w))
+             .withColumn("__first", F.row_number().over(w) == 1))
+    last = rows.groupBy(*sub).agg(
+        F.max(F.struct(*[F.col(c) for c in _unique(order_cols + value_cols)])).alias("__last"))
+    before = last.select(*sub, F.lag("__last").over(Window.partitionBy(*group_cols).orderBy("__bucket"))
+                         .alias("__before"))
+    before = before.select(*[F.col(c).alias(f"__b_{c}") for c in sub], "__before")
+    cond = F.lit(True)
+    for c in sub:
+        cond = cond & F.col(c).eqNullSafe(F.col(f"__b_{c}"))
+    joined = local.join(before, cond, "left")
     before_row = F.struct(*[F.col("__before").getField(c).alias(c) for c in carried])
-    prev = F.when(F.col("__first"), before_row).otherwise(F.col("__prev"))
-    same_group = F.lit(True)
-    for c in group_cols:
-        same_group = same_group & prev.getField(c).eqNullSafe(F.col(c))
-    out = joined.withColumn("__p", F.when(prev.isNotNull() & same_group, prev))
-    return out.select(*df.columns, *[F.col("__p").getField(c).alias(prefix + c) for c in value_cols])
+    prev = F.when(F.col("__first"), F.when(F.col("__before").isNotNull(), before_row)).otherwise(F.col("__prev"))
+    return joined.select(*df.columns, *[prev.getField(c).alias(prefix + c) for c in value_cols])
 
 
 def running_totals(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str], weight: str,

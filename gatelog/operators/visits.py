@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelog.operators.sequences import previous_values
-from gatelog.functions.columns import (colon_device, compact_device, day_start_ms, device_id, is_present,
+from gatelog.functions.columns import (DAY_MS, colon_device, compact_device, day_start_ms, device_id, is_present,
                                        local_day, local_hour, month_key, monday_of, week_index,
                                        year_week_monday)
 
@@ -281,12 +281,12 @@ def top_devices_by_logins(login_flow: DataFrame, n: int = 100) -> DataFrame:
 def gateway_moves(login_flow: DataFrame) -> DataFrame:
     """Distinct (src, dst) gateway pairs where a device's next row (by time, gateway) is at another gateway.
 
-    Successive rows come from a range-partitioned ordered scan, so a device
-    with a very long history is split across tasks.
+    Successive rows come from a bucketed ordered scan (day buckets), so a
+    device with a very long history is split across tasks.
     """
     rows = (login_flow.where(F.col("logtime").isNotNull() & is_present("usermac") & is_present("gwid"))
             .select(device_id("usermac").alias("device"), "logtime", "gwid"))
-    moves = previous_values(rows, ["device"], ["logtime", "gwid"], ["gwid"])
+    moves = previous_values(rows, ["device"], ["logtime", "gwid"], ["gwid"], bucket_width=DAY_MS)
     return (moves.select(F.col("prev_gwid").alias("src"), F.col("gwid").alias("dst"))
             .where(F.col("src").isNotNull() & (F.col("src") != F.col("dst"))).distinct())
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelog.operators import clickstream, telemetry
-from gatelog.session import scratch_path
+from gatelog.session import checkpoint_root, scratch_path
 from gatelog.sources.tables import read_delimited, read_table, read_text_lines
 from gatelog.sources.writers import replace_partitions, write_delimited
 
@@ -38,17 +38,27 @@ def classify_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickstream.classify_agents(views)
 
 
+def deduplicated_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page views, one per message id, checkpointed once for jobs that read them in several branches.
+
+    Without the checkpoint every branch (the views, the per-visit aggregate,
+    the pointer aggregate) would repeat the de-duplication shuffle.
+    """
+    checkpoint_root(spark)
+    return clickstream.pageviews(_messages(spark, data_dir)).checkpoint(eager=True)
+
+
 def annotate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clickstream.annotate_visits(_messages(spark, data_dir))
+    return clickstream.annotate_visits(None, deduplicated_pageviews(spark, data_dir))
 
 
 def dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clickstream.dwell_time(_messages(spark, data_dir))
+    return clickstream.dwell_time(None, deduplicated_pageviews(spark, data_dir))
 
 
 def pageview_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """32-column warehouse page views with a yyyyMMdd ``day``."""
-    return clickstream.pageview_table(clickstream.pageviews(_messages(spark, data_dir)))
+    return clickstream.pageview_table(deduplicated_pageviews(spark, data_dir))
 
 
 def stage_pageview_day(views: DataFrame, staging_path: str, day: str) -> None:

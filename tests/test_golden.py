@@ -274,7 +274,7 @@ def test_ordered_scans_match_windows_with_a_hot_group(spark):
         + [(None, 3, 2), (None, 1, 4)]
     df = spark.createDataFrame(rows, "g string, t long, w long")
     for parts in (1, 3, 7, 16):
-        got = previous_values(df, ["g"], ["t"], ["t"], partitions=parts)
+        got = previous_values(df, ["g"], ["t"], ["t"], bucket_width=parts * 17)
         w = Window.partitionBy("g").orderBy("t")
         want = df.withColumn("prev_t", F.lag("t").over(w))
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
