@@ -85,6 +85,51 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, with_replacement: boo
     return df.sample(withReplacement=with_replacement, fraction=fraction, seed=seed)
 
 
+def sample_n(df: DataFrame, n: int, seed: int, with_replacement: bool = False) -> DataFrame:
+    """Exactly ``n`` rows (or all rows when fewer), uniformly at random.
+
+    Without replacement each row gets a seeded uniform key and the ``n``
+    smallest are kept: Spark plans ``orderBy().limit()`` as a per-partition
+    top-n, so only n rows per partition move.  With replacement, rows are
+    first drawn with Poisson multiplicities at a rate giving about 1.5 n
+    draws, and n of those draws are kept the same way.
+    """
+    if not with_replacement:
+        return df.withColumn("__r", F.rand(seed)).orderBy("__r").limit(n).drop("__r")
+    total = df.count()
+    if total == 0:
+        return df
+    fraction = 1.5 * n / total + 10.0 / total
+    drawn = df.sample(withReplacement=True, fraction=fraction, seed=seed)
+    return drawn.withColumn("__r", F.rand(seed + 1)).orderBy("__r").limit(n).drop("__r")
+
+
+def valid_rows(df: DataFrame, rules: dict) -> DataFrame:
+    """Keep rows that satisfy every rule; rules map a column to a dict of checks.
+
+    Checks: ``allowed`` (list of values), ``not_blank`` (not '', 'null' or NULL),
+    ``length`` (exact character length), ``like`` (SQL pattern), ``between``
+    ((low, high), inclusive), ``min`` (inclusive lower bound).
+    """
+    cond = F.lit(True)
+    for name, checks in rules.items():
+        c = F.col(name)
+        if "allowed" in checks:
+            cond = cond & c.isin(list(checks["allowed"]))
+        if checks.get("not_blank"):
+            cond = cond & c.isNotNull() & (F.trim(c) != "") & (F.lower(F.trim(c)) != "null")
+        if "length" in checks:
+            cond = cond & (F.length(c) == checks["length"])
+        if "like" in checks:
+            cond = cond & c.like(checks["like"])
+        if "between" in checks:
+            lo, hi = checks["between"]
+            cond = cond & c.between(lo, hi)
+        if "min" in checks:
+            cond = cond & (c >= checks["min"])
+    return df.where(F.coalesce(cond, F.lit(False)))
+
+
 def stratified_sample(df: DataFrame, key: str, fractions: dict, default_fraction: float, seed: int) -> DataFrame:
     """Per-key Bernoulli sample; keys not listed use ``default_fraction``.
 

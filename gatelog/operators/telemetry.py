@@ -34,8 +34,13 @@ METRICS = [("users", "userOnlineQty"), ("upflow", "upflow"), ("downflow", "downf
 MESSAGE_BUCKETS = 11
 
 
-def normalize_telemetry(responses: DataFrame, camel_vendors=CAMEL_VENDORS) -> DataFrame:
-    """One 21-column telemetry row per data item of each successful poll; invalid JSON gives nothing."""
+def normalize_telemetry(responses: DataFrame, camel_vendors=CAMEL_VENDORS,
+                        overrides: DataFrame | None = None) -> DataFrame:
+    """One 21-column telemetry row per data item of each successful poll; invalid JSON gives nothing.
+
+    ``overrides`` (gwid, userOnlineQty) replaces the reported online-user count
+    of listed gateways, for gateways whose own counter is known to be wrong.
+    """
     parsed = responses.select(
         "vendor", "fetched_at",
         F.from_json("body", "errmsg string, data array<map<string,string>>").alias("j"))
@@ -46,7 +51,12 @@ def normalize_telemetry(responses: DataFrame, camel_vendors=CAMEL_VENDORS) -> Da
     for out, snake, camel_key in POLL_FIELDS:
         cols.append(F.when(camel, F.col("d").getItem(camel_key)).otherwise(F.col("d").getItem(snake)).alias(out))
     cols.append(F.unix_seconds("fetched_at").alias("recordTime"))
-    return items.select(*cols)
+    rows = items.select(*cols)
+    if overrides is None:
+        return rows
+    o = overrides.select(F.col("gwid").alias("__gw"), F.col("userOnlineQty").cast("string").alias("__users"))
+    j = rows.join(o, rows["acid"] == o["__gw"], "left")
+    return j.withColumn("userOnlineQty", F.coalesce("__users", "userOnlineQty")).select(*rows.columns)
 
 
 def to_messages(rows: DataFrame, topic: str = TELEMETRY_TOPIC, buckets: int = MESSAGE_BUCKETS,
@@ -62,6 +72,16 @@ def to_messages(rows: DataFrame, topic: str = TELEMETRY_TOPIC, buckets: int = ME
         value.alias("value"))
 
 
+def write_messages(messages: DataFrame, fmt: str = "parquet", path: str | None = None,
+                   servers: str | None = None, topic: str | None = None) -> None:
+    """Publish (key, value) messages to Kafka (``fmt='kafka'``) or to a file folder with the same columns."""
+    if fmt == "kafka":
+        (messages.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value").write
+         .format("kafka").option("kafka.bootstrap.servers", servers).option("topic", topic).save())
+    else:
+        messages.select("key", "value").write.mode("append").format(fmt).save(path)
+
+
 def gateway_directory(gateways: DataFrame, sites: DataFrame) -> DataFrame:
     """Distinct (gw_id, hospital_id, site_slug) of gateways whose site has a romanised name."""
     named = sites.where(F.col("name_latin").isNotNull()).select("hospital_id", slug("name_latin").alias("site_slug"))

@@ -116,3 +116,59 @@ def read_jdbc(spark: SparkSession, url: str, query: str, properties: dict | None
                   .option("lowerBound", lower).option("upperBound", upper)
                   .option("numPartitions", num_partitions or 8))
     return reader.load()
+
+
+# --------------------------------------------------------------------------
+# labelled feature files
+# --------------------------------------------------------------------------
+
+FEATURE_LAYOUTS = ("libsvm", "space", "tab_comma", "comma_tab")
+
+
+def read_features(spark: SparkSession, path: str, layout: str = "libsvm", num_features: int | None = None) -> DataFrame:
+    """(label, features) from labelled vector files; a label of -1 becomes 0.
+
+    Layouts: ``libsvm`` (index:value pairs), ``space`` (label then values,
+    space separated), ``tab_comma`` (``label<TAB>v1,v2,...``) and
+    ``comma_tab`` (``label,v1<TAB>v2<TAB>...``).  Malformed numbers give NULL
+    entries and such rows are dropped.
+    """
+    from pyspark.ml.functions import array_to_vector
+    if layout == "libsvm":
+        reader = spark.read.format("libsvm")
+        if num_features:
+            reader = reader.option("numFeatures", num_features)
+        raw = reader.load(path)
+        label = F.col("label")
+        return raw.select(F.when(label == -1, F.lit(0.0)).otherwise(label).alias("label"), "features")
+    lines = spark.read.text(path).select(F.trim("value").alias("v")).where(F.col("v") != "")
+    if layout == "space":
+        parts = F.split("v", " +")
+        label, values = parts.getItem(0), F.slice(parts, 2, F.size(parts))
+    elif layout == "tab_comma":
+        label = F.substring_index("v", "\t", 1)
+        values = split_literal(F.substring_index("v", "\t", -1), ",")
+    elif layout == "comma_tab":
+        label = F.substring_index("v", ",", 1)
+        values = split_literal(F.expr("substr(v, instr(v, ',') + 1)"), "\t")
+    else:
+        raise ValueError(f"unknown layout {layout!r}; expected one of {FEATURE_LAYOUTS}")
+    nums = F.transform(values, lambda x: F.trim(x).try_cast("double"))
+    lab = F.trim(label).try_cast("double")
+    rows = lines.select(F.when(lab == -1, F.lit(0.0)).otherwise(lab).alias("label"), nums.alias("__x"))
+    rows = rows.where(F.col("label").isNotNull() & ~F.exists("__x", lambda x: x.isNull()))
+    return rows.select("label", array_to_vector("__x").alias("features"))
+
+
+def union_sources(frames: Sequence[DataFrame], mappings: Sequence[dict]) -> DataFrame:
+    """Align differently shaped exports to one layout and concatenate them, keeping duplicates.
+
+    Each mapping is {output column: source column name or Column}; columns a
+    mapping leaves out are NULL.
+    """
+    out = None
+    for frame, mapping in zip(frames, mappings):
+        cols = [(F.col(v) if isinstance(v, str) else v).alias(k) for k, v in mapping.items()]
+        part = frame.select(*cols)
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out

@@ -184,3 +184,72 @@ def publish_snapshot(df: DataFrame, table_root: str, max_files: int | None = Non
     options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
     context.rename(tmp, pointer, options)
     return folder
+
+
+# --------------------------------------------------------------------------
+# JDBC report tables
+# --------------------------------------------------------------------------
+
+def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "append", properties: dict | None = None,
+               truncate: bool = True, batch_size: int = 10_000, partitions: int | None = None) -> None:
+    """Bulk-write a DataFrame into a database table.
+
+    ``overwrite`` truncates and reloads the table (keeping its definition)
+    unless ``truncate`` is False.  Each task writes its partition through its
+    own connection in batches; ``partitions`` caps the number of concurrent
+    connections.
+    """
+    out = df.coalesce(partitions) if partitions else df
+    writer = (out.write.format("jdbc").mode(mode).option("url", url).option("dbtable", table)
+              .option("batchsize", batch_size).option("truncate", str(truncate).lower()))
+    for k, v in (properties or {}).items():
+        writer = writer.option(k, v)
+    writer.save()
+
+
+def merge_statement(table: str, staging: str, keys: Sequence[str], columns: Sequence[str],
+                    dialect: str = "ansi") -> str:
+    """SQL that merges ``staging`` into ``table``: update ``columns`` of matching keys, insert the rest."""
+    def q(c):
+        return f'"{c}"'
+    if dialect == "mysql":
+        cols = list(keys) + list(columns)
+        updates = ", ".join(f"`{c}` = VALUES(`{c}`)" for c in columns)
+        return (f"INSERT INTO {table} ({', '.join(f'`{c}`' for c in cols)}) "
+                f"SELECT {', '.join(f'`{c}`' for c in cols)} FROM {staging} ON DUPLICATE KEY UPDATE {updates}")
+    on = " AND ".join(f"t.{q(k)} = s.{q(k)}" for k in keys)
+    sets = ", ".join(f"{q(c)} = s.{q(c)}" for c in columns)
+    cols = list(keys) + list(columns)
+    return (f"MERGE INTO {table} t USING {staging} s ON {on} "
+            f"WHEN MATCHED THEN UPDATE SET {sets} "
+            f"WHEN NOT MATCHED THEN INSERT ({', '.join(q(c) for c in cols)}) "
+            f"VALUES ({', '.join('s.' + q(c) for c in cols)})")
+
+
+def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str], properties: dict | None = None,
+                dialect: str = "ansi") -> None:
+    """Insert new keys and update only the DataFrame's non-key columns of existing rows, in the database.
+
+    The rows are bulk-loaded in parallel into a staging table; one MERGE then
+    runs inside the database in a single transaction, so the data never
+    passes through the driver.
+    """
+    spark = df.sparkSession
+    staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
+    write_jdbc(df, url, staging, mode="overwrite", properties=properties, truncate=False)
+    columns = [c for c in df.columns if c not in keys]
+    props = spark._jvm.java.util.Properties()
+    for k, v in (properties or {}).items():
+        props.setProperty(k, str(v))
+    conn = spark._jvm.java.sql.DriverManager.getConnection(url, props)
+    try:
+        conn.setAutoCommit(False)
+        stmt = conn.createStatement()
+        stmt.executeUpdate(merge_statement(table, staging, keys, columns, dialect))
+        stmt.executeUpdate(f"DROP TABLE {staging}")
+        conn.commit()
+    except Exception:
+        conn.rollback()
+        raise
+    finally:
+        conn.close()

@@ -162,6 +162,14 @@ def batch_token_counts(stream: DataFrame, out_path: str, checkpoint: str, sep: s
     run_available(stream.writeStream.foreachBatch(handle), checkpoint)
 
 
+def batch_sql(stream: DataFrame, sql: str, out_path: str, checkpoint: str, view: str = "batch") -> None:
+    """Run a SQL query over each micro-batch (registered as ``view``) and write its result per batch id."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.createOrReplaceTempView(view)
+        batch_writer(out_path)(batch.sparkSession.sql(sql), batch_id)
+    run_available(stream.writeStream.foreachBatch(handle), checkpoint)
+
+
 # Reference SQL (DuckDB) of the final state of the counting streams.
 RUNNING_COUNTS_BY_KEY_SQL = """
 SELECT msg_key, count(*) AS count FROM portal_messages WHERE msg_key IS NOT NULL GROUP BY msg_key"""
