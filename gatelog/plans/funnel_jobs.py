@@ -47,6 +47,15 @@ def auth_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.auth_funnel(read_table(spark, data_dir, "auth_flow"))
 
 
+def auth_funnel_to(spark: SparkSession, data_dir: str, report_root: str) -> DataFrame:
+    """Upsert the authorisation funnel into its report table keyed by (site, supplier, day, measure)."""
+    fresh = auth_funnel(spark, data_dir)
+    current = read_snapshot(spark, report_root)
+    result = fresh if current is None else upsert(current, fresh, ["hosid", "suppid", "dat", "measure"])
+    publish_snapshot(result, report_root)
+    return read_snapshot(spark, report_root)
+
+
 def site_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.site_arrivals(read_table(spark, data_dir, "login_flow"))
 

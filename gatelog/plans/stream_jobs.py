@@ -43,7 +43,9 @@ def running_counts_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_pageview_count(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _paths(spark, "pageview-count")
     streams.pageview_counts(messages(spark, data_dir), out, ck)
-    return streams.latest_per_key(spark, out, ["epoch"]).select("path", "value", "epoch")
+    points = streams.read_metric_lines(spark, out).withColumn("value", F.col("value").cast("bigint"))
+    latest = points.groupBy("epoch").agg(F.max_by(F.struct("path", "value"), "batch_id").alias("v"))
+    return latest.select("v.path", "v.value", "epoch")
 
 
 def stream_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,11 +61,7 @@ def stream_device_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
         return telemetry.gateway_names(telemetry.gateway_directory(
             read_table(spark, data_dir, "gateways"), read_table(spark, data_dir, "sites")))
     streams.device_metrics(messages(spark, data_dir), streams.RefreshedTable(load_directory), out, ck)
-    lines = spark.read.text(out)
-    pattern = r"^(.*) (\S*) (\S+)$"
-    return lines.select(F.regexp_extract("value", pattern, 1).alias("path"),
-                        F.regexp_extract("value", pattern, 2).alias("value"),
-                        F.regexp_extract("value", pattern, 3).cast("bigint").alias("epoch"))
+    return streams.read_metric_lines(spark, out).select("path", "value", "epoch")
 
 
 def stream_batch_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

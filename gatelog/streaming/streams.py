@@ -103,12 +103,30 @@ def running_counts(stream: DataFrame, out_path: str, checkpoint: str, key: str =
 
 
 def pageview_counts(stream: DataFrame, out_path: str, checkpoint: str, interval: str = "60 seconds") -> None:
-    """Valid page-view messages per tumbling arrival interval (path, value, epoch) in update mode."""
+    """Valid page-view messages per tumbling arrival interval, emitted as 'path value epoch' lines.
+
+    Update mode: each batch emits the intervals it changed with their new
+    totals (a metric store keeps the latest value per timestamp).
+    """
     views = clickstream.topic_rows(stream, clickstream.PAGEVIEW_TOPIC, clickstream.PAGEVIEW_FIELDS)
     counts = views.groupBy(F.window("arrival_ts", interval).alias("w")).count().select(
         F.lit("wifi.stat.pv").alias("path"), F.col("count").alias("value"),
         F.unix_seconds(F.col("w.start")).alias("epoch"))
-    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_path)), checkpoint)
+
+    def emit(batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select(telemetry.plaintext_lines(batch).alias("value"))
+        batch_writer(out_path, fmt="text")(lines, batch_id)
+    run_available(counts.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+
+
+def read_metric_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(path, value, epoch[, batch_id]) from 'path value epoch' lines (the path may contain spaces)."""
+    lines = spark.read.text(path)
+    pattern = r"^(.*) (\S*) (\S+)$"
+    extra = ["batch_id"] if "batch_id" in lines.columns else []
+    return lines.select(F.regexp_extract("value", pattern, 1).alias("path"),
+                        F.regexp_extract("value", pattern, 2).alias("value"),
+                        F.regexp_extract("value", pattern, 3).cast("bigint").alias("epoch"), *extra)
 
 
 def pageviews_by_batch(stream: DataFrame, out_path: str, checkpoint: str, host: str = clickstream.PORTAL_HOST) -> None:

@@ -47,7 +47,8 @@ def test_pageview_counts_restart_without_double_counting(spark, sf001):
     streams.pageview_counts(streams.message_stream(spark, landing, messages.schema), out, ck)
     _land_in_parts(spark, messages.where("msg_id % 3 != 0"), landing, 2)
     streams.pageview_counts(streams.message_stream(spark, landing, messages.schema), out, ck)
-    total = streams.latest_per_key(spark, out, ["epoch"]).agg(F.sum("value")).first()[0]
+    points = streams.read_metric_lines(spark, out).withColumn("value", F.col("value").cast("bigint"))
+    total = points.groupBy("epoch").agg(F.max_by("value", "batch_id").alias("v")).agg(F.sum("v")).first()[0]
     views = clickstream.topic_rows(messages, clickstream.PAGEVIEW_TOPIC, clickstream.PAGEVIEW_FIELDS).count()
     assert total == views
 
