@@ -265,7 +265,8 @@ def tune_text_classifier(docs: DataFrame, features_grid: Sequence[int] = (10, 10
     grid = ParamGridBuilder().addGrid(hashing.numFeatures, list(features_grid)) \
         .addGrid(lr.regParam, list(reg_grid)).build()
     cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, numFolds=folds, seed=seed,
-                        evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"))
+                        evaluator=BinaryClassificationEvaluator(metricName="areaUnderROC"),
+                        parallelism=min(len(grid), 8))
     model = cv.fit(docs)
     best_i = max(range(len(model.avgMetrics)), key=lambda i: model.avgMetrics[i])
     best = grid[best_i]
@@ -286,8 +287,10 @@ def similar_words(docs: DataFrame, word: str | None = None, n: int = 40, vector_
         top = (tokens.select(F.explode("words").alias("w")).where(F.length("w") >= 3)
                .groupBy("w").count().orderBy(F.col("count").desc(), F.col("w")).limit(1).collect())
         word = top[0]["w"] if top else ""
+    # Word2Vec trains in a single task unless told otherwise; use the cluster's parallelism.
+    parts = max(1, tokens.sparkSession.sparkContext.defaultParallelism)
     model = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, inputCol="words",
-                     outputCol="vec").fit(tokens)
+                     outputCol="vec", numPartitions=parts).fit(tokens.repartition(parts))
     return model.findSynonyms(word, n).select(F.col("word"), F.col("similarity")).withColumn("query", F.lit(word))
 
 
