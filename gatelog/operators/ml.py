@@ -308,7 +308,7 @@ def recommend(ratings: DataFrame, rank: int = 10, max_iter: int = 20, reg: float
 def save_and_score(vectors: DataFrame, path: str, max_iter: int = 50) -> DataFrame:
     """Train a logistic model, save it, load it back and score the table with the loaded model."""
     model = LogisticRegression(labelCol="binary", maxIter=max_iter).fit(vectors)
-    model.write().overwrite().save(path)
+    model.write().save(path)
     loaded = LogisticRegressionModel.load(path)
     return loaded.transform(vectors).select("vec_id", F.col("binary").alias("label"), "prediction",
                                             vector_to_array("probability").getItem(1).alias("probability"))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gatelog.operators import clickstream, telemetry
 from gatelog.session import checkpoint_root, scratch_path
 from gatelog.sources.tables import read_delimited, read_table, read_text_lines
-from gatelog.sources.writers import replace_partitions, write_delimited
+from gatelog.sources.writers import publish_partitions, read_partitions, write_delimited
 
 
 def _messages(spark, data_dir):
@@ -68,10 +68,10 @@ def stage_pageview_day(views: DataFrame, staging_path: str, day: str) -> None:
 
 
 def promote_partition(spark: SparkSession, staging_path: str, table_path: str, day: str) -> None:
-    """Load staged text into the Parquet page-view table, replacing only that day's partition."""
+    """Load staged text into the Parquet page-view table as a new version of that day's partition."""
     cols = clickstream.ENRICHED_COLUMNS + clickstream.VISIT_COLUMNS
     rows = read_delimited(read_text_lines(spark, staging_path), cols).withColumn("day", F.lit(day))
-    replace_partitions(rows, table_path, ["day"])
+    publish_partitions(rows, table_path, "day")
 
 
 def promote_pageview_day(spark: SparkSession, data_dir: str, day: str = "20251015",
@@ -81,7 +81,7 @@ def promote_pageview_day(spark: SparkSession, data_dir: str, day: str = "2025101
     table = table_path or scratch_path(spark, "pageview-table")
     stage_pageview_day(pageview_table(spark, data_dir), staging, day)
     promote_partition(spark, staging, table, day)
-    return spark.read.parquet(table).where(F.col("day") == day)
+    return read_partitions(spark, table, "day").where(F.col("day") == day)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def publish_telemetry_messages(spark: SparkSession, data_dir: str, out_path: str
     """Telemetry rows as keyed tab-separated messages, written to a folder with (key, value) columns."""
     messages = telemetry.to_messages(normalize_telemetry(spark, data_dir))
     path = out_path or scratch_path(spark, "telemetry-messages")
-    messages.write.mode("overwrite").parquet(path)
+    messages.write.parquet(path)
     return spark.read.parquet(path)
 
 

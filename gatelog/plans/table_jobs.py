@@ -10,7 +10,8 @@ from gatelog.functions.sql_functions import PORTAL_HELPERS_QUERY, register_funct
 from gatelog.operators import funnels, graph, tables_ops, visits
 from gatelog.session import scratch_path
 from gatelog.sources.tables import read_avro, read_day_range, read_table, table_path, write_avro
-from gatelog.sources.writers import publish_snapshot, read_snapshot, replace_partitions, replace_where
+from gatelog.sources.writers import (publish_partitions, publish_snapshot, read_partitions, read_snapshot,
+                                     replace_where)
 
 
 def scan_day_range(spark: SparkSession, data_dir: str, start: str = "20251001", end: str = "20251031") -> DataFrame:
@@ -22,13 +23,17 @@ def _extract(spark, data_dir, name, columns, day, out_path):
     begin = day_start_ms(day)
     rows = tables_ops.extract_range(read_table(spark, data_dir, name), columns, begin, begin + 86_400_000)
     path = out_path or scratch_path(spark, f"{name}-landing")
-    replace_partitions(rows, path, ["dat"])
-    return spark.read.parquet(path).where(F.col("dat") == day.replace("-", ""))
+    publish_partitions(rows, path, "dat")
+    return read_partitions(spark, path, "dat").where(F.col("dat") == day.replace("-", ""))
 
 
 def extract_login_flow_day(spark: SparkSession, data_dir: str, day: str = "20251015",
                            out_path: str | None = None) -> DataFrame:
-    """Extract one local day of the funnel source into its ``dat`` partition (only that partition is replaced)."""
+    """Extract one local day of the funnel source into its ``dat`` partition.
+
+    The partition is published as a new version; other partitions and earlier
+    versions are untouched, and a rerun publishes the same rows again.
+    """
     return _extract(spark, data_dir, "login_flow", tables_ops.LOGIN_FLOW_COLUMNS, day, out_path)
 
 

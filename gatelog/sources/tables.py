@@ -96,7 +96,7 @@ def read_avro(spark: SparkSession, path: str, reader_schema: str | None = None)
     return reader.load(path)
 
 
-def write_avro(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_avro(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).format(AVRO_FORMAT).save(path)
 
 

@@ -1,10 +1,13 @@
 """Writers: Parquet and text sinks, partition replacement and report tables.
 
-Report tables (daily funnels, ad reports, user status) are replaced or merged
-as DataFrames (``replace_where``, ``upsert``) and published as immutable
-snapshots: each publish writes a new folder and then moves a small pointer file
-with a single file-system rename, so readers see the old or the new table and
-never a half-written one, and a rerun gives the same table.
+Nothing here deletes or overwrites existing files.  Plain writers fail if
+their target exists.  Tables that are replaced over time -- report tables
+(daily funnels, ad reports, user status) and day-partitioned landing tables --
+are published as immutable versions: each publish writes a new folder, then
+adds a new, sequence-numbered pointer file naming it.  Readers follow the
+highest pointer, so they see the old or the new version and never a
+half-written one, and a rerun publishes the same content again.  Pruning old
+versions is left to the table's owner.
 """
 
 from __future__ import annotations
@@ -35,7 +38,7 @@ def bounded(df: DataFrame, max_files: int | None, partition_by: Sequence[str] =
     return df
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite",
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
                   partition_by: Sequence[str] = (), max_files: int | None = None) -> None:
     writer = bounded(df, max_files, partition_by).write.mode(mode)
     if partition_by:
@@ -49,7 +52,7 @@ def delimited_value(df: DataFrame, sep: str = "\t", columns: Sequence[str] | Non
     return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "overwrite",
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists",
                     max_files: int | None = None, partition_by: Sequence[str] = ()) -> None:
     """Headerless delimited text (tab by default)."""
     value_cols = [c for c in df.columns if c not in partition_by]
@@ -60,19 +63,6 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "over
     writer.text(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str] = ("dat",),
-                       fmt: str = "parquet") -> None:
-    """Overwrite only the partitions present in ``df``; others stay untouched.
-
-    Spark's dynamic partition overwrite stages the new files and swaps the
-    touched partitions at job commit, so a rerun gives the same partitions.
-    An empty ``df`` changes nothing.
-    """
-    (bounded(df, None, partition_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).format(fmt).save(path))
-
-
 # --------------------------------------------------------------------------
 # report-table semantics as DataFrame operations
 # --------------------------------------------------------------------------
@@ -126,10 +116,10 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str],
 
 
 # --------------------------------------------------------------------------
-# snapshot publication
+# versioned publication
 # --------------------------------------------------------------------------
 
-_POINTER = "_CURRENT"
+_POINTERS = "_current"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -138,19 +128,43 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def current_snapshot(spark: SparkSession, table_root: str) -> str | None:
-    """Folder of the published snapshot of a report table, or None."""
-    fs, root = _fs(spark, table_root)
-    pointer = spark._jvm.org.apache.hadoop.fs.Path(root, _POINTER)
-    if not fs.exists(pointer):
+def _latest_pointer(spark: SparkSession, folder: str) -> str | None:
+    """Content of the highest-numbered pointer file in ``folder`` (None when there is none)."""
+    fs, jfolder = _fs(spark, folder)
+    if not fs.exists(jfolder):
         return None
-    stream = fs.open(pointer)
+    names = sorted(st.getPath().getName() for st in fs.listStatus(jfolder)
+                   if st.isFile() and st.getPath().getName().isdigit())
+    if not names:
+        return None
+    stream = fs.open(spark._jvm.org.apache.hadoop.fs.Path(jfolder, names[-1]))
     try:
         reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        name = reader.readLine()
+        return reader.readLine()
     finally:
         stream.close()
-    return f"{table_root.rstrip('/')}/{name}"
+
+
+def _add_pointer(spark: SparkSession, folder: str, content: str) -> None:
+    """Create the next sequence-numbered pointer file; never replaces an existing one.
+
+    Creation fails if another writer took the same number first, so two
+    concurrent publishers cannot both win.
+    """
+    fs, jfolder = _fs(spark, folder)
+    existing = [st.getPath().getName() for st in fs.listStatus(jfolder)] if fs.exists(jfolder) else []
+    seq = max([int(n) for n in existing if n.isdigit()], default=0) + 1
+    out = fs.create(spark._jvm.org.apache.hadoop.fs.Path(jfolder, f"{seq:012d}"), False)
+    try:
+        out.write(bytearray(content + "\n", "utf-8"))
+    finally:
+        out.close()
+
+
+def current_snapshot(spark: SparkSession, table_root: str) -> str | None:
+    """Folder of the published snapshot of a report table, or None."""
+    name = _latest_pointer(spark, f"{table_root.rstrip('/')}/{_POINTERS}")
+    return None if name is None else f"{table_root.rstrip('/')}/{name}"
 
 
 def read_snapshot(spark: SparkSession, table_root: str) -> DataFrame | None:
@@ -159,33 +173,55 @@ def read_snapshot(spark: SparkSession, table_root: str) -> DataFrame | None:
 
 
 def publish_snapshot(df: DataFrame, table_root: str, max_files: int | None = None) -> str:
-    """Write ``df`` as a new snapshot of a report table and switch the pointer to it.
-
-    The data is fully written before the pointer moves; the move is one
-    rename.  The previous snapshot stays on disk for readers still using it.
-    """
+    """Write ``df`` as a new snapshot of a report table, then point the table at it."""
     spark = df.sparkSession
     name = f"snapshot-{uuid.uuid4().hex}"
     folder = f"{table_root.rstrip('/')}/{name}"
-    write_parquet(df, folder, mode="errorifexists", max_files=max_files)
-    fs, root = _fs(spark, table_root)
-    jvm = spark._jvm
-    tmp = jvm.org.apache.hadoop.fs.Path(root, f"._pointer-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(name + "\n", "utf-8"))
-    finally:
-        out.close()
-    pointer = jvm.org.apache.hadoop.fs.Path(root, _POINTER)
-    # FileContext.rename with OVERWRITE replaces the pointer in one step.
-    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
-        fs.getUri(), spark._jsc.hadoopConfiguration())
-    options = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
-    options[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
-    context.rename(tmp, pointer, options)
+    write_parquet(df, folder, max_files=max_files)
+    _add_pointer(spark, f"{table_root.rstrip('/')}/{_POINTERS}", name)
     return folder
 
 
+def publish_partitions(df: DataFrame, table_root: str, partition_col: str = "dat") -> list[str]:
+    """Publish the partitions present in ``df`` as new versions; other partitions are untouched.
+
+    The rows are appended under ``<col>=<value>/version=<id>`` (a fresh
+    folder per publish), then each touched partition gets a new pointer to
+    its new version.  An empty ``df`` changes nothing; a rerun publishes an
+    equal version.  The list of touched partition values is small (one per
+    day) and is the only thing brought to the driver.
+    """
+    spark = df.sparkSession
+    version = uuid.uuid4().hex
+    values = [r[0] for r in df.select(partition_col).distinct().collect()]
+    if not values:
+        return []
+    (bounded(df.withColumn("version", F.lit(version)), None, [partition_col]).write.mode("append")
+     .partitionBy(partition_col, "version").parquet(table_root))
+    root = table_root.rstrip("/")
+    for v in values:
+        _add_pointer(spark, f"{root}/{_POINTERS}/{partition_col}={v}", version)
+    return [str(v) for v in values]
+
+
+def read_partitions(spark: SparkSession, table_root: str, partition_col: str = "dat") -> DataFrame | None:
+    """The current version of every published partition of a table."""
+    root = table_root.rstrip("/")
+    fs, jpointers = _fs(spark, f"{root}/{_POINTERS}")
+    if not fs.exists(jpointers):
+        return None
+    folders = []
+    for st in fs.listStatus(jpointers):
+        name = st.getPath().getName()
+        if st.isDirectory() and name.startswith(partition_col + "="):
+            version = _latest_pointer(spark, f"{root}/{_POINTERS}/{name}")
+            if version is not None:
+                folders.append(f"{root}/{name}/version={version}")
+    if not folders:
+        return None
+    return spark.read.option("basePath", root).parquet(*folders).drop("version")
+
+
 # --------------------------------------------------------------------------
 # JDBC report tables
 # --------------------------------------------------------------------------
@@ -236,7 +272,7 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: Sequence[str], proper
     """
     spark = df.sparkSession
     staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
-    write_jdbc(df, url, staging, mode="overwrite", properties=properties, truncate=False)
+    write_jdbc(df, url, staging, mode="errorifexists", properties=properties)
     columns = [c for c in df.columns if c not in keys]
     props = spark._jvm.java.util.Properties()
     for k, v in (properties or {}).items():

@@ -2,9 +2,8 @@
 
 Sources: a file folder (or one landed table inside it) of (msg_id, msg_key,
 msg_value, arrival_ts) messages, or Kafka with the same columns.  Sinks are
-idempotent: every micro-batch writes to a location keyed by its batch id, so
-a batch replayed after a failure overwrites its own output instead of adding
-to it.  State (running counts) lives in the query's checkpoint folder, which
+idempotent: every micro-batch writes to a location keyed by its batch id, and
+a batch replayed after a failure finds its committed output and skips it.  State (running counts) lives in the query's checkpoint folder, which
 must be on shared storage.
 
 Stateful aggregations without a watermark (running counts, per-interval page
@@ -64,13 +63,27 @@ def run_available(writer, checkpoint: str) -> None:
         raise q.exception()
 
 
+def _committed(spark: SparkSession, folder: str) -> bool:
+    jvm = spark._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def batch_writer(path: str, fmt: str = "parquet", partition_by: tuple = ()) -> Callable[[DataFrame, int], None]:
-    """foreachBatch function writing each batch to ``path/batch_id=<id>`` (replayed batches overwrite)."""
+    """foreachBatch function writing each batch to ``path/batch_id=<id>``.
+
+    A batch replayed after a failure finds its committed output (the
+    ``_SUCCESS`` marker) and is skipped, so nothing is written twice and
+    nothing is deleted.
+    """
     def write(df: DataFrame, batch_id: int) -> None:
-        w = df.write.mode("overwrite").format(fmt)
+        folder = f"{path}/batch_id={batch_id}"
+        if _committed(df.sparkSession, folder):
+            return
+        w = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.save(f"{path}/batch_id={batch_id}")
+        w.save(folder)
     return write
 
 

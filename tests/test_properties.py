@@ -9,7 +9,7 @@ from gatelog.operators import clickstream
 from gatelog.plans import clickstream_jobs, funnel_jobs, log_jobs, ml_jobs, table_jobs, visit_jobs
 from gatelog.session import scratch_path
 from gatelog.sources.tables import read_table
-from gatelog.sources.writers import publish_snapshot, read_snapshot, replace_partitions, upsert
+from gatelog.sources.writers import publish_partitions, publish_snapshot, read_partitions, read_snapshot, upsert
 
 
 def test_uv_never_exceeds_pv(spark, sf001):
@@ -124,11 +124,12 @@ def test_partition_replacement_is_idempotent(spark, sf001):
     n = a.count()
     table_jobs.extract_login_flow_day(spark, sf001, "20251016", path)
     b = table_jobs.extract_login_flow_day(spark, sf001, "20251015", path)
-    assert b.count() == n
-    assert spark.read.parquet(path).select("dat").distinct().count() == 2
-    empty = read_table(spark, sf001, "login_flow").where("false").withColumn("dat", F.lit("20251015"))
-    replace_partitions(empty.select(*spark.read.parquet(path).columns), path)
-    assert spark.read.parquet(path).where("dat = '20251015'").count() == n
+    assert b.count() == n and a.exceptAll(b).count() == 0
+    table = read_partitions(spark, path, "dat")
+    assert table.select("dat").distinct().count() == 2
+    empty = table.where("false")
+    assert publish_partitions(empty, path, "dat") == []
+    assert read_partitions(spark, path, "dat").where("dat = '20251015'").count() == n
 
 
 def test_snapshot_publish_and_upsert(spark):
