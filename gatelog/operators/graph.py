@@ -15,7 +15,7 @@ from gatelog.session import checkpoint_root
 
 
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
-              checkpoint_every: int = 3) -> DataFrame:
+              checkpoint_every: int = 5) -> DataFrame:
     """(page, rank) after ``iterations`` rounds of rank = (1 - d) + d * sum(rank(u) / outdeg(u)).
 
     Edges are deduplicated; every source starts at 1; a node that receives

@@ -53,8 +53,9 @@ def labelled_documents(documents: DataFrame, labels: DataFrame, label_col: str =
 # --------------------------------------------------------------------------
 
 def kmeans(df: DataFrame, k: int, seed: int = 1, max_iter: int = 100, weight_col: str | None = None,
-           features: str = "features"):
-    km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=features, predictionCol="cluster")
+           features: str = "features", init_mode: str = "k-means||"):
+    km = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol=features, predictionCol="cluster",
+                initMode=init_mode)
     if weight_col:
         km = km.setWeightCol(weight_col)
     return km.fit(df)
@@ -97,15 +98,18 @@ def interval_points(features: DataFrame, value: str = "interval") -> DataFrame:
             .withColumn("features", array_to_vector(F.array(F.col(value).cast("double")))))
 
 
-def best_kmeans(points: DataFrame, k: int, seeds: Sequence[int], max_iter: int = 100):
+def best_kmeans(points: DataFrame, k: int, seeds: Sequence[int], max_iter: int = 100, init_mode: str = "random"):
     """The fitted model with the smallest weighted within-cluster squared error over several seeds.
 
-    The runs are independent Spark jobs, submitted from a few driver
-    threads so that they share the cluster instead of queueing.
+    The runs are independent Spark jobs, submitted from driver threads so
+    that they share the cluster instead of queueing.  On the one-dimensional
+    interval points, seeded random initial centres with several restarts
+    reach lower costs in fewer jobs than k-means|| initialisation.
     """
     from concurrent.futures import ThreadPoolExecutor
     with ThreadPoolExecutor(max_workers=min(10, max(1, len(list(seeds))))) as pool:
-        models = list(pool.map(lambda s: kmeans(points, k, s, max_iter, weight_col="weight"), list(seeds)))
+        models = list(pool.map(lambda s: kmeans(points, k, s, max_iter, weight_col="weight", init_mode=init_mode),
+                               list(seeds)))
     return min(models, key=lambda m: m.summary.trainingCost)
 
 
@@ -126,6 +130,8 @@ def visitor_clusters(features: DataFrame, k: int = 10, runs: int = 10, max_iter:
     intervals -- and devices are labelled by joining back on the interval.
     Clusters are numbered in increasing order of their centre.
     """
+    checkpoint_root(features.sparkSession)
+    features = features.select("device", "interval").checkpoint()
     points = interval_points(features).cache()
     distinct = points.count()
     if distinct < 2:
