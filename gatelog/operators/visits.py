@@ -233,6 +233,24 @@ def hour_histogram(login_flow: DataFrame, period: str = "week") -> DataFrame:
     return kinds.groupBy(label, "device", "hosid", "kind", "hour").agg(F.count(F.lit(1)).alias("days"))
 
 
+def hour_histogram_pairs(histogram: DataFrame, period: str = "week") -> DataFrame:
+    """Paired layout of an hour histogram: the i-th first hour beside the i-th last hour.
+
+    Per (period, device, site), first-hour and last-hour entries are each
+    numbered in hour order and joined by position; the longer list is cut to
+    the shorter one.  Output: (period, device, hosid, pos, first_hour,
+    first_days, last_hour, last_days).
+    """
+    keys = [period, "device", "hosid"]
+    w = Window.partitionBy(*keys, "kind").orderBy("hour")
+    numbered = histogram.withColumn("pos", F.row_number().over(w))
+    first = numbered.where(F.col("kind") == "first").select(
+        *keys, "pos", F.col("hour").alias("first_hour"), F.col("days").alias("first_days"))
+    last = numbered.where(F.col("kind") == "last").select(
+        *keys, "pos", F.col("hour").alias("last_hour"), F.col("days").alias("last_days"))
+    return first.join(last, keys + ["pos"])
+
+
 def month_rows(login_flow: DataFrame, month: str, offset_hours: int = 8) -> DataFrame:
     """Rows whose time falls in a local calendar month 'yyyy-MM'.
 

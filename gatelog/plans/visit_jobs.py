@@ -87,6 +87,11 @@ def monthly_hour_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.hour_histogram(_flow(spark, data_dir), "month")
 
 
+def weekly_hour_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekly first/last-hour histogram in the paired layout."""
+    return visits.hour_histogram_pairs(visits.hour_histogram(_flow(spark, data_dir), "week"), "week")
+
+
 def user_active_days(spark: SparkSession, data_dir: str, month: str = "2025-10") -> DataFrame:
     return visits.user_active_days(_flow(spark, data_dir), month)
 

@@ -281,3 +281,13 @@ def test_ordered_scans_match_windows_with_a_hot_group(spark):
         got = running_totals(df, ["g"], ["t"], "w", partitions=parts)
         want = df.withColumn("running", F.sum("w").over(w.rowsBetween(Window.unboundedPreceding, 0)))
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_hour_pairs_cut_to_shorter_list(spark):
+    hist = spark.createDataFrame(
+        [("2025-40", "d", "9", "first", 8, 2), ("2025-40", "d", "9", "first", 10, 1), ("2025-40", "d", "9", "first", 9, 1),
+         ("2025-40", "d", "9", "last", 18, 3), ("2025-40", "d", "9", "last", 12, 1)],
+        "week string, device string, hosid string, kind string, hour int, days long")
+    got = sorted((r.pos, r.first_hour, r.first_days, r.last_hour, r.last_days)
+                 for r in visits.hour_histogram_pairs(hist, "week").collect())
+    assert got == [(1, 8, 2, 12, 1), (2, 9, 1, 18, 3)]
