@@ -25,7 +25,8 @@ def route_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """28-column enriched page views, one per message id."""
-    return clickstream.enrich_pageviews(clickstream.pageviews(_messages(spark, data_dir))).drop("__ct_ms")
+    enriched = clickstream.enrich_pageviews(clickstream.pageviews(_messages(spark, data_dir)))
+    return enriched.select(*clickstream.ENRICHED_COLUMNS)
 
 
 def classify_urls(spark: SparkSession, data_dir: str) -> DataFrame:
