@@ -130,12 +130,42 @@ def valid_rows(df: DataFrame, rules: dict) -> DataFrame:
     return df.where(F.coalesce(cond, F.lit(False)))
 
 
-def stratified_sample(df: DataFrame, key: str, fractions: dict, default_fraction: float, seed: int) -> DataFrame:
-    """Per-key Bernoulli sample; keys not listed use ``default_fraction``.
+def poisson_count(rate: float, seed: int) -> F.Column:
+    """A seeded Poisson(rate) draw per row, by inverting the CDF of one uniform draw.
 
-    Equivalent to ``sampleBy`` without collecting the key set to the driver:
-    each row draws a seeded uniform and is kept under its key's fraction.
+    The CDF is summed up to a cut-off where the remaining tail is below
+    1e-12, as a fixed chain of comparisons of built-in expressions.
     """
+    import math
+    u = F.rand(seed)
+    terms = int(rate + 12 * math.sqrt(rate) + 15)
+    count = F.lit(0)
+    p = math.exp(-rate)
+    cdf = p
+    for k in range(1, terms + 1):
+        count = count + (u > F.lit(cdf)).cast("int")
+        p *= rate / k
+        cdf += p
+    return count
+
+
+def stratified_sample(df: DataFrame, key: str, fractions: dict, default_fraction: float, seed: int,
+                      with_replacement: bool = False) -> DataFrame:
+    """Per-key sample; keys not listed use ``default_fraction``.
+
+    Without replacement each row draws a seeded uniform and is kept under
+    its key's fraction (``sampleBy`` without collecting the key set to the
+    driver).  With replacement each row is repeated a Poisson(fraction)
+    number of times.
+    """
+    if with_replacement:
+        rates = sorted(set(fractions.values()) | {default_fraction})
+        draws = {r: poisson_count(r, seed + i) for i, r in enumerate(rates)}
+        n = draws[default_fraction]
+        for k, f in fractions.items():
+            n = F.when(F.col(key) == k, draws[f]).otherwise(n)
+        repeated = df.withColumn("__n", n).where(F.col("__n") > 0)
+        return repeated.withColumn("__i", F.explode(F.sequence(F.lit(1), F.col("__n")))).drop("__n", "__i")
     frac = F.lit(default_fraction)
     for k, f in fractions.items():
         frac = F.when(F.col(key) == k, F.lit(f)).otherwise(frac)

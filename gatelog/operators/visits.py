@@ -62,15 +62,18 @@ def episodes(days: DataFrame, user: str = "device", day: str = "day", max_gap: i
                     F.date_from_unix_date(F.col("__med").cast("int")).alias("median_day")))
 
 
-def visit_interval_features(login_flow: DataFrame, max_gap: int = 1) -> DataFrame:
+def visit_interval_features(login_flow: DataFrame, max_gap: int = 1, by_episode: bool = True) -> DataFrame:
     """Per device: floored mean days between episode medians, visit days, earliest and latest hour.
 
     interval = (last median - first median) div (episodes - 1), 0 for one
-    episode; devices with interval 0 are dropped.
+    episode; devices with interval 0 are dropped.  With ``by_episode=False``
+    every visit day is its own episode, so the interval is the floored mean
+    gap between raw visit days.
     """
     rows = device_rows(login_flow)
     days = rows.select("device", "day").distinct()
-    eps = episodes(days, max_gap=max_gap)
+    eps = episodes(days, max_gap=max_gap) if by_episode else days.select(
+        "device", F.lit(1).cast("bigint").alias("n_days"), F.col("day").alias("median_day"))
     interval = (eps.groupBy("device")
                 .agg(F.count(F.lit(1)).alias("n_ep"),
                      F.min("median_day").alias("first_med"), F.max("median_day").alias("last_med"),

@@ -160,3 +160,33 @@ def test_promote_pageview_day_round_trip(spark, sf001):
     assert got.count() == expected.count() > 0
     assert len(got.columns) == 33
     assert os.path.isdir(table.replace("file:", "")) or table.startswith("hdfs")
+
+
+def test_stratified_sample_with_replacement(spark, sf001):
+    from gatelog.operators.tables_ops import stratified_sample
+    rows = read_table(spark, sf001, "login_flow")
+    sampled = stratified_sample(rows, "hosid", {"121": 1.5}, 0.2, seed=9, with_replacement=True)
+    before = rows.groupBy("hosid").count().withColumnRenamed("count", "b")
+    after = sampled.groupBy("hosid").count().withColumnRenamed("count", "a")
+    j = before.join(after, before.hosid.eqNullSafe(after.hosid), "left").fillna(0, ["a"])
+    frac = F.when(before.hosid == "121", 1.5).otherwise(0.2)
+    assert j.where(F.abs(F.col("a") - frac * F.col("b")) > 4 * F.sqrt(frac * F.col("b")) + 3).count() == 0
+    assert sampled.subtract(rows).count() == 0
+    assert sampled.exceptAll(stratified_sample(rows, "hosid", {"121": 1.5}, 0.2, seed=9, with_replacement=True)).count() == 0
+    hot = sampled.where("hosid = '121'").groupBy(*rows.columns).count().where("count > 1").count()
+    assert hot > 0
+
+
+def test_raw_day_interval_variant(spark):
+    import datetime as dt
+    base = int(dt.datetime(2025, 10, 1, 4, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    flow = spark.createDataFrame(
+        [("portal", "1-prelogin", "9", "1", "GW", "AABBCCDDEEFF", "", "", "", "", 1, base + d * 86_400_000, "x")
+         for d in (0, 1, 2, 10)],
+        "dfrom string, logtype string, hosid string, suppid string, gwid string, usermac string, loginversion string, "
+        "forwardversion string, arriveversion string, logintype string, isnewuser int, logtime long, dat string")
+    from gatelog.operators import visits
+    by_ep = visits.visit_interval_features(flow).collect()[0]
+    raw = visits.visit_interval_features(flow, by_episode=False).collect()[0]
+    assert (by_ep.interval, by_ep.days) == (9, 4)
+    assert (raw.interval, raw.days) == (3, 4)
