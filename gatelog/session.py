@@ -21,9 +21,36 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # The only broadcasts are of reduced dimensions and per-partition boundary
+    # tables; the planner and adaptive execution broadcast a side only when its
+    # measured size is under this bound, and use a sort-merge join otherwise.
+    "spark.sql.autoBroadcastJoinThreshold": str(32 * 1024 * 1024),
     "spark.ui.enabled": "false",
 }
 
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def cluster_conf(input_bytes: int, executors: int, cores_per_executor: int,
+                 target_partition_bytes: int = TARGET_PARTITION_BYTES) -> dict:
+    """Settings sized for a cluster run over ``input_bytes`` of Parquet input.
+
+    Shuffle partitions start at about one per ``target_partition_bytes`` of
+    input (and at least three waves of tasks), so that each shuffle partition
+    fits an executor core's memory share; adaptive execution then coalesces
+    small ones and splits skewed ones around the same advisory size.  Scan
+    splits use the same size.
+    """
+    cores = max(1, executors * cores_per_executor)
+    partitions = max(3 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * target_partition_bytes),
+    }
+
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
                   app_name: str = "gatelog", extra: dict | None = None) -> SparkSession:

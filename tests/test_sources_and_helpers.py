@@ -110,3 +110,11 @@ def test_sql_per_micro_batch(spark, sf001):
     assert out.select("batch_id").distinct().count() == 2
     assert out.agg(F.sum("n")).first()[0] == messages.count()
     assert clickstream.PAGEVIEW_TOPIC
+
+
+def test_cluster_conf_sizes_partitions():
+    from gatelog.session import cluster_conf
+    conf = cluster_conf(100 * 1024 ** 4, executors=1000, cores_per_executor=8)
+    assert int(conf["spark.sql.shuffle.partitions"]) == 409600
+    small = cluster_conf(10 * 1024 ** 2, executors=2, cores_per_executor=4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 24
