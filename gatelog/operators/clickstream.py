@@ -146,13 +146,14 @@ def url_attributes(views: DataFrame, url_col: str = "url", host: str = PORTAL_HO
     idx = None
     for i, (pattern, _, _) in enumerate(rules):
         idx = F.when(u.rlike(pattern), F.lit(i)) if idx is None else idx.when(u.rlike(pattern), F.lit(i))
-    version = F.regexp_extract(u, re.escape(host) + "/(v[23])/", 1)
-    version = F.when(version != "", version).otherwise(F.regexp_extract(u, "/(v[23])/", 1))
-    version = F.when(version != "", version).otherwise(F.lit("v1"))
     token = r"/(\d)-(B|\w{10,64})"
+    staged = (views.withColumn("__rule", idx)
+              .withColumn("__v_host", F.regexp_extract(u, re.escape(host) + "/(v[23])/", 1))
+              .withColumn("__v_any", F.regexp_extract(u, "/(v[23])/", 1)))
+    version = (F.when(F.col("__v_host") != "", F.col("__v_host"))
+               .when(F.col("__v_any") != "", F.col("__v_any")).otherwise(F.lit("v1")))
     fallback = {"supp_id": F.regexp_extract(u, token, 1), "gw_id": F.regexp_extract(u, token, 2),
                 "portal_version": version}
-    staged = views.withColumn("__rule", idx)
     r = F.col("__rule")
     cols = []
     for name in URL_ATTRIBUTES:
