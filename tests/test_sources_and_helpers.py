@@ -118,3 +118,23 @@ def test_cluster_conf_sizes_partitions():
     assert int(conf["spark.sql.shuffle.partitions"]) == 409600
     small = cluster_conf(10 * 1024 ** 2, executors=2, cores_per_executor=4)
     assert int(small["spark.sql.shuffle.partitions"]) == 24
+
+
+def test_cells_to_rows_matches_file_order(spark, sf001, odd_dir):
+    """The newest cell wins, where newer means later in the gateway file; checked with a plain Python pass."""
+    import os
+
+    import pyarrow.parquet as pq
+
+    from gatelog.plans import table_jobs
+    for folder in (sf001, odd_dir):
+        rows = pq.read_table(os.path.join(folder, "gateways.parquet")).to_pylist()
+        want = {}
+        for r in rows:
+            cur = want.setdefault(r["gw_id"], {"hospital_id": None, "supplier_id": None, "gw_is_work": None})
+            for q in cur:
+                if r[q] is not None:
+                    cur[q] = str(r[q])
+        got = {r.gw_id: {"hospital_id": r.hospital_id, "supplier_id": r.supplier_id, "gw_is_work": r.gw_is_work}
+               for r in table_jobs.cells_to_rows(spark, folder).collect()}
+        assert got == want
