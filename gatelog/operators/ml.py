@@ -13,13 +13,13 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, LogisticRegression,
                                        LogisticRegressionModel, NaiveBayes, RandomForestClassifier)
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.evaluation import (BinaryClassificationEvaluator, MulticlassClassificationEvaluator,
                                    RegressionEvaluator)
-from pyspark.ml.feature import HashingTF, MinMaxScaler, Tokenizer, VectorAssembler, Word2Vec
+from pyspark.ml.feature import HashingTF, MinMaxScaler, Tokenizer, Word2Vec
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor

@@ -9,8 +9,6 @@ log, not by how many events a busy device produced.  Blank and NULL devices
 
 from __future__ import annotations
 
-from typing import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
