@@ -34,18 +34,34 @@ from gatelog.session import checkpoint_root
 # inputs
 # --------------------------------------------------------------------------
 
-def labelled_vectors(embeddings: DataFrame, positive_from: int = 5) -> DataFrame:
-    """(vec_id, label, binary, features): the class label, a binary target (label >= positive_from) and a vector."""
-    return embeddings.select(
+def labelled_vectors(embeddings: DataFrame, positive_from: int = 5, require_label: bool = True,
+                     dim: int | None = None) -> DataFrame:
+    """(vec_id, label, binary, features): the class label, a binary target (label >= positive_from) and a vector.
+
+    Rows a model cannot use are left out: a missing vector, missing or
+    non-finite entries, a vector of another length than ``dim`` (default: the
+    most common length, one small aggregate), and -- when ``require_label`` --
+    a missing label.
+    """
+    x = F.col("embedding").cast("array<double>")
+    usable = x.isNotNull() & ~F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
+    if dim is None:
+        common = (embeddings.where(usable).groupBy(F.size(x).alias("n")).count()
+                  .orderBy(F.col("count").desc(), F.col("n").desc()).first())
+        dim = common["n"] if common else 0
+    usable = usable & (F.size(x) == dim)
+    if require_label:
+        usable = usable & F.col("label").isNotNull()
+    return embeddings.where(usable).select(
         "vec_id", F.col("label").cast("double").alias("label"),
         (F.col("label") >= positive_from).cast("double").alias("binary"),
-        array_to_vector(F.col("embedding").cast("array<double>")).alias("features"))
+        array_to_vector(x).alias("features"))
 
 
 def labelled_documents(documents: DataFrame, labels: DataFrame, label_col: str = "quality") -> DataFrame:
-    """(doc_id, text, label) for documents that carry a label."""
-    return documents.join(labels.select("doc_id", F.col(label_col).cast("double").alias("label")), "doc_id") \
-        .select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
+    """(doc_id, text, label) for documents that carry a label (a missing label is left out)."""
+    lab = labels.select("doc_id", F.col(label_col).cast("double").alias("label")).where(F.col("label").isNotNull())
+    return documents.join(lab, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "label")
 
 
 # --------------------------------------------------------------------------
@@ -75,10 +91,26 @@ def kmeans_vectors(vectors: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
 
 
 def gaussian_mixture(vectors: DataFrame, k: int = 4, seed: int = 1, tol: float = 1e-3,
-                     max_iter: int = 100) -> DataFrame:
-    """(vec_id, component, probability, weight, mean, covariance) per vector and its most likely component."""
-    gm = GaussianMixture(k=k, seed=seed, tol=tol, maxIter=max_iter, predictionCol="component")
-    model = gm.fit(vectors)
+                     max_iter: int = 100, attempts: int = 5) -> DataFrame:
+    """(vec_id, component, probability, weight, mean, covariance, seed) per vector and its most likely component.
+
+    In many dimensions with few points per component, an unlucky random start
+    can make EM's covariance update numerically asymmetric; the fit is then
+    restarted from the next seed (up to ``attempts`` seeds) and the seed that
+    succeeded is reported.
+    """
+    model, error = None, None
+    for s in range(seed, seed + attempts):
+        try:
+            model = GaussianMixture(k=k, seed=s, tol=tol, maxIter=max_iter, predictionCol="component").fit(vectors)
+            seed = s
+            break
+        except Exception as e:
+            if "MatrixNotSymmetric" not in str(e) and "NotConverged" not in str(e):
+                raise
+            error = e
+    if model is None:
+        raise error
     spark = vectors.sparkSession
     gaussians = model.gaussiansDF.collect()
     comps = spark.createDataFrame(
@@ -89,7 +121,7 @@ def gaussian_mixture(vectors: DataFrame, k: int = 4, seed: int = 1, tol: float =
         "vec_id", F.col("component").cast("int").alias("component"),
         F.array_max(vector_to_array("probability")).alias("probability"))
     return scored.join(comps, "component").select("vec_id", "component", "probability", "weight", "mean",
-                                                  "covariance")
+                                                  "covariance", F.lit(seed).alias("seed"))
 
 
 def interval_points(features: DataFrame, value: str = "interval") -> DataFrame:

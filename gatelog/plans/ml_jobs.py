@@ -20,6 +20,10 @@ def _vectors(spark, data_dir):
     return ml.labelled_vectors(read_table(spark, data_dir, "embeddings"))
 
 
+def _unlabelled_vectors(spark, data_dir):
+    return ml.labelled_vectors(read_table(spark, data_dir, "embeddings"), require_label=False)
+
+
 def _docs(spark, data_dir):
     return ml.labelled_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
 
@@ -37,18 +41,23 @@ def visitor_cluster_costs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def kmeans_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ml.kmeans_vectors(_vectors(spark, data_dir), k=10)
+    return ml.kmeans_vectors(_unlabelled_vectors(spark, data_dir), k=10)
 
 
 def gaussian_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ml.gaussian_mixture(_vectors(spark, data_dir), k=4)
+    return ml.gaussian_mixture(_unlabelled_vectors(spark, data_dir), k=4)
 
 
 def recommend_items(spark: SparkSession, data_dir: str, cap: float = 50.0) -> DataFrame:
-    """ALS over (customer, part) ratings: summed ordered quantity, capped at ``cap``, divided by 10."""
+    """ALS over (customer, part) ratings: summed ordered quantity, capped at ``cap``, divided by 10.
+
+    Lines without a customer, part or quantity carry no rating and are left out.
+    """
     orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_custkey")
     lines = read_table(spark, data_dir, "lineitem").select("l_orderkey", "l_partkey", "l_quantity")
     ratings = (lines.join(orders, lines["l_orderkey"] == orders["o_orderkey"])
+               .where(F.col("o_custkey").isNotNull() & F.col("l_partkey").isNotNull()
+                      & F.col("l_quantity").isNotNull())
                .groupBy(F.col("o_custkey").alias("user"), F.col("l_partkey").alias("item"))
                .agg((F.least(F.sum(F.col("l_quantity").cast("double")), F.lit(cap)) / 10.0).alias("rating")))
     return ml.recommend(ratings)
