@@ -68,11 +68,15 @@ def stage_pageview_day(views: DataFrame, staging_path: str, day: str) -> None:
     write_delimited(views.where(F.col("day") == day).select(*cols), staging_path, max_files=4)
 
 
-def promote_partition(spark: SparkSession, staging_path: str, table_path: str, day: str) -> None:
-    """Load staged text into the Parquet page-view table as a new version of that day's partition."""
+def promote_partition(spark: SparkSession, staging_path: str, table_path: str, day: str) -> DataFrame:
+    """Load staged text into the Parquet page-view table as a new version of that day's partition.
+
+    Returns the staged rows (an empty staging folder publishes nothing).
+    """
     cols = clickstream.ENRICHED_COLUMNS + clickstream.VISIT_COLUMNS
     rows = read_delimited(read_text_lines(spark, staging_path), cols).withColumn("day", F.lit(day))
     publish_partitions(rows, table_path, "day")
+    return rows
 
 
 def promote_pageview_day(spark: SparkSession, data_dir: str, day: str = "20251015",
@@ -81,8 +85,11 @@ def promote_pageview_day(spark: SparkSession, data_dir: str, day: str = "2025101
     staging = scratch_path(spark, "pageview-staging")
     table = table_path or scratch_path(spark, "pageview-table")
     stage_pageview_day(pageview_table(spark, data_dir), staging, day)
-    promote_partition(spark, staging, table, day)
-    return read_partitions(spark, table, "day").where(F.col("day") == day)
+    staged = promote_partition(spark, staging, table, day)
+    current = read_partitions(spark, table, "day")
+    if current is None:
+        return staged.where(F.lit(False))
+    return current.where(F.col("day") == day)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

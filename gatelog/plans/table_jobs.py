@@ -24,7 +24,10 @@ def _extract(spark, data_dir, name, columns, day, out_path):
     rows = tables_ops.extract_range(read_table(spark, data_dir, name), columns, begin, begin + 86_400_000)
     path = out_path or scratch_path(spark, f"{name}-landing")
     publish_partitions(rows, path, "dat")
-    return read_partitions(spark, path, "dat").where(F.col("dat") == day.replace("-", ""))
+    current = read_partitions(spark, path, "dat")
+    if current is None:
+        return rows.where(F.lit(False))
+    return current.select(*rows.columns).where(F.col("dat") == day.replace("-", ""))
 
 
 def extract_login_flow_day(spark: SparkSession, data_dir: str, day: str = "20251015",
