@@ -25,12 +25,18 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     checkpoint_root(spark)
     links = edges.select("src", "dst").distinct()
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    weighted = links.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")).checkpoint()
-    ranks = weighted.select(F.col("src").alias("page")).distinct().withColumn("rank", F.lit(1.0))
+    # The edge table is the large side: hash-partition it by source once, so that each round joins
+    # it with ranks (hash-partitioned by page by their aggregation) without shuffling the edges again.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    weighted = (links.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
+                .repartition(parts, "src").checkpoint())
+    ranks = weighted.select(F.col("src").alias("page")).distinct().withColumn("rank", F.lit(1.0)) \
+        .repartition(parts, "page")
     for i in range(iterations):
         contrib = weighted.join(ranks, weighted["src"] == ranks["page"]).select(
             F.col("dst").alias("page"), (F.col("rank") * F.col("w")).alias("c"))
-        ranks = contrib.groupBy("page").agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
+        ranks = (contrib.groupBy("page").agg((F.lit(1.0 - damping) + F.lit(damping) * F.sum("c")).alias("rank"))
+                 .repartition(parts, "page"))
         if (i + 1) % checkpoint_every == 0 and i + 1 < iterations:
             ranks = ranks.checkpoint()
     return ranks
