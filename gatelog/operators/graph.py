@@ -50,7 +50,9 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    base = edges.select("src", "dst").distinct().checkpoint()
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Edges are joined on their source every round: partition them by source once.
+    base = edges.select("src", "dst").distinct().repartition(parts, "src").checkpoint()
     step_edges = base.select(F.col("src").alias("__via"), F.col("dst").alias("__to"))
     closure = base
     delta = base
