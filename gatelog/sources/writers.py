@@ -188,20 +188,22 @@ def publish_partitions(df: DataFrame, table_root: str, partition_col: str = "dat
     The rows are appended under ``<col>=<value>/version=<id>`` (a fresh
     folder per publish), then each touched partition gets a new pointer to
     its new version.  An empty ``df`` changes nothing; a rerun publishes an
-    equal version.  The list of touched partition values is small (one per
-    day) and is the only thing brought to the driver.
+    equal version.  The touched partitions are found by listing the new
+    version's folders, so the input is computed once.
     """
     spark = df.sparkSession
     version = uuid.uuid4().hex
-    values = [r[0] for r in df.select(partition_col).distinct().collect()]
-    if not values:
-        return []
-    (bounded(df.withColumn("version", F.lit(version)), None, [partition_col]).write.mode("append")
-     .partitionBy(partition_col, "version").parquet(table_root))
     root = table_root.rstrip("/")
+    (bounded(df.withColumn("version", F.lit(version)), None, [partition_col]).write.mode("append")
+     .partitionBy(partition_col, "version").parquet(root))
+    # The touched partitions are the folders that now hold this version (a listing, not a second pass).
+    fs, _ = _fs(spark, root)
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{partition_col}=*/version={version}")
+    found = fs.globStatus(pattern) or []
+    values = sorted(st.getPath().getParent().getName()[len(partition_col) + 1:] for st in found)
     for v in values:
         _add_pointer(spark, f"{root}/{_POINTERS}/{partition_col}={v}", version)
-    return [str(v) for v in values]
+    return values
 
 
 def read_partitions(spark: SparkSession, table_root: str, partition_col: str = "dat") -> DataFrame | None:
