@@ -55,12 +55,22 @@ def kafka_stream(spark: SparkSession, servers: str, topics: str) -> DataFrame:
 # running queries
 # --------------------------------------------------------------------------
 
-def run_available(writer, checkpoint: str) -> None:
-    """Process everything available now (in as many micro-batches as the source allows), then stop."""
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+def run_available(writer, checkpoint: str, trigger: dict | None = None):
+    """Start a streaming query with its checkpoint.
+
+    By default it processes everything available now (in as many
+    micro-batches as the source allows) and stops.  With ``trigger`` (for
+    example ``{"processingTime": "2 seconds"}``) it keeps running and the
+    started query is returned.
+    """
+    w = writer.option("checkpointLocation", checkpoint)
+    if trigger:
+        return w.trigger(**trigger).start()
+    q = w.trigger(availableNow=True).start()
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    return None
 
 
 def _committed(spark: SparkSession, folder: str) -> bool:
@@ -99,23 +109,26 @@ def latest_per_key(spark: SparkSession, path: str, keys: list[str]) -> DataFrame
 # stream jobs
 # --------------------------------------------------------------------------
 
-def route_stream(stream: DataFrame, out_path: str, checkpoint: str) -> None:
+def route_stream(stream: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
     """Append routed (msg_id, arrival_ts, topic, n_fields) rows to a Parquet folder."""
-    run_available(clickstream.route_messages(stream).writeStream.format("parquet").option("path", out_path),
-                  checkpoint)
+    writer = clickstream.route_messages(stream).writeStream.format("parquet").option("path", out_path)
+    return run_available(writer, checkpoint, trigger)
 
 
-def running_counts(stream: DataFrame, out_path: str, checkpoint: str, key: str = "msg_key") -> None:
+def running_counts(stream: DataFrame, out_path: str, checkpoint: str, key: str = "msg_key",
+                   trigger: dict | None = None):
     """Running message count per key over the whole stream (state never expires).
 
     Each batch appends the keys it changed, keyed by batch id; the state
     store in ``checkpoint`` carries the totals across batches and restarts.
     """
     counts = stream.where(F.col(key).isNotNull()).groupBy(key).count()
-    run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_path)), checkpoint)
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(batch_writer(out_path)), checkpoint,
+                         trigger)
 
 
-def pageview_counts(stream: DataFrame, out_path: str, checkpoint: str, interval: str = "60 seconds") -> None:
+def pageview_counts(stream: DataFrame, out_path: str, checkpoint: str, interval: str = "60 seconds",
+                    trigger: dict | None = None):
     """Valid page-view messages per tumbling arrival interval, emitted as 'path value epoch' lines.
 
     Update mode: each batch emits the intervals it changed with their new
@@ -129,7 +142,7 @@ def pageview_counts(stream: DataFrame, out_path: str, checkpoint: str, interval:
     def emit(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select(telemetry.plaintext_lines(batch).alias("value"))
         batch_writer(out_path, fmt="text")(lines, batch_id)
-    run_available(counts.writeStream.outputMode("update").foreachBatch(emit), checkpoint)
+    return run_available(counts.writeStream.outputMode("update").foreachBatch(emit), checkpoint, trigger)
 
 
 def read_metric_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -142,7 +155,8 @@ def read_metric_lines(spark: SparkSession, path: str) -> DataFrame:
                         F.regexp_extract("value", pattern, 3).cast("bigint").alias("epoch"), *extra)
 
 
-def pageviews_by_batch(stream: DataFrame, out_path: str, checkpoint: str, host: str = clickstream.PORTAL_HOST) -> None:
+def pageviews_by_batch(stream: DataFrame, out_path: str, checkpoint: str, host: str = clickstream.PORTAL_HOST,
+                       trigger: dict | None = None):
     """Enrich, annotate and time page views inside each micro-batch and write them by day.
 
     Visits and dwell times are scoped to the batch (no state crosses
@@ -152,7 +166,7 @@ def pageviews_by_batch(stream: DataFrame, out_path: str, checkpoint: str, host:
         views = clickstream.pageviews(batch)
         table = clickstream.pageview_table(views, host).drop("msg_id", "arrival_ts")
         batch_writer(out_path, partition_by=("day",))(table, batch_id)
-    run_available(stream.writeStream.foreachBatch(handle), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 class RefreshedTable:
@@ -176,29 +190,32 @@ class RefreshedTable:
         return self._df
 
 
-def device_metrics(stream: DataFrame, directory: RefreshedTable, out_path: str, checkpoint: str) -> None:
+def device_metrics(stream: DataFrame, directory: RefreshedTable, out_path: str, checkpoint: str,
+                   trigger: dict | None = None):
     """Five site-named metric points per telemetry message, as 'path value epoch' text per batch."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         points = telemetry.metric_points(clickstream.telemetry(batch), directory.get())
         lines = points.select(telemetry.plaintext_lines(points).alias("value"))
         batch_writer(out_path, fmt="text")(lines, batch_id)
-    run_available(stream.writeStream.foreachBatch(handle), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
-def batch_token_counts(stream: DataFrame, out_path: str, checkpoint: str, sep: str = " ") -> None:
+def batch_token_counts(stream: DataFrame, out_path: str, checkpoint: str, sep: str = " ",
+                       trigger: dict | None = None):
     """Word counts of page titles within each micro-batch; no state is carried across batches."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         views = clickstream.topic_rows(batch, clickstream.PAGEVIEW_TOPIC, clickstream.PAGEVIEW_FIELDS)
         batch_writer(out_path)(clickstream.token_counts(views, "pageTitle", sep), batch_id)
-    run_available(stream.writeStream.foreachBatch(handle), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
-def batch_sql(stream: DataFrame, sql: str, out_path: str, checkpoint: str, view: str = "batch") -> None:
+def batch_sql(stream: DataFrame, sql: str, out_path: str, checkpoint: str, view: str = "batch",
+              trigger: dict | None = None):
     """Run a SQL query over each micro-batch (registered as ``view``) and write its result per batch id."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.createOrReplaceTempView(view)
         batch_writer(out_path)(batch.sparkSession.sql(sql), batch_id)
-    run_available(stream.writeStream.foreachBatch(handle), checkpoint)
+    return run_available(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
 # Reference SQL (DuckDB) of the final state of the counting streams.

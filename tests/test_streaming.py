@@ -92,3 +92,19 @@ def test_directory_refresh_and_metric_points(spark, sf001):
     lines = spark.read.text(f"{base}/out").count()
     tele = clickstream.telemetry(messages)
     assert lines == 5 * tele.where(F.trim("recordTime").rlike("^[0-9]+$")).count()
+
+
+def test_continuous_trigger_returns_running_query(spark, sf001):
+    messages = read_table(spark, sf001, "portal_messages")
+    base = scratch_path(spark, "continuous-test")
+    _land_in_parts(spark, messages, f"{base}/landing", 2)
+    query = streams.running_counts(streams.message_stream(spark, f"{base}/landing", messages.schema), f"{base}/out",
+                                   f"{base}/ck", trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+        assert query.isActive
+    finally:
+        query.stop()
+    got = {r.msg_key: r["count"] for r in streams.latest_per_key(spark, f"{base}/out", ["msg_key"]).collect()}
+    want = {r.msg_key: r["count"] for r in messages.where("msg_key is not null").groupBy("msg_key").count().collect()}
+    assert got == want
