@@ -128,12 +128,18 @@ def running_counts(stream: DataFrame, out_path: str, checkpoint: str, key: str =
 
 
 def pageview_counts(stream: DataFrame, out_path: str, checkpoint: str, interval: str = "60 seconds",
-                    trigger: dict | None = None):
+                    trigger: dict | None = None, watermark: str | None = None):
     """Valid page-view messages per tumbling arrival interval, emitted as 'path value epoch' lines.
 
     Update mode: each batch emits the intervals it changed with their new
-    totals (a metric store keeps the latest value per timestamp).
+    totals (a metric store keeps the latest value per timestamp).  On a live
+    stream, whose arrival times only move forward, a ``watermark`` (for
+    example "10 minutes") lets Spark drop finished intervals from the state;
+    leave it unset when replaying files out of arrival order, where it would
+    discard rows.
     """
+    if watermark:
+        stream = stream.withWatermark("arrival_ts", watermark)
     views = clickstream.topic_rows(stream, clickstream.PAGEVIEW_TOPIC, clickstream.PAGEVIEW_FIELDS)
     counts = views.groupBy(F.window("arrival_ts", interval).alias("w")).count().select(
         F.lit("wifi.stat.pv").alias("path"), F.col("count").alias("value"),

@@ -108,3 +108,17 @@ def test_continuous_trigger_returns_running_query(spark, sf001):
     got = {r.msg_key: r["count"] for r in streams.latest_per_key(spark, f"{base}/out", ["msg_key"]).collect()}
     want = {r.msg_key: r["count"] for r in messages.where("msg_key is not null").groupBy("msg_key").count().collect()}
     assert got == want
+
+
+def test_watermarked_counts_on_ordered_arrivals(spark, sf001):
+    messages = read_table(spark, sf001, "portal_messages")
+    lo, hi = messages.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
+    cut = lo + (hi - lo) / 2
+    base = scratch_path(spark, "watermark-test")
+    messages.where(F.col("arrival_ts") <= F.lit(cut)).coalesce(1).write.parquet(f"{base}/landing/a")
+    messages.where(F.col("arrival_ts") > F.lit(cut)).coalesce(1).write.parquet(f"{base}/landing/b")
+    stream = streams.message_stream(spark, f"{base}/landing/*", messages.schema, max_files_per_trigger=1)
+    streams.pageview_counts(stream, f"{base}/out", f"{base}/ck", watermark="10 minutes")
+    points = streams.read_metric_lines(spark, f"{base}/out").withColumn("value", F.col("value").cast("bigint"))
+    total = points.groupBy("epoch").agg(F.max_by("value", "batch_id").alias("v")).agg(F.sum("v")).first()[0]
+    assert total == clickstream.topic_rows(messages, clickstream.PAGEVIEW_TOPIC, clickstream.PAGEVIEW_FIELDS).count()
