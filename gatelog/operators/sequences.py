@@ -2,18 +2,18 @@
 
 A window partitioned by a group key sends each group to one task: a device
 with a third of all login rows would be sorted and scanned by a single
-executor.  The operators here instead range-partition on the full sort key
-(group columns *and* order columns), so a hot group is split across many
-partitions by its order column.  Each partition is scanned on its own, and
-the few values that cross a partition boundary are fixed up from a table with
-one row per partition -- its size is bounded by the partition count, not by
-the data, so it is broadcast safely.
+executor.  The operators here cut a group into pieces that are scanned
+independently, and fix up the few values that cross a piece boundary from a
+small table with one row per piece.
 
 * ``previous_values`` -- the previous row's values within a group (a skew-safe
-  ``lag``), splitting groups into fixed buckets of a time column instead of
-  range partitions, so it needs no materialisation.
+  ``lag``).  Pieces are fixed-width buckets of the (time) order column; the
+  boundary table has one row per bucket and is joined back, so nothing has
+  to be materialised.
 * ``running_totals`` -- the cumulative sum of a weight within a group, in order
-  (a skew-safe running ``sum``).
+  (a skew-safe running ``sum``).  Pieces are range partitions of the full sort
+  key, so they adapt to any value distribution; the boundary table has one row
+  per partition (bounded by the partition count) and is broadcast.
 """
 
 from __future__ import annotations
