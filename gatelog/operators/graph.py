@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelog.session import checkpoint_root
+from gatelog.session import checkpoint_root, shuffle_partitions
 
 
 def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
@@ -27,7 +27,7 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
     # The edge table is the large side: hash-partition it by source once, so that each round joins
     # it with ranks (hash-partitioned by page by their aggregation) without shuffling the edges again.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(spark)
     weighted = (links.join(out_deg, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w"))
                 .repartition(parts, "src").checkpoint())
     ranks = weighted.select(F.col("src").alias("page")).distinct().withColumn("rank", F.lit(1.0)) \
@@ -50,7 +50,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(spark)
     # Edges are joined on their source every round: partition them by source once.
     base = edges.select("src", "dst").distinct().repartition(parts, "src").checkpoint()
     step_edges = base.select(F.col("src").alias("__via"), F.col("dst").alias("__to"))

@@ -23,7 +23,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatelog.session import checkpoint_root
+from gatelog.session import checkpoint_root, shuffle_partitions
 
 PART = "__part"
 
@@ -31,7 +31,7 @@ PART = "__part"
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shuffle_partitions(df.sparkSession)
 
 
 def _unique(cols: Sequence[str]) -> list[str]:
