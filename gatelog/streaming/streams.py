@@ -196,9 +196,26 @@ class RefreshedTable:
         return self._df
 
 
+def without_redeliveries(stream: DataFrame, delay: str, id_col: str = "msg_id",
+                         ts_col: str = "arrival_ts") -> DataFrame:
+    """Drop redelivered copies of a message (same id) that arrive within ``delay`` of each other.
+
+    The ids seen are kept in the query's state until the watermark passes
+    them, so the state is bounded by the arrival rate times ``delay``.
+    """
+    return stream.withWatermark(ts_col, delay).dropDuplicatesWithinWatermark([id_col])
+
+
 def device_metrics(stream: DataFrame, directory: RefreshedTable, out_path: str, checkpoint: str,
-                   trigger: dict | None = None):
-    """Five site-named metric points per telemetry message, as 'path value epoch' text per batch."""
+                   trigger: dict | None = None, redelivery_window: str | None = None):
+    """Five site-named metric points per telemetry message, as 'path value epoch' text per batch.
+
+    Copies of one message inside a batch count once; with
+    ``redelivery_window`` (for example "1 hour") copies arriving in later
+    batches within that window are dropped too.
+    """
+    if redelivery_window:
+        stream = without_redeliveries(stream, redelivery_window)
     def handle(batch: DataFrame, batch_id: int) -> None:
         points = telemetry.metric_points(clickstream.telemetry(batch), directory.get())
         lines = points.select(telemetry.plaintext_lines(points).alias("value"))

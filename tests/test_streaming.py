@@ -122,3 +122,20 @@ def test_watermarked_counts_on_ordered_arrivals(spark, sf001):
     points = streams.read_metric_lines(spark, f"{base}/out").withColumn("value", F.col("value").cast("bigint"))
     total = points.groupBy("epoch").agg(F.max_by("value", "batch_id").alias("v")).agg(F.sum("v")).first()[0]
     assert total == clickstream.topic_rows(messages, clickstream.PAGEVIEW_TOPIC, clickstream.PAGEVIEW_FIELDS).count()
+
+
+def test_redelivered_messages_dropped_across_batches(spark, sf001):
+    messages = read_table(spark, sf001, "portal_messages")
+    tele = messages.where(F.col("msg_key").contains("wifi-acdeviceinfo"))
+    base = scratch_path(spark, "redelivery-test")
+    tele.coalesce(1).write.parquet(f"{base}/landing/a")
+    # The same messages arrive again a minute later in the next file: redelivered copies, made up for the test.
+    tele.withColumn("arrival_ts", F.col("arrival_ts") + F.expr("INTERVAL 1 MINUTE")).coalesce(1) \
+        .write.parquet(f"{base}/landing/b")
+    names = telemetry.gateway_names(telemetry.gateway_directory(read_table(spark, sf001, "gateways"),
+                                                                read_table(spark, sf001, "sites")))
+    directory = streams.RefreshedTable(lambda: names)
+    stream = streams.message_stream(spark, f"{base}/landing/*", messages.schema, max_files_per_trigger=1)
+    streams.device_metrics(stream, directory, f"{base}/out", f"{base}/ck", redelivery_window="1 day")
+    lines = spark.read.text(f"{base}/out").count()
+    assert lines == 5 * clickstream.telemetry(tele).where(F.trim("recordTime").rlike("^[0-9]+$")).count()
