@@ -114,19 +114,22 @@ def daily_sign_in(lines: DataFrame) -> DataFrame:
     return rows.distinct().withColumn("flag", F.lit("1"))
 
 
-def repeat_logins(lines: DataFrame, gateways: DataFrame, minutes: Sequence[int] = REPEAT_MINUTES) -> DataFrame:
+def repeat_logins(lines: DataFrame, gateways: DataFrame, minutes: Sequence[int] = REPEAT_MINUTES,
+                  bucket_ms: int = HOUR_MS) -> DataFrame:
     """Per (day, site, device): how many adjacent logins came within each threshold.
 
-    The previous login comes from a bucketed ordered scan (hour buckets), so
-    one busy device-day is spread over many tasks instead of one window
-    partition.  Gaps are whole seconds rounded down; repeated lines give gap 0.
+    The previous login comes from a bucketed ordered scan (``bucket_ms``
+    buckets, an hour by default; narrower buckets split a busier device
+    further), so one busy device-day is spread over many tasks instead of one
+    window partition.  Gaps are whole seconds rounded down; repeated lines
+    give gap 0.
     """
     rows = timed_logins(lines, exact_digits=13).select(
         device_id("mac").alias("device"), F.trim("gw_id").alias("gw"),
         F.col("login_ms")).where(F.col("device") != "")
     rows = (with_site(rows, "gw", gateways, True, F.lit("")).withColumn("day", local_day("login_ms"))
             .select("day", "hosid", "device", "login_ms"))
-    prev = previous_values(rows, ["day", "hosid", "device"], ["login_ms"], ["login_ms"], bucket_width=HOUR_MS)
+    prev = previous_values(rows, ["day", "hosid", "device"], ["login_ms"], ["login_ms"], bucket_width=bucket_ms)
     gaps = prev.withColumn("__gap", F.floor((F.col("login_ms") - F.col("prev_login_ms")) / 1000))
     aggs = [F.count_if(F.col("__gap") <= m * 60).alias(f"t{m}") for m in minutes]
     return gaps.groupBy("day", "hosid", "device").agg(*aggs)
