@@ -30,3 +30,38 @@ def test_ordered_scans_match_brute_force(spark, rows, width, parts):
     got_run = {(r.g, r.t): r.running for r in running_totals(df, ["g"], ["t"], "w", partitions=parts).collect()}
     assert got_prev == prev
     assert got_run == run
+
+
+def _segment(days):
+    """The day-cadence rules written out directly: first rule that holds wins."""
+    gaps = [b - a for a, b in zip(days, days[1:])]
+    if len(days) == 1:
+        return "first_visit"
+    if all(26 < g < 34 for g in gaps):
+        return "monthly"
+    if all(g == 7 for g in gaps):
+        return "weekly"
+    if all(12 < g < 16 for g in gaps):
+        return "biweekly"
+    if all(g < 8 for g in gaps) and all(a + b < 8 for a, b in zip(gaps, gaps[1:])):
+        return "frequent"
+    if all(g < 8 for g in gaps):
+        return "continuous"
+    return "other"
+
+
+DEVICES = st.lists(st.lists(st.integers(0, 120), min_size=1, max_size=7, unique=True), min_size=1, max_size=12)
+
+
+@settings(max_examples=5, deadline=None)
+@given(devices=DEVICES)
+def test_day_segments_match_brute_force(spark, devices):
+    import datetime as dt
+
+    from gatelog.operators import visits
+    start = dt.date(2025, 9, 1)
+    rows = [(f"d{i}", start + dt.timedelta(days=d)) for i, days in enumerate(devices) for d in days]
+    df = spark.createDataFrame(rows, "device string, day date")
+    got = {r.device: r.s for r in visits.day_gaps(df).select("device", visits.day_segment().alias("s")).collect()}
+    want = {f"d{i}": _segment(sorted(days)) for i, days in enumerate(devices)}
+    assert got == want
