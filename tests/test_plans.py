@@ -55,3 +55,10 @@ def test_funnel_reads_only_needed_columns(spark, sf001):
 def test_funnel_has_one_distinct_aggregation_and_no_expand(spark, sf001):
     text = plan_text(funnel_jobs.login_funnel_detail(spark, sf001))
     assert "Expand" not in text
+
+
+def test_repeat_login_windows_are_split_below_the_device_day(spark, sf001):
+    text = plan_text(log_jobs.repeat_logins(spark, sf001))
+    windows = [line for line in text.splitlines() if line.strip().startswith("Arguments:") and "row_number" in line
+               or "lag(" in line]
+    assert windows and all("__bucket" in line for line in windows if "lag(" in line)
