@@ -80,3 +80,35 @@ WITH RECURSIVE r AS (
 e AS (SELECT DISTINCT gwid AS src, nxt AS dst FROM r WHERE nxt IS NOT NULL AND gwid <> nxt),
 c(src, dst) AS (SELECT src, dst FROM e UNION SELECT c.src, e.dst FROM c JOIN e ON c.dst = e.src)
 SELECT src, dst FROM c"""
+
+
+def connected_components(edges: DataFrame, src: str, dst: str) -> DataFrame:
+    """(node, component): for every node of an edge, the smallest node that undirected edges connect it to.
+
+    Each round links every node's larger neighbours to its smallest one, then
+    every node and its smaller neighbours to the smallest of those.  Chains
+    shorten at least by half, so the rounds grow with the logarithm of the
+    longest chain.  A round is checkpointed; the loop ends when it changes
+    nothing.  Edges with a NULL end are ignored.
+    """
+    checkpoint_root(edges.sparkSession)
+    a, b = F.greatest(src, dst), F.least(src, dst)
+    links = edges.where(F.col(src).isNotNull() & F.col(dst).isNotNull() & (F.col(src) != F.col(dst))) \
+        .select(a.alias("hi"), b.alias("lo")).distinct().checkpoint()
+    nodes = links.select(F.explode(F.array("hi", "lo")).alias("node")).distinct()
+    state = None
+    while True:
+        summary = links.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first()
+        if summary == state:
+            break
+        state = summary
+        both = links.select("hi", "lo").union(links.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+        least = both.groupBy("hi").agg(F.least(F.col("hi"), F.min("lo")).alias("least"))
+        large = both.join(least, "hi").where("lo > hi").select(F.col("lo").alias("hi"), F.col("least").alias("lo")).distinct()
+        least = large.groupBy("hi").agg(F.min("lo").alias("least"))
+        small = large.join(least, "hi")
+        links = small.select(F.explode(F.array(F.struct(F.col("hi"), F.col("least").alias("lo")),
+                                               F.struct(F.col("lo").alias("hi"), F.col("least").alias("lo")))).alias("e")) \
+            .select("e.hi", "e.lo").where("hi != lo").distinct().checkpoint()
+    return nodes.join(links.select(F.col("hi").alias("node"), F.col("lo").alias("component")), "node", "left") \
+        .select("node", F.coalesce("component", "node").alias("component"))
