@@ -34,6 +34,8 @@ from gatelog.session import checkpoint_root
 LENGTH = 200
 #: Long texts are hashed in blocks of this many bytes, which overlap by a window.
 BLOCK = 1 << 22
+#: Short texts are hashed together, about this many bytes at a time.
+GROUP = 1 << 17
 #: Tables of at most this many numbers are broadcast, about 64 MB.
 BROADCAST_NUMBERS = 8_000_000
 _MIX, _JOIN = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -68,72 +70,82 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def stretches(text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(name, content, start, size, again) of the stretches of windows with one name, block by block.
+def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+    """(text, name, content, start, size, again) of the stretches of windows with one name, in all texts together.
 
-    ``size`` counts windows.  ``again`` is 1 if the string that gives the name
-    occurs more than once in the block, as in texts that repeat a short
-    pattern, where a stretch can hold equal windows.
+    ``text`` is a position in ``texts``, ``size`` counts windows.  ``again`` is
+    1 if the string that gives the name occurs more than once in the text, as
+    where a text repeats a short pattern; such a stretch can hold equal windows.
     """
-    half = length // 2
-    for at in range(0, max(1, len(text) - length + 1), BLOCK):
-        data = np.frombuffer(text, np.uint8, min(BLOCK + length - 1, len(text) - at), at)
-        if len(data) < length:
-            return
-        halves = string_hashes(data, half)
-        windows = _joined(halves[:len(data) - length + 1], halves[length - half:length - half + len(data) - length + 1])
-        names = sliding_least(halves, length - half + 1)
-        start = np.concatenate(([0], np.flatnonzero(names[1:] != names[:-1]) + 1))
-        size = np.diff(np.append(start, len(names)))
-        # The first and last window of a stretch cover all of its bytes if it is at most a window long.
-        pieces = -(-size // half)
-        first = np.repeat(np.cumsum(pieces) - pieces, pieces)
-        begin = np.repeat(start, pieces) + (np.arange(len(first)) - first) * half
-        size = np.minimum(half, np.repeat(start + size, pieces) - begin)
-        at_ends = np.concatenate((names, np.repeat(names[-1:], length - half)))
-        at_starts = np.concatenate((np.repeat(names[:1], length - half), names))
-        least = np.sort(halves[(halves == at_ends) | (halves == at_starts)])
-        again = np.isin(names[begin], least[1:][least[1:] == least[:-1]]).astype(np.int64)
-        yield names[begin], _joined(windows[begin] + size.astype(np.uint64), windows[begin + size - 1]), begin + at, size, again
-
-
-def _batch(columns: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
+    half, sizes = length // 2, np.fromiter(map(len, texts), np.int64, len(texts))
+    owner, ends = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes)
+    halves = string_hashes(np.frombuffer(b"".join(texts), np.uint8), half)
+    names = sliding_least(halves, length - half + 1)
+    windows = _joined(halves[:len(names)], halves[length - half:])
+    owner = owner[:len(halves)]
+    inside = np.arange(length, length + len(names)) <= ends[owner[:len(names)]]
+    start = np.concatenate(([0], np.flatnonzero((names[1:] != names[:-1]) | (owner[1:len(names)] != owner[:len(names) - 1])
+                                                | (inside[1:] != inside[:-1])) + 1))
+    size = np.diff(np.append(start, len(names)))
+    start, size = start[inside[start]], size[inside[start]]
+    # The first and last window of a stretch cover all of its bytes if it is at most a window long.
+    pieces = -(-size // half)
+    first = np.repeat(np.cumsum(pieces) - pieces, pieces)
+    begin = np.repeat(start, pieces) + (np.arange(len(first)) - first) * half
+    size = np.minimum(half, np.repeat(start + size, pieces) - begin)
+    at_ends = np.concatenate((names, np.repeat(names[-1:], length - half)))
+    at_starts = np.concatenate((np.repeat(names[:1], length - half), names))
+    least = np.flatnonzero((halves == at_ends) | (halves == at_starts))
+    marks = np.sort(halves[least] ^ owner[least].astype(np.uint64) * _JOIN)
+    again = np.isin(names[begin] ^ owner[begin].astype(np.uint64) * _JOIN, marks[1:][marks[1:] == marks[:-1]])
+    content = _joined(windows[begin] + size.astype(np.uint64), windows[begin + size - 1])
+    return owner[begin], names[begin], content, begin - (ends - sizes)[owner[begin]], size, again.astype(np.int64)
+
+
+def _grouped(pieces: Iterator[tuple], size: int = GROUP) -> Iterator[list[tuple]]:
+    """Lists of pieces whose last elements together are about ``size`` bytes long."""
+    group, have = [], 0
+    for piece in pieces:
+        group.append(piece)
+        have += len(piece[-1])
+        if have >= size:
+            yield group
+            group, have = [], 0
+    if group:
+        yield group
+
+
+def _batch(names: tuple[str, ...], columns: tuple[np.ndarray, ...]) -> pa.RecordBatch:
     """Columns of longs; hashes keep their bits."""
-    none = np.empty(0, np.int64)
-    return pa.RecordBatch.from_pydict({name: np.concatenate([none, *(p.view(np.int64) for p in parts)]) for name, parts in columns.items()})
+    return pa.RecordBatch.from_pydict({name: values.astype(values.dtype if values.dtype == np.uint64 else np.int64).view(np.int64)
+                                       for name, values in zip(names, columns)})
 
 
 def _stretch_rows(texts: DataFrame, length: int) -> DataFrame:
-    names = ("key", "name", "content", "start", "size", "again")
-
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns: dict[str, list[np.ndarray]] = {n: [] for n in names}
-            for key, text in zip(batch["key"].to_pylist(), batch["text"]):
-                for found in stretches(text.as_py(), length):
-                    for name, values in zip(names, (np.full(len(found[0]), key), *found)):
-                        columns[name].append(values)
-            yield _batch(columns)
+        blocks = ((key, at, text[at:at + BLOCK + length - 1]) for batch in batches for key, one in zip(batch["key"].to_pylist(), batch["text"])
+                  for text in (one.as_py(),) for at in range(0, len(text) - length + 1, BLOCK))
+        for group in _grouped(blocks):
+            keys, at = np.array([b[0] for b in group]), np.array([b[1] for b in group])
+            own, name, content, start, size, again = stretches([b[2] for b in group], length)
+            yield _batch(("key", "name", "content", "start", "size", "again"), (keys[own], name, content, start + at[own], size, again))
 
     return texts.mapInArrow(rows, "key long, name long, content long, start long, size long, again long")
 
 
 def _window_rows(texts: DataFrame, length: int) -> DataFrame:
     """(key, hash, start, settled) of each window in the ``parts`` (start, size, settled) of each text."""
-    names = ("key", "hash", "start", "settled")
-
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            columns: dict[str, list[np.ndarray]] = {n: [] for n in names}
-            for key, text, parts in zip(batch["key"].to_pylist(), batch["text"], batch["parts"].to_pylist()):
-                data = np.frombuffer(text.as_py(), np.uint8)
-                for part in parts:
-                    start, size = part["start"], part["size"]
-                    found = string_hashes(data[start:start + size + length - 1], length)
-                    for name, values in zip(names, (np.full(size, key), found, np.arange(start, start + size),
-                                                    np.full(size, int(part["settled"])))):
-                        columns[name].append(values)
-            yield _batch(columns)
+        parts = ((key, part["start"], part["size"], part["settled"], text[part["start"]:part["start"] + part["size"] + length - 1])
+                 for batch in batches for key, one, found in zip(batch["key"].to_pylist(), batch["text"], batch["parts"])
+                 for text in (one.as_py(),) for part in found.as_py())
+        for group in _grouped(parts):
+            key, start, size, settled = (np.array(column) for column in list(zip(*group))[:4])
+            hashes = string_hashes(np.frombuffer(b"".join(p[-1] for p in group), np.uint8), length)
+            own = np.repeat(np.arange(len(group)), size)
+            step = np.arange(len(own)) - np.repeat(np.cumsum(size) - size, size)
+            yield _batch(("key", "hash", "start", "settled"), (
+                key[own], hashes[own * (length - 1) + np.arange(len(own))], start[own] + step, settled[own]))
 
     return texts.mapInArrow(rows, "key long, hash long, start long, settled long")
 
@@ -153,17 +165,20 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     checkpoint_root(texts.sparkSession)
     found = _stretch_rows(texts, length)
-    contents = found.groupBy("name", "content").agg(
-        F.count("*").alias("n"), F.max("again").alias("again"), F.min(F.struct("key", "start", "size")).alias("one")).checkpoint()
-    unsure = contents.groupBy("name").agg(F.count("*").alias("contents"), F.max("again").alias("again")) \
-        .where("contents > 1 or again = 1").select("name")
-
-    whole = found.join(contents.where("n > 1").select("name", "content"), ["name", "content"], "left_semi").select("key", "start", "size")
-
-    edges = contents.join(unsure, "name", "left_semi") \
-        .groupBy("one.key").agg(F.collect_list(F.struct("one.start", "one.size", (F.col("n") > 1).alias("settled"))).alias("parts")).checkpoint()
-    windows = _window_rows(texts.join(_small_lists(edges, 1 + 3 * F.size("parts")), "key"), length).distinct().checkpoint()
-    twice = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
+    # Most names occur once and end here.
+    names = found.groupBy("name").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ"), F.max("again").alias("again")) \
+        .where("n > 1 or again = 1").select("name", (F.col("differ") | (F.col("again") == 1)).alias("unsure"))
+    shared = found.drop("again").join(names, "name").checkpoint()
+    contents = shared.where("unsure").groupBy("name", "content").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "start", "size")).alias("one")).checkpoint()
+    whole = shared.where("not unsure").select("key", "start", "size").union(
+        shared.where("unsure").join(contents.where("n > 1"), ["name", "content"], "left_semi").select("key", "start", "size"))
+
+    edges = contents.groupBy("one.key").agg(
+        F.collect_list(F.struct("one.start", "one.size", (F.col("n") > 1).alias("settled"))).alias("parts")).checkpoint()
+    windows = _window_rows(texts.join(_small_lists(edges, 1 + 3 * F.size("parts")), "key"), length)
+    place = F.xxhash64("key", "start")
+    twice = windows.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("hash")
     single = windows.where("settled = 0").join(twice, "hash", "left_semi").select("key", "start", F.lit(1).cast("long").alias("size"))
     return whole.union(single).groupBy("key").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
 
