@@ -8,6 +8,8 @@ the loop condition of the closure is a scalar count, never a collect.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,11 +44,12 @@ def page_rank(edges: DataFrame, iterations: int = 10, damping: float = 0.85,
     return ranks
 
 
-def transitive_closure(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def transitive_closure(edges: DataFrame) -> DataFrame:
     """All (src, dst) pairs joined by a directed path of one or more edges; cycles give (x, x).
 
     Semi-naive evaluation: each round extends only the pairs found in the
-    previous round by one edge and keeps those not seen before.
+    previous round by one edge and keeps those not seen before, until there
+    are none.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
@@ -56,7 +59,7 @@ def transitive_closure(edges: DataFrame, max_rounds: int = 100_000) -> DataFrame
     step_edges = base.select(F.col("src").alias("__via"), F.col("dst").alias("__to"))
     closure = base
     delta = base
-    for round_no in range(1, max_rounds + 1):
+    for round_no in count(1):
         step = (delta.join(step_edges, delta["dst"] == step_edges["__via"])
                 .select(delta["src"].alias("src"), F.col("__to").alias("dst")).distinct())
         seen = closure.select(F.col("src").alias("__s"), F.col("dst").alias("__d"))

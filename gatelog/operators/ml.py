@@ -34,22 +34,18 @@ from gatelog.session import checkpoint_root
 # inputs
 # --------------------------------------------------------------------------
 
-def labelled_vectors(embeddings: DataFrame, positive_from: int = 5, require_label: bool = True,
-                     dim: int | None = None) -> DataFrame:
+def labelled_vectors(embeddings: DataFrame, positive_from: int = 5, require_label: bool = True) -> DataFrame:
     """(vec_id, label, binary, features): the class label, a binary target (label >= positive_from) and a vector.
 
     Rows a model cannot use are left out: a missing vector, missing or
-    non-finite entries, a vector of another length than ``dim`` (default: the
-    most common length, one small aggregate), and -- when ``require_label`` --
-    a missing label.
+    non-finite entries and -- when ``require_label`` -- a missing label.
+    Vectors of different lengths are an error: none is left out for its length.
     """
     x = F.col("embedding").cast("array<double>")
     usable = x.isNotNull() & ~F.exists(x, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")))
-    if dim is None:
-        common = (embeddings.where(usable).groupBy(F.size(x).alias("n")).count()
-                  .orderBy(F.col("count").desc(), F.col("n").desc()).first())
-        dim = common["n"] if common else 0
-    usable = usable & (F.size(x) == dim)
+    lengths = embeddings.where(usable).agg(F.min(F.size(x)), F.max(F.size(x))).first()
+    if lengths[0] != lengths[1]:
+        raise ValueError(f"vectors must have one length, found {lengths[0]} to {lengths[1]}")
     if require_label:
         usable = usable & F.col("label").isNotNull()
     return embeddings.where(usable).select(
@@ -315,7 +311,7 @@ def tune_text_classifier(docs: DataFrame, features_grid: Sequence[int] = (10, 10
 
 
 def similar_words(docs: DataFrame, word: str | None = None, n: int = 40, vector_size: int = 50,
-                  min_count: int = 5, seed: int = 42) -> DataFrame:
+                  min_count: int = 1, seed: int = 42) -> DataFrame:
     """(word, similarity): the ``n`` nearest words by cosine similarity of trained word vectors.
 
     Without ``word``, the most frequent token of three or more letters is used.
@@ -373,7 +369,8 @@ def classification_metrics(df: DataFrame, label: str = "label", prediction: str
     per_class = counts.groupBy("y").agg(F.sum("n").alias("support"),
                                         F.sum(F.when(F.col("y") == F.col("p"), F.col("n")).otherwise(0)).alias("tp"))
     predicted = counts.groupBy(F.col("p").alias("y")).agg(F.sum("n").alias("pred"))
-    cls = per_class.join(predicted, "y", "left").fillna(0, ["pred"])
+    # A class that is predicted but never a label counts with no support.
+    cls = per_class.join(predicted, "y", "full").fillna(0, ["pred", "tp", "support"])
     f1 = F.when((F.col("pred") + F.col("support")) > 0, 2 * F.col("tp") / (F.col("pred") + F.col("support"))) \
         .otherwise(F.lit(0.0))
     summary = cls.agg(
@@ -389,14 +386,12 @@ def classification_metrics(df: DataFrame, label: str = "label", prediction: str
 
 
 def regression_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row: mse, rmse, mae and r2 = 1 - SSE / SST (NULL when SST is 0), in two aggregations."""
+    """One row: mse, rmse, mae and r2 = 1 - SSE / SST (NULL when SST is 0), over the rows that have both values."""
     y, p = F.col(label).cast("double"), F.col(prediction).cast("double")
-    s = df.agg(F.count(F.lit(1)).alias("n"), F.sum((y - p) ** 2).alias("sse"), F.sum(F.abs(y - p)).alias("sae"),
-               F.avg(y).alias("mean"), F.sum(y * y).alias("syy"))
-    sst = F.col("syy") - F.col("n") * F.col("mean") * F.col("mean")
-    return s.select((F.col("sse") / F.col("n")).alias("mse"), F.sqrt(F.col("sse") / F.col("n")).alias("rmse"),
-                    (F.col("sae") / F.col("n")).alias("mae"),
-                    F.when(sst > 0, 1 - F.col("sse") / sst).alias("r2"))
+    s = df.where(y.isNotNull() & p.isNotNull()).agg(
+        F.count(F.lit(1)).alias("n"), F.avg((y - p) ** 2).alias("mse"), F.avg(F.abs(y - p)).alias("mae"), F.var_pop(y).alias("variance"))
+    return s.select("mse", F.sqrt("mse").alias("rmse"), "mae",
+                    F.when(F.col("variance") > 0, 1 - F.col("mse") / F.col("variance")).alias("r2"))
 
 
 def label_correlations(embeddings: DataFrame, label: str = "label", vector: str = "embedding") -> DataFrame:
@@ -406,9 +401,8 @@ def label_correlations(embeddings: DataFrame, label: str = "label", vector: str
     zero variance or fewer than two rows.
     """
     rows = embeddings.select(F.col(label).cast("double").alias("y"), F.posexplode(vector).alias("position", "x")) \
-        .select("position", "y", F.col("x").cast("double").alias("x")) \
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-    s = rows.groupBy("position").agg(F.count(F.lit(1)).alias("n"), F.covar_samp("x", "y").alias("cov"),
+        .select("position", *[F.when(F.col("x").isNotNull() & F.col("y").isNotNull(), F.col(c).cast("double")).alias(c) for c in ("x", "y")])
+    s = rows.groupBy("position").agg(F.count("x").alias("n"), F.covar_samp("x", "y").alias("cov"),
                                      F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
     corr = F.when((F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0),
                   F.col("cov") / (F.col("sx") * F.col("sy")))
@@ -437,7 +431,7 @@ CLASSIFICATION_METRICS_SQL = """
 WITH d AS (SELECT CAST(quality AS DOUBLE) AS y, CAST(1 - toxic AS DOUBLE) AS p FROM labels),
 c AS (SELECT y, count(*) AS support, count(*) FILTER (WHERE y = p) AS tp FROM d GROUP BY y),
 q AS (SELECT p AS y, count(*) AS pred FROM d GROUP BY p),
-k AS (SELECT c.y, c.support, c.tp, coalesce(q.pred, 0) AS pred FROM c LEFT JOIN q USING (y))
+k AS (SELECT y, coalesce(c.support, 0) AS support, coalesce(c.tp, 0) AS tp, coalesce(q.pred, 0) AS pred FROM c FULL JOIN q USING (y))
 SELECT sum(tp) / sum(support) AS accuracy, 1 - sum(tp) / sum(support) AS error,
   CASE WHEN sum(pred) FILTER (WHERE y = 1) > 0 THEN sum(tp) FILTER (WHERE y = 1) / sum(pred) FILTER (WHERE y = 1) END AS precision,
   CASE WHEN sum(support) FILTER (WHERE y = 1) > 0 THEN sum(tp) FILTER (WHERE y = 1) / sum(support) FILTER (WHERE y = 1) END AS recall,
@@ -447,15 +441,14 @@ FROM k"""
 REGRESSION_METRICS_SQL = """
 WITH d AS (SELECT CAST(l.l_extendedprice AS DOUBLE) AS y, CAST(l.l_quantity AS DOUBLE) * CAST(p.p_retailprice AS DOUBLE) AS p
            FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey),
-s AS (SELECT count(*) AS n, sum((y - p) * (y - p)) AS sse, sum(abs(y - p)) AS sae, avg(y) AS m, sum(y * y) AS syy FROM d)
-SELECT sse / n AS mse, sqrt(sse / n) AS rmse, sae / n AS mae,
-  CASE WHEN syy - n * m * m > 0 THEN 1 - sse / (syy - n * m * m) END AS r2 FROM s"""
+s AS (SELECT avg((y - p) * (y - p)) AS mse, avg(abs(y - p)) AS mae, var_pop(y) AS v FROM d WHERE y IS NOT NULL AND p IS NOT NULL)
+SELECT mse, sqrt(mse) AS rmse, mae, CASE WHEN v > 0 THEN 1 - mse / v END AS r2 FROM s"""
 
 LABEL_CORRELATIONS_SQL = """
 WITH r AS (SELECT CAST(label AS DOUBLE) AS y, CAST(x.v AS DOUBLE) AS x, x.i - 1 AS position
            FROM embeddings, unnest(embedding) WITH ORDINALITY AS x(v, i)),
-s AS (SELECT position, count(*) AS n, covar_samp(x, y) AS cv, stddev_samp(x) AS sx, stddev_samp(y) AS sy
-      FROM r WHERE x IS NOT NULL AND y IS NOT NULL GROUP BY position)
+b AS (SELECT position, CASE WHEN y IS NOT NULL THEN x END AS x, CASE WHEN x IS NOT NULL THEN y END AS y FROM r),
+s AS (SELECT position, count(x) AS n, covar_samp(x, y) AS cv, stddev_samp(x) AS sx, stddev_samp(y) AS sy FROM b GROUP BY position)
 SELECT CAST(position AS INTEGER) AS position, CASE WHEN n >= 2 AND sx > 0 AND sy > 0 THEN cv / (sx * sy) END AS corr FROM s"""
 
 FEATURE_SUMMARY_SQL = """

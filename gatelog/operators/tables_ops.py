@@ -188,7 +188,7 @@ def sample_shares(df: DataFrame, sampled: DataFrame, key: str) -> DataFrame:
 
 def random_table(spark: SparkSession, rows: int, seed: int, partitions: int | None = None) -> DataFrame:
     """(id, x): ``rows`` independent N(0,1) draws; the same seed, rows and partitions give the same table."""
-    n_parts = partitions or max(1, min(10_000, rows // 1_000_000 + 1))
+    n_parts = partitions or (rows // 1_000_000 + 1)
     return spark.range(0, rows, 1, n_parts).select(F.col("id"), F.randn(seed).alias("x"))
 
 

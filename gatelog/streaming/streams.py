@@ -13,6 +13,7 @@ highest batch id that touched it.
 
 from __future__ import annotations
 
+import uuid
 import time
 from typing import Callable
 
@@ -42,11 +43,12 @@ def message_stream(spark: SparkSession, folder: str, schema, file_glob: str | No
 def kafka_stream(spark: SparkSession, servers: str, topics: str) -> DataFrame:
     """Messages from Kafka topics as (msg_id, msg_key, msg_value, arrival_ts).
 
-    msg_id is the partition/offset pair folded into one long.
+    msg_id is a hash of topic, partition and offset, which together name a
+    message.  A message that its producer sent twice has two ids.
     """
     raw = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
            .option("subscribe", topics).load())
-    return raw.select((F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
+    return raw.select(F.xxhash64("topic", "partition", "offset").alias("msg_id"),
                       F.col("key").cast("string").alias("msg_key"), F.col("value").cast("string").alias("msg_value"),
                       F.col("timestamp").alias("arrival_ts"))
 
@@ -79,21 +81,34 @@ def _committed(spark: SparkSession, folder: str) -> bool:
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
+def _rename(spark: SparkSession, old: str, new: str) -> bool:
+    """Rename a folder if it exists; whether that was done."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    fs = path(old).getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.exists(path(old)) and fs.rename(path(old), path(new))
+
+
 def batch_writer(path: str, fmt: str = "parquet", partition_by: tuple = ()) -> Callable[[DataFrame, int], None]:
     """foreachBatch function writing each batch to ``path/batch_id=<id>``.
 
     A batch replayed after a failure finds its committed output (the
-    ``_SUCCESS`` marker) and is skipped, so nothing is written twice and
-    nothing is deleted.
+    ``_SUCCESS`` marker) and is skipped, so nothing is written twice.  Each
+    attempt is written under a hidden name and renamed when it is complete.
+    An incomplete folder that already has the batch's name is renamed to a
+    hidden one, which readers ignore; nothing is deleted.
     """
     def write(df: DataFrame, batch_id: int) -> None:
         folder = f"{path}/batch_id={batch_id}"
         if _committed(df.sparkSession, folder):
             return
+        attempt = f"{path}/_attempt-{batch_id}-{uuid.uuid4().hex}"
         w = df.write.mode("errorifexists").format(fmt)
         if partition_by:
             w = w.partitionBy(*partition_by)
-        w.save(folder)
+        w.save(attempt)
+        _rename(df.sparkSession, folder, f"{path}/_incomplete-{batch_id}-{uuid.uuid4().hex}")
+        if not _rename(df.sparkSession, attempt, folder):
+            raise OSError(f"could not publish batch {batch_id} as {folder}")
     return write
 
 
