@@ -20,7 +20,6 @@ documents does not meet in one task.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np

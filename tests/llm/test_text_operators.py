@@ -5,7 +5,6 @@ All texts, ids, numbers and credentials here are made up for the tests.
 
 import base64
 import gzip
-import hashlib
 import random
 import re
 from collections import Counter, defaultdict
@@ -183,7 +182,7 @@ def test_licences_in_other_spelling(spark):
     docs = documents(spark, ["Copyright (c) 2020 Jane Doe\n" + mit.upper().replace(" ", "  "), "text\nlicensed under the APACHE LICENCE version 2.0\nmore",
                              "Licensed under no terms", None, ""])
     found = licences.find_licences(docs, spark.createDataFrame(licences.KNOWN, "licence string, text string")).collect()
-    assert {(f.doc_id, f.line, f.licence) for f in found} == {(0, 0, "MIT"), (1, 2, "Apache-2.0")} | {(0, 1, "MIT")} & {(f.doc_id, f.line, f.licence) for f in found}
+    assert {(f.doc_id, f.line, f.licence) for f in found} == {(0, 0, "MIT"), (1, 2, "Apache-2.0")}
 
 
 def test_top_k_equals_brute_force(spark):
@@ -243,4 +242,4 @@ def test_pipeline_on_odd_documents(spark, data_root):
     result = corpus_pipeline.run(spark, f"{data_root}/odd")
     assert result.columns == [*docs.columns, "slot", "offset"]
     assert 0.8 * docs.count() < result.count() < docs.count()
-    assert hashlib.sha256(b"").hexdigest() and result.where("text is null").count() == 0
+    assert result.where("text is null").count() == 0
