@@ -282,6 +282,16 @@ def timed_views(views: DataFrame) -> DataFrame:
             .withColumn("day", local_day("ct")))
 
 
+def timed_pageviews(messages: DataFrame, fields: Sequence[str] = ("pid", "guuid")) -> DataFrame:
+    """The ``timed_views`` of page-view messages, one per message id.
+
+    The time is checked first, so a copy with a bad time never displaces a good
+    one, and only the wanted ``fields`` go through the de-duplication.
+    """
+    rows = timed_views(pageviews(messages, dedupe=False))
+    return first_delivery(rows.select("msg_id", "arrival_ts", *fields, "ct", "day"))
+
+
 def visit_flags(views: DataFrame, visitor: str = "guuid", page: str = "pid", ts: str = "ct",
                 tiebreak: str = "msg_id", day: str = "day") -> DataFrame:
     """Add single_access, first_access and last_access (0/1) per view of a (visitor, day) visit.
@@ -310,35 +320,32 @@ def dwell_seconds(views: DataFrame, visitor: str = "guuid", page: str = "pid", p
 
     0 when no view points to it or the visit has one view; NULL for views
     without a day.  The pointers are reduced to one row per (visitor, day,
-    previous page) before the join, so the join never multiplies rows.
+    previous page) before the join, so the join never multiplies rows.  Views
+    that have no visit flags yet get them too.
     """
+    if "single_access" not in views.columns:
+        views = visit_flags(views, visitor, page, ts, day=day)
     timed = views.where(F.col(day).isNotNull())
     order = [ts, page] + (["msg_id"] if "msg_id" in views.columns else [])
     pointers = (timed.groupBy(visitor, day, prev_page)
                 .agg(F.min(F.struct(*order, prev_time)).getField(prev_time).alias("__pt"))
                 .select(F.col(visitor).alias("__pv"), F.col(day).alias("__pd"),
                         F.col(prev_page).alias("__pp"), "__pt"))
-    sizes = (timed.groupBy(visitor, day).agg(F.count(F.lit(1)).alias("__n"))
-             .select(F.col(visitor).alias("__sv"), F.col(day).alias("__sd"), "__n"))
     j = views.join(pointers, (F.col(visitor) == F.col("__pv")) & (F.col(day) == F.col("__pd"))
                    & (F.col(page) == F.col("__pp")), "left")
-    j = j.join(sizes, (F.col(visitor) == F.col("__sv")) & (F.col(day) == F.col("__sd")), "left")
-    j = j.drop("__pv", "__pd", "__pp", "__sv", "__sd")
-    spent = (F.when(F.col("__n").isNull(), F.lit(None)).when(F.col("__n") == 1, F.lit(0))
+    spent = (F.when(F.col("single_access").isNull(), F.lit(None)).when(F.col("single_access") == 1, F.lit(0))
              .otherwise(F.coalesce(digits_to_long("__pt"), F.lit(0))))
-    return j.withColumn("spent", spent.cast("bigint")).drop("__pt", "__n")
+    return j.withColumn("spent", spent.cast("bigint")).drop("__pv", "__pd", "__pp", "__pt")
 
 
-def annotate_visits(messages: DataFrame, views: DataFrame | None = None) -> DataFrame:
-    """(pid, guuid, day, single_access, first_access, last_access) per deduplicated timed view."""
-    v = timed_views(pageviews(messages) if views is None else views)
-    return visit_flags(v).select("pid", "guuid", "day", "single_access", "first_access", "last_access")
+def annotate_visits(views: DataFrame) -> DataFrame:
+    """(pid, guuid, day, single_access, first_access, last_access) of each of the ``timed_pageviews``."""
+    return visit_flags(views).select("pid", "guuid", "day", "single_access", "first_access", "last_access")
 
 
-def dwell_time(messages: DataFrame, views: DataFrame | None = None) -> DataFrame:
-    """(pid, guuid, day, spent) per deduplicated timed view."""
-    v = timed_views(pageviews(messages) if views is None else views)
-    return dwell_seconds(v).select("pid", "guuid", "day", "spent")
+def dwell_time(views: DataFrame) -> DataFrame:
+    """(pid, guuid, day, spent) of each of the ``timed_pageviews``, which need the previous page and its time."""
+    return dwell_seconds(views).select("pid", "guuid", "day", "spent")
 
 
 def pageview_table(views: DataFrame, host: str = PORTAL_HOST) -> DataFrame:
@@ -397,7 +404,7 @@ _PV = """(SELECT msg_id, arrival_ts, string_split(msg_value, chr(9)) AS f FROM p
 _PV1 = f"""(SELECT msg_id, arg_min(f, (arrival_ts, f)) AS f FROM {_PV} GROUP BY msg_id)"""
 _TV = f"""(SELECT msg_id, f[1] AS pid, f[2] AS guuid, f[13] AS prev, f[14] AS ptime, CAST(f[17] AS BIGINT) AS ct,
   DATE '1970-01-01' + CAST(floor((CAST(f[17] AS BIGINT) + 28800000) / 86400000) AS INTEGER) AS day
-  FROM {_PV1} WHERE regexp_full_match(f[17], '[0-9]+'))"""
+  FROM (SELECT msg_id, arg_min(f, (arrival_ts, f)) AS f FROM {_PV} WHERE regexp_full_match(f[17], '[0-9]+') GROUP BY msg_id))"""
 
 ROUTE_MESSAGES_SQL = """
 SELECT msg_id, arrival_ts, CASE WHEN contains(msg_key, 'site-sitePVv3') AND n = 17 THEN 'pageview' ELSE 'telemetry' END

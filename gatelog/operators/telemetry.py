@@ -34,22 +34,32 @@ METRICS = [("users", "userOnlineQty"), ("upflow", "upflow"), ("downflow", "downf
 MESSAGE_BUCKETS = 11
 
 
+def _plain(text: Column) -> Column:
+    """A number in exponent form, as the JSON reader gives large and small ones, written out in digits."""
+    digits = F.regexp_replace(F.format_string("%.330f", text.try_cast("double")), r"\.?0+$", "")
+    return F.when(text.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+$"), digits).otherwise(text)
+
+
 def normalize_telemetry(responses: DataFrame, camel_vendors=CAMEL_VENDORS,
                         overrides: DataFrame | None = None) -> DataFrame:
     """One 21-column telemetry row per data item of each successful poll; invalid JSON gives nothing.
 
+    The body is parsed as a field of a larger document, whose last field is
+    only reached if nothing follows the body's own end.
+
     ``overrides`` (gwid, userOnlineQty) replaces the reported online-user count
     of listed gateways, for gateways whose own counter is known to be wrong.
     """
     parsed = responses.select(
         "vendor", "fetched_at",
-        F.from_json("body", "errmsg string, data array<map<string,string>>").alias("j"))
-    items = (parsed.where(F.col("j.errmsg") == "success")
-             .select("vendor", "fetched_at", F.explode("j.data").alias("d")))
+        F.from_json(F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}')),
+                    "body struct<errmsg string, data array<map<string,string>>>, complete boolean").alias("j"))
+    items = (parsed.where(F.col("j.complete") & (F.col("j.body.errmsg") == "success"))
+             .select("vendor", "fetched_at", F.explode("j.body.data").alias("d")))
     camel = F.col("vendor").isin(list(camel_vendors))
     cols = [F.col("vendor").alias("supplier"), F.col("d").getItem("gwid").alias("acid"), F.lit("").alias("hosid")]
     for out, snake, camel_key in POLL_FIELDS:
-        cols.append(F.when(camel, F.col("d").getItem(camel_key)).otherwise(F.col("d").getItem(snake)).alias(out))
+        cols.append(_plain(F.when(camel, F.col("d").getItem(camel_key)).otherwise(F.col("d").getItem(snake))).alias(out))
     cols.append(F.unix_seconds("fetched_at").alias("recordTime"))
     rows = items.select(*cols)
     if overrides is None:

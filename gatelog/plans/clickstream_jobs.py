@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatelog.functions.columns import digits_to_long, local_day
 from gatelog.operators import clickstream, telemetry
 from gatelog.session import checkpoint_root, scratch_path
-from gatelog.sources.tables import read_delimited, read_table, read_text_lines
-from gatelog.sources.writers import publish_partitions, read_partitions, write_delimited
+from gatelog.sources.tables import read_table
+from gatelog.sources.writers import store_partitions, store_text
 
 
 def _messages(spark, data_dir):
@@ -39,57 +40,37 @@ def classify_agents(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickstream.classify_agents(views)
 
 
-def deduplicated_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page views, one per message id, checkpointed once for jobs that read them in several branches.
-
-    Without the checkpoint every branch (the views, the per-visit aggregate,
-    the pointer aggregate) would repeat the de-duplication shuffle.
-    """
-    checkpoint_root(spark)
-    return clickstream.pageviews(_messages(spark, data_dir)).checkpoint(eager=True)
-
-
 def annotate_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clickstream.annotate_visits(None, deduplicated_pageviews(spark, data_dir))
+    """Entry, exit and single-page views; the views are checkpointed, as they are read twice."""
+    checkpoint_root(spark)
+    return clickstream.annotate_visits(clickstream.timed_pageviews(_messages(spark, data_dir)).checkpoint())
 
 
 def dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clickstream.dwell_time(None, deduplicated_pageviews(spark, data_dir))
+    checkpoint_root(spark)
+    views = clickstream.timed_pageviews(_messages(spark, data_dir), ("pid", "guuid", "prevPID", "prevTime"))
+    return clickstream.dwell_time(views.checkpoint())
 
 
 def pageview_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """32-column warehouse page views with a yyyyMMdd ``day``."""
-    return clickstream.pageview_table(deduplicated_pageviews(spark, data_dir))
-
-
-def stage_pageview_day(views: DataFrame, staging_path: str, day: str) -> None:
-    """Write one day of warehouse page views as headerless tab-separated staging text."""
-    cols = clickstream.ENRICHED_COLUMNS + clickstream.VISIT_COLUMNS
-    write_delimited(views.where(F.col("day") == day).select(*cols), staging_path, max_files=4)
+    checkpoint_root(spark)
+    return clickstream.pageview_table(clickstream.pageviews(_messages(spark, data_dir)).checkpoint())
 
 
-def promote_partition(spark: SparkSession, staging_path: str, table_path: str, day: str) -> DataFrame:
-    """Load staged text into the Parquet page-view table as a new version of that day's partition.
+def promote_pageview_day(spark: SparkSession, data_dir: str, day: str = "20251015",
+                         table_root: str | None = None) -> DataFrame:
+    """Stage one day of enriched page views as text and load it into its partition of the warehouse table.
 
-    Returns the staged rows (an empty staging folder publishes nothing).
+    Only messages with a copy from that day are de-duplicated and enriched.
     """
-    cols = clickstream.ENRICHED_COLUMNS + clickstream.VISIT_COLUMNS
-    rows = read_delimited(read_text_lines(spark, staging_path), cols).withColumn("day", F.lit(day))
-    publish_partitions(rows, table_path, "day")
-    return rows
-
-
-def promote_pageview_day(spark: SparkSession, data_dir: str, day: str = "20251015",
-                         table_path: str | None = None) -> DataFrame:
-    """Stage one day of enriched page views as text and promote it into the warehouse table."""
-    staging = scratch_path(spark, "pageview-staging")
-    table = table_path or scratch_path(spark, "pageview-table")
-    stage_pageview_day(pageview_table(spark, data_dir), staging, day)
-    staged = promote_partition(spark, staging, table, day)
-    current = read_partitions(spark, table, "day")
-    if current is None:
-        return staged.where(F.lit(False))
-    return current.where(F.col("day") == day)
+    checkpoint_root(spark)
+    copies = clickstream.pageviews(_messages(spark, data_dir), dedupe=False)
+    of_day = copies.where(F.date_format(local_day(digits_to_long("createTime")), "yyyyMMdd") == day).select("msg_id").distinct()
+    views = clickstream.first_delivery(copies.join(of_day, "msg_id", "left_semi")).checkpoint()
+    rows = clickstream.pageview_table(views).where(F.col("day") == day).drop("msg_id", "arrival_ts")
+    staged = store_text(rows, None, "pageview-staging")
+    return store_partitions(staged, table_root, "pageview-table", "day").where(F.col("day") == day)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,8 @@
 """Daily funnel jobs over a folder of portal tables.
 
 Each job takes ``(spark, data_dir)`` -- the folder holding the landed Parquet
-tables -- and returns the DataFrame a report would store.  Jobs that maintain
-report tables also expose a ``*_to`` variant that writes the result.
+tables.  Jobs that maintain a report table also take its folder, ``report_root``
+(a new one by default), and return the table as it is after the run.
 """
 
 from __future__ import annotations
@@ -11,49 +11,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatelog.operators import funnels
 from gatelog.sources.tables import read_table
-from gatelog.sources.writers import publish_snapshot, read_snapshot, replace_days, upsert
+from gatelog.sources.writers import store_days, store_upserts
 
+REPORT_KEYS = ["hosid", "suppid", "dat", "measure"]
 
-def daily_login_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six-stage PV/UV per landing day over the whole login funnel log."""
-    return funnels.daily_login_funnel(read_table(spark, data_dir, "login_flow"))
 
+def daily_login_funnel(spark: SparkSession, data_dir: str, report_root: str | None = None) -> DataFrame:
+    """Six-stage PV/UV per landing day over the whole login funnel log; replaces these days in the report."""
+    return store_days(funnels.daily_login_funnel(read_table(spark, data_dir, "login_flow")), report_root, "daily-login-funnel")
 
-def daily_login_funnel_to(spark: SparkSession, data_dir: str, report_root: str) -> DataFrame:
-    """Recompute each landing day and replace it in the daily funnel report table."""
-    fresh = daily_login_funnel(spark, data_dir)
-    current = read_snapshot(spark, report_root)
-    result = fresh if current is None else replace_days(current, fresh, "dat")
-    publish_snapshot(result, report_root, max_files=1)
-    return read_snapshot(spark, report_root)
 
+def login_funnel_detail(spark: SparkSession, data_dir: str, report_root: str | None = None) -> DataFrame:
+    """22-measure PV/UV per (site, supplier, landing day), one row per measure, merged into the report."""
+    return store_upserts(funnels.login_funnel_detail(read_table(spark, data_dir, "login_flow")), report_root,
+                         "login-funnel-detail", REPORT_KEYS)
 
-def login_funnel_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """22-measure PV/UV per (site, supplier, landing day), one row per measure."""
-    return funnels.login_funnel_detail(read_table(spark, data_dir, "login_flow"))
 
-
-def login_funnel_detail_to(spark: SparkSession, data_dir: str, report_root: str) -> DataFrame:
-    """Upsert the detail funnel into its report table keyed by (site, supplier, day, measure)."""
-    fresh = login_funnel_detail(spark, data_dir)
-    current = read_snapshot(spark, report_root)
-    result = fresh if current is None else upsert(current, fresh, ["hosid", "suppid", "dat", "measure"])
-    publish_snapshot(result, report_root)
-    return read_snapshot(spark, report_root)
-
-
-def auth_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ten authorisation steps, PV/UV per (site, supplier, landing day)."""
-    return funnels.auth_funnel(read_table(spark, data_dir, "auth_flow"))
-
-
-def auth_funnel_to(spark: SparkSession, data_dir: str, report_root: str) -> DataFrame:
-    """Upsert the authorisation funnel into its report table keyed by (site, supplier, day, measure)."""
-    fresh = auth_funnel(spark, data_dir)
-    current = read_snapshot(spark, report_root)
-    result = fresh if current is None else upsert(current, fresh, ["hosid", "suppid", "dat", "measure"])
-    publish_snapshot(result, report_root)
-    return read_snapshot(spark, report_root)
+def auth_funnel(spark: SparkSession, data_dir: str, report_root: str | None = None) -> DataFrame:
+    """Ten authorisation steps, PV/UV per (site, supplier, landing day), merged into the report."""
+    return store_upserts(funnels.auth_funnel(read_table(spark, data_dir, "auth_flow")), report_root, "auth-funnel", REPORT_KEYS)
 
 
 def site_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

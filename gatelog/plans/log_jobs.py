@@ -1,7 +1,7 @@
 """Jobs over the raw login log, the ad logs and the subscriber tables.
 
-Each job takes ``(spark, data_dir)``; ``*_to`` variants write what the batch
-stores (Parquet tables, quarantine folders, report snapshots).
+Each job takes ``(spark, data_dir)``.  Jobs that maintain a table also take its
+folder (a new one by default) and return the table as it is after the run.
 """
 
 from __future__ import annotations
@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelog.operators import ads, loginlog, subscribers
+from gatelog.session import scratch_path
 from gatelog.sources.tables import read_table
-from gatelog.sources.writers import (publish_snapshot, read_snapshot, upsert, write_delimited,
-                                     write_parquet)
+from gatelog.sources.writers import store_partitions, store_table, store_text, store_upserts, upsert
 
 
 def _lines(spark, data_dir):
@@ -23,61 +23,46 @@ def _gateways(spark, data_dir):
     return read_table(spark, data_dir, "gateways")
 
 
-def ingest_login_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loginlog.ingest_login_log(_lines(spark, data_dir))
+def ingest_login_log(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """The typed login table of all well-formed lines."""
+    return store_table(loginlog.ingest_login_log(_lines(spark, data_dir)), table_root, "login-log")
 
 
-def ingest_login_log_to(spark: SparkSession, data_dir: str, table_path: str, quarantine_path: str) -> None:
-    """Write the typed login table as Parquet and the unparsable lines beside it."""
-    lines = _lines(spark, data_dir)
-    write_parquet(loginlog.ingest_login_log(lines), table_path)
-    write_parquet(loginlog.quarantine_malformed_lines(lines), quarantine_path, max_files=1)
+def quarantine_malformed_lines(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Lines that do not parse, kept in ``malformed`` beside the typed table in ``clean``."""
+    root = table_root or scratch_path(spark, "login-log")
+    ingest_login_log(spark, data_dir, f"{root}/clean")
+    return store_table(loginlog.quarantine_malformed_lines(_lines(spark, data_dir)), f"{root}/malformed", "malformed")
 
 
-def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loginlog.quarantine_malformed_lines(_lines(spark, data_dir))
-
-
-def harmonize_login_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loginlog.harmonize_login_extract(_lines(spark, data_dir), _gateways(spark, data_dir))
-
-
-def harmonize_login_extract_to(spark: SparkSession, data_dir: str, out_path: str, max_files: int = 10) -> None:
-    write_parquet(harmonize_login_extract(spark, data_dir), out_path, max_files=max_files)
+def harmonize_login_extract(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Logins of all log layouts in one."""
+    return store_table(loginlog.harmonize_login_extract(_lines(spark, data_dir), _gateways(spark, data_dir)), table_root, "login-extract")
 
 
 def lookup_site_by_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
     return loginlog.lookup_site_by_gateway(_lines(spark, data_dir), _gateways(spark, data_dir))
 
 
-def daily_sign_in(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loginlog.daily_sign_in(_lines(spark, data_dir))
-
-
-def daily_sign_in_to(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    write_delimited(daily_sign_in(spark, data_dir), out_path, max_files=8)
+def daily_sign_in(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Sign-ins by day, stored as tab-separated text."""
+    return store_text(loginlog.daily_sign_in(_lines(spark, data_dir)), table_root, "sign-in")
 
 
 def repeat_logins(spark: SparkSession, data_dir: str) -> DataFrame:
     return loginlog.repeat_logins(_lines(spark, data_dir), _gateways(spark, data_dir))
 
 
-def repeat_login_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loginlog.repeat_login_totals(repeat_logins(spark, data_dir))
-
-
-def repeat_logins_to(spark: SparkSession, data_dir: str, device_path: str, site_path: str) -> None:
-    """Write the device-level counts, then the site totals computed from the written table."""
-    write_parquet(repeat_logins(spark, data_dir), device_path)
-    write_parquet(loginlog.repeat_login_totals(spark.read.parquet(device_path)), site_path, max_files=1)
-
+def repeat_login_totals(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Repeat logins of each site, in ``sites``, computed from those of each device, in ``devices``."""
+    root = table_root or scratch_path(spark, "repeat-logins")
+    devices = store_table(repeat_logins(spark, data_dir), f"{root}/devices", "devices")
+    return store_table(loginlog.repeat_login_totals(devices), f"{root}/sites", "sites")
 
-def occasional_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loginlog.occasional_visitors(_lines(spark, data_dir), _gateways(spark, data_dir))
 
-
-def occasional_visitors_to(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    write_delimited(occasional_visitors(spark, data_dir), out_path, max_files=1)
+def occasional_visitors(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Users who come rarely, stored as text."""
+    return store_text(loginlog.occasional_visitors(_lines(spark, data_dir), _gateways(spark, data_dir)), table_root, "occasional-visitors")
 
 
 def describe_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,29 +74,14 @@ def _ad_logs(spark, data_dir):
             read_table(spark, data_dir, "ad_clicks"))
 
 
-def ad_funnel_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ads.ad_funnel_by_site(*_ad_logs(spark, data_dir))
-
-
-def ad_funnel_by_site_to(spark: SparkSession, data_dir: str, report_root: str) -> DataFrame:
-    """Insert new (site, day, ad) keys and update only the count columns of existing ones."""
-    fresh = ad_funnel_by_site(spark, data_dir)
-    current = read_snapshot(spark, report_root)
-    result = fresh if current is None else upsert(current, fresh, ["hosid", "day", "adid"])
-    publish_snapshot(result, report_root)
-    return read_snapshot(spark, report_root)
-
-
-def ad_funnel_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ads.ad_funnel_daily(*_ad_logs(spark, data_dir))
+def ad_funnel_by_site(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Ad counts per site, day and ad, merged into the report."""
+    return store_upserts(ads.ad_funnel_by_site(*_ad_logs(spark, data_dir)), table_root, "ad-funnel-by-site", ["hosid", "day", "adid"])
 
 
-def ad_funnel_daily_to(spark: SparkSession, data_dir: str, report_root: str) -> DataFrame:
-    fresh = ad_funnel_daily(spark, data_dir)
-    current = read_snapshot(spark, report_root)
-    result = fresh if current is None else upsert(current, fresh, ["day", "adid"])
-    publish_snapshot(result, report_root)
-    return read_snapshot(spark, report_root)
+def ad_funnel_daily(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Ad counts per day and ad, merged into the report."""
+    return store_upserts(ads.ad_funnel_daily(*_ad_logs(spark, data_dir)), table_root, "ad-funnel-daily", ["day", "adid"])
 
 
 def upsert_ad_report(spark: SparkSession, data_dir: str, cut_day: str = "20251101",
@@ -128,26 +98,18 @@ def upsert_ad_report(spark: SparkSession, data_dir: str, cut_day: str = "2025110
     return upsert(report, update, ["hosid", "day", "adid"], ["load_pv", "load_uv"])
 
 
-def ingest_ad_load_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ads.ingest_ad_load_log(read_table(spark, data_dir, "ad_loads"))
-
-
-def ingest_ad_load_log_to(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    write_parquet(ingest_ad_load_log(spark, data_dir), out_path, partition_by=["day"])
+def ingest_ad_load_log(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """The typed ad load log, stored by day."""
+    return store_partitions(ads.ingest_ad_load_log(read_table(spark, data_dir, "ad_loads")), table_root, "ad-loads", "day")
 
 
 def _users(spark, data_dir):
     return read_table(spark, data_dir, "portal_users")
 
 
-def first_seen_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    return subscribers.first_seen_device(_users(spark, data_dir))
-
-
-def first_seen_device_to(spark: SparkSession, data_dir: str, table_root: str) -> DataFrame:
-    """Replace the first-seen table with a new snapshot."""
-    publish_snapshot(first_seen_device(spark, data_dir), table_root)
-    return read_snapshot(spark, table_root)
+def first_seen_device(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """When each user was first seen with each device; replaces the whole table."""
+    return store_table(subscribers.first_seen_device(_users(spark, data_dir)), table_root, "first-seen-device")
 
 
 def first_seen_phone_device(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ from gatelog.functions.sql_functions import PORTAL_HELPERS_QUERY, register_funct
 from gatelog.operators import funnels, graph, tables_ops, visits
 from gatelog.session import scratch_path
 from gatelog.sources.tables import read_avro, read_day_range, read_table, table_path, write_avro
-from gatelog.sources.writers import (publish_partitions, publish_snapshot, read_partitions, read_snapshot,
-                                     replace_where)
+from gatelog.sources.writers import publish_snapshot, read_snapshot, replace_where, store_partitions
 
 
 def scan_day_range(spark: SparkSession, data_dir: str, start: str = "20251001", end: str = "20251031") -> DataFrame:
@@ -19,30 +18,21 @@ def scan_day_range(spark: SparkSession, data_dir: str, start: str = "20251001",
     return read_day_range(spark, table_path(data_dir, "login_flow"), start, end)
 
 
-def _extract(spark, data_dir, name, columns, day, out_path):
+def _extract(spark, data_dir, name, columns, day, table_root):
     begin = day_start_ms(day)
     rows = tables_ops.extract_range(read_table(spark, data_dir, name), columns, begin, begin + 86_400_000)
-    path = out_path or scratch_path(spark, f"{name}-landing")
-    publish_partitions(rows, path, "dat")
-    current = read_partitions(spark, path, "dat")
-    if current is None:
-        return rows.where(F.lit(False))
-    return current.select(*rows.columns).where(F.col("dat") == day.replace("-", ""))
+    return store_partitions(rows, table_root, f"{name}-landing", "dat").where(F.col("dat") == day.replace("-", ""))
 
 
 def extract_login_flow_day(spark: SparkSession, data_dir: str, day: str = "20251015",
-                           out_path: str | None = None) -> DataFrame:
-    """Extract one local day of the funnel source into its ``dat`` partition.
-
-    The partition is published as a new version; other partitions and earlier
-    versions are untouched, and a rerun publishes the same rows again.
-    """
-    return _extract(spark, data_dir, "login_flow", tables_ops.LOGIN_FLOW_COLUMNS, day, out_path)
+                           table_root: str | None = None) -> DataFrame:
+    """Extract one local day of the funnel source into its ``dat`` partition; other partitions stay."""
+    return _extract(spark, data_dir, "login_flow", tables_ops.LOGIN_FLOW_COLUMNS, day, table_root)
 
 
 def extract_auth_flow_day(spark: SparkSession, data_dir: str, day: str = "20251015",
-                          out_path: str | None = None) -> DataFrame:
-    return _extract(spark, data_dir, "auth_flow", tables_ops.AUTH_FLOW_COLUMNS, day, out_path)
+                          table_root: str | None = None) -> DataFrame:
+    return _extract(spark, data_dir, "auth_flow", tables_ops.AUTH_FLOW_COLUMNS, day, table_root)
 
 
 def replace_day_slice(spark: SparkSession, data_dir: str, day: str = "20251031", before: str = "20251101",
@@ -51,15 +41,15 @@ def replace_day_slice(spark: SparkSession, data_dir: str, day: str = "20251031",
 
     The report (days before ``before``) is published as a snapshot, the day's
     slice replaces its rows, and the result is published as the next
-    snapshot with one pointer rename.
+    version with one rename.
     """
     flow = read_table(spark, data_dir, "login_flow")
     root = table_root or scratch_path(spark, "daily-funnel-report")
     if read_snapshot(spark, root) is None:
-        publish_snapshot(funnels.daily_login_funnel(flow.where(F.col("dat") < before)), root, max_files=1)
+        publish_snapshot(funnels.daily_login_funnel(flow.where(F.col("dat") < before)), root)
     target = read_snapshot(spark, root)
     slice_ = funnels.daily_login_funnel(flow.where(F.col("dat") == day))
-    publish_snapshot(replace_where(target, slice_, F.col("dat") == day), root, max_files=1)
+    publish_snapshot(replace_where(target, slice_, F.col("dat") == day), root)
     return read_snapshot(spark, root)
 
 

@@ -1,8 +1,8 @@
 """Per-device visit jobs: episodes, cadence, profiles and calendar roll-ups.
 
 Each job takes ``(spark, data_dir)`` and reads the whole funnel log (and the
-account export where needed).  ``*_to`` variants write the result the way the
-daily batch stores it.
+account export where needed).  Jobs that maintain a table also take its folder,
+``table_root`` (a new one by default), and return the table as it is after the run.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatelog.operators import visits
 from gatelog.sources.tables import read_table
-from gatelog.sources.writers import publish_snapshot, read_snapshot, write_delimited, write_parquet
+from gatelog.sources.writers import store_partitions, store_table, store_text
 
 
 def _flow(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,13 +22,9 @@ def visit_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.episodes(visits.visit_days(_flow(spark, data_dir)))
 
 
-def visit_interval_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.visit_interval_features(_flow(spark, data_dir))
-
-
-def visit_interval_features_to(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    """Write the clustering input as headerless tab-separated text."""
-    write_delimited(visit_interval_features(spark, data_dir), out_path, max_files=8)
+def visit_interval_features(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Clustering input, stored as tab-separated text."""
+    return store_text(visits.visit_interval_features(_flow(spark, data_dir)), table_root, "visit-intervals")
 
 
 def cadence_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,12 +39,9 @@ def most_visited_site(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.most_visited_site(_flow(spark, data_dir))
 
 
-def user_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.user_profile(_flow(spark, data_dir))
-
-
-def user_profile_to(spark: SparkSession, data_dir: str, out_path: str, max_files: int = 10) -> None:
-    write_delimited(user_profile(spark, data_dir), out_path, max_files=max_files)
+def user_profile(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """One profile per device, stored as tab-separated text."""
+    return store_text(visits.user_profile(_flow(spark, data_dir)), table_root, "user-profile")
 
 
 def weekly_active_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,20 +52,14 @@ def cadence_by_week(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.cadence_by_week(_flow(spark, data_dir))
 
 
-def daily_stage_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.daily_stage_flags(_flow(spark, data_dir))
-
-
-def daily_stage_flags_to(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    write_parquet(daily_stage_flags(spark, data_dir), out_path, partition_by=["day"])
+def daily_stage_flags(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Login stages that each device reached, stored by day."""
+    return store_partitions(visits.daily_stage_flags(_flow(spark, data_dir)), table_root, "stage-flags", "day")
 
 
-def daily_visit_span(spark: SparkSession, data_dir: str) -> DataFrame:
-    return visits.daily_visit_span(_flow(spark, data_dir))
-
-
-def daily_visit_span_to(spark: SparkSession, data_dir: str, out_path: str) -> None:
-    write_parquet(daily_visit_span(spark, data_dir), out_path, partition_by=["day"])
+def daily_visit_span(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """First and last sign of each device, stored by day."""
+    return store_partitions(visits.daily_visit_span(_flow(spark, data_dir)), table_root, "visit-span", "day")
 
 
 def weekly_stage_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,25 +79,16 @@ def weekly_hour_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits.hour_histogram_pairs(visits.hour_histogram(_flow(spark, data_dir), "week"), "week")
 
 
-def user_active_days(spark: SparkSession, data_dir: str, month: str = "2025-10") -> DataFrame:
-    return visits.user_active_days(_flow(spark, data_dir), month)
-
-
-def user_active_days_to(spark: SparkSession, data_dir: str, table_root: str, month: str = "2025-10") -> DataFrame:
-    """Replace the whole device-days table with this month's counts."""
-    publish_snapshot(user_active_days(spark, data_dir, month), table_root)
-    return read_snapshot(spark, table_root)
+def user_active_days(spark: SparkSession, data_dir: str, month: str = "2025-10", table_root: str | None = None) -> DataFrame:
+    """Days on which each device was active in the month; replaces the whole table."""
+    return store_table(visits.user_active_days(_flow(spark, data_dir), month), table_root, "active-days")
 
 
 def user_status(spark: SparkSession, data_dir: str, month: str = "2025-10",
-                report_day: str = "2025-11-01") -> DataFrame:
-    return visits.user_status(_flow(spark, data_dir), read_table(spark, data_dir, "portal_users"),
-                              month, report_day)
-
-
-def user_status_to(spark: SparkSession, data_dir: str, table_root: str) -> DataFrame:
-    publish_snapshot(user_status(spark, data_dir), table_root)
-    return read_snapshot(spark, table_root)
+                report_day: str = "2025-11-01", table_root: str | None = None) -> DataFrame:
+    """Status of each portal user on the report day; replaces the whole table."""
+    status = visits.user_status(_flow(spark, data_dir), read_table(spark, data_dir, "portal_users"), month, report_day)
+    return store_table(status, table_root, "user-status")
 
 
 def top_devices_by_logins(spark: SparkSession, data_dir: str) -> DataFrame:

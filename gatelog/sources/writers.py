@@ -1,46 +1,39 @@
-"""Writers: Parquet and text sinks, partition replacement and report tables.
-
-Nothing here deletes or overwrites existing files.  Plain writers fail if
-their target exists.  Tables that are replaced over time -- report tables
-(daily funnels, ad reports, user status) and day-partitioned landing tables --
-are published as immutable versions: each publish writes a new folder, then
-adds a new, sequence-numbered pointer file naming it.  Readers follow the
-highest pointer, so they see the old or the new version and never a
-half-written one, and a rerun publishes the same content again.  Pruning old
-versions is left to the table's owner.
+"""Writers: Parquet and text sinks, day-partitioned tables and report tables.
+
+Nothing here deletes data.  Plain writers fail if their target exists.  Tables
+that are replaced over time are written to a folder of their own first and
+then renamed into place, so readers never see a half-written table:
+
+* Report tables (funnels, user status) are a folder of numbered versions;
+  readers take the highest.
+* Day tables have Spark's usual ``dat=20251015`` folders.  A replaced partition
+  is kept below ``_replaced``, which Spark does not read.
+
+Pruning old versions is left to the table's owner.  The renames are atomic on
+HDFS and local disks.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from gatelog.session import scratch_path
+from gatelog.sources.tables import read_delimited, read_text_lines, split_literal
 
 
 # --------------------------------------------------------------------------
 # plain sinks
 # --------------------------------------------------------------------------
 
-def bounded(df: DataFrame, max_files: int | None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Shape a DataFrame so that a write produces a bounded number of files.
-
-    Without partition columns a round-robin repartition keeps the upstream
-    stages fully parallel (``coalesce`` would not).  With partition columns a
-    ``rebalance`` hint lets adaptive execution split a hot partition value over
-    several tasks and merge small ones.
-    """
-    if partition_by:
-        return df.hint("rebalance", *partition_by)
-    if max_files:
-        return df.repartition(max_files)
-    return df
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
-                  partition_by: Sequence[str] = (), max_files: int | None = None) -> None:
-    writer = bounded(df, max_files, partition_by).write.mode(mode)
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: Sequence[str] = ()) -> None:
+    """Write files of about the session's advisory partition size; a hot partition value gets several."""
+    writer = df.hint("rebalance", *partition_by).write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -52,15 +45,36 @@ def delimited_value(df: DataFrame, sep: str = "\t", columns: Sequence[str] | Non
     return F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
-def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists",
-                    max_files: int | None = None, partition_by: Sequence[str] = ()) -> None:
-    """Headerless delimited text (tab by default)."""
-    value_cols = [c for c in df.columns if c not in partition_by]
-    out = df.select(delimited_value(df, sep, value_cols).alias("value"), *partition_by)
-    writer = bounded(out, max_files, partition_by).write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.text(path)
+def _escapes(sep: str) -> list[tuple[str, str]]:
+    return [("\n", "\\n"), ("\r", "\\r"), (sep, "\\t")]
+
+
+def write_delimited(df: DataFrame, path: str, sep: str = "\t", mode: str = "errorifexists") -> None:
+    """Headerless delimited text (tab by default), one line for each row.
+
+    NULL is ``\\N``.  Line breaks, separators and backslashes in a value are
+    written as ``\\n``, ``\\r``, ``\\t`` and ``\\\\``.
+    """
+    fields = []
+    for name in df.columns:
+        field = F.col(name).cast("string")
+        for plain, mark in [("\\", "\\\\"), *_escapes(sep)]:
+            field = F.replace(field, F.lit(plain), F.lit(mark))
+        fields.append(F.coalesce(field, F.lit("\\N")))
+    df.select(F.concat_ws(sep, *fields).alias("value")).hint("rebalance").write.mode(mode).text(path)
+
+
+def read_written_text(spark: SparkSession, path: str, schema: StructType, sep: str = "\t") -> DataFrame:
+    """The rows of text that ``write_delimited`` wrote, with the types of ``schema``."""
+    def plain(part: Column) -> Column:
+        for char, mark in _escapes(sep):
+            part = F.replace(part, F.lit(mark), F.lit(char))
+        return part
+
+    rows = read_delimited(read_text_lines(spark, path), schema.names, sep)
+    return rows.select(*[
+        F.when(F.col(f.name) != "\\N", F.array_join(F.transform(split_literal(f.name, "\\\\"), plain), "\\"))
+        .cast(f.dataType).alias(f.name) for f in schema])
 
 
 # --------------------------------------------------------------------------
@@ -116,55 +130,34 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str],
 
 
 # --------------------------------------------------------------------------
-# versioned publication
+# tables that are replaced over time
 # --------------------------------------------------------------------------
 
-_POINTERS = "_current"
-
-
 def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
 
 
-def _latest_pointer(spark: SparkSession, folder: str) -> str | None:
-    """Content of the highest-numbered pointer file in ``folder`` (None when there is none)."""
-    fs, jfolder = _fs(spark, folder)
-    if not fs.exists(jfolder):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(jfolder)
-                   if st.isFile() and st.getPath().getName().isdigit())
-    if not names:
-        return None
-    stream = fs.open(spark._jvm.org.apache.hadoop.fs.Path(jfolder, names[-1]))
-    try:
-        reader = spark._jvm.java.io.BufferedReader(spark._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return reader.readLine()
-    finally:
-        stream.close()
-
+def _rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a folder to a name that is free."""
+    fs, jtarget = _fs(spark, target)
+    fs.mkdirs(jtarget.getParent())
+    if fs.exists(jtarget) or not fs.rename(_fs(spark, source)[1], jtarget):
+        raise OSError(f"cannot move {source} to {target}")
 
-def _add_pointer(spark: SparkSession, folder: str, content: str) -> None:
-    """Create the next sequence-numbered pointer file; never replaces an existing one.
 
-    Creation fails if another writer took the same number first, so two
-    concurrent publishers cannot both win.
-    """
-    fs, jfolder = _fs(spark, folder)
-    existing = [st.getPath().getName() for st in fs.listStatus(jfolder)] if fs.exists(jfolder) else []
-    seq = max([int(n) for n in existing if n.isdigit()], default=0) + 1
-    out = fs.create(spark._jvm.org.apache.hadoop.fs.Path(jfolder, f"{seq:012d}"), False)
-    try:
-        out.write(bytearray(content + "\n", "utf-8"))
-    finally:
-        out.close()
+def _folders(spark: SparkSession, root: str, prefix: str) -> list[str]:
+    fs, jroot = _fs(spark, root)
+    if not fs.exists(jroot):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(jroot) if status.isDirectory()]
+    return sorted(name for name in names if name.startswith(prefix))
 
 
 def current_snapshot(spark: SparkSession, table_root: str) -> str | None:
-    """Folder of the published snapshot of a report table, or None."""
-    name = _latest_pointer(spark, f"{table_root.rstrip('/')}/{_POINTERS}")
-    return None if name is None else f"{table_root.rstrip('/')}/{name}"
+    """Folder of the newest version of a report table, or None."""
+    versions = _folders(spark, table_root, "version-")
+    return f"{table_root.rstrip('/')}/{versions[-1]}" if versions else None
 
 
 def read_snapshot(spark: SparkSession, table_root: str) -> DataFrame | None:
@@ -172,56 +165,92 @@ def read_snapshot(spark: SparkSession, table_root: str) -> DataFrame | None:
     return None if folder is None else spark.read.parquet(folder)
 
 
-def publish_snapshot(df: DataFrame, table_root: str, max_files: int | None = None) -> str:
-    """Write ``df`` as a new snapshot of a report table, then point the table at it."""
-    spark = df.sparkSession
-    name = f"snapshot-{uuid.uuid4().hex}"
-    folder = f"{table_root.rstrip('/')}/{name}"
-    write_parquet(df, folder, max_files=max_files)
-    _add_pointer(spark, f"{table_root.rstrip('/')}/{_POINTERS}", name)
+def _publish(spark: SparkSession, table_root: str, write: Callable[[str], None]) -> str:
+    """Let ``write`` fill a new folder, then make it the table's newest version."""
+    root, mark = table_root.rstrip("/"), uuid.uuid4().hex
+    write(f"{root}/_unfinished-{mark}")
+    newest = current_snapshot(spark, root)
+    number = int(newest.rsplit("/", 1)[1].split("-")[1]) + 1 if newest else 1
+    folder = f"{root}/version-{number:012d}-{mark}"
+    _rename(spark, f"{root}/_unfinished-{mark}", folder)
     return folder
 
 
+def publish_snapshot(df: DataFrame, table_root: str) -> str:
+    """Replace a report table by ``df``, which may be computed from the version before."""
+    return _publish(df.sparkSession, table_root, lambda folder: write_parquet(df, folder))
+
+
 def publish_partitions(df: DataFrame, table_root: str, partition_col: str = "dat") -> list[str]:
-    """Publish the partitions present in ``df`` as new versions; other partitions are untouched.
+    """Replace the partitions that ``df`` has rows for; the others stay as they are.
 
-    The rows are appended under ``<col>=<value>/version=<id>`` (a fresh
-    folder per publish), then each touched partition gets a new pointer to
-    its new version.  An empty ``df`` changes nothing; a rerun publishes an
-    equal version.  The touched partitions are found by listing the new
-    version's folders, so the input is computed once.
+    An empty ``df`` changes nothing, and a rerun gives the same partitions.
+    Returns the values whose partitions were replaced.
     """
-    spark = df.sparkSession
-    version = uuid.uuid4().hex
-    root = table_root.rstrip("/")
-    (bounded(df.withColumn("version", F.lit(version)), None, [partition_col]).write.mode("append")
-     .partitionBy(partition_col, "version").parquet(root))
-    # The touched partitions are the folders that now hold this version (a listing, not a second pass).
-    fs, _ = _fs(spark, root)
-    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{root}/{partition_col}=*/version={version}")
-    found = fs.globStatus(pattern) or []
-    values = sorted(st.getPath().getParent().getName()[len(partition_col) + 1:] for st in found)
-    for v in values:
-        _add_pointer(spark, f"{root}/{_POINTERS}/{partition_col}={v}", version)
-    return values
-
-
-def read_partitions(spark: SparkSession, table_root: str, partition_col: str = "dat") -> DataFrame | None:
-    """The current version of every published partition of a table."""
-    root = table_root.rstrip("/")
-    fs, jpointers = _fs(spark, f"{root}/{_POINTERS}")
-    if not fs.exists(jpointers):
+    spark, root, mark = df.sparkSession, table_root.rstrip("/"), uuid.uuid4().hex
+    unfinished = f"{root}/_unfinished-{mark}"
+    write_parquet(df, unfinished, partition_by=[partition_col])
+    touched = _folders(spark, unfinished, f"{partition_col}=")
+    for name in touched:
+        fs, current = _fs(spark, f"{root}/{name}")
+        replaced = f"{root}/_replaced/{mark}/{name}" if fs.exists(current) else None
+        if replaced:
+            _rename(spark, f"{root}/{name}", replaced)
+        try:
+            _rename(spark, f"{unfinished}/{name}", f"{root}/{name}")
+        except Exception:
+            if replaced:
+                _rename(spark, replaced, f"{root}/{name}")
+            raise
+    return [name[len(partition_col) + 1:] for name in touched]
+
+
+def read_partitions(spark: SparkSession, table_root: str, partition_col: str = "dat",
+                    schema: StructType | None = None) -> DataFrame | None:
+    """A day table, or None while it has no partition; ``schema`` sets the order and types of its columns."""
+    if not _folders(spark, table_root, f"{partition_col}="):
         return None
-    folders = []
-    for st in fs.listStatus(jpointers):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(partition_col + "="):
-            version = _latest_pointer(spark, f"{root}/{_POINTERS}/{name}")
-            if version is not None:
-                folders.append(f"{root}/{name}/version={version}")
-    if not folders:
-        return None
-    return spark.read.option("basePath", root).parquet(*folders).drop("version")
+    if schema is None:
+        return spark.read.parquet(table_root)
+    return spark.read.schema(schema).parquet(table_root).select(*schema.names)
+
+
+# Each of these stores the result of a job and returns the table as it then is.
+# Without a path the table is a new one in the session's scratch folder.
+
+def store_table(df: DataFrame, table_root: str | None, name: str) -> DataFrame:
+    """Replace the whole table."""
+    return df.sparkSession.read.parquet(publish_snapshot(df, table_root or scratch_path(df.sparkSession, name)))
+
+
+def store_text(df: DataFrame, table_root: str | None, name: str) -> DataFrame:
+    """Replace the whole table, kept as tab-separated text without header."""
+    spark = df.sparkSession
+    folder = _publish(spark, table_root or scratch_path(spark, name), lambda path: write_delimited(df, path))
+    return read_written_text(spark, folder, df.schema)
+
+
+def store_partitions(df: DataFrame, table_root: str | None, name: str, partition_col: str) -> DataFrame:
+    """Replace the partitions that ``df`` has rows for."""
+    spark = df.sparkSession
+    root = table_root or scratch_path(spark, name)
+    publish_partitions(df, root, partition_col)
+    stored = read_partitions(spark, root, partition_col, df.schema)
+    return spark.createDataFrame([], df.schema) if stored is None else stored
+
+
+def store_upserts(df: DataFrame, table_root: str | None, name: str, keys: Sequence[str]) -> DataFrame:
+    """Insert new keys and update the columns of existing ones."""
+    root = table_root or scratch_path(df.sparkSession, name)
+    current = read_snapshot(df.sparkSession, root)
+    return store_table(df if current is None else upsert(current, df, keys), root, name)
+
+
+def store_days(df: DataFrame, table_root: str | None, name: str, key: str = "dat") -> DataFrame:
+    """Replace the rows of the days in ``df``."""
+    root = table_root or scratch_path(df.sparkSession, name)
+    current = read_snapshot(df.sparkSession, root)
+    return store_table(df if current is None else replace_days(current, df, key), root, name)
 
 
 # --------------------------------------------------------------------------

@@ -26,8 +26,9 @@ CASES = [
     ("describe", lambda e, s: loginlog.describe_download_volume(e("login_log"))),
     ("ad_funnel_by_site", lambda e, s: ads.ad_funnel_by_site(e("ad_loads"), e("ad_plays"), e("ad_clicks"))),
     ("cohort_retention", lambda e, s: subscribers.cohort_retention(s, e("subscriptions"), "app", "2025-11-30")),
-    ("annotate_visits", lambda e, s: clickstream.annotate_visits(e("portal_messages"))),
-    ("dwell_time", lambda e, s: clickstream.dwell_time(e("portal_messages"))),
+    ("annotate_visits", lambda e, s: clickstream.annotate_visits(clickstream.timed_pageviews(e("portal_messages")))),
+    ("dwell_time", lambda e, s: clickstream.dwell_time(
+        clickstream.timed_pageviews(e("portal_messages"), ("pid", "guuid", "prevPID", "prevTime")))),
     ("pageview_table", lambda e, s: clickstream.pageview_table(clickstream.pageviews(e("portal_messages")))),
     ("normalize_telemetry", lambda e, s: telemetry.normalize_telemetry(e("router_responses"))),
     ("metric_points", lambda e, s: telemetry.device_metric_points(e("portal_messages"), e("gateways"), e("sites"))),

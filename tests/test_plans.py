@@ -29,6 +29,14 @@ FORBIDDEN = ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "Broadcas
              "FlatMapGroupsInPandas", "MapInPandas")
 
 
+@pytest.fixture(autouse=True)
+def results_before_storing(monkeypatch):
+    """Jobs that store a table return the stored one; these tests look at how it is computed."""
+    for module in (clickstream_jobs, funnel_jobs, log_jobs, table_jobs, visit_jobs):
+        for name in [n for n in vars(module) if n.startswith("store_")]:
+            monkeypatch.setattr(module, name, lambda df, *args: df)
+
+
 @pytest.mark.parametrize("job", JOBS, ids=[j.__name__ for j in JOBS])
 def test_plan_stays_in_the_jvm(spark, sf001, job):
     text = plan_text(job(spark, sf001))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gatelog.operators import clickstream
 from gatelog.plans import clickstream_jobs, funnel_jobs, log_jobs, ml_jobs, table_jobs, visit_jobs
 from gatelog.session import scratch_path
-from gatelog.sources.tables import read_table
+from gatelog.sources.tables import read_day_range, read_table
 from gatelog.sources.writers import publish_partitions, publish_snapshot, read_partitions, read_snapshot, upsert
 
 
@@ -121,10 +121,12 @@ def test_agent_families_against_login_log_labels(spark, sf001):
 def test_partition_replacement_is_idempotent(spark, sf001):
     path = scratch_path(spark, "extract-test")
     a = table_jobs.extract_login_flow_day(spark, sf001, "20251015", path)
-    n = a.count()
+    want = sorted(tuple(r) for r in a.collect())
+    n = len(want)
     table_jobs.extract_login_flow_day(spark, sf001, "20251016", path)
     b = table_jobs.extract_login_flow_day(spark, sf001, "20251015", path)
-    assert b.count() == n and a.exceptAll(b).count() == 0
+    assert sorted(tuple(r) for r in b.collect()) == want
+    assert read_day_range(spark, path, "20251015", "20251015").count() == n
     table = read_partitions(spark, path, "dat")
     assert table.select("dat").distinct().count() == 2
     empty = table.where("false")
