@@ -62,9 +62,11 @@ def site_day_overview(login_flow: DataFrame, auth_flow: DataFrame, ad_loads: Dat
     arrives = ["5-wechat-arrive", "5-mobile-arrive"]
     user = F.when(is_present("usermac"), device_id("usermac"))
     lf = (login_flow.where(F.col("logtime").isNotNull())
-          .groupBy("hosid", local_day("logtime").alias("day"))
-          .agg(F.count_distinct(F.when(F.col("logtype").isin(logins), user)).alias("login_uv"),
-               F.count_distinct(F.when(F.col("logtype").isin(arrives), user)).alias("arrive_uv")))
+          .groupBy("hosid", local_day("logtime").alias("day"), user.alias("user"))
+          .agg(F.max(F.col("logtype").isin(logins)).alias("login"), F.max(F.col("logtype").isin(arrives)).alias("arrive"))
+          .groupBy("hosid", "day")
+          .agg(F.count_if(F.col("login") & F.col("user").isNotNull()).alias("login_uv"),
+               F.count_if(F.col("arrive") & F.col("user").isNotNull()).alias("arrive_uv")))
     af = (auth_flow.where(F.col("logtime").isNotNull())
           .groupBy("hosid", local_day("logtime").alias("day"))
           .agg(F.count_if(F.col("type") == "6-WECHATSUCCESS").alias("auth_ok_pv")))
@@ -86,13 +88,14 @@ def sample_rows(df: DataFrame, fraction: float, seed: int, with_replacement: boo
 
 
 def sample_n(df: DataFrame, n: int, seed: int, with_replacement: bool = False) -> DataFrame:
-    """Exactly ``n`` rows (or all rows when fewer), uniformly at random.
+    """Exactly ``n`` rows, uniformly at random; without replacement all rows when there are fewer.
 
     Without replacement each row gets a seeded uniform key and the ``n``
     smallest are kept: Spark plans ``orderBy().limit()`` as a per-partition
     top-n, so only n rows per partition move.  With replacement, rows are
     first drawn with Poisson multiplicities at a rate giving about 1.5 n
-    draws, and n of those draws are kept the same way.
+    draws, and n of those draws are kept the same way; a draw that gave fewer
+    than n is repeated.
     """
     if not with_replacement:
         return df.withColumn("__r", F.rand(seed)).orderBy("__r").limit(n).drop("__r")
@@ -101,6 +104,9 @@ def sample_n(df: DataFrame, n: int, seed: int, with_replacement: bool = False) -
         return df
     fraction = 1.5 * n / total + 10.0 / total
     drawn = df.sample(withReplacement=True, fraction=fraction, seed=seed)
+    while drawn.limit(n).count() < n:
+        seed += 1
+        drawn = df.sample(withReplacement=True, fraction=fraction, seed=seed)
     return drawn.withColumn("__r", F.rand(seed + 1)).orderBy("__r").limit(n).drop("__r")
 
 

@@ -121,11 +121,11 @@ def test_agent_families_against_login_log_labels(spark, sf001):
 def test_partition_replacement_is_idempotent(spark, sf001):
     path = scratch_path(spark, "extract-test")
     a = table_jobs.extract_login_flow_day(spark, sf001, "20251015", path)
-    want = sorted(tuple(r) for r in a.collect())
+    want = sorted(map(repr, a.collect()))
     n = len(want)
     table_jobs.extract_login_flow_day(spark, sf001, "20251016", path)
     b = table_jobs.extract_login_flow_day(spark, sf001, "20251015", path)
-    assert sorted(tuple(r) for r in b.collect()) == want
+    assert sorted(map(repr, b.collect())) == want
     assert read_day_range(spark, path, "20251015", "20251015").count() == n
     table = read_partitions(spark, path, "dat")
     assert table.select("dat").distinct().count() == 2

@@ -45,6 +45,11 @@ def test_feature_labels_minus_one_and_junk(spark):
     assert got == [(0.0, (1.0, 2.0)), (0.0, (5.0, 6.0))]
 
 
+def test_sample_n_with_replacement_is_never_short(spark):
+    rows = spark.range(3)
+    assert all(sample_n(rows, 20, seed=seed, with_replacement=True).count() == 20 for seed in range(12))
+
+
 def test_sample_n_exact_and_seeded(spark, sf001):
     flow = read_table(spark, sf001, "login_flow")
     a = sample_n(flow, 500, seed=3)
