@@ -395,6 +395,19 @@ def outbound_links(flow: DataFrame, event_name: str = "outflow") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("pv"), F.count_distinct(F.col("guuid").cast("string")).alias("uv")))
 
 
+def daily_page_report(views: DataFrame) -> DataFrame:
+    """Views, visitors, entries, exits, single-page visits and seconds spent per day and page.
+
+    ``views`` are ``timed_pageviews`` with their url, previous page and its
+    time.  A page is a url without its query and fragment.
+    """
+    page = F.substring_index(F.substring_index("url", "?", 1), "#", 1)
+    return dwell_seconds(views).groupBy("day", page.alias("page")).agg(
+        F.count("*").alias("views"), F.count_distinct("guuid").alias("visitors"),
+        F.sum("first_access").alias("entries"), F.sum("last_access").alias("exits"),
+        F.sum("single_access").alias("bounces"), F.sum("spent").alias("seconds"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over tables registered under their names.
 # --------------------------------------------------------------------------
@@ -402,7 +415,7 @@ def outbound_links(flow: DataFrame, event_name: str = "outflow") -> DataFrame:
 _PV = """(SELECT msg_id, arrival_ts, string_split(msg_value, chr(9)) AS f FROM portal_messages
   WHERE contains(msg_key, 'site-sitePVv3') AND len(string_split(msg_value, chr(9))) = 17)"""
 _PV1 = f"""(SELECT msg_id, arg_min(f, (arrival_ts, f)) AS f FROM {_PV} GROUP BY msg_id)"""
-_TV = f"""(SELECT msg_id, f[1] AS pid, f[2] AS guuid, f[13] AS prev, f[14] AS ptime, CAST(f[17] AS BIGINT) AS ct,
+_TV = f"""(SELECT msg_id, f[1] AS pid, f[2] AS guuid, f[13] AS prev, f[14] AS ptime, f[7] AS url, CAST(f[17] AS BIGINT) AS ct,
   DATE '1970-01-01' + CAST(floor((CAST(f[17] AS BIGINT) + 28800000) / 86400000) AS INTEGER) AS day
   FROM (SELECT msg_id, arg_min(f, (arrival_ts, f)) AS f FROM {_PV} WHERE regexp_full_match(f[17], '[0-9]+') GROUP BY msg_id))"""
 
@@ -430,3 +443,13 @@ FROM v JOIN n USING (guuid, day) LEFT JOIN p ON p.guuid = v.guuid AND p.day = v.
 
 TOKEN_COUNTS_SQL = f"""
 SELECT token, count(*) AS count FROM (SELECT unnest(string_split(f[6], ' ')) AS token FROM {_PV1}) GROUP BY token"""
+
+DAILY_PAGE_REPORT_SQL = f"""
+WITH v AS {_TV},
+p AS (SELECT guuid, day, prev, arg_min(ptime, (ct, pid, msg_id)) AS pt FROM v GROUP BY 1, 2, 3),
+a AS (SELECT *, count(*) OVER (PARTITION BY guuid, day) AS n,
+  row_number() OVER (PARTITION BY guuid, day ORDER BY ct, pid, msg_id) AS i FROM v)
+SELECT a.day, regexp_replace(url, '[?#].*$', '', 's') AS page, count(*) AS views, count(DISTINCT a.guuid) AS visitors,
+  count(*) FILTER (WHERE i = 1) AS entries, count(*) FILTER (WHERE i = n) AS exits, count(*) FILTER (WHERE n = 1) AS bounces,
+  CAST(sum(CASE WHEN n > 1 AND regexp_full_match(trim(p.pt), '[0-9]+') THEN CAST(trim(p.pt) AS BIGINT) ELSE 0 END) AS BIGINT) AS seconds
+FROM a LEFT JOIN p ON p.guuid = a.guuid AND p.day = a.day AND p.prev = a.pid GROUP BY 1, 2"""

@@ -14,12 +14,14 @@ through the driver.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatelog.functions.columns import device_id, is_present, local_day
+from gatelog.functions.columns import compact_device, device_id, is_present, local_day
+from gatelog.session import checkpoint_root
 
 # Six stages of the daily portal funnel and the event types of each.
 DAILY_STAGES: list[tuple[str, list[str]]] = [
@@ -198,6 +200,37 @@ def clean_login_events(login_flow: DataFrame) -> DataFrame:
                     local_day("logtime").alias("day")))
 
 
+def ordered_login_funnel(login_flow: DataFrame, stages=DAILY_STAGES,
+                         steps: Sequence[str] = ("prelogin", "login", "forward", "arrive")) -> DataFrame:
+    """Per (day, site): devices that pass the steps in order, and the median seconds from first to last.
+
+    A step counts from its earliest event at or after the one before.  Each
+    step is an aggregate over its own events, joined to the devices that are
+    that far, so a device with very many events is combined before it is
+    shuffled, and its join can be split.
+    """
+    checkpoint_root(login_flow.sparkSession)
+    types, keys = dict(stages), ["day", "hosid", "device"]
+    device = compact_device("usermac")
+
+    def events(step: str) -> DataFrame:
+        rows = login_flow.where(F.col("logtime").isNotNull() & F.col("logtype").isin(types[step]) & (F.trim(device) != ""))
+        return rows.select(local_day("logtime").alias("day"), "hosid", device.alias("device"), "logtime")
+
+    reached = [events(steps[0]).groupBy(*keys).agg(F.min("logtime").alias("start")).withColumn("at", F.col("start")).checkpoint()]
+    for step in steps[1:]:
+        a, b = events(step).alias("a"), reached[-1].alias("b")
+        later = a.join(b, (F.col("a.day") == F.col("b.day")) & (F.col("a.device") == F.col("b.device"))
+                       & F.col("a.hosid").eqNullSafe(F.col("b.hosid")) & (F.col("a.logtime") >= F.col("b.at")))
+        reached.append(later.groupBy("b.day", "b.hosid", "b.device").agg(F.min("b.start").alias("start"), F.min("a.logtime").alias("at")).checkpoint())
+    passed = reduce(DataFrame.unionByName, [r.withColumn("step", F.lit(i)) for i, r in enumerate(reached)])
+    seconds = F.when(F.col("step") == len(steps) - 1, (F.col("at") - F.col("start")) / 1000)
+    names = ("started", "logged_in", "forwarded", "arrived")
+    # A site's devices of one day are the people in a building, few enough for an exact median.
+    return passed.groupBy("day", "hosid").agg(*[F.count_if(F.col("step") == i).alias(n) for i, n in enumerate(names)],
+                                              F.median(seconds).alias("median_seconds"))
+
+
 # Reference SQL (DuckDB) for the funnels above, over tables registered under
 # their names.  UTC+8 days use the same integer arithmetic as the operators.
 
@@ -271,3 +304,19 @@ _BEFORE = "dat < '20251101'"
 _SLICE_DAY = "dat = '20251031'"
 REPLACE_DAY_SLICE_SQL = (f"SELECT * FROM ({_sql_daily_funnel(_BEFORE)}) WHERE dat <> '20251031' "
                          f"UNION ALL {_sql_daily_funnel(_SLICE_DAY)}")
+
+ORDERED_LOGIN_FUNNEL_SQL = """
+WITH e AS (SELECT DATE '1970-01-01' + CAST(floor((logtime + 28800000) / 86400000) AS INTEGER) AS day, coalesce(hosid, chr(1)) AS hosid,
+  upper(trim(replace(replace(usermac, ':', ''), '-', ''))) AS device, logtype, logtime FROM login_flow
+  WHERE logtime IS NOT NULL AND trim(replace(replace(usermac, ':', ''), '-', '')) <> ''),
+a AS (SELECT day, hosid, device, min(logtime) AS t1 FROM e WHERE logtype = '1-prelogin' GROUP BY ALL),
+b AS (SELECT day, hosid, device, t1, min(logtime) AS t2 FROM a JOIN e USING (day, hosid, device)
+  WHERE logtype IN ('2-wechat-login', '2-mobile-login', '2-olduser-login') AND logtime >= t1 GROUP BY ALL),
+c AS (SELECT day, hosid, device, t2, min(logtime) AS t3 FROM b JOIN e USING (day, hosid, device)
+  WHERE logtype IN ('3-wechat-forward', '3-mobile-forward') AND logtime >= t2 GROUP BY ALL),
+d AS (SELECT day, hosid, device, t3, min(logtime) AS t4 FROM c JOIN e USING (day, hosid, device)
+  WHERE logtype IN ('5-wechat-arrive', '5-mobile-arrive') AND logtime >= t3 GROUP BY ALL)
+SELECT a.day, nullif(a.hosid, chr(1)) AS hosid, count(*) AS started, count(t2) AS logged_in, count(t3) AS forwarded, count(t4) AS arrived,
+  median((t4 - t1) / 1000) AS median_seconds
+FROM a LEFT JOIN (SELECT day, hosid, device, t2 FROM b) USING (day, hosid, device) LEFT JOIN (SELECT day, hosid, device, t3 FROM c)
+  USING (day, hosid, device) LEFT JOIN (SELECT day, hosid, device, t4 FROM d) USING (day, hosid, device) GROUP BY 1, 2"""

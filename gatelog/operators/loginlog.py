@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gatelog.functions.columns import (HOUR_MS, device_id, digits_to_long, local_day, local_second_of_day,
                                        number_or_zero, week_index)
 from gatelog.operators.sequences import previous_values, running_totals
-from gatelog.sources.tables import project_fields, with_fields
+from gatelog.sources.tables import project_fields, union_sources, with_fields
 
 LOGIN_LOG_FIELDS = ["portal", "id", "gw_id", "user_id", "user_name", "login_time", "logout_time", "mac",
                     "ip", "user_agent", "download_flow", "upload_flow", "os", "browser", "ratio",
@@ -203,6 +203,20 @@ def describe_download_volume(lines: DataFrame) -> DataFrame:
     return d.select("gw_id", "n", "sum", "min", "max", "mean", "stddev", "median", "p25")
 
 
+def combined_login_history(lines: DataFrame, login_flow: DataFrame, gateways: DataFrame) -> DataFrame:
+    """The logins of the text log and the timed events of the funnel log in one five-column history.
+
+    Funnel events name no user and carry their own site.  Repeated rows stay.
+    """
+    def known(c):
+        return F.coalesce(c, F.lit(""))
+
+    return union_sources([harmonize_login_extract(lines, gateways), login_flow.where(F.col("logtime").isNotNull())], [
+        {c: c for c in ("mac", "user_name", "login_time", "gwid", "hosid")},
+        {"mac": known(device_id("usermac")), "user_name": F.lit(""), "login_time": "logtime",
+         "gwid": known(F.trim("gwid")), "hosid": known(F.col("hosid"))}])
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over tables registered under their names.
 # --------------------------------------------------------------------------
@@ -291,3 +305,7 @@ SELECT gw_id, count(*) AS n, CAST(sum(x) AS BIGINT) AS sum, min(x) AS min, max(x
   stddev_samp(x) AS stddev, max(CASE WHEN i = n // 2 THEN x END) AS median,
   max(CASE WHEN i = CAST(floor(n * 25 / 100) AS BIGINT) THEN x END) AS p25
 FROM o GROUP BY gw_id"""
+
+COMBINED_LOGIN_HISTORY_SQL = f"""{HARMONIZE_LOGIN_EXTRACT_SQL}
+UNION ALL SELECT coalesce(upper(trim(usermac)), ''), '', logtime, coalesce(trim(gwid), ''), coalesce(hosid, '')
+FROM login_flow WHERE logtime IS NOT NULL"""

@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatelog.session import checkpoint_root
+from gatelog.sources.tables import read_features
 
 
 # --------------------------------------------------------------------------
@@ -216,6 +217,46 @@ def logistic_classifier(vectors: DataFrame, label: str = "binary", max_iter: int
                     F.array(*[F.lit(w) for w in weights]).alias("weights")))
 
 
+def return_visits(visits: DataFrame, month: str) -> DataFrame:
+    """(device, returned, features) of the devices that came in the month starting on ``month``.
+
+    ``visits`` has a row for every event with its ``device`` and ``day``.
+    ``returned`` is 1 for a visit in the next month.  The features see only the
+    month itself: last and first day, number of days and events a day.
+    """
+    start = F.lit(month).cast("date")
+    now = (F.col("day") >= start) & (F.col("day") < F.add_months(start, 1))
+    later = (F.col("day") >= F.add_months(start, 1)) & (F.col("day") < F.add_months(start, 2))
+    days = visits.groupBy("device", "day").agg(F.count("*").alias("events")).where(now | later)
+    date = F.when(now, F.dayofmonth("day"))
+    seen = days.groupBy("device").agg(
+        F.max(date).alias("last"), F.min(date).alias("first"), F.count(date).alias("days"),
+        F.sum(F.when(now, F.col("events"))).alias("events"), F.max(later.cast("int")).alias("returned"))
+    features = F.array(F.col("last"), F.col("first"), F.log1p("days"), F.col("events") / F.col("days"))
+    return seen.where("days > 0").select("device", "returned", features.cast("array<double>").alias("features"))
+
+
+def predict_return_visits(visits: DataFrame, train_month: str, score_month: str, folder: str) -> DataFrame:
+    """(device, returned, score): how likely the devices of ``score_month`` are to come back the month after.
+
+    A logistic model learns from ``train_month``.  The new ``folder`` gets its
+    training ``features`` as text, the ``model`` and its ``quality``, the area
+    under the ROC curve.  Without devices to learn from, every score is 0.5.
+    """
+    train, scored = return_visits(visits, train_month), return_visits(visits, score_month)
+    values = F.array_join(F.transform("features", lambda x: x.cast("string")), "\t")
+    train.select(F.concat_ws(",", "returned", values).alias("value")).write.text(f"{folder}/features")
+    examples = read_features(visits.sparkSession, f"{folder}/features", "comma_tab")
+    if examples.isEmpty():
+        return scored.select("device", "returned", F.lit(0.5).alias("score"))
+    LogisticRegression(family="binomial").fit(examples).save(f"{folder}/model")
+    model = LogisticRegressionModel.load(f"{folder}/model")
+    result = model.transform(scored.withColumn("features", array_to_vector("features")))
+    area = BinaryClassificationEvaluator(labelCol="returned", metricName="areaUnderROC").evaluate(result)
+    visits.sparkSession.createDataFrame([("area_under_roc", float(area))], "metric string, value double").write.parquet(f"{folder}/quality")
+    return result.select("device", "returned", vector_to_array("probability").getItem(1).alias("score"))
+
+
 def naive_bayes(vectors: DataFrame, smoothing: float = 1.0, seed: int = 11) -> DataFrame:
     """Multinomial naive Bayes on min-max scaled (non-negative) features; 60/40 split; test accuracy.
 

@@ -13,10 +13,13 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatelog.functions.columns import colon_device, day_start_ms, is_present, local_day, parse_local_time
+from gatelog.operators.graph import connected_components
+from gatelog.operators.loginlog import timed_logins
+from gatelog.sources.tables import union_sources
 
 RETENTION_PERIODS = (1, 2, 3, 4, 5, 6, 7, 10, 14, 21, 30, 60, 90)
 
@@ -88,6 +91,44 @@ def new_and_returning_users(subscriptions: DataFrame) -> DataFrame:
                        F.when(F.col("day") > F.min("day").over(w), "returning").otherwise("new").alias("status"))
 
 
+def merged_identities(portal_users: DataFrame) -> DataFrame:
+    """(user_id, person_id, accounts): accounts that share a device, a phone or a social id belong to one person.
+
+    Links form chains of any length; ``person_id`` is the smallest account of
+    the person.  Every identifier links its accounts to the smallest of them,
+    so one that thousands share gives no pairs.
+    """
+    device = F.upper(F.trim(F.translate("user_mac", '":-', "")))
+
+    def known(kind: str, usable: Column, value: Column, app: Column) -> Column:
+        return F.when(usable, F.struct(F.lit(kind).alias("kind"), value.alias("value"), app.alias("app")))
+
+    held = F.array(
+        known("device", device != "", device, F.lit("")),
+        known("phone", F.col("phone").rlike(r"\A[0-9]{11}\z"), F.col("phone"), F.lit("")),
+        known("social", is_present("open_id") & is_present("app_id"), F.col("open_id"), F.col("app_id")))
+    ids = portal_users.select("user_id", F.explode(held).alias("id")).where("id IS NOT NULL").distinct()
+    least = ids.groupBy("id").agg(F.min("user_id").alias("least"))
+    people = connected_components(ids.join(least, "id"), "user_id", "least")
+    users = portal_users.select("user_id").distinct().join(people.withColumnRenamed("node", "user_id"), "user_id", "left") \
+        .select("user_id", F.coalesce("component", "user_id").alias("person_id"))
+    return users.join(users.groupBy("person_id").agg(F.count("*").alias("accounts")), "person_id") \
+        .select("user_id", "person_id", "accounts")
+
+
+def first_seen_across_exports(portal_users: DataFrame, login_lines: DataFrame) -> DataFrame:
+    """(phone, device, first_seen epoch seconds) over account bindings and login records together.
+
+    Login records count if they name an 11-character user, a device and a
+    time in milliseconds.
+    """
+    logins = timed_logins(login_lines, exact_digits=13).where((F.length(F.trim("user_name")) == 11) & is_present("mac"))
+    seen = union_sources([first_seen_phone_device(portal_users), logins], [
+        {"phone": "phone", "device": "device", "first_seen": "first_seen"},
+        {"phone": F.trim("user_name"), "device": colon_device("mac", unquote=True), "first_seen": F.floor(F.col("login_ms") / 1000)}])
+    return seen.groupBy("phone", "device").agg(F.min("first_seen").alias("first_seen"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over tables registered under their names.
 # --------------------------------------------------------------------------
@@ -132,3 +173,10 @@ NEW_AND_RETURNING_USERS_SQL = f"""
 SELECT app_id, day, open_id,
   CASE WHEN day > min(day) OVER (PARTITION BY app_id, open_id) THEN 'returning' ELSE 'new' END AS status
 FROM {_SUBDAYS}"""
+
+FIRST_SEEN_ACROSS_EXPORTS_SQL = f"""
+WITH l AS (SELECT string_split(line, chr(9)) AS f FROM login_log),
+s AS ({FIRST_SEEN_PHONE_DEVICE_SQL}
+  UNION ALL SELECT trim(f[5]), {_COLON.replace("user_mac", "f[8]")}, CAST(trim(f[6]) AS BIGINT) // 1000 FROM l
+  WHERE len(f) = 18 AND length(trim(f[5])) = 11 AND regexp_full_match(trim(f[6]), '[0-9]{{13}}') AND trim(f[8]) <> '')
+SELECT phone, device, min(first_seen) AS first_seen FROM s GROUP BY 1, 2"""

@@ -198,6 +198,21 @@ def random_table(spark: SparkSession, rows: int, seed: int, partitions: int | No
     return spark.range(0, rows, 1, n_parts).select(F.col("id"), F.randn(seed).alias("x"))
 
 
+def drawn_shares(df: DataFrame, key: str, rate: float, seed: int) -> DataFrame:
+    """Per key, what a sample with replacement draws, in which each row comes a Poisson(``rate``) number of times.
+
+    ``rows_before`` counts the rows, ``rows_after`` every copy in the sample
+    and ``rows_drawn`` the rows drawn at least once.  Keys of which nothing is
+    drawn stay, with share 0.
+    """
+    drawn = df.select(key, poisson_count(rate, seed).alias("n")).groupBy(key).agg(
+        F.count("*").alias("rows_before"), F.sum("n").alias("rows_after"), F.count_if(F.col("n") > 0).alias("rows_drawn"))
+    # The totals are taken over one row per key.
+    before, after = (F.sum(c).over(Window.partitionBy()) for c in ("rows_before", "rows_after"))
+    return drawn.select(key, "rows_before", "rows_after", "rows_drawn", (F.col("rows_before") / before).alias("share_before"),
+                        F.when(after > 0, F.col("rows_after") / after).otherwise(0.0).alias("share_after"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over tables registered under their names.
 # --------------------------------------------------------------------------

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatelog.functions.columns import digits_to_long, slug
-from gatelog.operators.clickstream import TELEMETRY_FIELDS, TELEMETRY_TOPIC, telemetry
+from gatelog.operators.clickstream import TELEMETRY_FIELDS, TELEMETRY_TOPIC, first_delivery, telemetry
 from gatelog.sources.writers import delimited_value
 
 # Output column -> (snake_case key, camelCase key) of the poll's data items.
@@ -125,6 +125,26 @@ def plaintext_lines(points: DataFrame) -> Column:
     return F.concat_ws(" ", F.col("path"), F.col("value").cast("string"), F.col("epoch").cast("string"))
 
 
+def gateway_readings(messages: DataFrame) -> DataFrame:
+    """(msg_id, arrival_ts, acid, hour, users) of telemetry messages with a record time, one per message id.
+
+    ``hour`` is the epoch second at which the hour of the record time starts;
+    ``users`` is NULL if it is not a number.
+    """
+    at = digits_to_long("recordTime")
+    rows = telemetry(messages, dedupe=False).where(at.isNotNull())
+    return first_delivery(rows.select("msg_id", "arrival_ts", "acid", (at - at % 3600).alias("hour"),
+                                      digits_to_long("userOnlineQty").alias("users")))
+
+
+def site_load(readings: DataFrame, names: DataFrame) -> DataFrame:
+    """Gateways, messages and users per site and hour; gateways without a named site stand for themselves."""
+    named = first_delivery(readings).join(names, F.col("acid") == F.col("gw_id"), "left")
+    return named.groupBy(F.coalesce("site_slug", "acid").alias("name"), "hour").agg(
+        F.count_distinct("acid").alias("gateways"), F.count("*").alias("messages"),
+        F.max("users").alias("users_peak"), F.avg("users").alias("users_mean"))
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over tables registered under their names.
 # --------------------------------------------------------------------------
@@ -154,3 +174,13 @@ SELECT 'wifi.stat.' || name || '.' || m AS path, v AS value, epoch FROM (
   SELECT name, epoch, 'users' AS m, f[9] AS v FROM r UNION ALL SELECT name, epoch, 'upflow', f[15] FROM r
   UNION ALL SELECT name, epoch, 'downflow', f[16] FROM r UNION ALL SELECT name, epoch, 'upspeed', f[17] FROM r
   UNION ALL SELECT name, epoch, 'downspeed', f[18] FROM r)"""
+
+STREAM_SITE_LOAD_SQL = """
+WITH t AS (SELECT msg_id, arg_min(f, (arrival_ts, f)) AS f FROM (SELECT *, string_split(msg_value, chr(9)) AS f FROM portal_messages)
+  WHERE contains(msg_key, 'wifi-acdeviceinfo') AND len(f) = 21 AND regexp_full_match(f[21], '[0-9]+') GROUP BY msg_id),
+n AS (SELECT g.gw_id, max(regexp_replace(s.name_latin, '[^a-zA-Z0-9 ]', '-', 'g')) AS slug
+  FROM gateways g JOIN sites s ON s.hospital_id = g.hospital_id WHERE s.name_latin IS NOT NULL GROUP BY 1),
+r AS (SELECT coalesce(slug, f[2]) AS name, CAST(f[21] AS BIGINT) // 3600 * 3600 AS hour, f[2] AS acid,
+  CASE WHEN regexp_full_match(f[9], '[0-9]+') THEN CAST(f[9] AS BIGINT) END AS users FROM t LEFT JOIN n ON gw_id = f[2])
+SELECT name, hour, count(DISTINCT acid) AS gateways, count(*) AS messages, max(users) AS users_peak, avg(users) AS users_mean
+FROM r GROUP BY 1, 2"""

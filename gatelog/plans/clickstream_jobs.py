@@ -52,6 +52,13 @@ def dwell_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickstream.dwell_time(views.checkpoint())
 
 
+def daily_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Use of each page per day."""
+    checkpoint_root(spark)
+    views = clickstream.timed_pageviews(_messages(spark, data_dir), ("pid", "guuid", "prevPID", "prevTime", "url"))
+    return clickstream.daily_page_report(views.checkpoint())
+
+
 def pageview_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """32-column warehouse page views with a yyyyMMdd ``day``."""
     checkpoint_root(spark)

@@ -32,6 +32,11 @@ def auth_funnel(spark: SparkSession, data_dir: str, report_root: str | None = No
     return store_upserts(funnels.auth_funnel(read_table(spark, data_dir, "auth_flow")), report_root, "auth-funnel", REPORT_KEYS)
 
 
+def ordered_login_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices that pass the login stages in order, per site and day."""
+    return funnels.ordered_login_funnel(read_table(spark, data_dir, "login_flow"))
+
+
 def site_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.site_arrivals(read_table(spark, data_dir, "login_flow"))
 

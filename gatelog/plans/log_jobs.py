@@ -40,6 +40,12 @@ def harmonize_login_extract(spark: SparkSession, data_dir: str, table_root: str
     return store_table(loginlog.harmonize_login_extract(_lines(spark, data_dir), _gateways(spark, data_dir)), table_root, "login-extract")
 
 
+def combined_login_history(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Logins of the text log and the funnel log in one history, stored as tab-separated text."""
+    history = loginlog.combined_login_history(_lines(spark, data_dir), read_table(spark, data_dir, "login_flow"), _gateways(spark, data_dir))
+    return store_text(history, table_root, "login-history")
+
+
 def lookup_site_by_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
     return loginlog.lookup_site_by_gateway(_lines(spark, data_dir), _gateways(spark, data_dir))
 
@@ -116,6 +122,16 @@ def first_seen_phone_device(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribers.first_seen_phone_device(_users(spark, data_dir))
 
 
+def first_seen_across_exports(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """When each phone was first seen with each device, in bindings or logins; replaces the whole table."""
+    return store_table(subscribers.first_seen_across_exports(_users(spark, data_dir), _lines(spark, data_dir)), table_root, "first-seen")
+
+
+def merged_identities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The person behind each portal account."""
+    return subscribers.merged_identities(_users(spark, data_dir))
+
+
 def first_seen_social(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscribers.first_seen_social(_users(spark, data_dir))
 

@@ -67,6 +67,13 @@ def logistic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.logistic_classifier(_vectors(spark, data_dir))
 
 
+def predict_return_visits(spark: SparkSession, data_dir: str, train_month: str = "2025-09-01", score_month: str = "2025-10-01",
+                          folder: str | None = None) -> DataFrame:
+    """Which devices of the latest full month come back; the model and its quality stay in ``folder``, a new one."""
+    rows = visits.device_rows(read_table(spark, data_dir, "login_flow"))
+    return ml.predict_return_visits(rows, train_month, score_month, folder or scratch_path(spark, "return-visits"))
+
+
 def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.naive_bayes(_vectors(spark, data_dir))
 

@@ -54,13 +54,22 @@ def stream_pageviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
+def _gateway_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return telemetry.gateway_names(telemetry.gateway_directory(
+        read_table(spark, data_dir, "gateways"), read_table(spark, data_dir, "sites")))
+
+
+def stream_site_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly load of each site's gateways, late messages included."""
+    out, ck = _paths(spark, "gateway-readings")
+    streams.gateway_readings(messages(spark, data_dir), out, ck)
+    return telemetry.site_load(spark.read.parquet(out).drop("batch_id"), _gateway_names(spark, data_dir))
+
+
 def stream_device_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _paths(spark, "device-metrics")
-
-    def load_directory():
-        return telemetry.gateway_names(telemetry.gateway_directory(
-            read_table(spark, data_dir, "gateways"), read_table(spark, data_dir, "sites")))
-    streams.device_metrics(messages(spark, data_dir), streams.RefreshedTable(load_directory), out, ck)
+    directory = streams.RefreshedTable(lambda: _gateway_names(spark, data_dir))
+    streams.device_metrics(messages(spark, data_dir), directory, out, ck)
     return streams.read_metric_lines(spark, out).select("path", "value", "epoch")
 
 

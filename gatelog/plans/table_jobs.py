@@ -83,6 +83,11 @@ def stratified_sample_by_site(spark: SparkSession, data_dir: str, seed: int = 42
     return tables_ops.sample_shares(rows, sampled, "hosid")
 
 
+def stratified_sample_with_replacement(spark: SparkSession, data_dir: str, rate: float = 0.1, seed: int = 7) -> DataFrame:
+    """What a sample with replacement of the funnel log draws from each site."""
+    return tables_ops.drawn_shares(read_table(spark, data_dir, "login_flow"), "hosid", rate, seed)
+
+
 def site_day_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables_ops.site_day_overview(read_table(spark, data_dir, "login_flow"),
                                         read_table(spark, data_dir, "auth_flow"),

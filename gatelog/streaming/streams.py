@@ -238,6 +238,17 @@ def device_metrics(stream: DataFrame, directory: RefreshedTable, out_path: str,
     return run_available(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
+def gateway_readings(stream: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
+    """Store the hourly gateway readings of each micro-batch, for ``telemetry.site_load`` to report on.
+
+    Readings are kept, not totals, so a message counts in its own hour however
+    late it comes, and a copy that arrives in a later batch counts once.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch_writer(out_path)(telemetry.gateway_readings(batch), batch_id)
+    return run_available(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
+
+
 def batch_token_counts(stream: DataFrame, out_path: str, checkpoint: str, sep: str = " ",
                        trigger: dict | None = None):
     """Word counts of page titles within each micro-batch; no state is carried across batches."""
