@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelog.functions.columns import (HOUR_MS, device_id, digits_to_long, local_day, local_second_of_day,
                                        number_or_zero, week_index)
-from gatelog.operators.sequences import previous_values, running_totals
+from gatelog.operators.sequences import running_totals
 from gatelog.sources.tables import project_fields, union_sources, with_fields
 
 LOGIN_LOG_FIELDS = ["portal", "id", "gw_id", "user_id", "user_name", "login_time", "logout_time", "mac",
@@ -118,21 +118,27 @@ def repeat_logins(lines: DataFrame, gateways: DataFrame, minutes: Sequence[int]
                   bucket_ms: int = HOUR_MS) -> DataFrame:
     """Per (day, site, device): how many adjacent logins came within each threshold.
 
-    The previous login comes from a bucketed ordered scan (``bucket_ms``
-    buckets, an hour by default; narrower buckets split a busier device
-    further), so one busy device-day is spread over many tasks instead of one
-    window partition.  Gaps are whole seconds rounded down; repeated lines
-    give gap 0.
+    Gaps are counted within buckets of ``bucket_ms`` (an hour by default;
+    narrower ones split a busier device further), so a busy device-day is
+    spread over many tasks; those between buckets are added from one row per
+    bucket.  Gaps are whole seconds rounded down; repeated lines give gap 0.
     """
     rows = timed_logins(lines, exact_digits=13).select(
         device_id("mac").alias("device"), F.trim("gw_id").alias("gw"),
         F.col("login_ms")).where(F.col("device") != "")
     rows = (with_site(rows, "gw", gateways, True, F.lit("")).withColumn("day", local_day("login_ms"))
             .select("day", "hosid", "device", "login_ms"))
-    prev = previous_values(rows, ["day", "hosid", "device"], ["login_ms"], ["login_ms"], bucket_width=bucket_ms)
-    gaps = prev.withColumn("__gap", F.floor((F.col("login_ms") - F.col("prev_login_ms")) / 1000))
-    aggs = [F.count_if(F.col("__gap") <= m * 60).alias(f"t{m}") for m in minutes]
-    return gaps.groupBy("day", "hosid", "device").agg(*aggs)
+    keys = ["day", "hosid", "device"]
+
+    def close(later: str, earlier: Column, within: int) -> Column:
+        return F.coalesce(F.floor((F.col(later) - earlier) / 1000) <= within * 60, F.lit(False)).cast("bigint")
+
+    inside = Window.partitionBy(*keys, "__bucket").orderBy("login_ms")
+    buckets = (rows.withColumn("__bucket", F.floor(F.col("login_ms") / bucket_ms)).withColumn("before", F.lag("login_ms").over(inside))
+               .groupBy(*keys, "__bucket").agg(F.min("login_ms").alias("first"), F.max("login_ms").alias("last"),
+                                             *[F.sum(close("login_ms", F.col("before"), m)).alias(f"t{m}") for m in minutes]))
+    across = buckets.withColumn("before", F.lag("last").over(Window.partitionBy(*keys).orderBy("__bucket")))
+    return across.groupBy(*keys).agg(*[F.sum(F.col(f"t{m}") + close("first", F.col("before"), m)).alias(f"t{m}") for m in minutes])
 
 
 def repeat_login_totals(device_counts: DataFrame, minutes: Sequence[int] = REPEAT_MINUTES) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.ml.classification import (DecisionTreeClassifier, GBTClassifier, Lo
 from pyspark.ml.clustering import GaussianMixture, KMeans
 from pyspark.ml.evaluation import (BinaryClassificationEvaluator, MulticlassClassificationEvaluator,
                                    RegressionEvaluator)
-from pyspark.ml.feature import HashingTF, MinMaxScaler, Tokenizer, Word2Vec
+from pyspark.ml.feature import HashingTF, MinMaxScaler, Tokenizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
@@ -89,7 +89,10 @@ def kmeans_vectors(vectors: DataFrame, k: int = 10, seed: int = 1) -> DataFrame:
 
 def gaussian_mixture(vectors: DataFrame, k: int = 4, seed: int = 1, tol: float = 1e-3,
                      max_iter: int = 100, attempts: int = 5) -> DataFrame:
-    """(vec_id, component, probability, weight, mean, covariance, seed) per vector and its most likely component.
+    """The components of a mixture, with weight, mean and covariance, and every vector's most likely one.
+
+    Rows of components have no ``vec_id`` and ``probability``; rows of vectors
+    leave the component's values out, as a covariance is far larger than a vector.
 
     In many dimensions with few points per component, an unlucky random start
     can make EM's covariance update numerically asymmetric; the fit is then
@@ -117,8 +120,7 @@ def gaussian_mixture(vectors: DataFrame, k: int = 4, seed: int = 1, tol: float =
     scored = model.transform(vectors).select(
         "vec_id", F.col("component").cast("int").alias("component"),
         F.array_max(vector_to_array("probability")).alias("probability"))
-    return scored.join(comps, "component").select("vec_id", "component", "probability", "weight", "mean",
-                                                  "covariance", F.lit(seed).alias("seed"))
+    return scored.unionByName(comps, allowMissingColumns=True).withColumn("seed", F.lit(seed))
 
 
 def interval_points(features: DataFrame, value: str = "interval") -> DataFrame:
@@ -161,12 +163,13 @@ def visitor_clusters(features: DataFrame, k: int = 10, runs: int = 10, max_iter:
     """
     checkpoint_root(features.sparkSession)
     features = features.select("device", "interval").checkpoint()
-    points = interval_points(features).cache()
+    points = interval_points(features).repartition(1).cache()
     distinct = points.count()
     if distinct < 2:
         points.unpersist()
         return features.select("device", "interval", F.lit(0).alias("cluster"))
     model = best_kmeans(points, min(k, distinct), range(1, runs + 1), max_iter)
+    points.unpersist()
     order = sorted(range(len(model.clusterCenters())), key=lambda i: float(model.clusterCenters()[i][0]))
     relabel = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
     labels = model.transform(points).select("interval", F.element_at(relabel, F.col("cluster")).alias("cluster"))
@@ -182,7 +185,7 @@ def cluster_costs(features: DataFrame, ks: Sequence[int] = range(1, 10), seeds:
     as the best (k-1)-clustering (split off one point), so the reported cost
     is the lower of the fitted cost and the previous k's cost.
     """
-    points = interval_points(features).cache()
+    points = interval_points(features).repartition(1).cache()
     distinct = points.count()
     rows, previous = [], None
     for k in ks:
@@ -351,22 +354,43 @@ def tune_text_classifier(docs: DataFrame, features_grid: Sequence[int] = (10, 10
         F.lit(float(model.avgMetrics[best_i])).alias("cv_auc"))
 
 
-def similar_words(docs: DataFrame, word: str | None = None, n: int = 40, vector_size: int = 50,
-                  min_count: int = 1, seed: int = 42) -> DataFrame:
-    """(word, similarity): the ``n`` nearest words by cosine similarity of trained word vectors.
+def word_vectors(docs: DataFrame, reach: int = 5) -> DataFrame:
+    """(word, context, weight): a sparse vector for each word over the words at most ``reach`` places from it.
+
+    The weight is the pointwise mutual information of word and context where
+    it is positive: how much more often they meet than by chance.  Pairs are
+    counted before the shuffle, and no vocabulary leaves the executors.
+    """
+    checkpoint_root(docs.sparkSession)
+    words, size = F.col("words"), F.size("words")
+    texts = docs.select(F.filter(F.split(F.lower("text"), r"\s+"), lambda w: w != "").alias("words")).where(size > 0)
+    apart = [F.arrays_zip(F.slice(words, 1, F.greatest(size - d, F.lit(0))).alias("a"), F.slice(words, d + 1, size).alias("b"))
+             for d in range(1, reach + 1)]
+    pairs = texts.select(F.explode(F.flatten(F.array(*apart))).alias("pair")).groupBy("pair.a", "pair.b").agg(F.count("*").alias("n"))
+    both = F.explode(F.array(F.struct(F.col("a").alias("word"), F.col("b").alias("context")), F.struct(F.col("b"), F.col("a")).cast("struct<word:string,context:string>")))
+    met = pairs.select(both.alias("p"), "n").groupBy("p.word", "p.context").agg(F.sum("n").alias("n")).checkpoint()
+    each = met.groupBy("word").agg(F.sum("n").alias("n_word"))
+    total = each.agg(F.sum("n_word")).first()[0] or 0
+    chance = F.col("n_word") * F.col("n_context") / F.lit(float(total))
+    return met.join(each, "word").join(each.select(F.col("word").alias("context"), F.col("n_word").alias("n_context")), "context") \
+        .select("word", "context", F.log(F.col("n") / chance).alias("weight")).where("weight > 0")
+
+
+def similar_words(docs: DataFrame, word: str | None = None, n: int = 40, reach: int = 5) -> DataFrame:
+    """(word, similarity, query): the ``n`` words whose ``word_vectors`` have the largest cosine with that of ``word``.
 
     Without ``word``, the most frequent token of three or more letters is used.
     """
-    tokens = Tokenizer(inputCol="text", outputCol="words").transform(docs.select(F.coalesce("text", F.lit("")).alias("text")))
     if word is None:
-        top = (tokens.select(F.explode("words").alias("w")).where(F.length("w") >= 3)
-               .groupBy("w").count().orderBy(F.col("count").desc(), F.col("w")).limit(1).collect())
-        word = top[0]["w"] if top else ""
-    # Word2Vec trains in a single task unless told otherwise; use the cluster's parallelism.
-    parts = max(1, tokens.sparkSession.sparkContext.defaultParallelism)
-    model = Word2Vec(vectorSize=vector_size, minCount=min_count, seed=seed, inputCol="words",
-                     outputCol="vec", numPartitions=parts).fit(tokens.repartition(parts))
-    return model.findSynonyms(word, n).select(F.col("word"), F.col("similarity")).withColumn("query", F.lit(word))
+        top = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("w")).where(F.length("w") >= 3) \
+            .groupBy("w").count().orderBy(F.col("count").desc(), "w").first()
+        word = top["w"] if top else ""
+    vectors = word_vectors(docs, reach).checkpoint()
+    own = vectors.where(F.col("word") == word).select("context", F.col("weight").alias("own"))
+    length = own.agg(F.sqrt(F.sum(F.col("own") ** 2))).first()[0]
+    cosine = F.sum(F.col("weight") * F.col("own")) / F.sqrt(F.sum(F.col("weight") ** 2)) / F.lit(length)
+    return vectors.where(F.col("word") != word).join(own, "context", "left").groupBy("word").agg(cosine.alias("similarity")) \
+        .where("similarity IS NOT NULL").orderBy(F.col("similarity").desc(), "word").limit(n).withColumn("query", F.lit(word))
 
 
 def recommend(ratings: DataFrame, rank: int = 10, max_iter: int = 20, reg: float = 0.01, seed: int = 17) -> DataFrame:

@@ -184,9 +184,10 @@ def pageviews_by_batch(stream: DataFrame, out_path: str, checkpoint: str, host:
     batches); output lands in ``out_path/batch_id=<id>/day=<yyyyMMdd>``.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        views = clickstream.pageviews(batch)
+        views = clickstream.pageviews(batch).persist()
         table = clickstream.pageview_table(views, host).drop("msg_id", "arrival_ts")
         batch_writer(out_path, partition_by=("day",))(table, batch_id)
+        views.unpersist()
     return run_available(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
