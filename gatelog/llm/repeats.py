@@ -8,11 +8,13 @@ equal names, and neighbouring windows mostly share one.  That gives one row for
 about fifty bytes:
 
 1. Stretches of windows with one name are counted by name and content.  A
-   stretch that occurs twice repeats in all of its windows.
-2. Only where a name has stretches of different content, at the edges of
-   repeated passages, or repeats inside one, single windows are hashed and
-   counted.  One stretch of
-   each content takes part, so copies cost nothing.
+   stretch that occurs twice repeats in all of its windows; a name that occurs
+   once has no repeats.
+2. Where a name has stretches of different content, at the edges of repeated
+   passages, or repeats inside one, its windows are named again by longer
+   strings, which gives shorter stretches.  One stretch of each content takes
+   part, so copies cost nothing.
+3. Only the windows that are still undecided are hashed and counted one by one.
 
 Counts are combined before each shuffle, so a passage in a third of all
 documents does not meet in one task.
@@ -21,6 +23,7 @@ documents does not meet in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ from gatelog.llm.decontaminate import document_key
 from gatelog.session import checkpoint_root
 
 LENGTH = 200
+#: Lengths of the strings that name windows, one pass after the other, as shares of a window.
+NAMED_BY = (0.5, 0.84)
 #: Long texts are hashed in blocks of this many bytes, which overlap by a window.
 BLOCK = 1 << 22
 #: Short texts are hashed together, about this many bytes at a time.
@@ -69,14 +74,15 @@ def sliding_least(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+def stretches(texts: list[bytes], length: int, half: int) -> tuple[np.ndarray, ...]:
     """(text, name, content, start, size, again) of the stretches of windows with one name, in all texts together.
 
     ``text`` is a position in ``texts``, ``size`` counts windows.  ``again`` is
     1 if the string that gives the name occurs more than once in the text, as
     where a text repeats a short pattern; such a stretch can hold equal windows.
+    ``half`` is the length of these strings, at least half a window.
     """
-    half, sizes = length // 2, np.fromiter(map(len, texts), np.int64, len(texts))
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     owner, ends = np.repeat(np.arange(len(texts)), sizes), np.cumsum(sizes)
     halves = string_hashes(np.frombuffer(b"".join(texts), np.uint8), half)
     names = sliding_least(halves, length - half + 1)
@@ -120,16 +126,19 @@ def _batch(names: tuple[str, ...], columns: tuple[np.ndarray, ...]) -> pa.Record
                                        for name, values in zip(names, columns)})
 
 
-def _stretch_rows(texts: DataFrame, length: int) -> DataFrame:
+def _stretch_rows(texts: DataFrame, length: int, named_by: int) -> DataFrame:
+    """The stretches in the ``parts`` (start, size, settled) of each text."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = ((key, at, text[at:at + BLOCK + length - 1]) for batch in batches for key, one in zip(batch["key"].to_pylist(), batch["text"])
-                  for text in (one.as_py(),) for at in range(0, len(text) - length + 1, BLOCK))
+        blocks = ((key, at, part["settled"], text[at:min(at + BLOCK, part["start"] + part["size"]) + length - 1])
+                  for batch in batches for key, one, found in zip(batch["key"].to_pylist(), batch["text"], batch["parts"])
+                  for text in (one.as_py(),) for part in found.as_py() for at in range(part["start"], part["start"] + part["size"], BLOCK))
         for group in _grouped(blocks):
-            keys, at = np.array([b[0] for b in group]), np.array([b[1] for b in group])
-            own, name, content, start, size, again = stretches([b[2] for b in group], length)
-            yield _batch(("key", "name", "content", "start", "size", "again"), (keys[own], name, content, start + at[own], size, again))
+            keys, at, settled = (np.array(column) for column in list(zip(*group))[:3])
+            own, name, content, start, size, again = stretches([b[-1] for b in group], length, named_by)
+            yield _batch(("key", "name", "content", "start", "size", "again", "settled"),
+                         (keys[own], name, content, start + at[own], size, again, settled[own]))
 
-    return texts.mapInArrow(rows, "key long, name long, content long, start long, size long, again long")
+    return texts.mapInArrow(rows, "key long, name long, content long, start long, size long, again long, settled long")
 
 
 def _window_rows(texts: DataFrame, length: int) -> DataFrame:
@@ -155,6 +164,22 @@ def _small_lists(df: DataFrame, numbers: Column) -> DataFrame:
     return F.broadcast(df) if total <= BROADCAST_NUMBERS else df
 
 
+def _decided(found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of these stretches, those that repeat as a whole, and per text the ``parts`` in which single windows may repeat."""
+    # Most names occur once and end here.
+    names = found.groupBy("name").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ"), F.max("again").alias("again")) \
+        .where("n > 1 or again = 1").select("name", (F.col("differ") | (F.col("again") == 1)).alias("unsure"))
+    shared = found.drop("again").join(names, "name").checkpoint()
+    contents = shared.where("unsure").groupBy("name", "content").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "start", "size", "settled")).alias("one")).checkpoint()
+    new = shared.where("settled = 0")
+    whole = new.where("not unsure").select("key", "start", "size").union(
+        new.where("unsure").join(contents.where("n > 1"), ["name", "content"], "left_semi").select("key", "start", "size"))
+    parts = contents.groupBy("one.key").agg(F.collect_list(F.struct(
+        "one.start", "one.size", ((F.col("n") > 1) | (F.col("one.settled") == 1)).alias("settled"))).alias("parts")).checkpoint()
+    return whole, parts
+
+
 def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     """(``key``, ``spans``): where strings of ``length`` bytes begin that also begin elsewhere, as (start, size) lists.
 
@@ -163,23 +188,17 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     no row.
     """
     checkpoint_root(texts.sparkSession)
-    found = _stretch_rows(texts, length)
-    # Most names occur once and end here.
-    names = found.groupBy("name").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ"), F.max("again").alias("again")) \
-        .where("n > 1 or again = 1").select("name", (F.col("differ") | (F.col("again") == 1)).alias("unsure"))
-    shared = found.drop("again").join(names, "name").checkpoint()
-    contents = shared.where("unsure").groupBy("name", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "start", "size")).alias("one")).checkpoint()
-    whole = shared.where("not unsure").select("key", "start", "size").union(
-        shared.where("unsure").join(contents.where("n > 1"), ["name", "content"], "left_semi").select("key", "start", "size"))
-
-    edges = contents.groupBy("one.key").agg(
-        F.collect_list(F.struct("one.start", "one.size", (F.col("n") > 1).alias("settled"))).alias("parts")).checkpoint()
-    windows = _window_rows(texts.join(_small_lists(edges, 1 + 3 * F.size("parts")), "key"), length)
+    whole = []
+    parts = texts.withColumn("parts", F.array(F.struct(F.lit(0).alias("start"), (F.octet_length("text") - length + 1).alias("size"), F.lit(False).alias("settled"))))
+    for share in NAMED_BY:
+        repeated, undecided = _decided(_stretch_rows(parts, length, max(int(share * length), length - length // 2)))
+        whole.append(repeated)
+        parts = texts.join(_small_lists(undecided, 1 + 3 * F.size("parts")), "key")
+    windows = _window_rows(parts, length)
     place = F.xxhash64("key", "start")
     twice = windows.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("hash")
     single = windows.where("settled = 0").join(twice, "hash", "left_semi").select("key", "start", F.lit(1).cast("long").alias("size"))
-    return whole.union(single).groupBy("key").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
+    return reduce(DataFrame.union, whole, single).groupBy("key").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
 
 
 def _removed(spans: list[dict] | None, length: int) -> list[tuple[int, int]]:
