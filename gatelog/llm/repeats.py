@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelog.llm.decontaminate import document_key
-from gatelog.session import checkpoint_root
+from gatelog.session import scratch_path
 
 LENGTH = 200
 #: Lengths of the strings that name windows, one pass after the other, as shares of a window.
@@ -164,19 +164,27 @@ def _small_lists(df: DataFrame, numbers: Column) -> DataFrame:
     return F.broadcast(df) if total <= BROADCAST_NUMBERS else df
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """The rows, kept as Parquet in the shared folder, where hashes take a third of the room of a checkpoint."""
+    path = scratch_path(df.sparkSession, "repeats")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _decided(found: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Of these stretches, those that repeat as a whole, and per text the ``parts`` in which single windows may repeat."""
+    found = _stored(found)
     # Most names occur once and end here.
     names = found.groupBy("name").agg(F.count("*").alias("n"), (F.min("content") != F.max("content")).alias("differ"), F.max("again").alias("again")) \
         .where("n > 1 or again = 1").select("name", (F.col("differ") | (F.col("again") == 1)).alias("unsure"))
-    shared = found.drop("again").join(names, "name").checkpoint()
-    contents = shared.where("unsure").groupBy("name", "content").agg(
-        F.count("*").alias("n"), F.min(F.struct("key", "start", "size", "settled")).alias("one")).checkpoint()
+    shared = _stored(found.drop("again").join(names, "name").drop("name"))
+    contents = _stored(shared.where("unsure").groupBy("content").agg(
+        F.count("*").alias("n"), F.min(F.struct("key", "start", "size", "settled")).alias("one")))
     new = shared.where("settled = 0")
     whole = new.where("not unsure").select("key", "start", "size").union(
-        new.where("unsure").join(contents.where("n > 1"), ["name", "content"], "left_semi").select("key", "start", "size"))
-    parts = contents.groupBy("one.key").agg(F.collect_list(F.struct(
-        "one.start", "one.size", ((F.col("n") > 1) | (F.col("one.settled") == 1)).alias("settled"))).alias("parts")).checkpoint()
+        new.where("unsure").join(contents.where("n > 1"), "content", "left_semi").select("key", "start", "size"))
+    parts = _stored(contents.groupBy("one.key").agg(F.collect_list(F.struct(
+        "one.start", "one.size", ((F.col("n") > 1) | (F.col("one.settled") == 1)).alias("settled"))).alias("parts")))
     return whole, parts
 
 
@@ -187,7 +195,6 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
     equal texts and count as copies of each other.  Texts without repeats have
     no row.
     """
-    checkpoint_root(texts.sparkSession)
     whole = []
     parts = texts.withColumn("parts", F.array(F.struct(F.lit(0).alias("start"), (F.octet_length("text") - length + 1).alias("size"), F.lit(False).alias("settled"))))
     for share in NAMED_BY:
@@ -195,8 +202,7 @@ def repeated_spans(texts: DataFrame, length: int = LENGTH) -> DataFrame:
         whole.append(repeated)
         parts = texts.join(_small_lists(undecided, 1 + 3 * F.size("parts")), "key")
     windows = _window_rows(parts, length)
-    place = F.xxhash64("key", "start")
-    twice = windows.groupBy("hash").agg(F.min(place).alias("a"), F.max(place).alias("b")).where("a != b").select("hash")
+    twice = windows.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     single = windows.where("settled = 0").join(twice, "hash", "left_semi").select("key", "start", F.lit(1).cast("long").alias("size"))
     return reduce(DataFrame.union, whole, single).groupBy("key").agg(F.collect_set(F.struct("start", "size")).alias("spans"))
 
@@ -221,7 +227,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", d
     """
     data = F.coalesce(F.col(text), F.lit("")).cast("binary")
     key = document_key(doc_id, text)
-    spans = repeated_spans(docs.select(key.alias("key"), data.alias("text")).where(F.octet_length("text") >= length), length).checkpoint()
+    spans = _stored(repeated_spans(docs.select(key.alias("key"), data.alias("text")).where(F.octet_length("text") >= length), length))
 
     @F.arrow_udf("struct<removed:array<struct<start:long,end:long>>,kept:binary>")
     def cut(texts: pa.Array, found: pa.Array) -> pa.Array:
