@@ -9,9 +9,10 @@ Three patterns are scanned in the text itself (``BASE_KINDS``):
 Encoded parts are then unwrapped: percent escapes, ``\\u`` and ``\\x`` escapes,
 base64 tokens, and gzip or zlib data inside them.  Every unwrapped layer is
 scanned again, for private key blocks too, and goes back to the worklist until
-no layer decodes any further.  Layers seen before are skipped, which ends
-cycles.  A finding in an inner layer is reported with the span of the outer
-text that it was decoded from.
+no layer decodes any further.  A layer that stands in several places is scanned
+once and its findings are reported for each place; one that holds itself is not
+entered again, which ends cycles.  A finding in an inner layer is reported with
+the span of the outer text that it was decoded from.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 import base64
 import binascii
 import hashlib
+import math
 import re
 import zlib
 from bisect import bisect_right
@@ -46,6 +48,8 @@ PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----")
 PERCENT = re.compile(r"%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2})*")
 ESCAPES = re.compile(r"\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))*")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+={0,2}")
+#: How gzip and zlib data begins.
+PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 #: Unpacked data is scanned in pieces of this many bytes, each with the end of the one before.
 PIECE, OVERLAP = 1 << 24, 1 << 16
 
@@ -63,26 +67,24 @@ def _matches(text: str) -> Iterator[tuple[str, int, int]]:
 
 @dataclass
 class Layer:
-    """A text and where each piece of it comes from in its parent.
+    """A text, or packed data, and where each piece of it comes from in the layer around it.
 
-    ``pieces`` holds (position here, start and end in the parent, whether the
-    characters were taken over one by one) in order of position.
+    ``pieces`` holds (position here, start and end in the layer around it,
+    whether the characters were taken over one by one) in order of position.
     """
 
-    text: str
-    parent: Layer | None = None
-    pieces: list[tuple[int, int, int, bool]] | None = None
+    content: str | bytes
+    pieces: list[tuple[int, int, int, bool]]
+
+    def digest(self) -> tuple[bool, bytes]:
+        packed = isinstance(self.content, bytes)
+        return packed, hashlib.sha256(self.content if packed else self.content.encode("utf-8", "surrogatepass")).digest()
 
     def source(self, start: int, end: int) -> tuple[int, int]:
-        """The span of the outermost text that characters ``start`` to ``end`` come from."""
-        layer = self
-        while layer.parent is not None:
-            first = layer.pieces[bisect_right(layer.pieces, start, key=lambda p: p[0]) - 1]
-            last = layer.pieces[bisect_right(layer.pieces, end - 1, key=lambda p: p[0]) - 1]
-            start = first[1] + (start - first[0] if first[3] else 0)
-            end = last[1] + end - last[0] if last[3] else last[2]
-            layer = layer.parent
-        return start, end
+        """The span of the layer around it that characters ``start`` to ``end`` come from."""
+        first = self.pieces[bisect_right(self.pieces, start, key=lambda p: p[0]) - 1]
+        last = self.pieces[bisect_right(self.pieces, end - 1, key=lambda p: p[0]) - 1]
+        return first[1] + (start - first[0] if first[3] else 0), last[1] + end - last[0] if last[3] else last[2]
 
 
 def _unescaped(escapes: str) -> str:
@@ -90,31 +92,36 @@ def _unescaped(escapes: str) -> str:
     return decoded.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
-def _rewritten(layer: Layer, pattern: re.Pattern, decode) -> Iterator[Layer]:
-    """The layer with every match decoded in place, if there is a match."""
+def _rewritten(text: str, pattern: re.Pattern, decode) -> Iterator[Layer]:
+    """The text with every match decoded in place, if there is a match."""
     parts, pieces, here, at = [], [], 0, 0
-    for m in pattern.finditer(layer.text):
-        for part, start, end, same in ((layer.text[at:m.start()], at, m.start(), True), (decode(m[0]), m.start(), m.end(), False)):
+    for m in pattern.finditer(text):
+        for part, start, end, same in ((text[at:m.start()], at, m.start(), True), (decode(m[0]), m.start(), m.end(), False)):
             if part:
                 parts.append(part)
                 pieces.append((here, start, end, same))
                 here += len(part)
         at = m.end()
     if at and parts:
-        if at < len(layer.text):
-            parts.append(layer.text[at:])
-            pieces.append((here, at, len(layer.text), True))
-        yield Layer("".join(parts), layer, pieces)
+        if at < len(text):
+            parts.append(text[at:])
+            pieces.append((here, at, len(text), True))
+        yield Layer("".join(parts), pieces)
 
 
-def _unpacked(data: bytes, seen: set[bytes]) -> Iterator[bytes]:
-    """The data, or what is in it if it is gzip or zlib data, nested ones too, in pieces of bounded size."""
-    if not data.startswith((b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")):
-        yield data
-        return
-    if (mark := hashlib.sha256(data).digest()) in seen:
+def _data_layers(data: bytes, start: int, end: int, begins: bool = True) -> Iterator[Layer]:
+    """Data decoded from ``start`` to ``end`` of the layer around it: as it is if it ``begins`` here and is packed, else as text."""
+    pieces = [(0, start, end, False)]
+    if begins and data.startswith(PACKED):
+        yield Layer(data, pieces)
         return
-    seen.add(mark)
+    text = data.decode("utf-8", "replace")
+    if 10 * (text.count("�") + sum(map(text.count, "\0\1\2\3\4\5\6\7"))) < len(text):
+        yield Layer(text, pieces)
+
+
+def _unpacked(data: bytes) -> Iterator[Layer]:
+    """What is in gzip or zlib data, in pieces of bounded size."""
     stream, rest, kept = zlib.decompressobj(47), data, b""
     while not stream.eof:
         try:
@@ -124,22 +131,39 @@ def _unpacked(data: bytes, seen: set[bytes]) -> Iterator[bytes]:
         rest = stream.unconsumed_tail
         if not piece:
             return
-        yield from _unpacked(piece, seen) if not kept else [kept + piece]
+        yield from _data_layers(kept + piece, 0, 1, not kept)
         kept = piece[-OVERLAP:]
 
 
-def _decoded_tokens(layer: Layer, seen: set[bytes]) -> Iterator[Layer]:
+def _decoded_tokens(text: str) -> Iterator[Layer]:
     """A layer for every base64 token that holds text, packed or not."""
-    for m in BASE64.finditer(layer.text):
+    for m in BASE64.finditer(text):
         token = m[0].rstrip("=").replace("-", "+").replace("_", "/")
         try:
             data = base64.b64decode(token + "=" * (-len(token) % 4))
         except binascii.Error:
             continue
-        for piece in _unpacked(data, seen):
-            text = piece.decode("utf-8", "replace")
-            if 10 * (text.count("�") + sum(map(text.count, "\0\1\2\3\4\5\6\7"))) < len(text):
-                yield Layer(text, layer, [(0, m.start(), m.end(), False)])
+        yield from _data_layers(data, m.start(), m.end())
+
+
+def _inner(content: str | bytes) -> Iterator[Layer]:
+    """The layers that one decoding step finds in a layer."""
+    if isinstance(content, bytes):
+        yield from _unpacked(content)
+        return
+    yield from _decoded_tokens(content)
+    yield from _rewritten(content, ESCAPES, _unescaped)
+    yield from _rewritten(content, PERCENT, lambda s: unquote(s, errors="replace"))
+
+
+class Visit:
+    """A layer whose inner layers are being looked through, and the findings in all of them so far."""
+
+    def __init__(self, layer: Layer, mark: tuple[bool, bytes]):
+        self.layer, self.mark, self.inner = layer, mark, _inner(layer.content)
+        self.found = set() if mark[0] else set(_matches(layer.content))
+        #: Depth of the outermost layer that was met again inside this one.
+        self.back = math.inf
 
 
 def secret_spans(text: str | None) -> list[tuple[str, int, int, float]]:
@@ -147,23 +171,33 @@ def secret_spans(text: str | None) -> list[tuple[str, int, int, float]]:
 
     The score is 1 for a finding in the text itself and 0.8 for one in a decoded layer.
     """
-    found: dict[tuple[str, int, int], float] = {}
-    seen: set[bytes] = set()
-    work: list[Iterator[Layer]] = [iter([Layer(text or "")])]
-    while work:
-        layer = next(work[-1], None)
-        if layer is None:
-            work.pop()
-            continue
-        mark = hashlib.sha256(layer.text.encode("utf-8", "replace")).digest()
-        if mark in seen:
+    outer = Layer(text or "", [])
+    path = [Visit(outer, outer.digest())]
+    plain = frozenset(path[0].found)
+    depths = {path[0].mark: 0}
+    known: dict[tuple[bool, bytes], set[tuple[str, int, int]]] = {}
+    while True:
+        visit = path[-1]
+        layer = next(visit.inner, None)
+        if layer is not None:
+            mark = layer.digest()
+            if mark in depths:
+                visit.back = min(visit.back, depths[mark])
+            elif mark in known:
+                visit.found.update((kind, *layer.source(start, end)) for kind, start, end in known[mark])
+            else:
+                depths[mark] = len(path)
+                path.append(Visit(layer, mark))
             continue
-        seen.add(mark)
-        for kind, start, end in _matches(layer.text):
-            found.setdefault((kind, *layer.source(start, end)), 1.0 if layer.parent is None else 0.8)
-        work += [_rewritten(layer, PERCENT, lambda s: unquote(s, errors="replace")), _rewritten(layer, ESCAPES, _unescaped),
-                 _decoded_tokens(layer, seen)]
-    return sorted(((*span, score) for span, score in found.items()), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
+        path.pop()
+        del depths[visit.mark]
+        if not path:
+            break
+        if visit.back >= len(path):  # else a layer around this one was left out, which may be missing in other places
+            known[visit.mark] = visit.found
+        path[-1].back = min(path[-1].back, visit.back)
+        path[-1].found.update((kind, *visit.layer.source(start, end)) for kind, start, end in visit.found)
+    return sorted(((*span, 1.0 if span in plain else 0.8) for span in visit.found), key=lambda s: (s[1], KINDS.index(s[0]), s[2]))
 
 
 def with_secret_spans(docs: DataFrame, text: str = "text", name: str = "secret_spans") -> DataFrame:

@@ -88,6 +88,14 @@ def test_credentials_under_layers_of_encoding():
     assert credentials.secret_spans("token: secret: abcdefghijklmnop") == []
 
 
+def test_every_copy_of_an_encoded_credential_is_reported():
+    secret = b"token = abcdefghijklmnop"  # made up
+    for data in (secret, gzip.compress(secret, mtime=0), gzip.compress(gzip.compress(secret, mtime=0), mtime=0)):
+        token = base64.b64encode(data).decode()
+        text = f"{token} and {token} %41 {token}"
+        assert [s[:3] for s in credentials.secret_spans(text)] == [("assign", m.start(), m.end()) for m in re.finditer(re.escape(token), text)]
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     r, prints = random.Random(2), []
     for _ in range(60):
