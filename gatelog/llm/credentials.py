@@ -7,7 +7,7 @@ Three patterns are scanned in the text itself (``BASE_KINDS``):
 * ``hex``    -- 16 or more lower-case hexadecimal digits
 
 Encoded parts are then unwrapped: percent escapes, ``\\u`` and ``\\x`` escapes,
-base64 tokens, and gzip or zlib data inside them.  Every unwrapped layer is
+base64 tokens, wrapped ones too, and gzip or zlib data inside them.  Every unwrapped layer is
 scanned again, for private key blocks too, and goes back to the worklist until
 no layer decodes any further.  A layer that stands in several places is scanned
 once and its findings are reported for each place; one that holds itself is not
@@ -26,6 +26,7 @@ import zlib
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from urllib.parse import unquote
 
 import pyarrow as pa
@@ -48,6 +49,9 @@ PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----")
 PERCENT = re.compile(r"%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2})*")
 ESCAPES = re.compile(r"\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))*")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+={0,2}")
+#: Base64 lines below each other; the last may end with padding, and only white space or closing marks may follow.
+LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+WRAPPED = re.compile(r"""[A-Za-z0-9+/_-]{16,}+(?:[ \t]*(?:\r\n?|\n)[ \t]*[A-Za-z0-9+/_-]++(?==|[ \t]*(?:[\r\n"'`<,;)}\]]|\Z)))+={0,2}""")
 #: How gzip and zlib data begins.
 PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
 #: Unpacked data is scanned in pieces of this many bytes, each with the end of the one before.
@@ -135,15 +139,41 @@ def _unpacked(data: bytes) -> Iterator[Layer]:
         kept = piece[-OVERLAP:]
 
 
+def _wrapped(text: str) -> Iterator[tuple[str, int, int]]:
+    """(token, start, end) for runs of base64 lines that may be one token with line breaks.
+
+    After its first line, which may have begun further right, a run has lines of
+    one width and may end with a shorter one.  A new run is tried wherever the
+    width changes, as a word may stand above the first line.
+    """
+    for block in WRAPPED.finditer(text):
+        lines = [m.span() for m in LINE.finditer(text, block.start(), block.end())]
+        widths = [end - start for start, end in lines]
+        for first in range(len(lines) - 1):
+            if first and widths[first] == widths[first - 1]:
+                continue
+            stop = first + 2
+            while stop < len(lines) and widths[stop] == widths[first + 1]:
+                stop += 1
+            if stop < len(lines) and widths[stop] < widths[stop - 1]:
+                stop += 1
+            token = "".join(text[start:end] for start, end in lines[first:stop])
+            yield token[:len(token) - (len(token) % 4 == 1)], lines[first][0], block.end() if stop == len(lines) else lines[stop - 1][1]
+
+
 def _decoded_tokens(text: str) -> Iterator[Layer]:
-    """A layer for every base64 token that holds text, packed or not."""
-    for m in BASE64.finditer(text):
-        token = m[0].rstrip("=").replace("-", "+").replace("_", "/")
+    """A layer for every base64 token that holds text, packed or not.
+
+    Each line of wrapped base64 is tried on its own too, as it may be a token by itself.
+    """
+    tokens = [(m[0].rstrip("="), *m.span()) for m in BASE64.finditer(text)]
+    for token, start, end in chain(tokens, _wrapped(text) if tokens else ()):
+        token = token.replace("-", "+").replace("_", "/")
         try:
             data = base64.b64decode(token + "=" * (-len(token) % 4))
         except binascii.Error:
             continue
-        yield from _data_layers(data, m.start(), m.end())
+        yield from _data_layers(data, start, end)
 
 
 def _inner(content: str | bytes) -> Iterator[Layer]:

@@ -96,6 +96,18 @@ def test_every_copy_of_an_encoded_credential_is_reported():
         assert [s[:3] for s in credentials.secret_spans(text)] == [("assign", m.start(), m.end()) for m in re.finditer(re.escape(token), text)]
 
 
+def test_credentials_in_wrapped_base64():
+    noise = random.Random(3).randbytes(150).hex().upper()
+    plain = f"{noise[:50]} token = abcdefghijklmnop {noise}".encode()  # made up
+    for data in (plain, gzip.compress(plain, mtime=0)):
+        for width, ends in ((76, "\n"), (64, "\r\n"), (76, "\n  ")):
+            token = base64.b64encode(data).decode()
+            token = ends.join(token[i:i + width] for i in range(0, len(token), width))
+            for before, after in (("", ""), ("data: ", "\nThe end."), ("above\ninternationalisation\n", "\n\nbelow")):
+                found = credentials.secret_spans(before + token + after)
+                assert ("assign", len(before), len(before + token), 0.8) in found, (width, ends, before)
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     r, prints = random.Random(2), []
     for _ in range(60):
