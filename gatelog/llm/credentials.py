@@ -6,7 +6,7 @@ Three patterns are scanned in the text itself (``BASE_KINDS``):
 * ``access`` -- an access key id: ``AKIA`` and at least 14 more capitals or digits
 * ``hex``    -- 16 or more lower-case hexadecimal digits
 
-Encoded parts are then unwrapped: percent escapes, ``\\u`` and ``\\x`` escapes,
+Encoded parts are then unwrapped: percent escapes, ``\\u`` and ``\\x`` escapes, UTF-16,
 base64 tokens, wrapped ones too, and gzip or zlib data inside them.  Every unwrapped layer is
 scanned again, for private key blocks too, and goes back to the worklist until
 no layer decodes any further.  A layer that stands in several places is scanned
@@ -48,6 +48,8 @@ PRIVATE_KEY = re.compile(r"-----BEGIN (?:[A-Z]+ ){0,3}PRIVATE KEY-----")
 #: Each begins with a plain character, which the search finds fast.
 PERCENT = re.compile(r"%[0-9A-Fa-f]{2}(?:%[0-9A-Fa-f]{2})*")
 ESCAPES = re.compile(r"\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2})(?:\\(?:u[0-9A-Fa-f]{4}|x[0-9A-Fa-f]{2}))*")
+#: Characters of two bytes, one of them NUL, as UTF-16 has them in either byte order.  The first one's own byte may stand before.
+WIDE = re.compile(r"\0[^\0](?:\0[^\0]){2,}")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}+={0,2}")
 #: Base64 lines below each other; the last may end with padding, and only white space or closing marks may follow.
 LINE = re.compile(r"[A-Za-z0-9+/_-]+")
@@ -119,9 +121,7 @@ def _data_layers(data: bytes, start: int, end: int, begins: bool = True) -> Iter
     if begins and data.startswith(PACKED):
         yield Layer(data, pieces)
         return
-    text = data.decode("utf-8", "replace")
-    if 10 * (text.count("�") + sum(map(text.count, "\0\1\2\3\4\5\6\7"))) < len(text):
-        yield Layer(text, pieces)
+    yield Layer(data.decode("utf-8", "replace"), pieces)
 
 
 def _unpacked(data: bytes) -> Iterator[Layer]:
@@ -162,7 +162,7 @@ def _wrapped(text: str) -> Iterator[tuple[str, int, int]]:
 
 
 def _decoded_tokens(text: str) -> Iterator[Layer]:
-    """A layer for every base64 token that holds text, packed or not.
+    """A layer for the data of every base64 token, packed or not, text or binary.
 
     Each line of wrapped base64 is tried on its own too, as it may be a token by itself.
     """
@@ -182,6 +182,7 @@ def _inner(content: str | bytes) -> Iterator[Layer]:
         yield from _unpacked(content)
         return
     yield from _decoded_tokens(content)
+    yield from _rewritten(content, WIDE, lambda s: s.replace("\0", ""))
     yield from _rewritten(content, ESCAPES, _unescaped)
     yield from _rewritten(content, PERCENT, lambda s: unquote(s, errors="replace"))
 

@@ -5,8 +5,10 @@ All texts, ids, numbers and credentials here are made up for the tests.
 
 import base64
 import gzip
+import io
 import random
 import re
+import tarfile
 from collections import Counter, defaultdict
 
 import pytest
@@ -108,6 +110,19 @@ def test_credentials_in_wrapped_base64():
                 assert ("assign", len(before), len(before + token), 0.8) in found, (width, ends, before)
 
 
+def test_credentials_in_data_full_of_control_characters():
+    secret = "Clé: token = abcdefghijklmnop\n"  # made up
+    archive = io.BytesIO()
+    with tarfile.open(fileobj=archive, mode="w") as tar:
+        entry = tarfile.TarInfo("settings")
+        entry.size = len(secret.encode())
+        tar.addfile(entry, io.BytesIO(secret.encode()))
+    for data in (*map(secret.encode, ("utf-16", "utf-16-le", "utf-16-be")), archive.getvalue()):
+        for packed in (data, gzip.compress(data, mtime=0)):
+            token = base64.b64encode(packed).decode()
+            assert credentials.secret_spans(f"x {token} y") == [("assign", 2, 2 + len(token), 0.8)]
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     r, prints = random.Random(2), []
     for _ in range(60):
