@@ -1,92 +1,111 @@
 """Interleaving of sources so that every beginning of the corpus has the target mix.
 
 The documents of a source are put in random order and cut into blocks of equal
-size.  Time runs in slots, one block each.  With target weight w, block n of a
-source (from 1) may not come before slot (n - 1) / w and is due by slot n / w.
-Of the blocks that may come, the one due first does.  So at any time each source
-has had its share of all slots, give or take less than one block.
-
-The weights are rounded to whole blocks in a cycle of ``CYCLE`` slots, and the
-schedule repeats with it, so it is computed once for a cycle however large the
-corpus is; every document then finds its slot by arithmetic.  When a source
-runs out, the others go on in a new phase by their own weights.  Only one row
-per source reaches the driver.
+size.  Slots take one block each.  Sources progress by their exact weights on a
+common clock: with target weight w, block n of a source (from 1) may not come
+before time (n - 1) / w and is due by n / w.  Of the blocks that may come, the
+one due first does.  A source that runs out leaves its share to the others.
+
+The schedule is cut into spans of slots.  How many blocks of each source come
+before a span follows from the weights by the same rule, so no error is carried
+along, and the spans are worked out independently on the executors.  At any time
+each source has had its share of all slots, give or take less than one block
+within a single span and less than two beyond.  Only one row per source reaches
+the driver, and it makes at most ``SPANS`` spans.
 """
 
 from __future__ import annotations
 
 import heapq
-from typing import NamedTuple
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatelog.operators.sequences import running_totals
 
-CYCLE = 1000
 #: Characters in a block.
 BLOCK = 65_536
+#: Slots in a span, at least, and the most spans of a schedule.
+SPAN, SPANS = 65_536, 1000
+#: Differences that are rounding errors of the clock.
+TINY = 1e-9
 
 
-def block_shares(weights: dict[str, float], cycle: int = CYCLE) -> dict[str, int]:
-    """Whole blocks of each source in a cycle, at least one; what rounding leaves goes to the largest remainders."""
-    cycle = max(cycle, len(weights))
-    total = sum(weights.values())
-    exact = {s: w * cycle / total for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    order = sorted(exact, key=lambda s: (shares[s] - exact[s], s))
-    while (left := cycle - sum(shares.values())) != 0:
-        for s in (order if left > 0 else [s for s in reversed(order) if shares[s] > 1])[:abs(left)]:
-            shares[s] += 1 if left > 0 else -1
-    return shares
-
-
-def cycle_slots(shares: dict[str, int]) -> dict[str, list[int]]:
-    """The slots of each source's blocks in a cycle: earliest deadline first among the released blocks."""
-    cycle = sum(shares.values())
-    waiting = [(0, s, 0) for s in sorted(shares)]
-    ready: list[tuple[int, str, int]] = []
-    slots: dict[str, list[int]] = {s: [] for s in shares}
+class Clock:
+    """The time at which a number of slots is full, if every source gives by its weight until it has no block left."""
+
+    def __init__(self, blocks: np.ndarray, weights: np.ndarray):
+        ends = blocks / weights
+        order = np.argsort(ends, kind="stable")
+        rate = np.cumsum(weights[order][::-1])[::-1]
+        self.times = np.concatenate(([0.0], ends[order]))
+        self.full = np.concatenate(([0.0], np.cumsum(np.diff(self.times) * rate)))
+        self.full *= blocks.sum() / self.full[-1]
+
+    def at(self, slots: np.ndarray | int) -> np.ndarray:
+        return np.interp(slots, self.full, self.times)
+
+
+def spans(blocks: np.ndarray, weights: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(first slot, blocks of each source before the span, blocks before its end) of all spans.
+
+    Blocks that are due by the end of a span are in it; what room is left goes to those due next.
+    """
+    clock, total = Clock(blocks, weights), int(blocks.sum())
+    before = np.zeros(len(blocks), np.int64)
+    for begin in range(0, total, length):
+        end = min(total, begin + length)
+        share = np.minimum(clock.at(end) * weights, blocks)
+        after = np.maximum(before, np.floor(share + TINY * (1 + share)).astype(np.int64)) if end < total else blocks.astype(np.int64)
+        more = np.flatnonzero(after < blocks)
+        late = after[more] >= share[more]
+        after[more[np.lexsort(((after[more] + 1) / weights[more], late))[:end - int(after.sum())]]] += 1
+        yield begin, before, after
+        before = after
+
+
+def span_slots(clock: Clock, weights: np.ndarray, begin: int, before: np.ndarray, after: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The source and the block number of each slot of a span: the block due first among those that may come."""
+    length = int((after - before).sum())
+    times = clock.at(np.arange(begin + 1, begin + length + 1)).tolist()
+    rate, block, stop = weights.tolist(), before.tolist(), after.tolist()
+    waiting = [(block[s] / rate[s], s) for s in np.flatnonzero(after > before).tolist()]
     heapq.heapify(waiting)
-    for slot in range(cycle):
-        while waiting and waiting[0][0] <= slot:
-            _, s, n = heapq.heappop(waiting)
-            heapq.heappush(ready, (-(-(n + 1) * cycle // shares[s]), s, n))
-        _, s, n = heapq.heappop(ready)
-        slots[s].append(slot)
-        if n + 1 < shares[s]:
-            heapq.heappush(waiting, ((n + 1) * cycle // shares[s], s, n + 1))
-    return slots
-
-
-class Phase(NamedTuple):
-    """Blocks ``first`` to ``stop`` of a source are dealt out from slot ``begin`` on, by the ``slots`` of a cycle."""
-
-    source: str
-    first: int
-    stop: int
-    begin: int
-    cycle: int
-    slots: list[int]
-
-
-def phases(blocks: dict[str, int], weights: dict[str, float], cycle: int = CYCLE) -> list[Phase]:
-    """The phases of all sources; each ends where a source that has no block left would be next."""
-    done, begin, found = dict.fromkeys(blocks, 0), 0, []
-    while left := {s: weights[s] for s in blocks if done[s] < blocks[s]}:
-        shares = block_shares(left, cycle)
-        slots, length = cycle_slots(shares), sum(shares.values())
-
-        def slot_of(s: str, n: int) -> int:
-            return n // shares[s] * length + slots[s][n % shares[s]]
-
-        end = min(slot_of(s, blocks[s] - done[s]) for s in left)
-        for s in left:
-            taken = end // length * shares[s] + sum(x < end % length for x in slots[s])
-            found.append(Phase(s, done[s], done[s] + taken, begin, length, slots[s]))
-            done[s] += taken
-        begin += end
-    return found
+    ready: list[tuple[float, int]] = []
+    sources, numbers = np.empty(length, np.int64), np.empty(length, np.int64)
+    for slot, time in enumerate(times):
+        while waiting and (waiting[0][0] < time * (1 - TINY) or not ready):
+            s = heapq.heappop(waiting)[1]
+            heapq.heappush(ready, ((block[s] + 1) / rate[s], s))
+        s = heapq.heappop(ready)[1]
+        sources[slot], numbers[slot] = s, block[s]
+        block[s] += 1
+        if block[s] < stop[s]:
+            heapq.heappush(waiting, (block[s] / rate[s], s))
+    return sources, numbers
+
+
+def schedule(spark: SparkSession, blocks: dict[str, int], weights: dict[str, float], length: int | None = None) -> DataFrame:
+    """(``name``, ``block``, ``slot``) for every block of every source."""
+    names = list(blocks)
+    counts, rates = np.array([blocks[s] for s in names], np.int64), np.array([weights[s] for s in names], float)
+    rates = rates / rates.sum() if names else rates
+    length = length or max(SPAN, -(-int(counts.sum()) // SPANS))
+    rows = [(begin, before.tolist(), after.tolist()) for begin, before, after in spans(counts, rates, length)] if names else []
+
+    def dealt(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        clock = Clock(counts, rates)
+        for batch in batches:
+            for row in batch.to_pylist():
+                sources, numbers = span_slots(clock, rates, row["begin"], np.array(row["before"]), np.array(row["after"]))
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()).take(pa.array(sources)), pa.array(numbers),
+                                                  pa.array(np.arange(len(numbers)) + row["begin"])], ["name", "block", "slot"])
+
+    table = spark.createDataFrame(rows, "begin long, before array<long>, after array<long>")
+    return table.repartition(max(1, len(rows)), "begin").mapInArrow(dealt, "name string, block long, slot long")
 
 
 def with_slots(docs: DataFrame, weights: dict[str, float] | None = None, source: str = "source", text: str = "text",
@@ -112,16 +131,11 @@ def with_slots(docs: DataFrame, weights: dict[str, float] | None = None, source:
     sizes = {r[0]: r[1] for r in rows.groupBy(name).agg(F.sum(size)).collect()}
     least = min((w for w in (weights or {}).values() if w > 0), default=1.0)
     target = {s: (weights.get(s) or least) if weights else max(1, n) ** smoothing for s, n in sizes.items()}
-    plan = phases({s: n // block + 1 for s, n in sizes.items()}, target)
-    table = docs.sparkSession.createDataFrame([tuple(p) for p in plan],
-                                              f"`{name}` string, first long, stop long, begin long, cycle long, slots array<int>") \
-        .withColumnsRenamed({c: f"__{c}" for c in ("first", "stop", "begin", "cycle", "slots")})
-    turn = F.col("__block") - F.col("__first")
-    slot = F.col("__begin") + F.floor(turn / F.size("__slots")) * F.col("__cycle") + F.get("__slots", (turn % F.size("__slots")).cast("int"))
-    inside = (F.col("__block") >= F.col("__first")) & (F.col("__block") < F.col("__stop"))
+    plan = schedule(docs.sparkSession, {s: n // block + 1 for s, n in sizes.items()}, target) \
+        .select(F.col("name").alias("__name"), F.col("block").alias("__number"), F.col("slot").alias("__slot"))
     own = [c for c in docs.columns if c not in ("slot", "offset")]
-    return placed.join(table.withColumnRenamed(name, "__name"), (F.col(name) == F.col("__name")) & inside).select(
-        *[F.col(f"`{c}`") for c in own], slot.cast("long").alias("slot"), "offset")
+    return placed.join(plan, (F.col(name) == F.col("__name")) & (F.col("__block") == F.col("__number"))).select(
+        *[F.col(f"`{c}`") for c in own], F.col("__slot").alias("slot"), "offset")
 
 
 def mixed(docs: DataFrame, **options) -> DataFrame:

@@ -11,6 +11,7 @@ import re
 import tarfile
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -234,22 +235,33 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(g) for g in topk.top_k(vectors.where("vec_id % 20 = 0 or vec_id = 402"), vectors).collect()} == expected
 
 
-def test_every_source_stays_within_a_block_of_its_share():
-    shares = mixing.block_shares({"a": 5.0, "b": 3.3, "c": 0.001, "d": 1.0})
-    slots, cycle = mixing.cycle_slots(shares), sum(shares.values())
-    assert sorted(x for own in slots.values() for x in own) == list(range(cycle))
-    for source, own in slots.items():
-        taken = 0
-        for slot in range(cycle):
-            taken += slot in own
-            assert abs(taken - shares[source] * (slot + 1) / cycle) < 1
-
-
-def test_phases_deal_out_every_block_once():
-    blocks = {"a": 7, "b": 700, "c": 90}
-    plan = mixing.phases(blocks, {"a": 1.0, "b": 2.0, "c": 3.0}, cycle=12)
-    slots = [p.begin + n // len(p.slots) * p.cycle + p.slots[n % len(p.slots)] for p in plan for n in range(p.stop - p.first)]
-    assert sorted(slots) == list(range(sum(blocks.values())))
+def dealt_out(blocks, weights, length):
+    blocks, weights = np.array(blocks), np.array(weights) / sum(weights)
+    clock = mixing.Clock(blocks, weights)
+    parts = [mixing.span_slots(clock, weights, *span) for span in mixing.spans(blocks, weights, length)]
+    return [np.concatenate(column) for column in zip(*parts)]
+
+
+@pytest.mark.parametrize("weights", [[5.0, 3.3, 0.001, 1.0], [400.0] + [1.0] * 800, [900.0] + [1.0 + i / 1500 for i in range(1500)]])
+def test_every_source_stays_within_a_block_of_its_exact_share(weights):
+    total = 20_000
+    share = np.array(weights) / sum(weights)
+    blocks = np.ceil(share * total).astype(int) + 1  # none runs out before
+    for length, most in ((1 << 20, 1), (1000, 2)):
+        sources, _ = dealt_out(blocks, weights, length)
+        for source in (0, 1, 2, len(weights) - 1):
+            taken = np.cumsum(sources[:total] == source)
+            assert np.abs(taken - share[source] * np.arange(1, total + 1)).max() < most
+
+
+def test_every_block_is_dealt_out_once_and_in_order():
+    r = random.Random(8)
+    for length in (1, 7, 12, 5000):
+        for _ in range(20):
+            blocks = [r.randrange(1, 200) for _ in range(r.randrange(1, 12))]
+            sources, numbers = dealt_out(blocks, [r.random() + 0.001 for _ in blocks], length)
+            assert len(sources) == sum(blocks)
+            assert all(numbers[sources == s].tolist() == list(range(n)) for s, n in enumerate(blocks))
 
 
 def test_held_out_languages_are_told_apart(spark, sf001):
