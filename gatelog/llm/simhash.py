@@ -11,12 +11,15 @@ Variants are dealt out by their leading bits.  A fingerprint travels once to
 each group of leading bits that one of its variants has, and the variants are
 made, sorted and compared inside the group, so the shuffle carries a few dozen
 rows for a fingerprint instead of thousands.  Copies and hot groups cost
-nothing there: equal fingerprints are merged before.  Groups of linked
+nothing there: equal fingerprints are merged before.  Where many distinct ones
+agree in their leading bits, as those of texts from one template do, the group is
+split by further bits until its variants fit into memory.  Groups of linked
 fingerprints are the connected components of the links.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import combinations
 
 import numpy as np
@@ -31,6 +34,8 @@ from gatelog.session import checkpoint_root
 HASH_SEED = 42
 #: Each group of leading bits holds the whole balls of about this many fingerprints.
 GROUP_SIZE = 1024
+#: A group with more variants than this is split by ``STEP`` further bits, up to ``DEEPEST`` leading bits.
+MOST_VARIANTS, STEP, DEEPEST = 1 << 22, 8, 56
 
 
 def fingerprint(text: str | None, words_per_shingle: int) -> int:
@@ -115,19 +120,40 @@ def ball_links(prints: np.ndarray, group: int, lead: int, max_distance: int) ->
     return prints[linked], prints[root[linked]]
 
 
-def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
+def ball_groups(prints: DataFrame, lead: int, outer: int, most: int = MOST_VARIANTS) -> DataFrame:
+    """(``fingerprint``, ``lead``, ``group``): the groups of leading bits that variants with up to ``outer`` flips have."""
+    masks = F.array(*[F.lit(m).cast("long") for m in flips(lead, outer)])
+    rows = prints.select("fingerprint", F.explode(masks).alias("mask")).select(
+        "fingerprint", F.shiftrightunsigned("fingerprint", 64 - lead).bitwiseXOR(F.col("mask")).alias("group"), F.bit_count("mask").alias("spent"))
+    fitting = []
+    while lead < DEEPEST:
+        variants = F.array(*[F.lit(len(flips(64 - lead, outer - used))) for used in range(outer + 1)])
+        large = rows.groupBy("group").agg(F.sum(F.get(variants, F.col("spent"))).alias("variants")).where(F.col("variants") > most) \
+            .select("group").checkpoint()
+        if large.isEmpty():
+            break
+        fitting.append(rows.join(F.broadcast(large), "group", "left_anti").select("fingerprint", F.lit(lead).alias("lead"), "group"))
+        step = min(STEP, DEEPEST - lead)
+        lead += step
+        masks = F.array(*[F.lit(m).cast("long") for m in flips(step, outer)])
+        further = F.shiftrightunsigned("fingerprint", 64 - lead).bitwiseAND(F.lit((1 << step) - 1))
+        rows = rows.join(F.broadcast(large), "group", "left_semi").select("fingerprint", "group", "spent", F.explode(masks).alias("mask")) \
+            .where(F.col("spent") + F.bit_count("mask") <= outer) \
+            .select("fingerprint", F.shiftleft("group", step).bitwiseOR(further.bitwiseXOR(F.col("mask"))).alias("group"),
+                    (F.col("spent") + F.bit_count("mask")).alias("spent"))
+    return reduce(DataFrame.union, fitting, rows.select("fingerprint", F.lit(lead).alias("lead"), "group"))
+
+
+def fingerprint_links(prints: DataFrame, max_distance: int, most: int = MOST_VARIANTS) -> DataFrame:
     """Links (``a``, ``b``) that connect all fingerprints within ``max_distance`` bits; ``prints`` holds each once."""
-    outer = max_distance - max_distance // 2
     lead = min(32, max(8, (prints.count() // GROUP_SIZE).bit_length()))
-    masks = F.array(*[F.lit(m).cast("long") for m in flips(lead, outer)])
-    balls = prints.select("fingerprint", F.explode(masks).alias("mask")).select(
-        "fingerprint", F.shiftrightunsigned("fingerprint", 64 - lead).bitwiseXOR(F.col("mask")).alias("group"))
+    balls = ball_groups(prints, lead, max_distance - max_distance // 2, most)
 
     def links(key: tuple, table: pa.Table) -> pa.Table:
-        a, b = ball_links(table["fingerprint"].to_numpy().view(np.uint64), key[0].as_py(), lead, max_distance)
+        a, b = ball_links(table["fingerprint"].to_numpy().view(np.uint64), key[1].as_py(), key[0].as_py(), max_distance)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
-    return balls.groupBy("group").applyInArrow(links, "a long, b long").distinct()
+    return balls.groupBy("lead", "group").applyInArrow(links, "a long, b long").distinct()
 
 
 def near_duplicate_groups(hashed: DataFrame, max_distance: int, doc_id: str = "doc_id") -> DataFrame:

@@ -149,6 +149,32 @@ def test_near_duplicate_groups_equal_brute_force(spark):
         assert {g.doc_id: g.component_id for g in got} == {i: root(i) for i in range(len(prints))}
 
 
+def test_fingerprints_with_equal_leading_bits_are_split_into_small_groups(spark):
+    r = random.Random(4)
+    prints = sorted({(0xABCDEF0123 << 24 | r.getrandbits(24)) - (1 << 64) for _ in range(3000)})
+    rows = spark.createDataFrame([(p,) for p in prints], "fingerprint long")
+    whole, split = (simhash.fingerprint_links(rows, 4, most).collect() for most in (1 << 40, 200_000))
+    variants = Counter()
+    for p, lead, group in simhash.ball_groups(rows, 8, 2, 200_000).collect():
+        spent = ((p % (1 << 64) >> 64 - lead) ^ group).bit_count()
+        variants[lead, group] += len(simhash.flips(64 - lead, 2 - spent)) if spent < 2 else 1
+    assert max(variants.values()) <= 200_000 and max(lead for lead, _ in variants) >= 40
+
+    def groups(links):
+        parent = {p: p for p in prints}
+
+        def root(p):
+            while parent[p] != p:
+                p = parent[p]
+            return p
+        for a, b in links:
+            low, high = sorted((root(a), root(b)))
+            parent[high] = low
+        return {p: root(p) for p in prints}
+    close = [(a, b) for i, a in enumerate(prints) for b in prints[:i] if (a ^ b).bit_count() <= 4]
+    assert groups(split) == groups(whole) == groups(close)
+
+
 def test_one_of_each_group_of_copies_stays(spark, odd_documents):
     text = words(300, 1)
     docs = documents(spark, [text, words(300, 2), text, text + " more", words(300, 3)])
