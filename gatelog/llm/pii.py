@@ -53,6 +53,11 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Characters of an account number by country.
+IBAN_LENGTHS = {country: int(length) for length, countries in (line.split(":") for line in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK", "21:CH HR LI LV", "22:BG BH CR DE GB GE IE ME RS VA",
+    "23:AE GI IL IQ OM SO TL", "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC MR SM",
+    "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC", "32:LC", "33:RU")) for country in countries.split()}
 LOCAL_PHONE = re.compile(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])")
 NATIONAL_ID = re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])")
 DIGIT = re.compile(r"[0-9]")
@@ -85,6 +90,21 @@ def _emails(text: str):
         at = text.find("@", max(at + 1, free))
 
 
+def _accounts(text: str):
+    """Account numbers without the upper-case words that follow them: of the ends at a space, the country's own length is tried first."""
+    m = IBAN.search(text)
+    while m:
+        at = m.start() + 4
+        ends = [m.end(), *(m.start() + i for i in range(len(m[0]) - 1, 0, -1) if m[0][i] == " ")]
+        accounts = [(text[m.start():end].replace(" ", ""), end) for end in ends]
+        for account, end in sorted(accounts, key=lambda a: len(a[0]) != IBAN_LENGTHS.get(a[0][:2])):
+            if 15 <= len(account) <= 34 and mod97(account):
+                yield "iban", m.start(), end
+                at = end
+                break
+        m = IBAN.search(text, at)
+
+
 def _proposed(text: str):
     """Spans whose pattern and checksum hold."""
     yield from _emails(text)
@@ -99,10 +119,7 @@ def _proposed(text: str):
     for m in PHONE.finditer(text):
         if 9 <= len(NOT_DIGIT.sub("", m[0])) <= 15:
             yield "phone", m.start(), m.end()
-    for m in IBAN.finditer(text):
-        account = m[0].replace(" ", "")
-        if 15 <= len(account) <= 34 and mod97(account):
-            yield "iban", m.start(), m.end()
+    yield from _accounts(text)
     for kind, pattern in (("local_phone", LOCAL_PHONE), ("national_id", NATIONAL_ID)):
         for m in pattern.finditer(text):
             yield kind, m.start(), m.end()

@@ -67,6 +67,16 @@ def test_personal_data_needs_its_checksums():
     assert pii.mask("x 10.0.0.25 y") == "x <ip> y"
 
 
+def test_account_numbers_before_upper_case_words():
+    accounts = ["AT61 1904 3002 3457 3201", "BE68539007547034", "ES91 2100 0418 4502 0005 1332", "NO93 8601 1117 947"]  # made up, as in bank manuals
+    for after in (" EUR", " BIC GKCCBEBB", " EUROS", ", and", " " + accounts[1], ""):
+        for account in accounts:
+            found = pii.personal_spans("XX12 ABCD EFGH " + account + after)
+            assert ("iban", 15, 15 + len(account)) in [s[:3] for s in found], account + after
+            assert sum(s[0] == "iban" for s in found) == 1 + (accounts[1] in after)
+    assert pii.mask(f"Pay {accounts[0]} EUR 5") == "Pay <iban> EUR 5"
+
+
 def test_context_decides_on_weak_patterns():
     assert [s[0] for s in pii.personal_spans("phone 555-123-4567")] == ["local_phone"]
     assert pii.personal_spans("order 555-123-4567") == []
