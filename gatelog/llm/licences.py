@@ -49,16 +49,21 @@ SPELLINGS = [
 ]
 
 
-#: A line that says who holds the copyright since which year, once punctuation is gone.
-COPYRIGHT_LINE = r"^(?:copyright|c|©)\b.*\b(?:19|20)[0-9]{2}\b"
+#: Words that follow "copyright" inside licences; any other word there names a holder.
+TERMS = ("holders?|notices?|and|owners?|ownership|lines?|laws?|disclaimer|the|interests?|permission|on|in|or|license|treaty|those|"
+         "statements?|patent|like|if|doctrines|are|also|to|is|by")
+#: A line that says who holds the copyright, or that rights are reserved, once punctuation is gone.
+COPYRIGHT_LINE = rf"^(?:©|copyright (?:c |©|(?!(?:{TERMS})(?: |$)))|c (?=.*\b(?:19|20)[0-9]{{2}}\b)|all rights reserved(?: by .*)?$)"
+#: "(c)" before a name in capitals, which tells a holder from an item of a list.
+HOLDER = r"(?m)^[^\p{L}\p{N}\n(]*\([cC]\)(?=(?:[ \t]++(?:\p{Lu}[^\s]*+|and|of|the|contributors))++[ \t\r]*$)"
 
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form: lower case, one spelling, single spaces for all but letters and digits.
 
-    Lines that only name a copyright holder and year become empty.
+    Lines that only name a copyright holder, with or without a year, or reserve all rights become empty.
     """
-    plain = F.regexp_replace(F.regexp_replace(F.lower(text), "\r\n?", "\n"), r"[^\p{L}\p{N}\n©]+", " ")
+    plain = F.regexp_replace(F.regexp_replace(F.lower(F.regexp_replace(text, HOLDER, "©")), "\r\n?", "\n"), r"[^\p{L}\p{N}\n©]+", " ")
     for other, usual in SPELLINGS:
         plain = F.replace(plain, F.lit(other), F.lit(usual))
     return F.transform(F.split(plain, "\n", -1), lambda line: F.when(F.trim(line).rlike(COPYRIGHT_LINE), "").otherwise(F.trim(line)))

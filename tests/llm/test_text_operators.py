@@ -257,6 +257,14 @@ def test_licences_in_other_spelling(spark):
     assert {(f.doc_id, f.line, f.licence) for f in found} == {(0, 0, "MIT"), (1, 2, "Apache-2.0")}
 
 
+def test_licences_below_any_copyright_line(spark):
+    body = dict(licences.KNOWN)["MIT"]
+    lines = ["© 2020 Jane Doe", "Copyright (c) Example Corporation", "Copyright 2020 Jane Doe\nAll rights reserved.", "(c) Example Corporation", "Copyright Jane Doe"]
+    found = licences.find_licences(documents(spark, [f"{line}\n{body}" for line in lines] + [body.replace(" copyright notice", "\ncopyright notice")]),
+                                   spark.createDataFrame(licences.KNOWN, "licence string, text string")).collect()
+    assert sorted((f.doc_id, f.line, f.licence) for f in found) == [(i, 0, "MIT") for i in range(len(lines) + 1)]
+
+
 def test_top_k_equals_brute_force(spark):
     r = random.Random(6)
     rows = [(i, [r.randrange(-9, 10) for _ in range(6)]) for i in range(300)] + [(i, [3, 3, 3, 3, 3, 3]) for i in range(300, 400)]
