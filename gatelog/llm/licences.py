@@ -9,6 +9,8 @@ licence notices stand.
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,6 +43,14 @@ WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABL
 CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT,
 NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""),
 ]
+#: Usual headings of texts that are also found without one.
+HEADINGS = {
+    "MIT": ("MIT License", "The MIT License", "The MIT License (MIT)"),
+    "ISC": ("ISC License", "The ISC License", "ISC License (ISC)"),
+    "BSD-2-Clause": ("BSD 2-Clause License", "The 2-Clause BSD License", 'BSD 2-Clause "Simplified" License'),
+    "BSD-3-Clause": ("BSD 3-Clause License", "The 3-Clause BSD License", 'BSD 3-Clause "New" or "Revised" License'),
+    "Unlicense": ("The Unlicense", "Unlicense"),
+}
 #: Spellings that mean the same in a licence, the first replaced by the second.
 SPELLINGS = [
     ("licence", "license"), ("sub license", "sublicense"), ("copyright owner", "copyright holder"), ("organisation", "organization"),
@@ -74,6 +84,16 @@ def canonical_text(lines: Column) -> Column:
     return F.array_join(F.filter(lines, lambda line: line != ""), " ")
 
 
+def known_texts() -> list[tuple[str, str]]:
+    """``KNOWN`` and the full texts in ``licence_texts``, with each usual heading and without, and without what follows their terms."""
+    texts = [(name, text.partition("\n")[2] or text) for name, text in KNOWN]
+    for file in files("gatelog.llm").joinpath("licence_texts").iterdir():
+        text, end = file.read_text("utf-8"), "END OF TERMS AND CONDITIONS"
+        terms = text.partition(end)[0]
+        texts += [(file.name.removesuffix(".txt"), form) for form in {text, terms, terms + end if end in text else terms}]
+    return texts + [(name, f"{heading}\n{text}") for name, text in texts if len(text) > 200 for heading in HEADINGS.get(name, ())]
+
+
 def known_digests(known: DataFrame) -> DataFrame:
     """One ``licence`` for each ``digest`` of the canonical texts (columns ``licence`` and ``text``)."""
     forms = known.withColumn("lines", canonical_lines(F.col("text"))).select("licence", canonical_text(F.col("lines")).alias("form"))
@@ -95,4 +115,4 @@ def find_licences(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", tex
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known licences and licence notices in the documents: document, line (0: all of it) and SPDX identifier."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return find_licences(docs, spark.createDataFrame(KNOWN, "licence string, text string"))
+    return find_licences(docs, spark.createDataFrame(known_texts(), "licence string, text string"))

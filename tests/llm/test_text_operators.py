@@ -265,6 +265,15 @@ def test_licences_below_any_copyright_line(spark):
     assert sorted((f.doc_id, f.line, f.licence) for f in found) == [(i, 0, "MIT") for i in range(len(lines) + 1)]
 
 
+def test_full_licence_texts_with_usual_headings(spark):
+    known = licences.known_texts()
+    names = ["Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "Unlicense"]
+    mit = dict(licences.KNOWN)["MIT"].partition("\n")[2]
+    texts = [max((text for name, text in known if name == n), key=len) for n in names] + ["The MIT License (MIT)\n\nCopyright (c) 2020 Jane\n" + mit, mit]
+    found = licences.find_licences(documents(spark, texts), spark.createDataFrame(known, "licence string, text string")).where("line = 0").collect()
+    assert {f.doc_id: f.licence for f in found} == dict(enumerate([*names, "MIT", "MIT"]))
+
+
 def test_top_k_equals_brute_force(spark):
     r = random.Random(6)
     rows = [(i, [r.randrange(-9, 10) for _ in range(6)]) for i in range(300)] + [(i, [3, 3, 3, 3, 3, 3]) for i in range(300, 400)]
