@@ -24,12 +24,16 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import DecisionTreeRegressor, GBTRegressor, RandomForestRegressor
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelog.session import checkpoint_root
+from gatelog.operators.sequences import number_rows, running_totals
+from gatelog.session import checkpoint_root, stored
 from gatelog.sources.tables import read_features
 
+#: Word vectors are trained in blocks of about this many pairs of word and context.
+BLOCK_PAIRS = 2_000_000
+
 
 # --------------------------------------------------------------------------
 # inputs
@@ -354,12 +358,12 @@ def tune_text_classifier(docs: DataFrame, features_grid: Sequence[int] = (10, 10
         F.lit(float(model.avgMetrics[best_i])).alias("cv_auc"))
 
 
-def word_vectors(docs: DataFrame, reach: int = 5) -> DataFrame:
-    """(word, context, weight): a sparse vector for each word over the words at most ``reach`` places from it.
+def word_contexts(docs: DataFrame, reach: int = 5) -> DataFrame:
+    """(word, context, weight): which words stand at most ``reach`` places from each other more often than by chance.
 
     The weight is the pointwise mutual information of word and context where
-    it is positive: how much more often they meet than by chance.  Pairs are
-    counted before the shuffle, and no vocabulary leaves the executors.
+    it is positive.  Pairs are counted before the shuffle, and no vocabulary
+    leaves the executors.
     """
     checkpoint_root(docs.sparkSession)
     words, size = F.col("words"), F.size("words")
@@ -376,7 +380,29 @@ def word_vectors(docs: DataFrame, reach: int = 5) -> DataFrame:
         .select("word", "context", F.log(F.col("n") / chance).alias("weight")).where("weight > 0")
 
 
-def similar_words(docs: DataFrame, word: str | None = None, n: int = 40, reach: int = 5) -> DataFrame:
+def word_vectors(docs: DataFrame, size: int = 32, reach: int = 5, max_iter: int = 5, reg: float = 0.01, trust: float = 10.0, seed: int = 18) -> DataFrame:
+    """(word, vector): trained vectors of ``size`` numbers, close together for words that are used alike.
+
+    The table of ``word_contexts`` is factorised into a vector for each word and
+    one for each context, whose product tells whether the two meet.  The solver
+    takes turns in fitting blocks of words to the contexts they need and the
+    other way round, so neither vocabulary has to fit into one place.  As both
+    have few dimensions, contexts that are used alike count as one, and words
+    become similar without a common neighbour.  ``trust`` is how much more a
+    weight of 1 counts than a pair that never meets.  Texts without neighbouring words give no vectors.
+    """
+    contexts = stored(word_contexts(docs, reach), "word-contexts")
+    blocks = max(10, -(-contexts.count() // BLOCK_PAIRS))
+    if contexts.isEmpty():
+        return docs.sparkSession.createDataFrame([], "word string, vector array<float>")
+    words = _numbers(contexts, "word").checkpoint()
+    met = contexts.join(words, "word").join(words.toDF("context", "context_number"), "context")
+    als = ALS(rank=size, maxIter=max_iter, regParam=reg, alpha=trust, implicitPrefs=True, seed=seed, userCol="word_number", itemCol="context_number",
+              ratingCol="weight", checkpointInterval=5, numUserBlocks=blocks, numItemBlocks=blocks)
+    return words.join(als.fit(met.repartition(blocks)).userFactors, F.col("word_number") == F.col("id")).select("word", F.col("features").alias("vector"))
+
+
+def similar_words(docs: DataFrame, word: str | None = None, n: int = 40, reach: int = 5, size: int = 32) -> DataFrame:
     """(word, similarity, query): the ``n`` words whose ``word_vectors`` have the largest cosine with that of ``word``.
 
     Without ``word``, the most frequent token of three or more letters is used.
@@ -385,23 +411,34 @@ def similar_words(docs: DataFrame, word: str | None = None, n: int = 40, reach:
         top = docs.select(F.explode(F.split(F.lower("text"), r"\s+")).alias("w")).where(F.length("w") >= 3) \
             .groupBy("w").count().orderBy(F.col("count").desc(), "w").first()
         word = top["w"] if top else ""
-    vectors = word_vectors(docs, reach).checkpoint()
-    own = vectors.where(F.col("word") == word).select("context", F.col("weight").alias("own"))
-    length = own.agg(F.sqrt(F.sum(F.col("own") ** 2))).first()[0]
-    cosine = F.sum(F.col("weight") * F.col("own")) / F.sqrt(F.sum(F.col("weight") ** 2)) / F.lit(length)
-    return vectors.where(F.col("word") != word).join(own, "context", "left").groupBy("word").agg(cosine.alias("similarity")) \
-        .where("similarity IS NOT NULL").orderBy(F.col("similarity").desc(), "word").limit(n).withColumn("query", F.lit(word))
+
+    def product(a, b):
+        return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y), F.lit(0.0), lambda x, y: x + y)
+    vectors = word_vectors(docs, size, reach).select("word", "vector", F.sqrt(product("vector", "vector")).alias("length")).where("length > 0").checkpoint()
+    own = vectors.where(F.col("word") == word).select(F.col("vector").alias("own"), F.col("length").alias("own_length"))  # one row at most
+    return vectors.where(F.col("word") != word).join(F.broadcast(own)).select(
+        "word", (product("vector", "own") / F.col("length") / F.col("own_length")).alias("similarity"), F.lit(word).alias("query")) \
+        .orderBy(F.col("similarity").desc(), "word").limit(n)
+
+
+def _numbers(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a column with numbers from 0 that fit in 32 bits."""
+    numbers = number_rows(df.select(column).distinct(), [column])
+    return numbers.select(column, F.col("number").cast("int").alias(f"{column}_number"))
 
 
 def recommend(ratings: DataFrame, rank: int = 10, max_iter: int = 20, reg: float = 0.01, seed: int = 17) -> DataFrame:
-    """(user, item, rating, prediction) for every rated pair of an explicit ALS model."""
+    """(user, item, rating, prediction) for every rated pair of an explicit ALS model.
+
+    The model takes ids of 32 bits, so users and items of any type are numbered
+    first; they come back as they were.  Pairs with a missing id are left out.
+    """
     checkpoint_root(ratings.sparkSession)
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user", itemCol="item",
+    rated = stored(ratings.select("user", "item", "rating").dropna(subset=["user", "item"]), "ratings")
+    numbered = rated.join(_numbers(rated, "user"), "user").join(_numbers(rated, "item"), "item")
+    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed, userCol="user_number", itemCol="item_number",
               ratingCol="rating", coldStartStrategy="nan", checkpointInterval=5)
-    model = als.fit(ratings.select(F.col("user").cast("int"), F.col("item").cast("int"), "rating"))
-    scored = model.transform(ratings.select(F.col("user").cast("int"), F.col("item").cast("int"), "rating"))
-    return scored.select(F.col("user").cast("bigint"), F.col("item").cast("bigint"), "rating",
-                         F.col("prediction").cast("double"))
+    return als.fit(numbered).transform(numbered).select("user", "item", "rating", F.col("prediction").cast("double"))
 
 
 def save_and_score(vectors: DataFrame, path: str, max_iter: int = 50) -> DataFrame:
@@ -417,13 +454,34 @@ def save_and_score(vectors: DataFrame, path: str, max_iter: int = 50) -> DataFra
 # exact statistics
 # --------------------------------------------------------------------------
 
-def index_labels(df: DataFrame, label: str = "label") -> DataFrame:
-    """(label, index, count, share): index 0 for the most frequent label, ties to the smaller label."""
-    counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("count"))
-    w = Window.orderBy(F.col("count").desc(), F.col(label).asc())
-    total = F.sum("count").over(Window.partitionBy())
-    return counts.select(label, (F.row_number().over(w) - 1).cast("int").alias("index"), "count",
-                         (F.col("count") / total).alias("share"))
+def index_labels(df: DataFrame, label: str = "label", by: str = "frequency") -> DataFrame:
+    """(label, index, count, share), with index 0 for the most frequent label, ties to the smaller one.
+
+    With ``by="value"`` index 0 goes to the smallest label and the others follow in their order.
+    """
+    order = {"frequency": [F.col("count").desc(), F.col(label)], "value": [F.col(label)]}[by]
+    counts = df.groupBy(label).agg(F.count("*").alias("count"))
+    return number_rows(counts, order, "index").select(label, F.col("index").cast("int"), "count", (F.col("count") / F.lit(df.count())).alias("share"))
+
+
+def area_under_roc(df: DataFrame, score: str = "score", label: str = "label", groups: Sequence[str] = ()) -> DataFrame:
+    """For each group, or the whole table, ``auc`` and the numbers of ``positives`` (label 1) and ``negatives`` (label 0).
+
+    ``auc`` is the share of pairs of a positive and a negative row in which the
+    positive one has the larger score, equal scores counting one half.  It is
+    exact: scores are neither binned nor sampled.  Rows are counted by score
+    first, so ties cost nothing, and the negatives below each score come from
+    running totals over range partitions.  Rows without score or label are left
+    out; ``auc`` is NULL where positives or negatives are missing.
+    """
+    groups = list(groups) or ["__all"]
+    counts = df.withColumn("__all", F.lit(0)).dropna(subset=[score, label]).groupBy(*groups, score).agg(
+        F.count_if(F.col(label) == 1).alias("positives"), F.count_if(F.col(label) == 0).alias("negatives"))
+    below = running_totals(counts, groups, [score], "negatives", name="upto")
+    won = F.sum(F.col("positives") * (2.0 * F.col("upto") - F.col("negatives"))) / 2  # negatives below and half of the equal ones
+    pairs = F.sum("positives").cast("double") * F.sum("negatives")
+    return below.groupBy(*groups).agg(F.when(pairs > 0, won / pairs).alias("auc"), F.sum("positives").alias("positives"),
+                                      F.sum("negatives").alias("negatives")).drop("__all")
 
 
 def classification_metrics(df: DataFrame, label: str = "label", prediction: str = "prediction",

@@ -14,13 +14,15 @@ small table with one row per piece.
   (a skew-safe running ``sum``).  Pieces are range partitions of the full sort
   key, so they adapt to any value distribution; the boundary table has one row
   per partition (bounded by the partition count) and is broadcast.
+* ``number_rows`` -- each row's place in the order of all rows, which a window
+  could only give by sorting them in one task.
 """
 
 from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelog.session import checkpoint_root, shuffle_partitions
@@ -53,6 +55,24 @@ def range_parts(df: DataFrame, sort_cols: Sequence[str], partitions: int | None
             .withColumn(PART, F.spark_partition_id()).checkpoint(eager=True))
 
 
+def number_rows(df: DataFrame, order: Sequence[str | Column], name: str = "number", partitions: int | None = None) -> DataFrame:
+    """Add ``name``: the place of each row from 0, without gaps, in the order of ``order`` over the whole table.
+
+    The rows are range-partitioned and sorted where they are; what a partition
+    adds to the places within it comes from a table with one row per partition.
+    Rows that tie get different places in any order.
+    """
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    order = [F.col(c) if isinstance(c, str) else c for c in order]
+    row = F.monotonically_increasing_id()  # partition in the upper bits, place in the lower 33
+    rows = df.repartitionByRange(_partitions(df, partitions), *order).sortWithinPartitions(*order).withColumn("__row", row).checkpoint()
+    part, place = F.shiftright("__row", 33), F.col("__row").bitwiseAND((1 << 33) - 1)
+    sizes = rows.groupBy(part.alias(PART)).agg(F.count("*").alias("__size"))
+    before = sizes.select(PART, (F.sum("__size").over(Window.orderBy(PART)) - F.col("__size")).alias("__before"))
+    return rows.withColumn(PART, part).join(F.broadcast(before), PART).select(*[F.col(f"`{c}`") for c in df.columns], (F.col("__before") + place).alias(name))
+
+
 def previous_values(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence[str],
                     value_cols: Sequence[str], bucket_width: int, prefix: str = "prev_") -> DataFrame:
     """Add ``prev_<c>`` for each value column: the value of the previous row of the same group, NULL for the first.

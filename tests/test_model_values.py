@@ -1,5 +1,6 @@
 """Models learn what can be learnt, and stored tables and SQL helpers give the values they should."""
 
+import random
 from collections import Counter
 
 import pytest
@@ -71,6 +72,54 @@ def test_words_in_the_same_places_are_similar(spark):
     assert ml.similar_words(docs, "unknown").collect() == [] == ml.similar_words(docs.where("false")).collect()
 
 
+def test_words_are_similar_without_a_common_neighbour(spark):
+    """Words made up for the test: left0 and right0 never meet the same word, but their neighbours do."""
+    r, texts = random.Random(1), []
+    for g in range(4):
+        near = [f"near{g}{i}" for i in range(8)]
+        texts += [f"far{g}{i} {n}" for i in range(8) for n in near if r.random() < 0.7]
+        texts += [f"left{g} {n}" for n in near[:4]] + [f"right{g} {n}" for n in near[4:]]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = ml.similar_words(docs, "left0", n=9, reach=1, size=8).collect()
+    assert {f.word for f in found} == {"right0", *(f"far0{i}" for i in range(8))} and min(f.similarity for f in found) > 0.9
+    assert {len(v.vector) for v in ml.word_vectors(docs, size=8, reach=1).collect()} == {8}
+
+
+def test_recommendations_keep_large_and_odd_ids(spark):
+    """Tastes made up for the test: even users like even items."""
+    rows = [(2 ** 40 + u, f"item {i}", 5.0 if (u + i) % 2 == 0 else 1.0) for u in range(12) for i in range(12) if (u * i) % 5]
+    got = ml.recommend(spark.createDataFrame([*rows, (None, "item 1", 3.0), (1, None, 3.0)], "user long, item string, rating double"), rank=2).collect()
+    assert sorted((g.user, g["item"], g.rating) for g in got) == sorted(rows)
+    assert max(abs(g.prediction - g.rating) for g in got) < 0.5
+
+
+def _area(rows):
+    """The share of pairs that are in order, by trying all of them."""
+    ones, zeros = [s for s, y in rows if y == 1], [s for s, y in rows if y == 0]
+    return sum((a > b) + (a == b) / 2 for a in ones for b in zeros) / len(ones) / len(zeros) if ones and zeros else None
+
+
+def test_area_under_roc_counts_every_tie(spark):
+    r = random.Random(3)
+    rows = [(g, r.choice([0.0, 0.5, r.random(), float(r.randrange(20))]), int(r.random() < (0.9 if g == "b" else 0.3))) for g in "aabbbbb" for _ in range(120)]
+    rows += [("one class", 1.0, 1), ("one class", 2.0, 1)]
+    data = spark.createDataFrame([*rows, ("a", None, 1), ("a", 9.0, None)], "g string, score double, label int")
+    got = {row.g: (row.auc, row.positives, row.negatives) for row in ml.area_under_roc(data, groups=["g"]).collect()}
+    for g in ("a", "b", "one class"):
+        own = [row[1:] for row in rows if row[0] == g]
+        assert got[g] == (pytest.approx(_area(own), abs=1e-12) if g != "one class" else None, sum(y for _, y in own), sum(1 - y for _, y in own))
+    assert ml.area_under_roc(data).first()[0] == pytest.approx(_area([row[1:] for row in rows]), abs=1e-12)
+    assert ml.area_under_roc(data.where("false")).collect() == []
+
+
+def test_labels_are_numbered_by_frequency_or_value(spark):
+    rows = spark.createDataFrame([(x,) for x in (7, 3, 3, 9, 9, 9, 7, 1, None)], "label int")
+    for by, order in (("frequency", [9, 3, 7, None, 1]), ("value", [None, 1, 3, 7, 9])):
+        got = sorted(ml.index_labels(rows, by=by).collect(), key=lambda g: g["index"])
+        assert [g.label for g in got] == order and [g["index"] for g in got] == [0, 1, 2, 3, 4]
+        assert {g.label: (g["count"], g.share) for g in got}[9] == (3, 3 / 9)
+
+
 def test_avro_keeps_every_row(spark, odd_dir):
     flow = read_table(spark, odd_dir, "login_flow")
     path = scratch_path(spark, "avro")

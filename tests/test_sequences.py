@@ -3,7 +3,7 @@
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from gatelog.operators.sequences import previous_values, running_totals
+from gatelog.operators.sequences import number_rows, previous_values, running_totals
 
 ROWS = st.lists(st.tuples(st.sampled_from(["a", "b", "hot", None]), st.integers(0, 200), st.integers(0, 9)),
                 min_size=1, max_size=60, unique_by=lambda r: (r[0], r[1]))
@@ -32,6 +32,13 @@ def test_ordered_scans_match_brute_force(spark, rows, width, parts):
     assert got_run == run
 
 
+def test_rows_are_numbered_in_order_without_gaps(spark):
+    df = spark.range(1000).selectExpr("(id * 7919) % 1000 as n", "'own' as place")
+    for parts in (1, 7):
+        assert all(r.n == r.place_of for r in number_rows(df, ["n"], "place_of", parts).collect())
+    assert number_rows(df.where("n < 0"), ["n"]).count() == 0
+
+
 def _segment(days):
     """The day-cadence rules written out directly: first rule that holds wins."""
     gaps = [b - a for a, b in zip(days, days[1:])]
