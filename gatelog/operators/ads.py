@@ -23,10 +23,10 @@ def timed(df: DataFrame) -> DataFrame:
 
 
 def visitor_sites(loads: DataFrame) -> DataFrame:
-    """(guuid, hosid): the site of each visitor's earliest load, ties to the smallest site."""
+    """(guuid, hosid): the site of each visitor's earliest load, ties to the smallest site, no site last."""
     return (timed(loads).where(F.col("guuid").isNotNull())
             .groupBy("guuid")
-            .agg(F.min(F.struct("createtime", "hosid")).getField("hosid").alias("hosid")))
+            .agg(F.min(F.struct("createtime", F.col("hosid").isNull().alias("unknown"), "hosid")).getField("hosid").alias("hosid")))
 
 
 def _per_visitor(events: DataFrame) -> DataFrame:
@@ -49,10 +49,13 @@ def left_join_null_safe(left: DataFrame, right: DataFrame, keys: list[str]) -> D
 
 
 def ad_funnel_by_site(loads: DataFrame, plays: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Per (site, day, ad) with a load: PV and UV of loads, attributed plays and attributed clicks."""
+    """Per (site, day, ad) with a load: PV and UV of loads, attributed plays and attributed clicks.
+
+    Loads without a visitor count in neither, but a group that has only such loads stays.
+    """
     sites = visitor_sites(loads)
     base = timed(loads).groupBy("hosid", "day", "adid").agg(
-        F.count(F.lit(1)).alias("load_pv"), F.count_distinct("guuid").alias("load_uv"))
+        F.count("guuid").alias("load_pv"), F.count_distinct("guuid").alias("load_uv"))
     keys = ["hosid", "day", "adid"]
     out = left_join_null_safe(left_join_null_safe(base, _attributed(plays, sites, "play"), keys),
                               _attributed(clicks, sites, "click"), keys)
@@ -107,9 +110,9 @@ _DAY = "(DATE '1970-01-01' + CAST(floor((createtime + 28800000) / 86400000) AS I
 
 AD_FUNNEL_BY_SITE_SQL = f"""
 WITH vs AS (SELECT guuid, hosid FROM (
-              SELECT guuid, hosid, row_number() OVER (PARTITION BY guuid ORDER BY createtime, hosid NULLS FIRST) AS rn
+              SELECT guuid, hosid, row_number() OVER (PARTITION BY guuid ORDER BY createtime, hosid NULLS LAST) AS rn
               FROM ad_loads WHERE createtime IS NOT NULL AND guuid IS NOT NULL) WHERE rn = 1),
-l AS (SELECT hosid, {_DAY} AS day, adid, count(*) AS load_pv, count(DISTINCT guuid) AS load_uv
+l AS (SELECT hosid, {_DAY} AS day, adid, count(guuid) AS load_pv, count(DISTINCT guuid) AS load_uv
       FROM ad_loads WHERE createtime IS NOT NULL GROUP BY 1, 2, 3),
 p AS (SELECT vs.hosid, {_DAY} AS day, adid, count(e.guuid) AS pv, count(DISTINCT e.guuid) AS uv
       FROM ad_plays e JOIN vs USING (guuid) WHERE createtime IS NOT NULL GROUP BY 1, 2, 3),

@@ -21,7 +21,8 @@ from gatelog.operators.graph import connected_components
 from gatelog.operators.loginlog import timed_logins
 from gatelog.sources.tables import union_sources
 
-RETENTION_PERIODS = (1, 2, 3, 4, 5, 6, 7, 10, 14, 21, 30, 60, 90)
+#: Look-back days: each day of a week, then longer steps up to a year.
+RETENTION_PERIODS = (*range(1, 8), 10, 14, 21, *range(30, 361, 30))
 
 
 def bindings(portal_users: DataFrame) -> DataFrame:
@@ -163,7 +164,7 @@ u AS (SELECT open_id, min(day) AS first_day, max(CASE WHEN day = DATE '2025-11-3
       FROM d GROUP BY 1),
 c AS (SELECT first_day, count(*) AS size, sum(on_r) AS kept FROM u GROUP BY 1),
 p AS (SELECT CAST(p AS INTEGER) AS time_step, CAST(DATE '2025-11-30' - CAST(p AS INTEGER) AS DATE) AS day
-      FROM (VALUES (1), (2), (3), (4), (5), (6), (7), (10), (14), (21), (30), (60), (90)) v(p))
+      FROM (VALUES {', '.join(f'({p})' for p in RETENTION_PERIODS)}) v(p))
 SELECT 'wx3f9a0c71d2e4b6a8' AS app_id, p.time_step, coalesce(c.size, 0) AS subscribe_add,
   CASE WHEN coalesce(c.size, 0) = 0 THEN 0.0 ELSE round(c.kept / c.size, 4) END AS remain_rate,
   CAST((p.day - DATE '1970-01-01') AS BIGINT) * 86400000 - 28800000 AS create_time

@@ -34,32 +34,41 @@ METRICS = [("users", "userOnlineQty"), ("upflow", "upflow"), ("downflow", "downf
 MESSAGE_BUCKETS = 11
 
 
-def _plain(text: Column) -> Column:
-    """A number in exponent form, as the JSON reader gives large and small ones, written out in digits."""
+EXPONENT = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
+
+
+def _plain(text: Column, value: Column) -> Column:
+    """A number in exponent form, as the JSON reader gives large and small ones, written out in digits; a string stays as it is."""
     digits = F.regexp_replace(F.format_string("%.330f", text.try_cast("double")), r"\.?0+$", "")
-    return F.when(text.rlike(r"^-?[0-9]\.[0-9]+E-?[0-9]+$"), digits).otherwise(text)
+    return F.when(text.rlike(EXPONENT) & (F.schema_of_variant(value) != "STRING"), digits).otherwise(text)
+
+
+def _items(item: str) -> Column:
+    """The data items of each body, each a map from strings to ``item``; a body is a field of a larger document, whose last
+    field is only reached if nothing follows the body's own end."""
+    parsed = F.from_json(F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}')),
+                         f"body struct<errmsg string, data array<map<string,{item}>>>, complete boolean")
+    return F.when(parsed["complete"] & (parsed["body"]["errmsg"] == "success"), parsed["body"]["data"])
 
 
 def normalize_telemetry(responses: DataFrame, camel_vendors=CAMEL_VENDORS,
                         overrides: DataFrame | None = None) -> DataFrame:
     """One 21-column telemetry row per data item of each successful poll; invalid JSON gives nothing.
 
-    The body is parsed as a field of a larger document, whose last field is
-    only reached if nothing follows the body's own end.
+    Bodies with text like a number in exponent form are parsed again, to see which of these are strings.
 
     ``overrides`` (gwid, userOnlineQty) replaces the reported online-user count
     of listed gateways, for gateways whose own counter is known to be wrong.
     """
-    parsed = responses.select(
-        "vendor", "fetched_at",
-        F.from_json(F.concat(F.lit('{"body":'), "body", F.lit(',"complete":true}')),
-                    "body struct<errmsg string, data array<map<string,string>>>, complete boolean").alias("j"))
-    items = (parsed.where(F.col("j.complete") & (F.col("j.body.errmsg") == "success"))
-             .select("vendor", "fetched_at", F.explode("j.body.data").alias("d")))
+    parsed = responses.select("vendor", "fetched_at", "body", _items("string").alias("texts"))
+    unclear = F.exists(F.flatten(F.transform("texts", F.map_values)), lambda v: v.rlike(EXPONENT))
+    items = parsed.withColumn("values", F.when(unclear, _items("variant"))).select(
+        "vendor", "fetched_at", F.posexplode("texts").alias("i", "d"), "values").withColumn("v", F.get("values", F.col("i")))
     camel = F.col("vendor").isin(list(camel_vendors))
     cols = [F.col("vendor").alias("supplier"), F.col("d").getItem("gwid").alias("acid"), F.lit("").alias("hosid")]
     for out, snake, camel_key in POLL_FIELDS:
-        cols.append(_plain(F.when(camel, F.col("d").getItem(camel_key)).otherwise(F.col("d").getItem(snake))).alias(out))
+        key = F.when(camel, F.lit(camel_key)).otherwise(F.lit(snake))
+        cols.append(_plain(F.col("d")[key], F.col("v")[key]).alias(out))
     cols.append(F.unix_seconds("fetched_at").alias("recordTime"))
     rows = items.select(*cols)
     if overrides is None:

@@ -291,3 +291,22 @@ def test_hour_pairs_cut_to_shorter_list(spark):
     got = sorted((r.pos, r.first_hour, r.first_days, r.last_hour, r.last_days)
                  for r in visits.hour_histogram_pairs(hist, "week").collect())
     assert got == [(1, 8, 2, 12, 1), (2, 9, 1, 18, 3)]
+
+
+def test_ad_loads_without_visitor_or_site(spark):
+    """Loads made up for the test: ann's first two loads tie, one of them without a site, and one load has no visitor."""
+    day = 1_760_500_000_000
+    loads = spark.createDataFrame([("ann", "7", "x", day), ("ann", None, "x", day), ("ann", None, "x", day + 5), (None, "8", "x", day), (None, "7", "x", day)],
+                                  "guuid string, hosid string, adid string, createtime long")
+    plays = spark.createDataFrame([("ann", "x", day + 1)], "guuid string, adid string, createtime long")
+    got = {tuple(r)[0]: tuple(r)[3:] for r in ads.ad_funnel_by_site(loads, plays, plays.limit(0)).collect()}
+    assert got == {"7": (1, 1, 1, 1, 0, 0), None: (2, 1, 0, 0, 0, 0), "8": (0, 0, 0, 0, 0, 0)}
+
+
+def test_retention_looks_back_up_to_a_year(spark):
+    """Users made up for the test: two joined 120 days before the report day, one of whom is active on it."""
+    end, step = 1_764_460_800_000, 86_400_000  # 2025-11-30 in UTC+8
+    rows = [("a", end - 120 * step), ("b", end - 120 * step), ("a", end), ("c", end - 360 * step), ("d", end - 100 * step), ("e", end - 390 * step)]
+    data = spark.createDataFrame([("app", user, 1, time) for user, time in rows], "app_id string, open_id string, subscribe int, create_time long")
+    got = {r.time_step: (r.subscribe_add, r.remain_rate) for r in subscribers.cohort_retention(spark, data, "app", "2025-11-30").collect()}
+    assert got == {120: (2, 0.5), 360: (1, 0.0)}

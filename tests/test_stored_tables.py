@@ -102,3 +102,9 @@ def test_telemetry_numbers_are_plain_and_bodies_whole(spark):
                                   "vendor string, body string").withColumn("fetched_at", F.timestamp_seconds(F.lit(5)))
     rows = telemetry.normalize_telemetry(polls).select("upflow", "downflow", "cpu", "status", "ram").collect()
     assert [tuple(r) for r in rows] == [("123456789.5", "10000000000", "0.00001", "7", None)]
+    values = {'"1.5E10"': "1.5E10", "1.5E10": "15000000000", "-2e-7": "-0.0000002", '"007"': "007", "12.0": "12.0", "null": None, "true": "true",
+              "12345678901234567890": "12345678901234567890", '" x"': " x"}
+    for text, plain in values.items():
+        body = f'{{"errmsg": "success", "data": [{{"gwid": 5, "cpuUsed": {text}}}]}}'
+        poll = spark.createDataFrame([("zenith", body)], "vendor string, body string").withColumn("fetched_at", F.timestamp_seconds(F.lit(5)))
+        assert [tuple(r) for r in telemetry.normalize_telemetry(poll).select("acid", "cpu").collect()] == [("5", plain)], text
