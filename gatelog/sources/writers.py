@@ -6,8 +6,14 @@ then renamed into place, so readers never see a half-written table:
 
 * Report tables (funnels, user status) are a folder of numbered versions;
   readers take the highest.
-* Day tables have Spark's usual ``dat=20251015`` folders.  A replaced partition
-  is kept below ``_replaced``, which Spark does not read.
+* Day tables have Spark's usual ``dat=20251015`` folders.  A replacement counts
+  as soon as all of its partitions are written, which one rename of their folder
+  states.  Then they take their places one by one.  ``read_partitions`` reads
+  those that are still on their way where they are, so a run that is stopped at
+  any point leaves every day readable, and the next run goes on with it.
+  Readers that list the folder themselves miss a day between two renames.  A
+  replaced partition is kept below ``_replaced``, which Spark does not read.
+  One run at a time may write to a table.
 
 Pruning old versions is left to the table's owner.  The renames are atomic on
 HDFS and local disks.
@@ -17,6 +23,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -181,38 +188,53 @@ def publish_snapshot(df: DataFrame, table_root: str) -> str:
     return _publish(df.sparkSession, table_root, lambda folder: write_parquet(df, folder))
 
 
+def _ready(spark: SparkSession, root: str) -> list[str]:
+    """Folders with complete partitions that are not all in their places."""
+    return [f"{root}/{name}" for name in _folders(spark, root, "_ready-")]
+
+
+def _settle(spark: SparkSession, root: str, prefix: str) -> None:
+    """Move partitions that are ready to their places; a run that was stopped here can be repeated."""
+    for folder in _ready(spark, root):
+        replaced = f"{root}/_replaced/{folder.rsplit('-', 1)[1]}"
+        for name in _folders(spark, folder, prefix):
+            fs, current = _fs(spark, f"{root}/{name}")
+            if fs.exists(current):
+                _rename(spark, f"{root}/{name}", f"{replaced}/{name}")
+            _rename(spark, f"{folder}/{name}", f"{root}/{name}")
+        _rename(spark, folder, f"{replaced}/_settled")
+
+
 def publish_partitions(df: DataFrame, table_root: str, partition_col: str = "dat") -> list[str]:
     """Replace the partitions that ``df`` has rows for; the others stay as they are.
 
     An empty ``df`` changes nothing, and a rerun gives the same partitions.
     Returns the values whose partitions were replaced.
     """
-    spark, root, mark = df.sparkSession, table_root.rstrip("/"), uuid.uuid4().hex
-    unfinished = f"{root}/_unfinished-{mark}"
-    write_parquet(df, unfinished, partition_by=[partition_col])
-    touched = _folders(spark, unfinished, f"{partition_col}=")
-    for name in touched:
-        fs, current = _fs(spark, f"{root}/{name}")
-        replaced = f"{root}/_replaced/{mark}/{name}" if fs.exists(current) else None
-        if replaced:
-            _rename(spark, f"{root}/{name}", replaced)
-        try:
-            _rename(spark, f"{unfinished}/{name}", f"{root}/{name}")
-        except Exception:
-            if replaced:
-                _rename(spark, replaced, f"{root}/{name}")
-            raise
-    return [name[len(partition_col) + 1:] for name in touched]
+    spark, root, mark, prefix = df.sparkSession, table_root.rstrip("/"), uuid.uuid4().hex, f"{partition_col}="
+    write_parquet(df, f"{root}/_unfinished-{mark}", partition_by=[partition_col])
+    touched = _folders(spark, f"{root}/_unfinished-{mark}", prefix)
+    _settle(spark, root, prefix)
+    if touched:
+        _rename(spark, f"{root}/_unfinished-{mark}", f"{root}/_ready-{mark}")
+        _settle(spark, root, prefix)
+    return [name[len(prefix):] for name in touched]
 
 
 def read_partitions(spark: SparkSession, table_root: str, partition_col: str = "dat",
                     schema: StructType | None = None) -> DataFrame | None:
     """A day table, or None while it has no partition; ``schema`` sets the order and types of its columns."""
-    if not _folders(spark, table_root, f"{partition_col}="):
+    root, prefix = table_root.rstrip("/"), f"{partition_col}="
+    folders = {name: root for name in _folders(spark, root, prefix)}
+    for ready in _ready(spark, root):
+        folders |= dict.fromkeys(_folders(spark, ready, prefix), ready)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    parts = [reader.option("basePath", base).parquet(*[f"{base}/{name}" for name in folders if folders[name] == base])
+             for base in sorted(set(folders.values()))]
+    if not parts:
         return None
-    if schema is None:
-        return spark.read.parquet(table_root)
-    return spark.read.schema(schema).parquet(table_root).select(*schema.names)
+    table = reduce(DataFrame.unionByName, parts)
+    return table if schema is None else table.select(*schema.names)
 
 
 # Each of these stores the result of a job and returns the table as it then is.

@@ -71,6 +71,41 @@ def test_an_unfinished_version_is_not_read(spark):
     assert writers.read_snapshot(spark, root).collect() == rows.collect()
 
 
+def test_a_stop_at_any_point_leaves_every_day_readable(spark, monkeypatch):
+    """The publishing of two new days is stopped before each of its renames in turn."""
+    def days(of, **rows):
+        return spark.createDataFrame([(day, f"{of} {i}") for day, n in rows.items() for i in range(n)], "dat string, text string")
+
+    def read(root):
+        return sorted(tuple(r) for r in writers.read_partitions(spark, root).select("dat", "text").collect())
+
+    rename, stopped = writers._rename, 0
+    before, after = days("old", d1=2, d2=1, d3=3), days("new", d2=2, d3=1, d4=1)
+    old, new = sorted(map(tuple, before.collect())), sorted(map(tuple, [*before.where("dat = 'd1'").collect(), *after.collect()]))
+    for stop_at in range(20):
+        root, calls = scratch_path(spark, "stopped"), iter(range(20))
+        writers.publish_partitions(before, root)
+
+        def stopping(*folders):
+            if next(calls) == stop_at:
+                raise KeyboardInterrupt
+            rename(*folders)
+
+        monkeypatch.setattr(writers, "_rename", stopping)
+        try:
+            writers.publish_partitions(after, root)
+        except KeyboardInterrupt:
+            stopped += 1
+            assert read(root) == (old if stop_at == 0 else new)
+        monkeypatch.setattr(writers, "_rename", rename)
+        writers.publish_partitions(days("other", d5=1), root)
+        assert read(root) == [*(old if stop_at == 0 else new), ("d5", "other 0")]
+        assert spark.read.parquet(root).count() == len(read(root)) and not writers._ready(spark, root)
+        if stop_at >= stopped:
+            break
+    assert stopped == 7  # one rename states that all days are there, two of the three replace one, and the empty folder goes last
+
+
 def test_text_keeps_every_value(spark):
     rows = spark.createDataFrame([("a\tb", 1, 0.5), ("line\nbreak\r", None, None), ("\\t \\\\N", 2, 1e-9), ("", 3, 1e30), (None, 4, -0.0), ("\\N", 5, 2.0)],
                                  "s string, n int, x double")
