@@ -38,13 +38,14 @@ def compact_device(c, strip: str = ":-") -> Column:
     return F.translate(F.upper(F.trim(col(c))), strip, "")
 
 
-def colon_mac(c) -> Column:
-    """A 12-character id gets a ':' after every two characters; others are kept.
+def colon_mac(c, strict: bool = False) -> Column:
+    """A 12-character id gets a ':' after every two characters; others are kept or, if ``strict``, become NULL.
 
     The input is expected to be trimmed and upper-cased already.
     """
     c = col(c)
-    return F.when(F.length(c) == 12, F.regexp_replace(c, "(..)(?!$)", "$1:")).otherwise(c)
+    formatted = F.when(F.length(c) == 12, F.regexp_replace(c, "(..)(?!$)", "$1:"))
+    return formatted if strict else formatted.otherwise(c)
 
 
 def colon_device(c, unquote: bool = False) -> Column:
@@ -82,11 +83,12 @@ def number_or_zero(c) -> Column:
     return F.coalesce(digits_to_long(c), F.lit(0).cast("bigint"))
 
 
-def rate(numerator, denominator, digits: int = 4) -> Column:
-    """Rounded ratio; 0 when either side is 0 or NULL."""
+def rate(numerator, denominator, digits: int | None = 4) -> Column:
+    """Ratio, rounded unless ``digits`` is None; 0 when either side is 0 or NULL."""
     n, d = col(numerator), col(denominator)
+    ratio = n.cast("double") / d.cast("double")
     return F.when((F.coalesce(n, F.lit(0)) == 0) | (F.coalesce(d, F.lit(0)) == 0), F.lit(0.0)) \
-        .otherwise(F.round(n.cast("double") / d.cast("double"), digits))
+        .otherwise(ratio if digits is None else F.round(ratio, digits))
 
 
 # --------------------------------------------------------------------------

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatelog.functions.columns import day_start_ms, local_day
+from gatelog.functions.columns import day_start_ms, local_day, rate
+from gatelog.operators.sequences import running_totals
 
 AD_LOAD_FIELDS = ["uid", "adid", "guuid", "guuidctime", "url", "referer", "hosid", "gwid", "ua", "ip",
                   "createtime"]
@@ -85,6 +86,23 @@ def load_counts(loads: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("load_pv"), F.count_distinct("guuid").alias("load_uv"))
 
 
+def ad_exposure_response(loads: DataFrame, clicks: DataFrame) -> DataFrame:
+    """(adid, exposure, shown, clicked, click_rate): how many of the visitors who saw an ad for the n-th time clicked on it then.
+
+    An exposure is a distinct load time of a visitor and ad; a click belongs to
+    the latest exposure at or before it.  Both are put in one order, in which
+    the running number of exposures is the number of the exposure itself and of
+    each click after it, so no click is joined to all loads of its visitor.
+    """
+    def seen(events: DataFrame, loaded: int) -> DataFrame:
+        return events.where("createtime IS NOT NULL AND guuid IS NOT NULL") \
+            .select("guuid", "adid", "createtime", F.lit(1 - loaded).alias("after"), F.lit(loaded).alias("loaded")).distinct()
+    numbered = running_totals(seen(loads, 1).union(seen(clicks, 0)), ["guuid", "adid"], ["createtime", "after"], "loaded", name="exposure")
+    visitors = numbered.where("exposure > 0").groupBy("adid", "exposure", "guuid").agg((F.min("loaded") == 0).alias("clicked"))
+    return visitors.groupBy("adid", "exposure").agg(F.count("*").alias("shown"), F.count_if("clicked").alias("clicked")) \
+        .withColumn("click_rate", rate("clicked", "shown", digits=None))
+
+
 def ingest_ad_load_log(loads: DataFrame) -> DataFrame:
     """Typed 11-field ad-load rows with a time: trimmed strings (blank -> NULL) and a yyyyMMdd ``day``."""
     def text(c):
@@ -123,6 +141,15 @@ SELECT l.hosid, l.day, l.adid, l.load_pv, l.load_uv, coalesce(p.pv, 0) AS play_p
 FROM l LEFT JOIN p ON p.hosid IS NOT DISTINCT FROM l.hosid AND p.day = l.day AND p.adid = l.adid
 LEFT JOIN c ON c.hosid IS NOT DISTINCT FROM l.hosid AND c.day = l.day AND c.adid = l.adid"""
 
+AD_EXPOSURE_RESPONSE_SQL = """
+WITH l AS (SELECT guuid, adid, createtime, lead(createtime) OVER w AS until, row_number() OVER w AS exposure
+           FROM (SELECT DISTINCT guuid, adid, createtime FROM ad_loads WHERE createtime IS NOT NULL AND guuid IS NOT NULL)
+           WINDOW w AS (PARTITION BY guuid, adid ORDER BY createtime)),
+s AS (SELECT adid, exposure, count(*) AS shown, count(*) FILTER (WHERE EXISTS (
+        SELECT 1 FROM ad_clicks c WHERE c.guuid = l.guuid AND c.adid = l.adid AND c.createtime >= l.createtime
+          AND (l.until IS NULL OR c.createtime < l.until))) AS clicked FROM l GROUP BY 1, 2)
+SELECT adid, exposure, shown, clicked, clicked / shown AS click_rate FROM s"""
+
 AD_FUNNEL_DAILY_SQL = f"""
 WITH l AS (SELECT {_DAY} AS day, adid, count(guuid) AS pv, count(DISTINCT guuid) AS uv FROM ad_loads
            WHERE createtime IS NOT NULL GROUP BY 1, 2),

@@ -243,6 +243,27 @@ def return_visits(visits: DataFrame, month: str) -> DataFrame:
     return seen.where("days > 0").select("device", "returned", features.cast("array<double>").alias("features"))
 
 
+def rank_return_predictors(visits: DataFrame, month: str) -> DataFrame:
+    """(measure, auc, returned, others): how well each measure of a device's visits in ``month`` alone tells who comes back the next.
+
+    ``visits`` has ``device``, ``hosid``, ``logtime`` and ``day`` of every event.
+    There is a row for each measure even without devices.
+    """
+    start = F.lit(month).cast("date")
+    now, later = [(F.col("day") >= F.add_months(start, i)) & (F.col("day") < F.add_months(start, i + 1)) for i in (0, 1)]
+    days = visits.where(now | later).groupBy("device", "day", "hosid").agg(F.count("*").alias("events"), F.max("logtime").alias("latest"))
+
+    def this_month(c: str):
+        return F.when(now, F.col(c))
+    measures = {"visit_days": F.count_distinct(this_month("day")), "events": F.sum(this_month("events")),
+                "sites": F.count_distinct(this_month("hosid")), "latest_time": F.max(this_month("latest"))}
+    seen = days.groupBy("device").agg(*[m.alias(name) for name, m in measures.items()], F.max(later.cast("int")).alias("label")).where("visit_days > 0")
+    names = F.explode(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("score")) for m in measures]))
+    areas = area_under_roc(seen.select(names.alias("m"), "label").select("m.*", "label"), groups=["measure"])
+    wanted = visits.sparkSession.createDataFrame([(m,) for m in measures], "measure string")
+    return wanted.join(areas, "measure", "left").select("measure", "auc", *[F.coalesce(c, F.lit(0)).alias(name) for c, name in (("positives", "returned"), ("negatives", "others"))])
+
+
 def predict_return_visits(visits: DataFrame, train_month: str, score_month: str, folder: str) -> DataFrame:
     """(device, returned, score): how likely the devices of ``score_month`` are to come back the month after.
 
@@ -561,6 +582,20 @@ SELECT sum(tp) / sum(support) AS accuracy, 1 - sum(tp) / sum(support) AS error,
   sum(CASE WHEN pred + support > 0 THEN 2 * tp / (pred + support) ELSE 0 END * support) / sum(support) AS weighted_f1
 FROM k"""
 
+RANK_RETURN_PREDICTORS_SQL = """
+WITH r AS (SELECT replace(replace(upper(trim(usermac)), ':', ''), '-', '') AS device, hosid, logtime,
+             DATE '1970-01-01' + CAST(floor((logtime + 28800000) / 86400000) AS INTEGER) AS day
+           FROM login_flow WHERE logtime IS NOT NULL AND usermac IS NOT NULL),
+d AS (SELECT device, count(DISTINCT day) AS visit_days, count(*) AS events, count(DISTINCT hosid) AS sites, max(logtime) AS latest_time,
+        device IN (SELECT device FROM r WHERE day BETWEEN DATE '2025-11-01' AND DATE '2025-11-30') AS back
+      FROM r WHERE device <> '' AND day BETWEEN DATE '2025-10-01' AND DATE '2025-10-31' GROUP BY device),
+m AS (UNPIVOT (SELECT back, visit_days, events, sites, CAST(latest_time AS BIGINT) AS latest_time FROM d)
+      ON visit_days, events, sites, latest_time INTO NAME measure VALUE score),
+k AS (SELECT measure, back, rank() OVER (PARTITION BY measure ORDER BY score) + (count(*) OVER (PARTITION BY measure, score) - 1) / 2 AS place FROM m),
+s AS (SELECT measure, count(*) FILTER (WHERE back) AS returned, count(*) FILTER (WHERE NOT back) AS others, sum(place) FILTER (WHERE back) AS places
+      FROM k GROUP BY measure)
+SELECT measure, (places - returned * (returned + 1) / 2) / (returned * others) AS auc, returned, others FROM s"""
+
 REGRESSION_METRICS_SQL = """
 WITH d AS (SELECT CAST(l.l_extendedprice AS DOUBLE) AS y, CAST(l.l_quantity AS DOUBLE) * CAST(p.p_retailprice AS DOUBLE) AS p
            FROM lineitem l JOIN part p ON l.l_partkey = p.p_partkey),

@@ -137,9 +137,9 @@ def first_seen_across_exports(portal_users: DataFrame, login_lines: DataFrame) -
 _COLON = ("CASE WHEN length(upper(trim(replace(user_mac, '\"', '')))) = 12 THEN "
           + " || ':' || ".join(f"substr(upper(trim(replace(user_mac, '\"', ''))), {i}, 2)" for i in range(1, 13, 2))
           + " ELSE upper(trim(replace(user_mac, '\"', ''))) END")
-_BOUND = ("CASE WHEN regexp_full_match(bind_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+BOUND_AT_SQL = ("CASE WHEN regexp_full_match(bind_time, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
           "THEN try_strptime(bind_time || ' +0800', '%Y-%m-%d %H:%M:%S %z') END")
-_BIND = f"""(SELECT *, {_COLON} AS device, {_BOUND} AS bound_at FROM portal_users
+_BIND = f"""(SELECT *, {_COLON} AS device, {BOUND_AT_SQL} AS bound_at FROM portal_users
   WHERE user_mac IS NOT NULL AND trim(user_mac) <> '')"""
 
 FIRST_SEEN_DEVICE_SQL = f"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatelog.operators import ads, loginlog, subscribers
+from gatelog.operators import ads, devices, loginlog, subscribers
 from gatelog.session import scratch_path
 from gatelog.sources.tables import read_table
 from gatelog.sources.writers import store_partitions, store_table, store_text, store_upserts, upsert
@@ -104,6 +104,20 @@ def upsert_ad_report(spark: SparkSession, data_dir: str, cut_day: str = "2025110
     return upsert(report, update, ["hosid", "day", "adid"], ["load_pv", "load_uv"])
 
 
+def ad_exposure_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the click rate of each ad changes with the number of times a visitor has seen it."""
+    loads, _, clicks = _ad_logs(spark, data_dir)
+    return ads.ad_exposure_response(loads, clicks)
+
+
+def device_registry(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """All devices that any log has seen, in ``devices``; rows with other ids are set apart in ``rejected``."""
+    root = table_root or scratch_path(spark, "device-registry")
+    seen = devices.device_sightings(*[read_table(spark, data_dir, name) for name in ("login_flow", "auth_flow", "login_log", "portal_users")])
+    store_table(devices.unusable_sightings(seen), f"{root}/rejected", "rejected")
+    return store_table(devices.device_registry(seen), f"{root}/devices", "devices")
+
+
 def ingest_ad_load_log(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """The typed ad load log, stored by day."""
     return store_partitions(ads.ingest_ad_load_log(read_table(spark, data_dir, "ad_loads")), table_root, "ad-loads", "day")

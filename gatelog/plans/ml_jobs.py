@@ -74,6 +74,11 @@ def predict_return_visits(spark: SparkSession, data_dir: str, train_month: str =
     return ml.predict_return_visits(rows, train_month, score_month, folder or scratch_path(spark, "return-visits"))
 
 
+def rank_return_predictors(spark: SparkSession, data_dir: str, month: str = "2025-10-01") -> DataFrame:
+    """Which measure of a month's visits tells best who comes back the next month."""
+    return ml.rank_return_predictors(visits.device_rows(read_table(spark, data_dir, "login_flow")), month)
+
+
 def naive_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.naive_bayes(_vectors(spark, data_dir))
 
