@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gatelog.operators import telemetry
-from gatelog.plans import clickstream_jobs, funnel_jobs, log_jobs, visit_jobs
+from gatelog.plans import clickstream_jobs, funnel_jobs, log_jobs, visit_jobs, warehouse
 from gatelog.session import scratch_path
 from gatelog.sources import writers
 
@@ -57,6 +57,17 @@ def test_day_tables_keep_other_days(spark, odd_dir, job):
     assert spark.read.parquet(path).count() == len(want) + 1
 
 
+def test_the_nightly_load_can_be_repeated(spark, odd_dir):
+    path = scratch_path(spark, "nightly")
+    first = _rows(warehouse.nightly_warehouse_load(spark, odd_dir, path))
+    tables = ["login_log", "pageviews", "telemetry", "rejected"]
+    before = {t: _rows(spark.read.parquet(f"{path}/{t}")) for t in tables}
+    assert _rows(warehouse.nightly_warehouse_load(spark, odd_dir, path)) == first
+    assert {t: _rows(spark.read.parquet(f"{path}/{t}")) for t in tables} == before
+    reasons = {r.reason for r in spark.read.parquet(f"{path}/rejected").select("reason").distinct().collect()}
+    assert reasons == {"no_time", "field_count", "test_batch", "bad_time", "unknown_message", "repeated_message"}
+
+
 def test_an_unfinished_version_is_not_read(spark):
     root = scratch_path(spark, "unfinished")
     rows = spark.createDataFrame([(1,)], "n int")
