@@ -212,10 +212,13 @@ def cluster_costs(features: DataFrame, ks: Sequence[int] = range(1, 10), seeds:
 # --------------------------------------------------------------------------
 
 def logistic_classifier(vectors: DataFrame, label: str = "binary", max_iter: int = 100, reg: float = 0.0,
-                        threshold: float = 0.5) -> DataFrame:
-    """(vec_id, label, prediction, probability, intercept, weights) of a binary logistic model."""
+                        threshold: float = 0.5, overrides: dict[str, object] | None = None) -> DataFrame:
+    """(vec_id, label, prediction, probability, intercept, weights) of a binary logistic model.
+
+    ``overrides`` sets parameters of the estimator by their Spark names for this fit.
+    """
     lr = LogisticRegression(labelCol=label, maxIter=max_iter, regParam=reg, threshold=threshold)
-    model = lr.fit(vectors)
+    model = lr.fit(vectors, {lr.getParam(name): value for name, value in (overrides or {}).items()})
     weights = [float(x) for x in model.coefficients]
     return (model.transform(vectors)
             .select("vec_id", F.col(label).alias("label"), "prediction",

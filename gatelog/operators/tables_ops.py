@@ -192,10 +192,12 @@ def sample_shares(df: DataFrame, sampled: DataFrame, key: str) -> DataFrame:
                     F.coalesce(F.col("a.rows_after"), F.lit(0)).alias("rows_after"), share.alias("share_before"))
 
 
-def random_table(spark: SparkSession, rows: int, seed: int, partitions: int | None = None) -> DataFrame:
-    """(id, x): ``rows`` independent N(0,1) draws; the same seed, rows and partitions give the same table."""
+def random_table(spark: SparkSession, rows: int, seed: int, partitions: int | None = None, size: int | None = None) -> DataFrame:
+    """(id, x): ``rows`` independent N(0,1) draws, or vectors of ``size`` draws; the same arguments give the same table."""
     n_parts = partitions or (rows // 1_000_000 + 1)
-    return spark.range(0, rows, 1, n_parts).select(F.col("id"), F.randn(seed).alias("x"))
+    # Partition p draws from seed + p, so the positions of a vector take seeds that lie a partition count apart.
+    draws = [F.randn(seed + i * n_parts) for i in range(size or 1)]
+    return spark.range(0, rows, 1, n_parts).select(F.col("id"), (F.array(*draws) if size else draws[0]).alias("x"))
 
 
 def drawn_shares(df: DataFrame, key: str, rate: float, seed: int) -> DataFrame:

@@ -5,9 +5,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from gatelog.functions.columns import DAY_MS, HOUR_MS, colon_mac, compact_device, year_week_monday
+from gatelog.functions.columns import DAY_MS, HOUR_MS, colon_mac, compact_device, rate, year_week_monday
 from gatelog.operators import ads, clickstream, funnels, graph, loginlog, subscribers, visits
-from gatelog.operators.tables_ops import cells_to_rows, rows_to_cells
+from gatelog.operators.tables_ops import cells_to_rows, rows_to_cells, valid_rows
 
 D0 = dt.datetime(2015, 12, 23, tzinfo=dt.timezone.utc)
 
@@ -32,7 +32,7 @@ def test_ad_funnel_attribution(spark):
 
 
 def _login_lines(spark, rows):
-    """Login-log lines (tab-separated, 18 fields) for (user_name, local time) pairs; all values made up."""
+    """Login-log lines (tab-separated, 18 fields) for (user_name, local time) pairs; all other values are made up."""
     lines = []
     for i, (user, when) in enumerate(rows):
         f = ["portal", str(i), "GW1", "1", user, str(when), "", "AABBCCDDEEFF", "10.0.0.1", "ua", "1", "1",
@@ -310,3 +310,34 @@ def test_retention_looks_back_up_to_a_year(spark):
     data = spark.createDataFrame([("app", user, 1, time) for user, time in rows], "app_id string, open_id string, subscribe int, create_time long")
     got = {r.time_step: (r.subscribe_add, r.remain_rate) for r in subscribers.cohort_retention(spark, data, "app", "2025-11-30").collect()}
     assert got == {120: (2, 0.5), 360: (1, 0.0)}
+
+
+def _view(**fields):
+    """A page-view message made up for the test."""
+    values = dict(pid="p1", guuid="g1", guuidCTime="1760457600999", uuid="u1", uuidCTime="", pageTitle="Home", url="", referer="r", language="zh", cookieEnabled="1",
+                  sw="360", sh="640", prevPID="", prevTime="", ua="", ip="10.0.0.1", createTime="1760457601999") | fields
+    return "\t".join(values[f] for f in clickstream.PAGEVIEW_FIELDS)
+
+
+def test_enriched_page_views(spark):
+    host, phone = clickstream.PORTAL_HOST, "Mozilla/5.0 (iPhone; CPU iPhone OS 9_1) AppleWebKit MicroMessenger/6.3"
+    values = [_view(url=f"http://{host}/v3/2-ABCDEFGHIJ12/topic/7-123.html?from=home&adv=45", ua=phone),
+              _view(pid="p2", url=f"http://{host}/v2/1-B/pregnant/cjglist/48-9.html", createTime=" "), _view(pid="p3", createTime="soon"), _view(pid="p4", uuidCTime="x")]
+    messages = spark.createDataFrame([(i, i, "site-sitePVv3_1", v) for i, v in enumerate(values)], "msg_id long, arrival_ts long, msg_key string, msg_value string")
+    rows = {r.site_id: r.asDict() for r in clickstream.enrich_pageviews(clickstream.pageviews(messages)).collect()}
+    assert sorted(rows) == ["p1", "p2"]
+    want = dict(site_uuid="g1", site_uuid_ctime=1760457600, ptitle="Home", attime="", resolution="360x640", ctime=1760457601, uuid_ctime=None, language="zh",
+                browser="WeChat", os="iOS", tag_key="index_focus", supp_id="2", gw_id="ABCDEFGHIJ12", portal_version="v3", from_page="advindexfocus",
+                content_id="123", advid="45", channel_id="", appid="")
+    assert {k: rows["p1"][k] for k in want} == want
+    want = dict(ctime=None, browser="", os="", tag_key="byzn", supp_id="1", gw_id="B", portal_version="v2", channel_id="48", channel_list_id="9", content_id="")
+    assert {k: rows["p2"][k] for k in want} == want
+
+
+def test_ratios_rules_and_strict_device_ids(spark):
+    row = spark.range(1).select(rate(F.lit(1), F.lit(3)).alias("a"), rate(F.lit(1), F.lit(3), None).alias("b"), rate(F.lit(1), F.lit(0)).alias("c"),
+                                rate(F.lit(None).cast("int"), F.lit(3)).alias("d"), colon_mac(F.lit("AABBCCDDEEFF"), strict=True).alias("e"),
+                                colon_mac(F.lit("AABBCC"), strict=True).alias("f"), colon_mac(F.lit("AABBCC")).alias("g")).first()
+    assert tuple(row) == (0.3333, 1 / 3, 0.0, 0.0, "AA:BB:CC:DD:EE:FF", None, "AABBCC")
+    rows = spark.createDataFrame([("a", 1), ("null", 2), (" ", 3), ("bc", 4), (None, 5), ("d", 9)], "s string, n int")
+    assert [r.n for r in valid_rows(rows, {"s": {"not_blank": True, "length": 1}, "n": {"between": (1, 5)}}).collect()] == [1]

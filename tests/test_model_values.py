@@ -3,12 +3,13 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from gatelog.functions.sql_functions import register_functions
-from gatelog.operators import ml
+from gatelog.operators import ml, tables_ops
 from gatelog.plans import table_jobs
 from gatelog.session import scratch_path
 from gatelog.sources.tables import read_avro, read_table, write_avro
@@ -42,6 +43,31 @@ def test_classifiers_learn_the_labels_and_not_noise(vectors):
         assert all((e < 0.5) == learnt for e in squares), squares
 
 
+def test_parameters_can_be_set_for_one_fit(vectors):
+    plain, held = (ml.logistic_classifier(vectors, max_iter=20, overrides=o).first() for o in (None, {"regParam": 10.0, "threshold": 0.99}))
+    assert max(map(abs, held["weights"])) < 0.2 < max(map(abs, plain["weights"]))
+    assert ml.logistic_classifier(vectors, overrides={"regParam": 10.0, "threshold": 0.99}).where("prediction = 1").count() == 0
+
+
+def test_text_classifiers_learn_the_words_that_matter(spark):
+    """Texts made up for the test: those about noise are bad, whatever else they say."""
+    r = random.Random(5)
+    texts = [(i, " ".join([*(f"word{r.randrange(30)}" for _ in range(8)), "noise" if i % 2 else "music"]), float(i % 2)) for i in range(200)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, label double").checkpoint()
+    scored = ml.text_classifier(docs).collect()
+    assert len(scored) == 200 and all((s.probability > 0.8) == (s.label == 1) and s.prediction == s.label for s in scored)
+    tuned = ml.tune_text_classifier(docs, features_grid=(1, 1000), reg_grid=(0.01,)).collect()
+    assert {(t.num_features, t.reg) for t in tuned} == {(1000, 0.01)} and tuned[0].cv_auc > 0.95
+    assert sum(t.prediction == t.label for t in tuned) == 200
+
+
+def test_random_vectors_are_independent(spark):
+    rows = np.array([r.x for r in tables_ops.random_table(spark, 20_000, 7, partitions=4, size=3).orderBy("id").collect()])
+    assert rows.shape == (20_000, 3) and np.abs(np.corrcoef(rows.T) - np.eye(3)).max() < 0.05 and np.abs(rows.mean(0)).max() < 0.05
+    assert len(np.unique(rows)) == rows.size
+    assert rows[0].tolist() == tables_ops.random_table(spark, 20_000, 7, partitions=4, size=3).where("id = 0").first().x
+
+
 def test_a_saved_model_scores_as_before(spark, vectors):
     fitted = {r["vec_id"]: r["probability"] for r in ml.logistic_classifier(vectors, max_iter=50).collect()}
     loaded = ml.save_and_score(vectors, scratch_path(spark, "model")).collect()

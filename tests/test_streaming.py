@@ -61,7 +61,11 @@ def test_batch_scoped_pageviews_and_tokens(spark, sf001):
     streams.pageviews_by_batch(stream, f"{base}/pv", f"{base}/ck1")
     pv = spark.read.parquet(f"{base}/pv")
     assert pv.select("batch_id").distinct().count() == 2
-    assert pv.count() == clickstream.enrich_pageviews(clickstream.pageviews(messages)).count()
+    for batch in [r.batch_id for r in pv.select("batch_id").distinct().collect()]:  # one file each, so visits end with it
+        part = messages.where(F.pmod(F.col("msg_id"), F.lit(2)) == batch)
+        want = clickstream.pageview_table(clickstream.pageviews(part)).drop("msg_id", "arrival_ts")
+        got = pv.where(F.col("batch_id") == batch).select([F.col(c).cast(t) for c, t in want.dtypes])
+        assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not got.isEmpty()
     stream = streams.message_stream(spark, f"{base}/landing", messages.schema, max_files_per_trigger=1)
     streams.batch_token_counts(stream, f"{base}/tok", f"{base}/ck2")
     tok = spark.read.parquet(f"{base}/tok")
