@@ -97,6 +97,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def limit_python_batches(spark: SparkSession, size: int = 4 << 20) -> None:
+    """Hand rows to Python workers in batches of at most ``size`` bytes, from now on in this session.
+
+    The usual batches of 10,000 rows take hundreds of megabytes in each worker
+    if the rows are long texts, and as much again on the way there.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(size))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count (the default parallelism when it is not a number)."""
     value = spark.conf.get("spark.sql.shuffle.partitions", None)
