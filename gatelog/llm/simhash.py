@@ -28,8 +28,9 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatelog.llm.decontaminate import document_key
 from gatelog.operators.graph import connected_components
-from gatelog.session import checkpoint_root
+from gatelog.session import checkpoint_root, stored
 
 HASH_SEED = 42
 #: Each group of leading bits holds the whole balls of about this many fingerprints.
@@ -181,12 +182,18 @@ def keep_one_of_each_group(docs: DataFrame, words_per_shingle: int = 4, max_dist
     leave one.  Texts that are NULL, empty or blank have fingerprint 0 and are
     copies of each other.
     """
-    key, own, low = "__group", "__fingerprint", "__component"
-    hashed = with_fingerprint(docs, words_per_shingle, text, own)
-    groups = near_duplicate_groups(hashed.select(F.col(doc_id).alias("doc_id"), F.col(own).alias("fingerprint")), max_distance)
-    groups = groups.select(F.col("fingerprint").alias(own), F.col("group").alias(key), F.col("component_id").alias(low))
-    first = hashed.join(groups, own).where(F.col(doc_id).eqNullSafe(F.col(low)))
-    return first.dropDuplicates([key]).select(*[F.col(f"`{c}`") for c in docs.columns])
+    key = "__key"
+    hashed = stored(with_fingerprint(docs, words_per_shingle, text, "__fingerprint").select(
+        document_key(doc_id, text).alias("key"), F.col(doc_id).alias("doc_id"), F.col("__fingerprint").alias("fingerprint")), "fingerprints")
+    groups = near_duplicate_groups(hashed, max_distance)
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "key"))
+    of_print = hashed.groupBy("fingerprint").agg(first.alias("first"))
+    kept = stored(of_print.join(groups, "fingerprint").groupBy("group").agg(F.min("first").alias("first")).select(F.col("first.key").alias(key)), "kept-documents")
+    repeated = hashed.groupBy(F.col("key").alias(key)).agg(F.count("*").alias("n")).where("n > 1").join(kept, key, "left_semi").select(key)
+    rows = docs.withColumn(key, document_key(doc_id, text)).join(kept, key, "left_semi")
+    if not repeated.isEmpty():
+        rows = rows.join(repeated, key, "left_anti").union(rows.join(repeated, key, "left_semi").dropDuplicates([key]))
+    return rows.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str, words_per_shingle: int = 4, max_distance: int = 4) -> DataFrame:
