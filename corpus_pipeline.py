@@ -15,11 +15,12 @@ from gatelog.llm.langid import UNKNOWN, fit_languages, is_held_out, with_languag
 from gatelog.llm.mixing import mixed
 from gatelog.llm.pii import mask_personal_data
 from gatelog.llm.simhash import keep_one_of_each_group
-from gatelog.session import scratch_path
+from gatelog.session import limit_python_batches, scratch_path
 
 
 def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is in one of the languages that the labelled ones teach; those without letters go."""
+    limit_python_batches(spark)
     model = fit_languages(docs.where(~is_held_out(F.col("doc_id"))))
     judged = with_language(docs, model, name="__language")
     return judged.where(F.col("__language.lang") != UNKNOWN).drop("__language")
@@ -27,6 +28,7 @@ def in_a_known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document, the one with the smallest id, of each group of copies and near copies."""
+    limit_python_batches(spark)
     return keep_one_of_each_group(docs)
 
 
@@ -37,6 +39,7 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with personal data in their texts replaced by its kind and ``n_chars`` brought up to date."""
+    limit_python_batches(spark)
     return mask_personal_data(docs).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
