@@ -133,7 +133,7 @@ def with_slots(docs: DataFrame, weights: dict[str, float] | None = None, source:
     target = {s: (weights.get(s) or least) if weights else max(1, n) ** smoothing for s, n in sizes.items()}
     plan = schedule(docs.sparkSession, {s: n // block + 1 for s, n in sizes.items()}, target) \
         .select(F.col("name").alias("__name"), F.col("block").alias("__number"), F.col("slot").alias("__slot"))
-    own = [c for c in docs.columns if c not in ("slot", "offset")]
+    own = [c for c in docs.columns if c.lower() not in ("slot", "offset")]
     return placed.join(plan, (F.col(name) == F.col("__name")) & (F.col("__block") == F.col("__number"))).select(
         *[F.col(f"`{c}`") for c in own], F.col("__slot").alias("slot"), "offset")
 

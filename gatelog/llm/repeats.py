@@ -242,7 +242,7 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, text: str = "text", d
     joined = docs.withColumn("__key", key).join(
         _small_lists(spans.withColumnsRenamed({"key": "__key", "spans": "__spans"}), 1 + 2 * F.size("__spans")), "__key", "left")
     result = joined.withColumn("__cut", cut(data, F.col("__spans")))
-    return result.select(*[F.col(f"`{c}`") for c in docs.columns if c not in ("removed", "kept")],
+    return result.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("removed", "kept")],
                          F.col("__cut.removed").alias("removed"), F.col("__cut.kept").alias("kept"))
 
 

@@ -78,7 +78,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
     ones too; columns that already have one of the four names are replaced.
     """
     host, path = host_and_path(F.col(url))
-    others = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
+    others = [F.col(f"`{c}`") for c in pages.columns if c.lower() not in ("host", "path", "rule", "verdict")]
     parsed = pages.select(*others, host.alias("host"), path.alias("path"))
     labels = F.split("host", r"\.", -1)
     parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda n: F.array_join(F.slice(labels, n, F.size(labels) - n + 1), "."))
@@ -87,10 +87,10 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
         .withColumn("key", F.concat_ws(" ", turned(F.col("parent")), "path"))
     found = rule_of_each(named.select("key").distinct(), rules)
     best = named.join(found, "key").groupBy("host", "path").agg(F.max(F.struct(
-        F.length("found.rule").alias("size"), F.length("parent").alias("host_size"), "found.rule", "found.verdict")).alias("best"))
+        F.length("found.rule").alias("size"), F.length("parent").alias("host_size"), "found.rule", "found.verdict")).alias("__best"))
     return parsed.join(best, ["host", "path"], "left").select(
-        *[F.col(f"`{c}`") for c in parsed.columns], F.col("best.rule").alias("rule"),
-        F.coalesce("best.verdict", F.lit(default)).alias("verdict"))
+        *[F.col(f"`{c}`") for c in parsed.columns], F.col("__best.rule").alias("rule"),
+        F.coalesce("__best.verdict", F.lit(default)).alias("verdict"))
 
 
 def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -233,6 +233,16 @@ def test_repeated_bytes_equal_brute_force(spark):
         assert row.kept == bytes(b for b, g in zip(data[n], gone) if not g), n
 
 
+def test_extra_columns_with_similar_names(spark):
+    rows = spark.createDataFrame([(1, "http://a.net/x", "text", "s")], "doc_id long, url string, text string, source string")
+    odd = rows.selectExpr("*", "'own' as best", "'own' as Host", "'own' as Slot", "1 as Offset", "'own' as Kept", "'own' as found")
+    judged = urls.judge_urls(odd, spark.createDataFrame([("net", "/", "block")], "host string, path string, verdict string")).first()
+    assert (judged.best, judged.host, judged.verdict) == ("own", "a.net", "block")
+    mixed = mixing.with_slots(odd).first().asDict()
+    assert (mixed["slot"], mixed["offset"], mixed["best"]) == (0, 0, "own") and not {"Slot", "Offset"} & set(mixed)
+    assert repeats.without_repeats(odd).first().kept == b"text"
+
+
 def test_urls_equal_brute_force(spark):
     hosts, r = ["com", "example.com", "www.example.com", "a.net", "net", "xcom", "b.a.net"], random.Random(4)
     rules = sorted({(r.choice(hosts), r.choice(["/", "/e", "/en/", "/en/a", "/fr/"]), r.choice(["allow", "block"])) for _ in range(12)})
