@@ -179,6 +179,31 @@ def occasional_visitors(lines: DataFrame, gateways: DataFrame, day_start_s: int
             .select("user_name"))
 
 
+def peak_concurrent_users(lines: DataFrame, gateways: DataFrame, exclude_marker: str = "TEST") -> DataFrame:
+    """(hosid, day, peak, peak_time): the most devices online at once at a site's login times of a day, and when first.
+
+    A device is online from login up to its logout, or only for the moment of
+    the login if there is no later logout.  Logins and logouts are steps up and
+    down.  Their running total for a device tells when it comes and goes, so
+    overlapping logins count once, and that of all devices gives those online
+    at a site.  No user or site has to fit into one task.
+    """
+    rows = login_fields(lines).where(~F.col("batch_no").contains(exclude_marker)).select(
+        device_id("mac").alias("device"), F.trim("gw_id").alias("gw"),
+        digits_to_long("login_time", 13).alias("start"), digits_to_long("logout_time", 13).alias("end")).where("device <> '' AND start IS NOT NULL")
+    rows = with_site(rows, "gw", gateways, True, F.lit(""))
+    end = F.when(F.col("end") > F.col("start"), F.col("end")).otherwise(F.col("start") + 1)
+    steps = rows.select("hosid", "device", F.explode(F.array(*[F.struct(t.alias("at"), F.lit(n).alias("step")) for t, n in ((F.col("start"), 1), (end, -1))])).alias("s"))
+    of_device = steps.groupBy("hosid", "device", "s.at").agg(F.sum("s.step").alias("step"), F.max("s.step").alias("login"))
+    online = running_totals(of_device, ["hosid", "device"], ["at"], "step", name="open")
+    change = (F.col("open") > 0).cast("int") - (F.col("open") > F.col("step")).cast("int")
+    of_site = online.withColumn("change", change).groupBy("hosid", "at").agg(F.sum("change").alias("change"), F.max("login").alias("login"))
+    most = F.max(F.struct("online", (-F.col("at")).alias("before")))
+    return running_totals(of_site, ["hosid"], ["at"], "change", name="online").where("login = 1") \
+        .groupBy("hosid", local_day("at").alias("day")).agg(most.alias("most")) \
+        .select("hosid", "day", F.col("most.online").alias("peak"), (-F.col("most.before")).alias("peak_time"))
+
+
 def describe_by_key(df: DataFrame, key: str, value: str, percentile: int = 25) -> DataFrame:
     """Per key: n, sum, min, max, mean, sample stddev, upper median and a 0-based percentile element.
 
@@ -315,3 +340,15 @@ FROM o GROUP BY gw_id"""
 COMBINED_LOGIN_HISTORY_SQL = f"""{HARMONIZE_LOGIN_EXTRACT_SQL}
 UNION ALL SELECT coalesce(upper(trim(usermac)), ''), '', logtime, coalesce(trim(gwid), ''), coalesce(hosid, '')
 FROM login_flow WHERE logtime IS NOT NULL"""
+
+PEAK_CONCURRENT_USERS_SQL = """
+WITH g AS (SELECT lower(gw_id) AS gw, max(hospital_id) AS site FROM gateways WHERE hospital_id IS NOT NULL GROUP BY 1),
+l AS (SELECT DISTINCT coalesce(site, '') AS hosid, upper(trim(f[8])) AS device, CAST(trim(f[6]) AS BIGINT) AS a,
+        CASE WHEN regexp_full_match(trim(f[7]), '[0-9]{13}') AND CAST(trim(f[7]) AS BIGINT) > CAST(trim(f[6]) AS BIGINT) THEN CAST(trim(f[7]) AS BIGINT)
+        ELSE CAST(trim(f[6]) AS BIGINT) + 1 END AS b
+      FROM (SELECT string_split(line, chr(9)) AS f FROM login_log) LEFT JOIN g ON gw = lower(trim(f[3]))
+      WHERE len(f) = 18 AND NOT contains(f[16], 'TEST') AND regexp_full_match(trim(f[6]), '[0-9]{13}') AND trim(f[8]) <> ''),
+n AS (SELECT t.hosid, t.a, count(DISTINCT o.device) AS online FROM (SELECT DISTINCT hosid, a FROM l) t
+      JOIN l o ON o.hosid = t.hosid AND o.a <= t.a AND o.b > t.a GROUP BY 1, 2)
+SELECT hosid, DATE '1970-01-01' + CAST(floor((a + 28800000) / 86400000) AS INTEGER) AS day, max(online) AS peak, arg_max(a, (online, -a)) AS peak_time
+FROM n GROUP BY 1, 2"""

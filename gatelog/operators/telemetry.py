@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from gatelog.functions.columns import digits_to_long, slug
 from gatelog.operators.clickstream import TELEMETRY_FIELDS, TELEMETRY_TOPIC, first_delivery, telemetry
+from gatelog.operators.sequences import previous_values, running_totals
 from gatelog.sources.writers import delimited_value
 
 # Output column -> (snake_case key, camelCase key) of the poll's data items.
@@ -154,6 +155,30 @@ def site_load(readings: DataFrame, names: DataFrame) -> DataFrame:
         F.max("users").alias("users_peak"), F.avg("users").alias("users_mean"))
 
 
+def gateway_reports(messages: DataFrame) -> DataFrame:
+    """(msg_id, arrival_ts, acid, at, down) of telemetry messages with a record time ``at`` in epoch seconds, one per message id."""
+    at = digits_to_long("recordTime")
+    rows = telemetry(messages, dedupe=False).where(at.isNotNull())
+    return first_delivery(rows.select("msg_id", "arrival_ts", "acid", at.alias("at"), F.coalesce(F.col("status") == "0", F.lit(False)).alias("down")))
+
+
+def gateway_outages(reports: DataFrame, names: DataFrame) -> DataFrame:
+    """(acid, name, started, ended, reports): the longest runs of successive reports in which a gateway is down.
+
+    ``ended`` is the time of the first report after the run, NULL while there is
+    none.  Messages of a gateway with the same time are one report, which is
+    down if any of them is.  Neither the report before nor the number of a run
+    needs all reports of a gateway in one task.
+    """
+    moments = first_delivery(reports).groupBy("acid", "at").agg(F.max("down").cast("int").alias("down"))
+    steps = previous_values(moments, ["acid"], ["at"], ["down"], 86_400).withColumn("was_down", F.coalesce("prev_down", F.lit(0)))
+    # Only reports in an outage and those that end one matter from here on.
+    marked = steps.where("down = 1 OR was_down = 1").withColumn("starts", F.col("down") * (1 - F.col("was_down")))
+    runs = running_totals(marked, ["acid"], ["at"], "starts", name="run").groupBy("acid", "run").agg(
+        F.min(F.when(F.col("down") == 1, F.col("at"))).alias("started"), F.min(F.when(F.col("down") == 0, F.col("at"))).alias("ended"), F.sum("down").alias("reports"))
+    return runs.join(names, F.col("acid") == F.col("gw_id"), "left").select("acid", F.coalesce("site_slug", "acid").alias("name"), "started", "ended", "reports")
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB) over tables registered under their names.
 # --------------------------------------------------------------------------
@@ -193,3 +218,14 @@ r AS (SELECT coalesce(slug, f[2]) AS name, CAST(f[21] AS BIGINT) // 3600 * 3600
   CASE WHEN regexp_full_match(f[9], '[0-9]+') THEN CAST(f[9] AS BIGINT) END AS users FROM t LEFT JOIN n ON gw_id = f[2])
 SELECT name, hour, count(DISTINCT acid) AS gateways, count(*) AS messages, max(users) AS users_peak, avg(users) AS users_mean
 FROM r GROUP BY 1, 2"""
+
+STREAM_GATEWAY_OUTAGES_SQL = """
+WITH t AS (SELECT msg_id, arg_min(f, (arrival_ts, f)) AS f FROM (SELECT *, string_split(msg_value, chr(9)) AS f FROM portal_messages)
+  WHERE contains(msg_key, 'wifi-acdeviceinfo') AND len(f) = 21 AND regexp_full_match(f[21], '[0-9]+') GROUP BY msg_id),
+n AS (SELECT g.gw_id, max(regexp_replace(s.name_latin, '[^a-zA-Z0-9 ]', '-', 'g')) AS slug
+  FROM gateways g JOIN sites s ON s.hospital_id = g.hospital_id WHERE s.name_latin IS NOT NULL GROUP BY 1),
+r AS (SELECT f[2] AS acid, CAST(f[21] AS BIGINT) AS moment, bool_or(f[5] = '0') AS down FROM t GROUP BY 1, 2),
+o AS (SELECT *, lead(moment) OVER (PARTITION BY acid ORDER BY moment) AS following,
+        row_number() OVER (PARTITION BY acid ORDER BY moment) - row_number() OVER (PARTITION BY acid, down ORDER BY moment) AS run FROM r)
+SELECT acid, coalesce(any_value(slug), acid) AS name, min(moment) AS started, nullif(arg_max(coalesce(following, -1), moment), -1) AS ended, count(*) AS reports
+FROM o LEFT JOIN n ON gw_id = acid WHERE down GROUP BY acid, run"""

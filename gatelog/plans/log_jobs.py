@@ -66,6 +66,11 @@ def repeat_login_totals(spark: SparkSession, data_dir: str, table_root: str | No
     return store_table(loginlog.repeat_login_totals(devices), f"{root}/sites", "sites")
 
 
+def peak_concurrent_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most devices online at once per site and day, for sizing gateways."""
+    return loginlog.peak_concurrent_users(_lines(spark, data_dir), _gateways(spark, data_dir))
+
+
 def occasional_visitors(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
     """Users who come rarely, stored as text."""
     return store_text(loginlog.occasional_visitors(_lines(spark, data_dir), _gateways(spark, data_dir)), table_root, "occasional-visitors")

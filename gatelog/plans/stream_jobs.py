@@ -66,6 +66,13 @@ def stream_site_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return telemetry.site_load(spark.read.parquet(out).drop("batch_id"), _gateway_names(spark, data_dir))
 
 
+def stream_gateway_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each gateway's outages with start, end and site, late messages included."""
+    out, ck = _paths(spark, "gateway-reports")
+    streams.gateway_reports(messages(spark, data_dir), out, ck)
+    return telemetry.gateway_outages(spark.read.parquet(out).drop("batch_id"), _gateway_names(spark, data_dir))
+
+
 def stream_device_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ck = _paths(spark, "device-metrics")
     directory = streams.RefreshedTable(lambda: _gateway_names(spark, data_dir))

@@ -250,6 +250,17 @@ def gateway_readings(stream: DataFrame, out_path: str, checkpoint: str, trigger:
     return run_available(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
 
 
+def gateway_reports(stream: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None):
+    """Store the gateway reports of each micro-batch, for ``telemetry.gateway_outages`` to find outages in.
+
+    A late message can split, join or extend outages, so reports are kept, not
+    outages; after a restart the stored batches are neither lost nor repeated.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch_writer(out_path)(telemetry.gateway_reports(batch), batch_id)
+    return run_available(stream.writeStream.foreachBatch(handle), checkpoint, trigger)
+
+
 def batch_token_counts(stream: DataFrame, out_path: str, checkpoint: str, sep: str = " ",
                        trigger: dict | None = None):
     """Word counts of page titles within each micro-batch; no state is carried across batches."""
