@@ -16,6 +16,7 @@ from __future__ import annotations
 import re
 from typing import Sequence
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -348,6 +349,27 @@ def dwell_time(views: DataFrame) -> DataFrame:
     return dwell_seconds(views).select("pid", "guuid", "day", "spent")
 
 
+def frequent_page_sequences(views: DataFrame, least: float = 0.01, longest: int = 3) -> DataFrame:
+    """(titles, visits, share): the sequences of up to ``longest`` page titles that a share of at least ``least`` of all visits contain.
+
+    ``views`` are ``timed_pageviews`` with their ``pageTitle``.  Other views may
+    lie between those of a sequence.  Without views there are no sequences.
+    """
+    order = F.struct("ct", "pid", "msg_id", "pageTitle")
+    visits = views.groupBy("guuid", "day").agg(F.array_sort(F.collect_list(order)).alias("views")) \
+        .select(F.transform("views", lambda v: F.array(v["pageTitle"])).alias("sequence")).persist()
+    try:
+        total = visits.count()
+        if not total:
+            return views.sparkSession.createDataFrame([], "titles array<string>, visits long, share double")
+        # A little below the limit, so that rounding leaves no sequence out; the exact test follows.
+        found = PrefixSpan(minSupport=least * (1 - 1e-9), maxPatternLength=longest).findFrequentSequentialPatterns(visits)
+        return found.where(F.col("freq") >= F.lit(least * total - 1e-6)).select(
+            F.flatten("sequence").alias("titles"), F.col("freq").alias("visits"), (F.col("freq") / F.lit(total)).alias("share"))
+    finally:
+        visits.unpersist()
+
+
 def pageview_table(views: DataFrame, host: str = PORTAL_HOST) -> DataFrame:
     """The 32-column warehouse page view: enrichment plus dwell and visit flags, with a yyyyMMdd ``day``.
 
@@ -453,3 +475,14 @@ SELECT a.day, regexp_replace(url, '[?#].*$', '', 's') AS page, count(*) AS views
   count(*) FILTER (WHERE i = 1) AS entries, count(*) FILTER (WHERE i = n) AS exits, count(*) FILTER (WHERE n = 1) AS bounces,
   CAST(sum(CASE WHEN n > 1 AND regexp_full_match(trim(p.pt), '[0-9]+') THEN CAST(trim(p.pt) AS BIGINT) ELSE 0 END) AS BIGINT) AS seconds
 FROM a LEFT JOIN p ON p.guuid = a.guuid AND p.day = a.day AND p.prev = a.pid GROUP BY 1, 2"""
+
+FREQUENT_PAGE_SEQUENCES_SQL = """
+WITH t AS (SELECT msg_id, arg_min(f, (arrival_ts, f)) AS f FROM (SELECT *, string_split(msg_value, chr(9)) AS f FROM portal_messages)
+  WHERE contains(msg_key, 'site-sitePVv3') AND len(f) = 17 AND regexp_full_match(trim(f[17]), '[0-9]+') GROUP BY msg_id),
+v AS (SELECT (f[2], CAST(floor((CAST(trim(f[17]) AS BIGINT) + 28800000) / 86400000) AS INTEGER)) AS visit, f[6] AS title,
+        row_number() OVER (ORDER BY CAST(trim(f[17]) AS BIGINT), f[1], msg_id) AS n FROM t),
+s AS (SELECT DISTINCT visit, [title] AS titles FROM v
+  UNION ALL SELECT DISTINCT a.visit, [a.title, b.title] FROM v a JOIN v b ON b.visit = a.visit AND b.n > a.n
+  UNION ALL SELECT DISTINCT a.visit, [a.title, b.title, c.title] FROM v a JOIN v b ON b.visit = a.visit AND b.n > a.n JOIN v c ON c.visit = a.visit AND c.n > b.n)
+SELECT titles, count(*) AS visits, count(*) / (SELECT count(DISTINCT visit) FROM v) AS share FROM s GROUP BY titles
+HAVING 100 * count(*) >= (SELECT count(DISTINCT visit) FROM v)"""

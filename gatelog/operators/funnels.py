@@ -177,6 +177,32 @@ def site_arrivals(login_flow: DataFrame, pattern: str = "5-%-arrive") -> DataFra
                  F.count_distinct(device_id("usermac")).alias("userlogincount")))
 
 
+#: Arrivals added to each weekday before weekdays are compared.
+SAME_WEEKDAYS = 200
+
+
+def forecast_site_arrivals(arrivals: DataFrame, first_day: str, days: int = 14, history: int = 28) -> DataFrame:
+    """(hosid, day, arrivals, forecast): each site's expected arrivals on ``days`` days from ``first_day`` on, beside the true ones.
+
+    ``arrivals`` are those of ``site_arrivals``.  A site is expected to have its
+    mean of the last ``history`` days, times the weight of the weekday.  Weekdays
+    are weighed over all sites together, as one site alone has too few of each,
+    and ``SAME_WEEKDAYS`` arrivals are added to each, so that chance decides little.
+    Sites without an earlier arrival are left out; later days influence nothing.
+    """
+    start = F.lit(first_day).cast("date")
+    daily = arrivals.groupBy("hosid", "day").agg(F.sum("userlogintimes").alias("arrivals"))
+    recent = F.when(F.col("day") >= F.date_sub(start, history), F.col("arrivals"))
+    sites = daily.where(F.col("day") < start).groupBy("hosid").agg((F.coalesce(F.sum(recent), F.lit(0)) / history).alias("mean"))
+    of_weekday = [F.coalesce(F.sum(F.when(F.weekday("day") == d, recent)), F.lit(0)) for d in range(7)]
+    weights = daily.where(F.col("day") < start).agg(F.array(*of_weekday).alias("n"))  # one row
+    share = (F.get("n", F.weekday("day")) + SAME_WEEKDAYS) / (F.aggregate("n", F.lit(0).cast("long"), lambda a, b: a + b) + 7 * SAME_WEEKDAYS)
+    expected = sites.select("hosid", "mean", F.explode(F.sequence(start, F.date_add(start, days - 1))).alias("day")).join(F.broadcast(weights)) \
+        .select("hosid", "day", F.lit(0).cast("long").alias("arrivals"), (7 * share * F.col("mean")).alias("forecast"))
+    return expected.union(daily.select("hosid", "day", "arrivals", F.lit(None).cast("double"))).groupBy("hosid", "day").agg(
+        F.sum("arrivals").alias("arrivals"), F.max("forecast").alias("forecast")).where("forecast IS NOT NULL")
+
+
 def approx_daily_uv(login_flow: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Per (site, local day): exact rows and HyperLogLog++ distinct devices.
 

@@ -59,6 +59,11 @@ def daily_page_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return clickstream.daily_page_report(views.checkpoint())
 
 
+def frequent_page_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Page titles that visitors often open one after another within a visit."""
+    return clickstream.frequent_page_sequences(clickstream.timed_pageviews(_messages(spark, data_dir), ("pid", "guuid", "pageTitle")))
+
+
 def pageview_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """32-column warehouse page views with a yyyyMMdd ``day``."""
     checkpoint_root(spark)

@@ -41,6 +41,11 @@ def site_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.site_arrivals(read_table(spark, data_dir, "login_flow"))
 
 
+def forecast_site_arrivals(spark: SparkSession, data_dir: str, first_day: str = "2025-11-17", days: int = 14) -> DataFrame:
+    """Each site's expected arrivals for two weeks, from its history before them."""
+    return funnels.forecast_site_arrivals(site_arrivals(spark, data_dir), first_day, days)
+
+
 def approx_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.approx_daily_uv(read_table(spark, data_dir, "login_flow"))
 

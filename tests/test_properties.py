@@ -1,11 +1,12 @@
 """Laws the results must obey on the sf0.01 tables: bounds, orderings, samples, models and writers."""
 
+import datetime
 import math
 import os
 
 from pyspark.sql import functions as F
 
-from gatelog.operators import clickstream
+from gatelog.operators import clickstream, funnels
 from gatelog.plans import clickstream_jobs, funnel_jobs, log_jobs, ml_jobs, table_jobs, visit_jobs
 from gatelog.session import scratch_path
 from gatelog.sources.tables import read_day_range, read_table
@@ -192,3 +193,19 @@ def test_raw_day_interval_variant(spark):
     raw = visits.visit_interval_features(flow, by_episode=False).collect()[0]
     assert (by_ep.interval, by_ep.days) == (9, 4)
     assert (raw.interval, raw.days) == (3, 4)
+
+
+def test_forecasts_beat_the_mean_and_see_no_later_day(spark, sf001):
+    arrivals = funnel_jobs.site_arrivals(spark, sf001).toPandas()
+    daily = arrivals.groupby(["hosid", "day"])["userlogintimes"].sum()
+    first = datetime.date(2025, 11, 17)
+    got = funnel_jobs.forecast_site_arrivals(spark, sf001).toPandas()
+    earlier = {site for site, day in daily.index if day < first}
+    assert len(got) == 14 * len(earlier) and set(got.hosid) == earlier and (got.forecast >= 0).all()
+    assert {(r.hosid, r.day): r.arrivals for r in got.itertuples() if r.arrivals} == {
+        (site, day): n for (site, day), n in daily.items() if site in earlier and 0 <= (day - first).days < 14}
+    means = {site: sum(n for (s, day), n in daily.items() if s == site and 0 < (first - day).days <= 28) / 28 for site in earlier}
+    assert (got.forecast - got.arrivals).abs().sum() < 1.02 * (got.hosid.map(means) - got.arrivals).abs().sum()
+    flow = read_table(spark, sf001, "login_flow").where("logtime < 1763308800000")  # 2025-11-17 in UTC+8
+    alone = funnels.forecast_site_arrivals(funnels.site_arrivals(flow), "2025-11-17").toPandas()
+    assert alone.set_index(["hosid", "day"]).forecast.round(9).to_dict() == got.set_index(["hosid", "day"]).forecast.round(9).to_dict()
