@@ -56,8 +56,13 @@ LINE = re.compile(r"[A-Za-z0-9+/_-]+")
 WRAPPED = re.compile(r"""[A-Za-z0-9+/_-]{16,}+(?:[ \t]*(?:\r\n?|\n)[ \t]*[A-Za-z0-9+/_-]++(?==|[ \t]*(?:[\r\n"'`<,;)}\]]|\Z)))+={0,2}""")
 #: How gzip and zlib data begins.
 PACKED = (b"\x1f\x8b", b"\x78\x01", b"\x78\x5e", b"\x78\x9c", b"\x78\xda")
-#: Unpacked data is scanned in pieces of this many bytes, each with the end of the one before.
+#: What may stand between a base64 token and letters before it, and how packed data begins in base64 behind it.
+JOINT = re.compile(r"[/+_-]")
+PACKED_TOKEN = re.compile(r"(?<=[/+_-])(?:H4s|eAE|eF4|eJ|eN)")
+#: Unpacked data is scanned in pieces of about this many bytes, each with the end of the one before and all of a token that goes on.
 PIECE, OVERLAP = 1 << 24, 1 << 16
+#: Marks the bytes that neither belong to a base64 token nor wrap it.
+OUTSIDE = bytes(not (chr(b).isalnum() and b < 128 or b in b"+/_-= \t\r\n") for b in range(256))
 
 
 def _matches(text: str) -> Iterator[tuple[str, int, int]]:
@@ -124,19 +129,36 @@ def _data_layers(data: bytes, start: int, end: int, begins: bool = True) -> Iter
     yield Layer(data.decode("utf-8", "replace"), pieces)
 
 
-def _unpacked(data: bytes) -> Iterator[Layer]:
-    """What is in gzip or zlib data, in pieces of bounded size."""
-    stream, rest, kept = zlib.decompressobj(47), data, b""
-    while not stream.eof:
+def _members(data: bytes) -> Iterator[bytes]:
+    """What is in gzip or zlib data, member after member, up to its end or the first fault, in pieces of at most ``PIECE`` bytes."""
+    stream, rest = zlib.decompressobj(47), data
+    while True:
         try:
             piece = stream.decompress(rest, PIECE)
         except zlib.error:
             return
+        yield piece
         rest = stream.unconsumed_tail
-        if not piece:
+        if stream.eof and stream.unused_data.startswith(PACKED[0]):
+            stream, rest = zlib.decompressobj(47), stream.unused_data
+        elif stream.eof or not piece:
             return
-        yield from _data_layers(kept + piece, 0, 1, not kept)
-        kept = piece[-OVERLAP:]
+
+
+def _unpacked(data: bytes) -> Iterator[Layer]:
+    """The layers in gzip or zlib data.  Data packed once more stays whole; other data comes in pieces that cut no token."""
+    held, parts, size, begins = b"", [], 0, True
+    for piece in _members(data):
+        parts.append(piece)
+        size += len(piece)
+        if size < PIECE or begins and parts[0].startswith(PACKED):
+            continue
+        held += b"".join(parts)
+        yield from _data_layers(held, 0, 1, begins)
+        held = held[max(0, min(len(held) - OVERLAP, held.translate(OUTSIDE).rfind(1) + 1)):]
+        parts, size, begins = [], 0, False
+    if size:
+        yield from _data_layers(held + b"".join(parts), 0, 1, begins)
 
 
 def _wrapped(text: str) -> Iterator[tuple[str, int, int]]:
@@ -161,13 +183,32 @@ def _wrapped(text: str) -> Iterator[tuple[str, int, int]]:
             yield token[:len(token) - (len(token) % 4 == 1)], lines[first][0], block.end() if stop == len(lines) else lines[stop - 1][1]
 
 
+def _behind_joints(token: str, start: int, end: int) -> Iterator[tuple[str, int, int]]:
+    """The token without what may be a path or a prefix before it.
+
+    Four characters are three bytes, so all beginnings that lie a multiple of
+    four apart decode alike, and one of each kind finds what the others do.
+    Packed data has to be decoded from its very beginning.
+    """
+    begins = {}
+    for m in JOINT.finditer(token):
+        begins.setdefault(m.end() % 4, m.end())
+        if len(begins) == 4:
+            break
+    begins.pop(0, None)
+    for at in sorted({*begins.values(), *(m.start() for m in PACKED_TOKEN.finditer(token))}):
+        rest = token[at:]
+        yield rest[:len(rest) - (len(rest) % 4 == 1)], start + at, end
+
+
 def _decoded_tokens(text: str) -> Iterator[Layer]:
     """A layer for the data of every base64 token, packed or not, text or binary.
 
     Each line of wrapped base64 is tried on its own too, as it may be a token by itself.
     """
     tokens = [(m[0].rstrip("="), *m.span()) for m in BASE64.finditer(text)]
-    for token, start, end in chain(tokens, _wrapped(text) if tokens else ()):
+    behind = (inner for token in tokens for inner in _behind_joints(*token))
+    for token, start, end in chain(tokens, behind, _wrapped(text) if tokens else ()):
         token = token.replace("-", "+").replace("_", "/")
         try:
             data = base64.b64decode(token + "=" * (-len(token) % 4))

@@ -9,6 +9,7 @@ import io
 import random
 import re
 import tarfile
+import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -134,6 +135,31 @@ def test_credentials_in_data_full_of_control_characters():
             assert credentials.secret_spans(f"x {token} y") == [("assign", 2, 2 + len(token), 0.8)]
 
 
+def test_credentials_behind_a_path_or_prefix():
+    secret = b"token = abcdefghijklmnop, and more"  # made up
+    for data in (secret, gzip.compress(secret, mtime=0), zlib.compress(secret)):
+        token = base64.b64encode(data).decode()
+        for before in ("https://example.com/x/", "a_", "id-", "ab/", "abc-", "one/two-three_", "/"):
+            found = credentials.secret_spans(f"see {before}{token} now")
+            assert [s[0] for s in found if s[2] == 4 + len(before + token)] and all(s[1] <= 4 + len(before) for s in found), (before, token)
+
+
+def test_credentials_in_every_member_of_packed_data():
+    members = [b"nothing here. ", b"still nothing. ", b"token = abcdefghijklmnop"]  # made up
+    token = base64.b64encode(b"".join(gzip.compress(m, mtime=0) for m in members)).decode()
+    assert [s[:3] for s in credentials.secret_spans(f"x {token}")] == [("assign", 2, 2 + len(token))]
+
+
+def test_long_credentials_across_the_pieces_of_unpacked_data(monkeypatch):
+    monkeypatch.setattr(credentials, "PIECE", 4096)
+    monkeypatch.setattr(credentials, "OVERLAP", 256)
+    r = random.Random(7)
+    inner = base64.b64encode(gzip.compress(r.randbytes(9000).hex().upper().encode() + b" token = abcdefghijklmnop", mtime=0))  # made up
+    for lead in (0, 3000, 4000, 4090):
+        token = base64.b64encode(gzip.compress(b". " * (lead // 2) + inner + b". " * 3000, mtime=0)).decode()
+        assert ("assign", 0, len(token)) in [s[:3] for s in credentials.secret_spans(token)], lead
+
+
 def test_near_duplicate_groups_equal_brute_force(spark):
     r, prints = random.Random(2), []
     for _ in range(60):
