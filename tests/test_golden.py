@@ -341,3 +341,16 @@ def test_ratios_rules_and_strict_device_ids(spark):
     assert tuple(row) == (0.3333, 1 / 3, 0.0, 0.0, "AA:BB:CC:DD:EE:FF", None, "AABBCC")
     rows = spark.createDataFrame([("a", 1), ("null", 2), (" ", 3), ("bc", 4), (None, 5), ("d", 9)], "s string, n int")
     assert [r.n for r in valid_rows(rows, {"s": {"not_blank": True, "length": 1}, "n": {"between": (1, 5)}}).collect()] == [1]
+
+
+def test_most_users_online_at_once(spark):
+    """Logins made up for the test: ann logs in twice at once, bob leaves as cat comes, and dan has no logout."""
+    start = 1_760_500_000_000
+
+    def line(device, login, logout, batch="B1"):
+        fields = {"mac": device, "login_time": str(start + login), "logout_time": str(start + logout) if logout else "", "gw_id": " GW1", "batch_no": batch}
+        return ("\t".join(fields.get(f, "") for f in loginlog.LOGIN_LOG_FIELDS),)
+    lines = spark.createDataFrame([line("ann", 0, 500), line("ANN ", 100, 900), line("bob", 50, 200), line("cat", 200, 300), line("dan", 250, None),
+                                   line("eve", 250, 260, "TEST"), line("", 250, 260), line("fay", 300, 299), line("dan", 250, None)], "line string")
+    gateways = spark.createDataFrame([("gw1", "7")], "gw_id string, hospital_id string")
+    assert [tuple(r)[0:1] + tuple(r)[2:] for r in loginlog.peak_concurrent_users(lines, gateways).collect()] == [("7", 3, start + 250)]

@@ -143,3 +143,25 @@ def test_redelivered_messages_dropped_across_batches(spark, sf001):
     streams.device_metrics(stream, directory, f"{base}/out", f"{base}/ck", redelivery_window="1 day")
     lines = spark.read.text(f"{base}/out").count()
     assert lines == 5 * clickstream.telemetry(tele).where(F.trim("recordTime").rlike("^[0-9]+$")).count()
+
+
+def _report(msg_id, acid, at, status):
+    """A gateway's telemetry message made up for the test."""
+    fields = {"acid": acid, "status": status, "recordTime": str(at)}
+    return msg_id, "wifi-acdeviceinfo_1", "\t".join(fields.get(f, "1") for f in clickstream.TELEMETRY_FIELDS)
+
+
+def test_late_messages_split_and_join_outages_across_a_restart(spark):
+    base, schema = scratch_path(spark, "outages"), "msg_id long, msg_key string, msg_value string"
+    parts = [[(1, "a", 100, "0"), (2, "a", 300, "0"), (3, "a", 400, "1"), (4, "b", 90_000_000, "0")],
+             [(5, "a", 200, "1"), (6, "a", 350, "0"), (2, "a", 300, "0"), (7, "b", 5, "1"), (8, "b", 90_000_000, "1"), (9, "c", 7, "1")]]
+    names = spark.createDataFrame([("b", "Site B")], "gw_id string, site_slug string")
+    found = []
+    for n, part in enumerate(parts):
+        rows = spark.createDataFrame([_report(*p) for p in part], schema).withColumn("arrival_ts", F.timestamp_seconds(F.lit(n)))
+        rows.coalesce(1).write.mode("append").parquet(f"{base}/landing")
+        streams.gateway_reports(streams.message_stream(spark, f"{base}/landing", rows.schema), f"{base}/out", f"{base}/ck")
+        outages = telemetry.gateway_outages(spark.read.parquet(f"{base}/out").drop("batch_id"), names)
+        found.append(sorted(map(tuple, outages.collect())))
+    assert found == [[("a", "a", 100, 400, 2), ("b", "Site B", 90_000_000, None, 1)],
+                     [("a", "a", 100, 200, 1), ("a", "a", 300, 400, 2), ("b", "Site B", 90_000_000, None, 1)]]
