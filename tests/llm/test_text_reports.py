@@ -4,9 +4,11 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+import xxhash
 
-from gatelog.llm import credentials, decontaminate, pii, repeats
+from gatelog.llm import credentials, decontaminate, pii, repeats, simhash, topk, urls
 
 
 def sha(text):
@@ -86,3 +88,44 @@ def test_repeated_passages(spark, odd_dir, texts):
                 gone[i:i + 200] = b"\1" * 200
         kept = bytes(b for b, g in zip(text, gone) if not g)
         assert (row.n_bytes, row.n_removed, row.n_spans, row.kept_sha256) == (len(text), sum(gone), len(re.findall(b"\1+", gone)), sha(kept)), row.doc_id
+
+
+def test_near_duplicates(spark, odd_dir, texts):
+    prints = {}
+    for doc_id, text in texts.items():
+        words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]+", lambda m: m[0].lower(), text))
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[i:i + 4]).encode(), 42) for i in range(max(1, len(words) - 3) if words else 0)]
+        prints[doc_id] = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    least = {doc_id: doc_id for doc_id in prints}
+    links = [(a, b) for a in prints for b in prints if a < b and (prints[a] ^ prints[b]).bit_count() <= 4]
+    changed = True
+    while changed:
+        changed = False
+        for a, b in links:
+            if least[a] != least[b]:
+                least[a] = least[b] = min(least[a], least[b])
+                changed = True
+    assert {r.doc_id: (r.fingerprint, r.component_id) for r in simhash.near_duplicate_report(spark, odd_dir).collect()} == {
+        doc_id: (f"{prints[doc_id]:016x}", least[doc_id]) for doc_id in prints}
+
+
+def test_nearest_embeddings(spark, odd_dir):
+    rows = spark.read.parquet(f"{odd_dir}/embeddings.parquet").select("vec_id", "embedding").collect()
+    vectors = {r.vec_id: np.floor(1024 * np.array(r.embedding, float)).astype(np.int64) for r in rows
+               if r.embedding is not None and None not in r.embedding and np.isfinite(np.array(r.embedding, float)).all()}
+    expected = set()
+    for query in (v for v in vectors if v % 100 == 0):
+        scores = sorted((-int(vectors[query] @ vectors[v]), v) for v in vectors if v != query and len(vectors[v]) == len(vectors[query]))
+        expected |= {(query, rank, v, -score) for rank, (score, v) in enumerate(scores[:10], 1)}
+    assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in topk.nearest_embeddings(spark, odd_dir).collect()} == expected
+
+
+def test_page_urls(spark, odd_dir):
+    rules = {"com/": "allow", "example.com/en/": "block", "www.example.com/en/": "allow", "net/es/": "block", "net/fr/": "block"}
+    pages = {r.page_id: r.url for r in spark.read.parquet(f"{odd_dir}/pages.parquet").select("page_id", "url").collect()}
+    for row in urls.page_url_verdicts(spark, odd_dir).collect():
+        host, path = re.match(r"([^/?#]*)([^?#]*)", (pages[row.page_id] or "").partition("://")[2]).groups()
+        host = re.sub("[A-Z]+", lambda m: m[0].lower(), host)
+        fits = [r for r in rules if f".{host}".endswith("." + r.partition("/")[0]) and path.startswith("/" + r.partition("/")[2])]
+        best = max(fits, key=len, default=None)
+        assert (row.host, row.path, row.rule) == (host, path, best) and (best is None or row.verdict == rules[best]), row.page_id
