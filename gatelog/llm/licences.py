@@ -14,6 +14,8 @@ from importlib.resources import files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gatelog.llm.decontaminate import small_side
+
 #: Licence notices and short licence texts by SPDX identifier.
 KNOWN = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -105,10 +107,11 @@ def find_licences(docs: DataFrame, known: DataFrame, doc_id: str = "doc_id", tex
 
     NULL and empty texts match nothing.  Repeated documents give repeated rows,
     and so do repeated lines under their own numbers.  No other column is read.
+    As long as the known licences are few, they go to the documents and not the other way round.
     """
     forms = docs.select(F.col(doc_id).alias("doc_id"), canonical_lines(F.col(text)).alias("lines"))
     parts = forms.select("doc_id", F.posexplode(F.concat(F.array(canonical_text(F.col("lines"))), "lines")).alias("line", "form"))
-    return parts.select("doc_id", "line", F.sha2("form", 256).alias("digest")).join(known_digests(known), "digest") \
+    return parts.select("doc_id", "line", F.sha2("form", 256).alias("digest")).join(small_side(known_digests(known)), "digest") \
         .select("doc_id", "line", "licence")
 
 
