@@ -250,13 +250,32 @@ def test_repeated_bytes_equal_brute_force(spark):
     texts = [words(60, 32) + shared + words(60, 33), shared[37:] + words(50, 34), words(70, 35), pattern, "é" * 260 + words(40, 36), None, "",
              words(90, 37), words(90, 37), shared[:230], words(20, 38) + shared[90:330] + "x" + shared[10:260]]
     data = [(t or "").encode() for t in texts]
-    seen = Counter(d[i:i + 200] for d in data for i in range(len(d) - 199))
+    marks = gone_bytes(data, 200)
     for n, row in enumerate(sorted(repeats.without_repeats(documents(spark, texts)).collect(), key=lambda r: r.doc_id)):
-        gone = bytearray(len(data[n]))
-        for i in range(len(data[n]) - 199):
-            if seen[data[n][i:i + 200]] > 1:
-                gone[i:i + 200] = b"\1" * 200
-        assert row.kept == bytes(b for b, g in zip(data[n], gone) if not g), n
+        assert row.kept == bytes(b for b, gone in zip(data[n], marks[n]) if not gone), n
+
+
+def gone_bytes(data, length):
+    """Marks for the bytes of each text that strings of this length cover which start at two places or more."""
+    seen = Counter(d[i:i + length] for d in data for i in range(len(d) - length + 1))
+    marks = [bytearray(len(d)) for d in data]
+    for d, mark in zip(data, marks):
+        for i in range(len(d) - length + 1):
+            if seen[d[i:i + length]] > 1:
+                mark[i:i + length] = b"\1" * length
+    return marks
+
+
+def test_repeated_bytes_across_chunks(spark):
+    """Passages from a small pool, cut anywhere, in texts longer and shorter than the chunks that are compared."""
+    r = random.Random(11)
+    pool = ["".join(r.choice("abcd") for _ in range(r.randint(30, 150))) for _ in range(5)] + ["ab" * 60, "a" * 90]
+    texts = ["".join(r.choice(pool)[r.randint(0, 20):][:r.randint(5, 150)] if r.random() < 0.6 else "".join(r.choice("abcd") for _ in range(40))
+                     for _ in range(r.randint(0, 9))) for _ in range(40)]
+    data = [t.encode() for t in texts]
+    rows = repeats.without_repeats(documents(spark, texts), length=40, chunk=100).collect()
+    kept = [bytes(b for b, gone in zip(d, mark) if not gone) for d, mark in zip(data, gone_bytes(data, 40))]
+    assert [row.kept for row in sorted(rows, key=lambda row: row.doc_id)] == kept
 
 
 def test_extra_columns_with_similar_names(spark):
