@@ -17,7 +17,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatelog.functions.columns import compact_device, device_id, is_present, local_day
@@ -203,6 +203,38 @@ def forecast_site_arrivals(arrivals: DataFrame, first_day: str, days: int = 14,
         F.sum("arrivals").alias("arrivals"), F.max("forecast").alias("forecast")).where("forecast IS NOT NULL")
 
 
+def site_arrival_anomalies(arrivals: DataFrame, first_day: str, last_day: str, history: int = 28, least_history: int = 14,
+                           threshold: float = 3.5) -> DataFrame:
+    """(hosid, day, arrivals, expected, score, anomaly): site days from ``first_day`` to ``last_day``, and which have far too few or too many arrivals.
+
+    ``arrivals`` are those of ``site_arrivals``.  A day without any counts as 0
+    from the site's first arrival on, as that is what a broken gateway looks like.
+    Expected are the site's mean of the ``history`` days before, times the weight
+    of the weekday, which is its median over the weeks of all sites together.  ``score`` is the distance in standard
+    deviations of a count with that mean, below 0 for too few.  From ``threshold`` on
+    ``anomaly`` says ``few`` or ``many``; else it is NULL.  Days with fewer than
+    ``least_history`` days before them, and rows without a site, are left out.
+    """
+    begin, end = F.date_sub(F.lit(first_day).cast("date"), history), F.lit(last_day).cast("date")
+    daily = arrivals.where((F.trim("hosid") != "") & (F.col("day") <= end)).groupBy("hosid", "day").agg(F.sum("userlogintimes").alias("arrivals"))
+    # One row per site and day, whatever the size of the log.
+    calendar = daily.groupBy("hosid").agg(F.min("day").alias("first")).select(
+        "hosid", F.explode(F.sequence(F.greatest("first", begin), end)).alias("day"), F.lit(0).cast("long").alias("arrivals"))
+    days = calendar.union(daily.where(F.col("day") >= begin)).groupBy("hosid", "day").agg(F.sum("arrivals").alias("arrivals"))
+    # Medians over the weeks, so that one site's rush does not count as the habit of a weekday.
+    totals = days.groupBy("day").agg(F.sum("arrivals").alias("total"))
+    weights = totals.agg(F.array(*[F.coalesce(F.median(F.when(F.weekday("day") == d, F.col("total"))), F.lit(0.0)) for d in range(7)]).alias("of")) \
+        .withColumn("usual", F.aggregate("of", F.lit(0.0), lambda a, b: a + b) / 7)
+    before = Window.partitionBy("hosid").orderBy("day").rowsBetween(-history, -1)
+    known = days.withColumns({"mean": F.avg("arrivals").over(before), "days": F.count("*").over(before)}) \
+        .where((F.col("day") >= F.lit(first_day).cast("date")) & (F.col("days") >= least_history))
+    expected = F.col("mean") * F.get("of", F.weekday("day")) / F.col("usual")
+    score = 2 * (F.sqrt(F.col("arrivals") + 0.375) - F.sqrt(F.col("expected") + 0.375))
+    return known.join(F.broadcast(weights.where("usual > 0"))).withColumn("expected", expected).select(
+        "hosid", "day", "arrivals", F.round("expected", 6).alias("expected"), F.round(score, 6).alias("score"),
+        F.when(score <= -threshold, "few").when(score >= threshold, "many").alias("anomaly"))
+
+
 def approx_daily_uv(login_flow: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Per (site, local day): exact rows and HyperLogLog++ distinct devices.
 
@@ -290,6 +322,31 @@ FROM login_flow
 WHERE logtype LIKE '5-%-arrive' AND gwid IS NOT NULL AND trim(gwid) <> '' AND logtime IS NOT NULL
 GROUP BY 1, 2, 3"""
 
+SITE_ARRIVAL_ANOMALIES_SQL = """
+WITH daily AS (
+  SELECT hosid, DATE '1970-01-01' + CAST(floor((logtime + 28800000) / 86400000) AS INTEGER) AS day, count(*) AS n
+  FROM login_flow
+  WHERE logtype LIKE '5-%-arrive' AND gwid IS NOT NULL AND trim(gwid) <> '' AND logtime IS NOT NULL AND trim(hosid) <> ''
+  GROUP BY 1, 2),
+sites AS (SELECT hosid, min(day) AS first FROM daily WHERE day <= DATE '2025-11-30' GROUP BY 1),
+calendar AS (SELECT DATE '2025-09-03' + CAST(i AS INTEGER) AS day FROM range(89) r(i)),
+days AS (
+  SELECT s.hosid, c.day, coalesce(d.n, 0) AS arrivals
+  FROM sites s JOIN calendar c ON c.day >= s.first LEFT JOIN daily d ON d.hosid = s.hosid AND d.day = c.day),
+totals AS (SELECT day, sum(arrivals) AS total FROM days GROUP BY 1),
+medians AS (SELECT dayofweek(day) AS weekday, median(total) AS usual FROM totals GROUP BY 1),
+weekdays AS (SELECT weekday, usual / nullif((SELECT sum(usual) / 7 FROM medians), 0) AS weight FROM medians),
+known AS (
+  SELECT *, avg(arrivals) OVER before AS mean, count(*) OVER before AS known_days
+  FROM days WINDOW before AS (PARTITION BY hosid ORDER BY day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING)),
+judged AS (
+  SELECT hosid, day, CAST(arrivals AS BIGINT) AS arrivals, mean * weight AS expected,
+    2 * (sqrt(arrivals + 0.375) - sqrt(mean * weight + 0.375)) AS score
+  FROM known JOIN weekdays ON weekday = dayofweek(day) WHERE day >= DATE '2025-10-01' AND known_days >= 14)
+SELECT hosid, day, arrivals, round(expected, 6) AS expected, round(score, 6) AS score,
+  CASE WHEN score <= -3.5 THEN 'few' WHEN score >= 3.5 THEN 'many' END AS anomaly
+FROM judged WHERE expected IS NOT NULL"""
+
 CLEAN_LOGIN_EVENTS_SQL = """
 SELECT trim(logtype) AS logtype, trim(hosid) AS hosid, trim(suppid) AS suppid, trim(gwid) AS gwid,
   upper(trim(usermac)) AS usermac, make_timestamp(logtime * 1000) AS event_ts,

@@ -46,6 +46,11 @@ def forecast_site_arrivals(spark: SparkSession, data_dir: str, first_day: str =
     return funnels.forecast_site_arrivals(site_arrivals(spark, data_dir), first_day, days)
 
 
+def site_arrival_anomalies(spark: SparkSession, data_dir: str, first_day: str = "2025-10-01", last_day: str = "2025-11-30") -> DataFrame:
+    """Each site's daily arrivals beside those that its last weeks and the weekday lead to expect, with days far off marked."""
+    return funnels.site_arrival_anomalies(site_arrivals(spark, data_dir), first_day, last_day)
+
+
 def approx_daily_uv(spark: SparkSession, data_dir: str) -> DataFrame:
     return funnels.approx_daily_uv(read_table(spark, data_dir, "login_flow"))
 

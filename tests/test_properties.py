@@ -209,3 +209,18 @@ def test_forecasts_beat_the_mean_and_see_no_later_day(spark, sf001):
     flow = read_table(spark, sf001, "login_flow").where("logtime < 1763308800000")  # 2025-11-17 in UTC+8
     alone = funnels.forecast_site_arrivals(funnels.site_arrivals(flow), "2025-11-17").toPandas()
     assert alone.set_index(["hosid", "day"]).forecast.round(9).to_dict() == got.set_index(["hosid", "day"]).forecast.round(9).to_dict()
+
+
+def test_arrival_anomalies_are_outages_and_rushes(spark):
+    """Two steady sites; one has a day without any row and a day with three times as many arrivals."""
+    first = datetime.date(2025, 9, 1)
+    rows = [(site, first + datetime.timedelta(i), 20 * (3 if (site, i) == ("a", 60) else 1))
+            for site in ("a", "b") for i in range(91) if (site, i) != ("a", 50)]
+    rows += [("late", datetime.date(2025, 11, 25), 500), (None, first, 500), (" ", first, 500)]
+    arrivals = spark.createDataFrame(rows, "hosid string, day date, userlogintimes long")
+    judged = funnels.site_arrival_anomalies(arrivals, "2025-10-01", "2025-11-30")
+    assert judged.count() == 2 * 61
+    got = {(r.hosid, r.day): r for r in judged.where("anomaly IS NOT NULL").collect()}
+    assert {key: r.arrivals for key, r in got.items()} == {("a", first + datetime.timedelta(50)): 0, ("a", first + datetime.timedelta(60)): 60}
+    assert all(15 < r.expected < 30 and r.anomaly == ("many" if r.arrivals else "few") for r in got.values())
+    assert funnels.site_arrival_anomalies(arrivals.limit(0), "2025-10-01", "2025-11-30").count() == 0
