@@ -17,8 +17,11 @@ from gatelog.streaming import streams
 
 
 def messages(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed message table of ``data_dir`` as a stream."""
-    schema = spark.read.parquet(table_path(data_dir, "portal_messages")).schema
+    """The landed message table of ``data_dir``, one file or a folder of files, as a stream."""
+    path = table_path(data_dir, "portal_messages")
+    schema = spark.read.parquet(path).schema
+    if streams.is_folder(spark, path):
+        return streams.message_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     return streams.message_stream(spark, data_dir.rstrip("/"), schema, "portal_messages.parquet",
                                   max_files_per_trigger)
 

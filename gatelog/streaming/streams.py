@@ -40,6 +40,12 @@ def message_stream(spark: SparkSession, folder: str, schema, file_glob: str | No
     return reader.load(folder)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system that Spark knows is a folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(folder).isDirectory()
+
+
 def kafka_stream(spark: SparkSession, servers: str, topics: str) -> DataFrame:
     """Messages from Kafka topics as (msg_id, msg_key, msg_value, arrival_ts).
 

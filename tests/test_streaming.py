@@ -1,8 +1,12 @@
 """Streams replayed from files: several micro-batches, restarts from a checkpoint, batch equivalence."""
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from gatelog.operators import clickstream, telemetry
+from gatelog.plans import stream_jobs
 from gatelog.session import scratch_path
 from gatelog.sources.tables import read_table
 from gatelog.streaming import streams
@@ -165,3 +169,32 @@ def test_late_messages_split_and_join_outages_across_a_restart(spark):
         found.append(sorted(map(tuple, outages.collect())))
     assert found == [[("a", "a", 100, 400, 2), ("b", "Site B", 90_000_000, None, 1)],
                      [("a", "a", 100, 200, 1), ("a", "a", 300, 400, 2), ("b", "Site B", 90_000_000, None, 1)]]
+
+
+#: Jobs that replay the landed message table.
+REPLAYED = [stream_jobs.route_messages_stream]
+
+
+@pytest.fixture(scope="module")
+def landed(spark, tmp_path_factory):
+    """Two data folders with the same tables: messages in one file, and in a folder of two files. All rows are made up for the test."""
+    view = {"pageTitle": "home page", "url": "http://portal.example.net/home", "createTime": "1760000000000", "prevTime": "0"}
+    rows = [(n, f"site-sitePVv3_{n % 2}", "\t".join({**view, "pid": f"p{n}", "guuid": f"v{n % 2}"}.get(f, "1") for f in clickstream.PAGEVIEW_FIELDS))
+            for n in range(4)] + [_report(10 + n, f"gw{n % 2}", 1_760_000_000 + 60 * n, str(n // 2 % 2)) for n in range(6)]
+    messages = pa.table({"msg_id": [r[0] for r in rows], "msg_key": [r[1] for r in rows], "msg_value": [r[2] for r in rows],
+                         "arrival_ts": pa.array([1_760_000_000_000_000 + r[0] for r in rows], pa.timestamp("us", "UTC"))})
+    one, many = tmp_path_factory.mktemp("one"), tmp_path_factory.mktemp("many")
+    pq.write_table(messages, one / "portal_messages.parquet")
+    (many / "portal_messages.parquet").mkdir()
+    for n, part in enumerate([messages.slice(0, 7), messages.slice(7)]):
+        pq.write_table(part, many / "portal_messages.parquet" / f"part-{n}.parquet")
+    for folder in (one, many):
+        pq.write_table(pa.table({"gw_id": ["gw0"], "hospital_id": ["7"]}), folder / "gateways.parquet")
+        pq.write_table(pa.table({"hospital_id": ["7"], "name_latin": ["North Site"]}), folder / "sites.parquet")
+    return str(one), str(many)
+
+
+@pytest.mark.parametrize("job", REPLAYED, ids=lambda job: job.__name__)
+def test_messages_in_a_folder_of_files(spark, landed, job):
+    one, many = (sorted(map(repr, job(spark, folder).collect())) for folder in landed)
+    assert one == many != []
