@@ -172,7 +172,7 @@ def test_late_messages_split_and_join_outages_across_a_restart(spark):
 
 
 #: Jobs that replay the landed message table.
-REPLAYED = [stream_jobs.route_messages_stream]
+REPLAYED = [stream_jobs.route_messages_stream, stream_jobs.running_counts_by_key]
 
 
 @pytest.fixture(scope="module")
