@@ -173,7 +173,8 @@ def test_late_messages_split_and_join_outages_across_a_restart(spark):
 
 #: Jobs that replay the landed message table.
 REPLAYED = [stream_jobs.route_messages_stream, stream_jobs.running_counts_by_key, stream_jobs.stream_batch_token_counts,
-            stream_jobs.stream_device_metrics, stream_jobs.stream_gateway_outages, stream_jobs.stream_pageview_count]
+            stream_jobs.stream_device_metrics, stream_jobs.stream_gateway_outages, stream_jobs.stream_pageview_count,
+            stream_jobs.stream_pageviews]
 
 
 @pytest.fixture(scope="module")
