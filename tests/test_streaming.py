@@ -174,7 +174,7 @@ def test_late_messages_split_and_join_outages_across_a_restart(spark):
 #: Jobs that replay the landed message table.
 REPLAYED = [stream_jobs.route_messages_stream, stream_jobs.running_counts_by_key, stream_jobs.stream_batch_token_counts,
             stream_jobs.stream_device_metrics, stream_jobs.stream_gateway_outages, stream_jobs.stream_pageview_count,
-            stream_jobs.stream_pageviews]
+            stream_jobs.stream_pageviews, stream_jobs.stream_site_load]
 
 
 @pytest.fixture(scope="module")
