@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import glob
 import math
+import os
 
 import pandas as pd
 
@@ -59,3 +61,13 @@ def duck_frame(con, sql: str) -> pd.DataFrame:
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return pd.DataFrame.from_records(cur.fetchall(), columns=names)
+
+
+def duck(data_dir):
+    import duckdb
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for f in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(f)[:-len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{f}')")
+    return con

@@ -30,15 +30,3 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return os.path.join(data_root, "odd")
-
-
-def duck(data_dir):
-    import glob
-
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for f in glob.glob(os.path.join(data_dir, "*.parquet")):
-        name = os.path.basename(f)[:-len(".parquet")]
-        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{f}')")
-    return con
