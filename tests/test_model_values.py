@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from gatelog.functions.sql_functions import register_functions
 from gatelog.operators import ml, tables_ops
 from gatelog.plans import table_jobs
-from gatelog.session import scratch_path
+from gatelog.session import checkpoint_root, scratch_path
 from gatelog.sources.tables import read_avro, read_table, write_avro
 
 
@@ -111,6 +112,19 @@ def test_words_are_similar_without_a_common_neighbour(spark):
     assert {len(v.vector) for v in ml.word_vectors(docs, size=8, reach=1).collect()} == {8}
 
 
+def test_word_vectors_store_no_table_of_word_pairs(spark):
+    """Texts made up for the test: nearly every pair of neighbours is a new one."""
+    r = random.Random(2)
+    texts = [" ".join(f"w{r.randrange(5000)}" for _ in range(200)) for _ in range(200)]
+    root = Path(checkpoint_root(spark).removeprefix("file://"))
+
+    def size():
+        return sum(p.stat().st_size for p in root.rglob("*") if p.is_file())
+    before = size()
+    assert len(ml.similar_words(spark.createDataFrame([(t,) for t in texts], "text string"), "w1").collect()) == 40
+    assert size() - before < 4 * sum(map(len, texts))
+
+
 def test_recommendations_keep_large_and_odd_ids(spark):
     """Tastes made up for the test: even users like even items."""
     rows = [(2 ** 40 + u, f"item {i}", 5.0 if (u + i) % 2 == 0 else 1.0) for u in range(12) for i in range(12) if (u * i) % 5]
