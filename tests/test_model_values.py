@@ -133,6 +133,13 @@ def test_recommendations_keep_large_and_odd_ids(spark):
     assert max(abs(g.prediction - g.rating) for g in got) < 0.5
 
 
+def test_recommendations_number_the_ratings_once(spark):
+    """Scoring joins the ratings with the vectors of users and items, and does not number them again."""
+    ratings = spark.createDataFrame([(u, i, float((u + i) % 3)) for u in range(6) for i in range(6)], "user long, item long, rating double")
+    plan = ml.recommend(ratings, rank=2, max_iter=2)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 2
+
+
 def _area(rows):
     """The share of pairs that are in order, by trying all of them."""
     ones, zeros = [s for s, y in rows if y == 1], [s for s, y in rows if y == 0]
